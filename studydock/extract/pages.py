@@ -149,9 +149,10 @@ def _entries(extraction: Extraction) -> DataFrame:
     wanted = extraction.taken.where(F.col("records") > 0).select(*API_PAGES.key, "s3_key")
     bodies = extraction.calls.join(wanted, list(API_PAGES.key))
     # `from_json` keeps the order of fields and the form of numbers, which VARIANT would change,
-    # but it strips the quotes from an entry that is a plain string.
+    # but it gives no JSON text for an entry that is a plain string or null.
     texts = "from_json(body, 'studies array<string>').studies"
-    line = f"if({ENTRY.is_object} OR {ENTRY.is_number}, text, to_json({ENTRY.variant}))"
+    intact = f"{ENTRY.is_object} OR {ENTRY.type} NOT IN ('STRING', 'VOID')"
+    line = f"if({intact}, text, to_json({ENTRY.variant}))"
     entries = f"zip_with({_BODY['studies'].entries}, {texts}, ({ENTRY.variant}, text) -> {line})"
     parsed = with_json(bodies, F.col("body"), "answer")
     return parsed.select("run_id", "s3_key", F.expr(entries).alias("entries"))

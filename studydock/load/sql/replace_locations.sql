@@ -1,5 +1,5 @@
 -- uses: record_sites, latest_pending_records
-SELECT * EXCLUDE (id), false AS reloaded
+SELECT nct_id, facility, status, city, state, country, zip, latitude, longitude, false AS reloaded
 FROM study_locations ANTI JOIN latest_pending_records USING (nct_id)
 UNION ALL
 SELECT * EXCLUDE (s3_key, line_no, position), true

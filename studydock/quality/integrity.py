@@ -1,5 +1,7 @@
 """Checks on the stored tables, whose keys and ranges no database enforces."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
@@ -8,7 +10,7 @@ from studydock import schemas
 from studydock.functions.numbers import total
 from studydock.functions.text import strip
 from studydock.operators.frames import constants, stack
-from studydock.sources.tables import Tables, mesh_terms
+from studydock.sources.tables import Tables
 
 # Tables with a unique key, and the key's columns besides nct_id.
 UNIQUE_KEYS = {
@@ -28,13 +30,14 @@ RANGE_RULES = {
 _DIGEST_LENGTH = 64
 
 
-def integrity_report(tables: Tables) -> DataFrame:
+def integrity_report(
+    tables: Tables, children: Iterable[schemas.Table] = schemas.CHILD_TABLES
+) -> DataFrame:
     """Per table and rule, the rows checked and those that are orphaned, repeated or out of range.
 
     Each table is scanned once and reduced to a row per study before the one join with `studies`.
     """
-    names = [table.name for table in schemas.DATA_TABLES if table.name not in schemas.MESH_BRANCHES]
-    frames = {name: tables.read(name) for name in names} | {"mesh_terms": mesh_terms(tables)}
+    frames = {table.name: tables.read(table.name) for table in (schemas.STUDIES, *children)}
     per_study = stack("table_name", {name: _per_study(name, it) for name, it in frames.items()})
     stored = frames[schemas.STUDIES.name].select("nct_id", F.lit(True).alias("stored"))
     per_table = (

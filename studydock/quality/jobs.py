@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studydock.load.ledger import pending
 from studydock.quality import constraints, integrity, reconcile
 from studydock.records.flatten import STUDY_COLUMNS, latest_studies
+from studydock.schemas import EXPORTED_CHILD_TABLES
 from studydock.sources.scratch import materialize
 from studydock.sources.tables import Dataset
 
@@ -16,7 +17,7 @@ def incoming_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orphans, repeated keys and values out of range in the stored tables."""
-    return integrity.integrity_report(Dataset(spark, data_dir))
+    return integrity.integrity_report(Dataset(spark, data_dir), EXPORTED_CHILD_TABLES)
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

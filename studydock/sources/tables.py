@@ -6,20 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydock import schemas
-from studydock.operators.frames import spread, stack
+from studydock.operators.frames import spread
 from studydock.session import configure
 from studydock.sources.filesystem import literal_path
 
-_EXPORTED = {
-    table.name: table
-    for table in (
-        schemas.API_PAGES,
-        schemas.LANDING_LINES,
-        schemas.QUERY_REQUESTS,
-        schemas.MESH_TERMS,
-        *schemas.STORE_TABLES,
-    )
-}
+_EXPORTED = {table.name: table for table in schemas.EXPORTED_TABLES}
 
 
 class Tables(Protocol):
@@ -61,9 +52,3 @@ class Dataset:
     def api_pages(self) -> DataFrame:
         """The calls to the registry service, in enough partitions to parse them on all cores."""
         return spread(self.read(schemas.API_PAGES.name), "run_id", "page_num")
-
-
-def mesh_terms(tables: Tables) -> DataFrame:
-    """Both heading tables as one, with the column `branch`."""
-    branches = {branch: tables.read(name) for name, branch in schemas.MESH_BRANCHES.items()}
-    return stack("branch", branches)
