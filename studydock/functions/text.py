@@ -36,6 +36,8 @@ def is_digits(text: Column) -> Column:
 
 def simplify(text: Column | str) -> Column:
     """Lower-case words without accents or punctuation, joined by single spaces."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    lowered = F.lower(text)
+    folded = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.when(F.octet_length(text) == F.length(text), lowered).otherwise(folded)
     joined = F.regexp_replace(plain, r"['\u2019\u0300-\u036f]", "")
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " "))

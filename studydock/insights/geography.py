@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from studydock.functions.numbers import total
 from studydock.operators import proximity
-from studydock.operators.overlap import reached_members
+from studydock.operators.overlap import count_partners
 from studydock.operators.skew import salted_join
 from studydock.reports.overview import study_countries
-from studydock.sources.scratch import materialize
+from studydock.sources.scratch import Scratch, materialize
 
 RIVAL_RADIUS_KM = 50.0
 
@@ -102,24 +102,25 @@ def nearby_rivals(
         .distinct()
     )
     subjects = conditions.select("nct_id", F.col("condition_name").alias("group")).distinct()
-    footprints = materialize(salted_join(points, subjects, ["nct_id"]))
-    upcoming, recruiting = footprints.where("NOT recruiting"), footprints.where("recruiting")
+    with Scratch(studies.sparkSession) as scratch:
+        footprints = scratch.materialize(salted_join(points, subjects, ["nct_id"]))
+        upcoming, recruiting = footprints.where("NOT recruiting"), footprints.where("recruiting")
+        rivals = _rivals(upcoming, recruiting, radius_km, scratch)
+        everyone = open_studies.where("NOT recruiting").select("nct_id")
+        return materialize(everyone.join(rivals, "nct_id", "left").fillna(0, ["rivals"]))
 
+
+def _rivals(own: DataFrame, others: DataFrame, radius_km: float, scratch: Scratch) -> DataFrame:
+    """From two sets of (nct_id, group, point): (nct_id, rivals, nearest_km) where there are any."""
     # The search sees each pair of condition and point once, however many studies share it.
-    spot = ["group", "point"]
-    found = proximity.search(upcoming.select(*spot), recruiting.select(*spot), radius_km)
-    matches = materialize(found.matches.withColumnRenamed("probe", "point"))
-    in_range = salted_join(upcoming, matches, spot)
-    rivals = reached_members(
-        in_range.select(F.col("nct_id").alias("owner"), "group", "place"),
-        recruiting.join(found.places, spot).select("group", "place", F.col("nct_id").alias("member")),
-        key=["group", "place"],
-    )
-    nearest = in_range.groupBy("nct_id").agg(F.min("km").alias("nearest_km"))
-    return (
-        open_studies.where("NOT recruiting")
-        .select("nct_id")
-        .join(rivals.toDF("nct_id", "rivals"), "nct_id", "left")
-        .join(nearest, "nct_id", "left")
-        .fillna(0, ["rivals"])
+    spot, place = ["group", "point"], F.struct("group", "place").alias("group")
+    found = proximity.search(own.select(*spot), others.select(*spot), radius_km, scratch)
+    reached = scratch.materialize(
+        salted_join(own, found.matches.withColumnRenamed("probe", "point"), spot)
+        .groupBy(place, F.col("nct_id").alias("item"))
+        .agg(F.min("km").alias("km"))
     )
+    placed = salted_join(others, found.places, spot).select(place, F.col("nct_id").alias("partner"))
+    rivals = count_partners(reached.drop("km"), scratch.materialize(placed.distinct()))
+    nearest = reached.groupBy("item").agg(F.min("km"))
+    return rivals.join(nearest, "item").toDF("nct_id", "rivals", "nearest_km")

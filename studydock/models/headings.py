@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studydock.functions.text import simplify
 from studydock.models.features import is_held_out
 from studydock.operators.frames import most_common
+from studydock.operators.overlap import top_partners
 from studydock.sources.scratch import Scratch, materialize
 
 # A vote weighs the clue's hit rate to this power, so one sure clue beats many vague ones.
@@ -60,9 +61,10 @@ def _words(field: str, text: Column) -> Column:
 
 def _learn(clues: DataFrame, labels: DataFrame) -> DataFrame:
     """Per clue its most frequent heading and the weight of its `vote`."""
-    best = most_common(clues.join(labels, "nct_id"), ["clue"], "mesh_id", F.lit(1))
+    best = top_partners(clues.toDF("group", "item"), labels.toDF("group", "partner"), limit=1)
     seen = clues.join(labels, "nct_id", "left_semi").groupBy("clue").count()
-    hit_rate = F.col("weight") / (F.col("count") + 1)
+    hit_rate = F.col("hits") / (F.col("count") + 1)
     # Decimal votes add up to the same total in any order, so ties fall the same way in every run.
     vote = F.pow(hit_rate, VOTE_POWER).cast("decimal(13,12)")
-    return best.join(seen, "clue").select("clue", "mesh_id", vote.alias("vote"))
+    learned = best.toDF("clue", "place", "mesh_id", "hits").join(seen, "clue")
+    return learned.select("clue", "mesh_id", vote.alias("vote"))

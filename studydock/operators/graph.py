@@ -1,15 +1,22 @@
 """Connected components and PageRank on undirected graphs, as joins and aggregates."""
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydock.operators import skew
 from studydock.sources.scratch import Scratch, materialize
 
-STEPS_PER_CHECK = 12
+# How many edges a task holds in memory at once.
+EDGES_PER_CHUNK = 1_000_000
+
+ARCS_PER_PARTITION = 100_000
+STEPS_PER_CHECK = 10
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -28,19 +35,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lets Spark broadcast the small ones and split the partition of a hub.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.materialize(edges.select("a", "b"))
         passes = []
+        edges = scratch.materialize(_shortcuts(edges, seed=0))
         while not passes or not edges.isEmpty():
             passes.append(scratch.materialize(_moves(edges, seed=len(passes))))
-            edges = scratch.materialize(_moved(edges, passes[-1]))
+            edges = scratch.materialize(_shortcuts(_moved(edges, passes[-1]), seed=len(passes)))
 
         roots = passes.pop()
         for moves in reversed(passes):
             further = moves.join(roots.toDF("target", "root"), "target", "left")
-            roots = further.select("node", F.coalesce("root", "target").alias("target"))
-        roots = scratch.materialize(roots)
-        names = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return materialize(roots.join(scratch.materialize(names), "target").drop("target"))
+            roots = scratch.materialize(further.selectExpr("node", "coalesce(root, target) target"))
+        names = roots.groupBy("target").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        return materialize(skew.salted_join(roots, names, ["target"]).drop("target"))
 
 
 def page_rank(
@@ -52,30 +60,67 @@ def page_rank(
     to within the relative tolerance. On an undirected graph that system has real eigenvalues, so
     Chebyshev acceleration applies and needs about a quarter of the steps of plain iteration.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        arcs = both_ways(edges.select("a", "b", "weight"))
-        weights = arcs.groupBy("node").agg(F.sum("weight").alias("weight"))
+    spark = edges.sparkSession
+    with Scratch(spark.newSession()) as scratch:
+        arcs = both_ways(edges.select("a", "b", F.col("weight").alias("arc")))
+        weights = arcs.groupBy("node").agg(F.sum("arc").alias("weight"))
+        state = scratch.materialize(weights.selectExpr("*", "1D AS score", "1D AS previous"))
         # A loop without weight carries each node's own state through a step, so that a step reads
         # the one before it only once and several can run as one job.
-        loops = weights.select("node", F.col("node").alias("neighbour"), F.lit(None).alias("weight"))
-        arcs = scratch.materialize(arcs.unionByName(loops).withColumnRenamed("weight", "arc"))
-        hubs = scratch.materialize(skew.hot_keys(arcs, ["node"]))
-        hubs = None if hubs.isEmpty() else hubs
+        loops = state.selectExpr("node", "node AS neighbour", "NULL AS arc")
+        arcs = scratch.materialize(arcs.unionByName(loops))
+        hubs = skew.hot_keys(arcs, ["node"])
+        hubs = None if hubs.isEmpty() else scratch.materialize(hubs)
 
-        state = weights.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+        _plan_statically(scratch.spark, arcs.count())
         boosts = _chebyshev_boosts(damping)
         for _ in range(0, max_steps, STEPS_PER_CHECK):
             for boost in islice(boosts, STEPS_PER_CHECK):
                 state = _rank_step(_along_arcs(state, arcs, hubs), damping, boost)
             state = scratch.materialize(state)
             if state.where(F.col("residual") > tolerance).isEmpty():
-                return materialize(state.select("node", "weight", "score"))
+                return Scratch(spark).materialize(state.select("node", "weight", "score"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps.")
 
 
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _shortcuts(edges: DataFrame, seed: int) -> DataFrame:
+    """Link each node straight to the lowest-ranked one that it reaches within its chunk of edges.
+
+    Like a combiner, this needs no shuffle, keeps the components as they are and saves passes.
+    """
+    chunk_size = EDGES_PER_CHUNK
+
+    def stars(chunk: pa.Table) -> pa.RecordBatch:
+        nodes = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+        ends = nodes.indices.to_numpy().reshape(2, -1)
+        ranks = np.empty(len(nodes.dictionary), dtype=np.int64)
+        ranks[ends] = [chunk["rank_a"].to_numpy(), chunk["rank_b"].to_numpy()]
+        by_rank = np.argsort(ranks)
+        ends, root = np.argsort(by_rank)[ends], np.arange(len(ranks))
+        while ((joined := root[ends])[0] != joined[1]).any():
+            np.minimum.at(root, joined.max(axis=0), joined.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        named = nodes.dictionary.take(by_rank)
+        return pa.record_batch({"a": named, "b": named.take(root)})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            rest = islice(batches, chunk_size // first.num_rows)
+            yield stars(pa.Table.from_batches([first, *rest]))
+
+    ends = edges.select("a", "b")
+    ranked = ends.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
+    return ranked.mapInArrow(in_chunks, ends.schema.toNullable())
+
+
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
+        return F.struct(_rank(name, seed).alias("rank"), F.col(name).alias("node"))
 
     lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
     return both_ways(edges).groupBy("node").agg(lowest["node"].alias("target"))
@@ -87,6 +132,15 @@ def _moved(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
+def _plan_statically(session: SparkSession, arcs: int) -> None:
+    """All steps are alike in size and already salted; replanning each would cost more than it."""
+    most = max(
+        int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism
+    )
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", min(math.ceil(arcs / ARCS_PER_PARTITION) + 1, most))
+
+
 def _chebyshev_boosts(radius: float) -> Iterator[float]:
     boost = 1.0
     for step in count():

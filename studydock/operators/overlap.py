@@ -1,8 +1,11 @@
-"""Exact counts over many-to-many links that never write out the pairs of a huge group."""
+"""Exact answers about items and partners that meet in groups, without pairing out a huge group.
 
-from collections.abc import Sequence
+Both operators take distinct rows (group, item) and (group, partner). Ordinary groups are joined.
+The widest groups are not: membership in them becomes a bit mask on each item and partner, and
+everything with the same mask is handled as one.
+"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydock.operators.frames import stack
@@ -12,108 +15,95 @@ from studydock.sources.scratch import materialize
 # A group is wide if pairing its two sides gives more rows than this.
 WIDE_GROUP_PAIRS = 1_000_000
 
-# Wide groups are told apart by the bits of one bigint. Any further ones are paired out.
+# The bits of a mask. Further wide groups, each narrower than these, are joined like the rest.
 MAX_WIDE_GROUPS = 63
 
-# A set with more members than this is large.
-LARGE_SET_MEMBERS = 1_000
-
 
 def top_partners(items: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
     """For each item, the partners that share most groups with it; ties go to the smaller partner.
 
-    Takes distinct rows (group, item) and (group, partner); returns (item, place, partner, groups).
+    Returns (item, place, partner, groups).
     """
-    sizes = stack("side", {"item": items.select("group"), "partner": partners.select("group")})
+    wide = _wide_groups(items, partners)
+    pairs = _narrow_pairs(items, partners, wide)
+    groups = F.count("group")
+    if wide:
+        # Partners with the same mask gain equally with any item. So of those that share no narrow
+        # group with an item, only the first few per mask can reach its top list.
+        item_masks, partner_masks = _masks(items, "item", wide), _masks(partners, "partner", wide)
+        leaders = _first(partner_masks, "partner_mask", ["partner"], limit)
+        candidates = _sharing_a_bit(item_masks, leaders).select("item", "partner")
+        pairs = pairs.unionByName(candidates, allowMissingColumns=True)
+        pairs = _with_shared_bits(pairs, item_masks, partner_masks)
+        groups = groups + F.max(F.bit_count("shared"))
+    counts = pairs.groupBy("item", "partner").agg(groups.alias("groups"))
+    ranked = _first(counts, "item", [F.desc("groups"), "partner"], limit)
+    return ranked.select("item", "place", "partner", "groups")
+
+
+def count_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
+    """For each item that has any, the distinct partners in all its groups: (item, partners)."""
+    wide = _wide_groups(items, partners)
+    pairs = _narrow_pairs(items, partners, wide).select("item", "partner").distinct()
+    if not wide:
+        return pairs.groupBy("item").agg(F.count("*").alias("partners"))
+
+    item_masks, partner_masks = _masks(items, "item", wide), _masks(partners, "partner", wide)
+    kinds = partner_masks.groupBy("partner_mask").count()
+    met = _sharing_a_bit(item_masks.select("item_mask").distinct(), kinds)
+    per_mask = met.groupBy("item_mask").agg(F.sum("count").alias("count"))
+    in_wide = salted_join(item_masks, per_mask, ["item_mask"]).drop("item_mask")
+    only_in_narrow = _with_shared_bits(pairs, item_masks, partner_masks).where("shared = 0")
+    both = in_wide.unionByName(only_in_narrow.select("item", F.lit(1).alias("count")))
+    return both.groupBy("item").agg(F.sum("count").alias("partners"))
+
+
+def _wide_groups(items: DataFrame, partners: DataFrame) -> DataFrame | None:
+    """At most MAX_WIDE_GROUPS rows (group, bit), or None if no group is wide."""
+    sides = stack("side", {"item": items.select("group"), "partner": partners.select("group")})
     is_item = F.col("side") == "item"
-    widest = (
-        sizes.groupBy("group")
-        .agg((F.count_if(is_item) * F.count_if(~is_item)).alias("pairs"))
+    wide = (
+        sides.groupBy("group")
+        .agg((F.count_if(is_item).cast("double") * F.count_if(~is_item)).alias("pairs"))
         .where(F.col("pairs") > WIDE_GROUP_PAIRS)
-        .orderBy(F.desc("pairs"), "group")
-    )
-    wide = [row.group for row in widest.take(MAX_WIDE_GROUPS)]
-
-    pairs = items.where(~F.col("group").isin(wide)).join(partners, "group")
-    counts = pairs.groupBy("item", "partner").agg(F.count("*").alias("groups"))
-    if wide:
-        counts = _add_wide_groups(counts, _masks(items, wide), _masks(partners, wide), limit)
-    return _first(counts, "item", [F.desc("groups"), "partner"], limit).select(
-        "item", "place", "partner", "groups"
     )
+    if wide.isEmpty():
+        return None
+    widest = wide.orderBy(F.desc("pairs"), "group").limit(MAX_WIDE_GROUPS)
+    bit = F.expr("shiftleft(1L, row_number() OVER (ORDER BY group) - 1)")
+    return materialize(widest.select("group", bit.alias("bit")))
 
 
-def reached_members(links: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each owner, the number of distinct members in all the sets that it is linked to.
-
-    Takes rows (owner, *key) and (*key, member), where `key` names a set; returns (owner, members).
-    Owners linked to the same large sets form a team, and the union of those sets is built once
-    per team. Each owner then adds the members of its small sets that the union lacks.
-    """
-    key = list(key)
-    links, members = materialize(links.distinct()), materialize(members.distinct())
-    large = members.groupBy(*key).count().where(F.col("count") > LARGE_SET_MEMBERS).drop("count")
-    if large.isEmpty():
-        reached = salted_join(links, members, key)
-        return reached.groupBy("owner").agg(F.count_distinct("member").alias("members"))
-
-    large = materialize(large)
-    to_large = links.join(large, key)
-    # A team is named by a 128-bit hash of its sets that does not depend on their order.
-    team = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *key)) for seed in range(2)))
-    teams = materialize(to_large.groupBy("owner").agg(team.alias("team")))
-    team_links = to_large.join(teams, "owner").drop("owner").distinct()
-    shared = materialize(salted_join(members, team_links, key).select("team", "member").distinct())
-
-    from_large = salted_join(teams, shared.groupBy("team").count(), ["team"])
-    from_small = (
-        salted_join(links.join(large, key, "left_anti"), members, key)
-        .join(teams, "owner", "left")
-        .select("owner", F.coalesce("team", F.array()).alias("team"), "member")
-        .distinct()
-        .join(shared, ["team", "member"], "left_anti")
-        .groupBy("owner")
-        .count()
-    )
-    both = from_large.select("owner", "count").unionByName(from_small)
-    return both.groupBy("owner").agg(F.sum("count").alias("members"))
+def _narrow_pairs(items: DataFrame, partners: DataFrame, wide: DataFrame | None) -> DataFrame:
+    if wide:
+        items = items.join(F.broadcast(wide), "group", "left_anti")
+        partners = partners.join(F.broadcast(wide), "group", "left_anti")
+    return items.join(partners, "group")
 
 
-def _masks(rows: DataFrame, wide: list) -> DataFrame:
+def _masks(rows: DataFrame, name: str, wide: DataFrame) -> DataFrame:
     """Each item or partner of a wide group, with a bit for every wide group that it is in."""
-    name = rows.drop("group").columns[0]
-    place = F.array_position(F.lit(wide), F.col("group")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-    return rows.where(place > 0).groupBy(name).agg(F.bit_or(bit).alias(f"{name}_mask"))
+    bits = rows.join(F.broadcast(wide), "group")
+    return materialize(bits.groupBy(name).agg(F.bit_or("bit").alias(f"{name}_mask")))
 
 
-def _add_wide_groups(
-    counts: DataFrame, items: DataFrame, partners: DataFrame, limit: int
-) -> DataFrame:
-    """Complete pair counts from narrow groups with the wide groups that each pair shares.
+def _sharing_a_bit(items: DataFrame, partners: DataFrame) -> DataFrame:
+    """The pairs of rows whose item_mask and partner_mask overlap, each pair once."""
 
-    Partners with the same mask gain the same amount with any item. So of those that share no
-    narrow group with an item, only the first `limit` per mask can reach its top list.
-    """
+    def per_bit(rows: DataFrame, mask: str) -> DataFrame:
+        bits = f"filter(sequence(0, {MAX_WIDE_GROUPS - 1}), bit -> getbit({mask}, bit) = 1)"
+        return rows.withColumn("bit", F.explode(F.expr(bits)))
 
-    def per_bit(rows: DataFrame, name: str) -> DataFrame:
-        bits = f"filter(sequence(0, {MAX_WIDE_GROUPS - 1}), bit -> getbit({name}_mask, bit) = 1)"
-        return rows.selectExpr(name, f"explode({bits}) AS bit")
+    met = salted_join(per_bit(items, "item_mask"), per_bit(partners, "partner_mask"), ["bit"])
+    return met.where("shiftright(item_mask & partner_mask, bit) = 1")
 
-    leaders = _first(partners, "partner_mask", ["partner"], limit)
-    candidates = salted_join(per_bit(items, "item"), per_bit(leaders, "partner"), ["bit"])
-    pairs = (
-        counts.unionByName(candidates.select("item", "partner", F.lit(0).alias("groups")))
-        .groupBy("item", "partner")
-        .agg(F.sum("groups").alias("narrow"))
-    )
-    wide = F.coalesce(F.bit_count(F.col("item_mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
-    masked = pairs.join(materialize(items), "item", "left")
-    masked = masked.join(materialize(partners), "partner", "left")
-    return masked.select("item", "partner", (F.col("narrow") + wide).alias("groups"))
+
+def _with_shared_bits(pairs: DataFrame, items: DataFrame, partners: DataFrame) -> DataFrame:
+    masked = pairs.join(items, "item", "left").join(partners, "partner", "left")
+    return masked.withColumn("shared", F.expr("coalesce(item_mask & partner_mask, 0)"))
 
 
-def _first(rows: DataFrame, by: str, order: list, limit: int) -> DataFrame:
+def _first(rows: DataFrame, by: str, order: list[Column | str], limit: int) -> DataFrame:
     """Each group's first rows with their `place`. Spark trims the groups before the shuffle."""
     place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)

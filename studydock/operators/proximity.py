@@ -1,12 +1,13 @@
 """Exact range and nearest-neighbour search between two sets of points on the globe.
 
 Points become 3-D coordinates, so the date line and the poles need no special case. Targets are
-put into cubic cells, and a probe is compared only with the cells around it. A crowded cell is
-never compared point by point: it is taken whole if it lies within range, dropped if it lies
-beyond, and otherwise cut into finer cells.
+put into cubic *areas*, and a probe is compared only with the areas around it. A crowded area is
+never compared point by point. It is cut into ever finer cells, each of which is taken whole if it
+lies within range and dropped if it lies beyond.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,22 +15,23 @@ from pyspark.sql import functions as F
 
 from studydock.operators.frames import union
 from studydock.operators.skew import salted_join
-from studydock.sources.scratch import materialize
+from studydock.sources.scratch import Scratch
 
 EARTH_RADIUS_KM = 6371.0
-MAX_POINTS_PER_CELL = 256
-CUTS_PER_LEVEL = 4
+MAX_POINTS_PER_AREA = 256
+MAX_POINTS_PER_CELL = 16
+CUTS_PER_SIDE = 4
 
 _AXES = ("x", "y", "z")
-_CELL = ["group", "cell"]
+_AREA = ["group", "area"]
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """What lies within range of each probe, in terms of places: single points or whole cells.
+    """What lies within range of each probe, in terms of places: single points, cells or areas.
 
-    `matches` has (group, probe, place, km). `km` is null for a whole cell, yet the least `km` of
-    a probe is the distance to its nearest target. `places` has (group, place, point).
+    `matches` has (group, probe, place, km); the least `km` of a probe is the distance to its
+    nearest target. `places` has (group, place, point).
     """
 
     matches: DataFrame
@@ -45,89 +47,136 @@ def is_on_globe(latitude: Column, longitude: Column) -> Column:
 def point_at(latitude: Column, longitude: Column) -> Column:
     """The point as (x, y, z) in km; equal places give equal points, also on the date line."""
     meridian = F.when(F.abs(latitude) == 90, 0).when(longitude == -180, 180).otherwise(longitude)
-    lat, lon = F.radians(latitude.cast("double")), F.radians(meridian.cast("double"))
-    unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return F.struct(*((EARTH_RADIUS_KM * it).alias(axis) for axis, it in zip(_AXES, unit, strict=True)))
+    north, east = F.radians(latitude.cast("double")), F.radians(meridian.cast("double"))
+    return F.struct(
+        (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
+        (EARTH_RADIUS_KM * F.cos(north) * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
+    )
 
 
-def search(probes: DataFrame, targets: DataFrame, radius_km: float) -> Neighbourhoods:
+def search(
+    probes: DataFrame, targets: DataFrame, radius_km: float, scratch: Scratch
+) -> Neighbourhoods:
     """Match probes with the targets of their group within range; both are rows (group, point)."""
+    if radius_km <= 0:
+        raise ValueError(f"The radius must be positive, not {radius_km}.")
     reach = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
-    side = 2 * reach
-    targets = materialize(targets.distinct().withColumn("cell", _cell_of("point", side)))
-    probes = _in_cells_around(probes.select("group", F.col("point").alias("probe")).distinct(), side)
-    matches, places = [], []
-    while True:
-        crowded = _crowded_cells(targets)
-        is_last = crowded.isEmpty()
-        loose = targets if is_last else targets.join(crowded := materialize(crowded), _CELL, "left_anti")
-        loose = loose.withColumn("place", _cell_of("point", side=0))
-        places.append(loose.select("group", "place", "point"))
-        matches.append(_point_matches(probes, loose, reach))
-        if is_last:
-            return Neighbourhoods(union(matches), union(places))
-
-        touching = materialize(_cells_in_range(probes, crowded, reach))
-        matches.append(
-            touching.where("inside AND NOT covered").selectExpr(
-                "group", "probe", "cell AS place", "CAST(NULL AS double) AS km"
-            )
-        )
-        packed = targets.join(crowded, _CELL, "left_semi")
-        places.append(packed.select("group", F.col("cell").alias("place"), "point"))
-
-        side /= CUTS_PER_LEVEL
-        finer = materialize(packed.withColumn("finer", _cell_of("point", side)))
-        targets = finer.select("group", "point", F.col("finer").alias("cell"))
-        unsettled = touching.where("NOT inside OR may_hold_nearest")
-        probes = salted_join(unsettled, finer.select(*_CELL, "finer").distinct(), _CELL).selectExpr(
-            "group", "probe", "finer AS cell", "inside AS covered"
-        )
+    targets = targets.distinct().withColumn("area", _cube_around("point", 2 * reach))
+    probes = _in_areas_around(probes.distinct().withColumnRenamed("point", "probe"), 2 * reach)
+    crowded = targets.groupBy(*_AREA).count().where(F.col("count") > MAX_POINTS_PER_AREA)
+    if crowded.isEmpty():
+        return _point_by_point(probes, targets, reach)
+
+    crowded = scratch.materialize(crowded)
+    sparse = _point_by_point(probes, targets.join(crowded, _AREA, "left_anti"), reach)
+    levels = _cell_by_cell(probes.join(crowded, _AREA), targets.join(crowded, _AREA), reach, scratch)
+    matches, places = map(union, zip(*levels, strict=True))
+    return Neighbourhoods(
+        sparse.matches.unionByName(_with_whole_areas(matches)), sparse.places.unionByName(places)
+    )
 
 
-def _cell_of(point: str, side: float) -> Column:
-    """The cell of that side length around the point; side 0 stands for the point itself."""
-    at = [F.col(point)[axis] for axis in _AXES]
-    return F.array(F.lit(float(side)), *(F.floor(it / side).cast("double") if side else it for it in at))
+def _point_by_point(probes: DataFrame, targets: DataFrame, reach: float) -> Neighbourhoods:
+    targets = targets.withColumn("place", _cube_around("point", 0))
+    chord = _length("probe.{0} - point.{0}")
+    near = salted_join(probes, targets, _AREA).where(chord <= reach)
+    return Neighbourhoods(
+        near.select("group", "probe", "place", _arc_over(chord).alias("km")),
+        targets.select("group", "place", "point"),
+    )
 
 
-def _in_cells_around(probes: DataFrame, side: float) -> DataFrame:
-    """Each probe in the eight cells that cover everything within half a side of it."""
-    corners = (f"floor(probe.{axis} / {side}D - 0.5D) + getbit(corner, {at})" for at, axis in enumerate(_AXES))
-    return probes.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7)))).selectExpr(
-        "group", "probe", f"array({side}D, {', '.join(corners)}) AS cell", "false AS covered"
-    )
+def _cell_by_cell(
+    probes: DataFrame, targets: DataFrame, reach: float, scratch: Scratch
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The matches and places of each level of cells, down to single points.
 
+    A probe follows a cell further if the edge of its range cuts it, or if the cell may hold the
+    nearest target. In the latter case the cell's points are `covered`: they have been counted.
+    """
+    side = 2 * reach / CUTS_PER_SIDE
+    probes = probes.withColumns({"parent": F.col("area"), "covered": F.lit(False)})
+    targets = targets.withColumns({"parent": F.col("area"), "place": _cube_around("point", side)})
+    whole_areas = [targets.select("group", F.col("area").alias("place"), "point")]
+    while not (targets := scratch.materialize(targets)).isEmpty():
+        cells = scratch.materialize(_bounding_boxes(targets))
+        touched = scratch.materialize(_cells_in_range(probes, cells, reach))
+        yield (
+            touched.where("inside AND (NOT covered OR (km IS NOT NULL AND may_hold_nearest))"),
+            union([targets.select("group", "place", "point"), *whole_areas]),
+        )
+        side, whole_areas = side / CUTS_PER_SIDE, []
+        probes = (
+            touched.where("points > 1 AND (may_hold_nearest OR NOT inside)")
+            .withColumns({"parent": F.col("place"), "covered": F.col("inside")})
+            .select(*probes.columns)
+        )
+        finer = F.when(F.col("points") > MAX_POINTS_PER_CELL, _cube_around("point", side))
+        targets = targets.join(cells.where("points > 1"), ["group", "parent", "place"]).select(
+            "group",
+            "point",
+            F.col("place").alias("parent"),
+            finer.otherwise(_cube_around("point", 0)).alias("place"),
+        )
 
-def _crowded_cells(targets: DataFrame) -> DataFrame:
-    """The cells with too many points, with the corners `low` and `high` of the box around those."""
-    low, high = (F.struct(*(pick(f"point.{it}").alias(it) for it in _AXES)) for pick in (F.min, F.max))
-    boxes = targets.groupBy(*_CELL).agg(F.count("*").alias("points"), low.alias("low"), high.alias("high"))
-    return boxes.where(F.col("points") > MAX_POINTS_PER_CELL).drop("points")
 
+def _with_whole_areas(matches: DataFrame) -> DataFrame:
+    """Name the area in place of its cells where a probe reaches all of it, as within a city."""
+    reached = F.sum(F.when(~F.col("covered"), F.col("points")))
+    is_whole = reached.over(Window.partitionBy(*_AREA, "probe")) == F.col("count")
+    return (
+        matches.withColumn("place", F.when(is_whole, F.col("area")).otherwise(F.col("place")))
+        .groupBy(*_AREA, "probe", "place")
+        .agg(F.min("km").alias("km"))
+        .drop("area")
+    )
 
-def _point_matches(probes: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
-    chord = _length("probe.{0} - point.{0}")
-    km = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
-    near = salted_join(probes, targets, _CELL).where(chord <= reach)
-    return near.select("group", "probe", "place", km.alias("km"))
+
+def _bounding_boxes(targets: DataFrame) -> DataFrame:
+    return targets.groupBy("group", "parent", "place").agg(
+        F.count("*").alias("points"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+    )
 
 
-def _cells_in_range(probes: DataFrame, crowded: DataFrame, reach: float) -> DataFrame:
+def _cells_in_range(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     nearest = _length("greatest(low.{0} - probe.{0}, probe.{0} - high.{0}, 0D)")
     farthest = _length("greatest(probe.{0} - low.{0}, high.{0} - probe.{0})")
     sure_bound = F.min(farthest).over(Window.partitionBy("group", "probe"))
-    return (
-        salted_join(probes, crowded, _CELL)
-        .where(nearest <= reach)
-        .select(
-            *probes.columns,
-            (farthest <= reach).alias("inside"),
-            (nearest <= sure_bound).alias("may_hold_nearest"),
-        )
+    in_range = salted_join(probes, cells, ["group", "parent"]).where(nearest <= reach)
+    return in_range.select(
+        *probes.columns,
+        "place",
+        "points",
+        (farthest <= reach).alias("inside"),
+        (nearest <= sure_bound).alias("may_hold_nearest"),
+        F.when(F.col("points") == 1, _arc_over(nearest)).alias("km"),
+    )
+
+
+def _cube_around(point: str, side: float) -> Column:
+    """The grid cube of that side length around the point; side 0 stands for the point itself."""
+    corner = (f"floor({point}.{axis} / {side}D)" if side else f"{point}.{axis}" for axis in _AXES)
+    return F.expr(f"array({side}D, {', '.join(corner)})")
+
+
+def _in_areas_around(probes: DataFrame, side: float) -> DataFrame:
+    """Each probe in the eight cubes that cover everything within half a side of it."""
+    corner = (
+        f"floor(probe.{axis} / {side}D - 0.5D) + getbit(octant, {bit})"
+        for bit, axis in enumerate(_AXES)
     )
+    octants = probes.withColumn("octant", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    return octants.selectExpr("group", "probe", f"array({side}D, {', '.join(corner)}) AS area")
 
 
 def _length(offset: str) -> Column:
     """The length of a vector, given the SQL for its offset along the axis {0}."""
     return F.expr("sqrt(" + " + ".join(f"pow({offset.format(axis)}, 2)" for axis in _AXES) + ")")
+
+
+def _arc_over(chord: Column) -> Column:
+    """The great-circle distance between two points that are this far apart in a straight line."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from studydock.functions.keys import is_data_file
+from studydock.functions.keys import folder_of, is_data_file
 from studydock.operators.frames import empty
 from studydock.operators.ordering import SLICE, slice_offsets
 from studydock.schemas import LANDING_LINES
@@ -19,8 +19,10 @@ from studydock.sources.filesystem import Folder, literal_path
 # Files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 64 << 20
 
-# Up to this many files are opened by name; beyond it their prefix is scanned and filtered.
-MAX_NAMED_FILES = 100_000
+# Wanted files are opened by name while they are this few, else through their folders while those
+# are this few, else through their whole prefix. Spark spends a task on every further path.
+MAX_NAMED_FILES = 32
+MAX_NAMED_FOLDERS = 1000
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -71,10 +73,12 @@ class LandingFolder:
         return files.select(self._key().alias("s3_key")).where(is_data_file())
 
     def lines_of(self, files: DataFrame, prefix: str = "") -> DataFrame:
-        named = files.select("s3_key").take(MAX_NAMED_FILES + 1)
-        if len(named) <= MAX_NAMED_FILES:
-            return self._lines_at([row.s3_key for row in named])
-        return self.lines(prefix).join(files.select("s3_key"), "s3_key", "left_semi")
+        keys = files.select("s3_key")
+        if len(named := keys.take(MAX_NAMED_FILES + 1)) <= MAX_NAMED_FILES:
+            return self._lines_at([key for (key,) in named])
+        folders = [it for (it,) in keys.select(folder_of()).distinct().take(MAX_NAMED_FOLDERS + 1)]
+        scanned = self._lines_at(folders if len(folders) <= MAX_NAMED_FOLDERS else [prefix])
+        return scanned.join(keys, "s3_key", "left_semi")
 
     def stream(self, prefix: str = "", files_per_batch: int = 10_000) -> DataFrame:
         """The lines of present and future files as a stream; each file is read in one piece."""

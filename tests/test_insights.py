@@ -46,8 +46,8 @@ def test_timelines_with_spans_outside_the_calendar(spark, tmp_path, job):
 
 
 def test_rivals_are_the_same_when_places_count_as_crowded(spark, data_root, monkeypatch):
-    monkeypatch.setattr(proximity, "MAX_POINTS_PER_CELL", 3)
-    monkeypatch.setattr(overlap, "LARGE_SET_MEMBERS", 2)
+    monkeypatch.setattr(proximity, "MAX_POINTS_PER_AREA", 3)
+    monkeypatch.setattr(overlap, "WIDE_GROUP_PAIRS", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     data = str(data_root / "sf0.1")
     result = jobs.competing_studies_nearby(spark, data)

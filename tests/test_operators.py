@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studydock.operators import graph, ordering, overlap, proximity, skew
+from studydock.sources.scratch import Scratch
 from tests.build import bag, frame, rows
 
 
@@ -55,7 +56,10 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
     assert rows(skew.salted_join(big, small, ["key"], how)) == rows(big.join(small, "key", how))
 
 
-def test_components_of_a_long_chain_a_hub_and_islands(spark):
+@pytest.mark.parametrize("chunk", [graph.EDGES_PER_CHUNK, 4])
+def test_components_of_a_long_chain_a_hub_and_islands(spark, monkeypatch, setting, chunk):
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", chunk)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     names = [f"n{n:04d}" for n in range(700)]
     random.Random(2).shuffle(names)
     chain, star, islands = names[:400], names[400:640], names[640:]
@@ -81,46 +85,29 @@ def test_page_rank_solves_its_equations(spark, monkeypatch, rows_per_salt):
 
 
 @pytest.mark.parametrize("wide_pairs", [overlap.WIDE_GROUP_PAIRS, 50, 0])
-def test_top_partners_are_exact_with_any_number_of_wide_groups(spark, monkeypatch, wide_pairs):
+def test_partners_are_exact_with_any_number_of_wide_groups(spark, monkeypatch, wide_pairs):
     monkeypatch.setattr(overlap, "WIDE_GROUP_PAIRS", wide_pairs)
     chance = random.Random(4)
 
     def side():
-        sizes = {f"g{n}": 25 if n < 3 else chance.randrange(5) for n in range(120)}
-        return [(g, f"{it:02d}") for g, size in sizes.items() for it in chance.sample(range(60), size)]
+        sizes = [25, 25, 25, *(chance.randrange(5) for _ in range(120))]
+        return [(n, it) for n, size in enumerate(sizes) for it in chance.sample(range(60), size)]
 
-    items, partners = side(), side()
+    item_rows, partner_rows = side(), side()
     shared = defaultdict(Counter)
-    for group, item in items:
-        shared[item].update(partner for other, partner in partners if other == group)
-    expected = [
+    for group, item in item_rows:
+        shared[item].update(partner for other, partner in partner_rows if other == group)
+    top = [
         (item, place, *pair)
         for item, counts in shared.items()
         for place, pair in enumerate(sorted(counts.items(), key=lambda it: (-it[1], it[0]))[:3], 1)
     ]
-    found = overlap.top_partners(
-        frame(spark, "group string, item string", items),
-        frame(spark, "group string, partner string", partners),
-        limit=3,
+    items = frame(spark, "group int, item int", item_rows)
+    partners = frame(spark, "group int, partner int", partner_rows)
+    assert rows(overlap.top_partners(items, partners, limit=3)) == bag(*top)
+    assert rows(overlap.count_partners(items, partners)) == bag(
+        *((item, len(counts)) for item, counts in shared.items() if counts)
     )
-    assert rows(found) == bag(*expected)
-
-
-@pytest.mark.parametrize("large", [overlap.LARGE_SET_MEMBERS, 10, 0])
-def test_reached_members_are_counted_once(spark, monkeypatch, large):
-    monkeypatch.setattr(overlap, "LARGE_SET_MEMBERS", large)
-    chance = random.Random(6)
-    sets = {n: chance.sample(range(200), 70 if n < 3 else 4) for n in range(12)}
-    links = [(owner, chance.randrange(12)) for owner in range(60) for _ in range(3)]
-    reached = defaultdict(set)
-    for owner, name in links:
-        reached[owner].update(sets[name])
-    found = overlap.reached_members(
-        frame(spark, "owner int, name int", links),
-        frame(spark, "name int, member int", [(name, it) for name in sets for it in sets[name]]),
-        key=["name"],
-    )
-    assert rows(found) == bag(*((owner, len(members)) for owner, members in reached.items()))
 
 
 def great_circle_km(a, b) -> float:
@@ -129,9 +116,10 @@ def great_circle_km(a, b) -> float:
     return 2 * 6371 * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
 
 
-@pytest.mark.parametrize("cell_limit", [proximity.MAX_POINTS_PER_CELL, 6])
-def test_proximity_search_in_a_city_on_the_date_line_and_at_the_pole(spark, monkeypatch, cell_limit):
-    monkeypatch.setattr(proximity, "MAX_POINTS_PER_CELL", cell_limit)
+@pytest.mark.parametrize("crowd", [proximity.MAX_POINTS_PER_AREA, 6])
+def test_proximity_search_in_a_city_on_the_date_line_and_at_the_pole(spark, monkeypatch, crowd):
+    monkeypatch.setattr(proximity, "MAX_POINTS_PER_AREA", crowd)
+    monkeypatch.setattr(proximity, "MAX_POINTS_PER_CELL", 3)
     chance = random.Random(8)
 
     def scatter(count: int, width: float) -> list[tuple[float, float]]:
@@ -155,9 +143,10 @@ def test_proximity_search_in_a_city_on_the_date_line_and_at_the_pole(spark, monk
         if p % 2 == t % 2 and (km := great_circle_km(here, there)) <= 50
     }
 
-    found = proximity.search(points(probes).drop("id"), points(targets).drop("id"), 50)
-    matches = found.matches.join(points(probes).toDF("probe_id", "group", "probe"), ["group", "probe"])
-    pairs = matches.join(found.places, ["group", "place"]).join(points(targets), ["group", "point"])
+    asking, asked = points(probes), points(targets)
+    found = proximity.search(asking.drop("id"), asked.drop("id"), 50, Scratch(spark))
+    matches = found.matches.join(asking.toDF("probe_id", "group", "probe"), ["group", "probe"])
+    pairs = matches.join(found.places, ["group", "place"]).join(asked, ["group", "point"])
     assert set(rows(pairs, "probe_id", "id")) == set(distances)
     nearest = dict(iter(rows(matches.groupBy("probe_id").agg(F.min("km")))))
     assert nearest[0] == 0

@@ -53,9 +53,10 @@ def test_large_files_are_split_between_tasks_and_keep_their_line_numbers(area, m
     assert rows(area.lines(), "s3_key", "line_no", "line") == lines_of(*FILES)
 
 
-@pytest.mark.parametrize("max_named_files", [1, 100])
-def test_only_the_wanted_files_are_read(spark, area, monkeypatch, max_named_files):
-    monkeypatch.setattr(landing, "MAX_NAMED_FILES", max_named_files)
+@pytest.mark.parametrize(("files", "folders"), [(32, 32), (1, 32), (1, 1)])
+def test_only_the_wanted_files_are_read(spark, area, monkeypatch, files, folders):
+    monkeypatch.setattr(landing, "MAX_NAMED_FILES", files)
+    monkeypatch.setattr(landing, "MAX_NAMED_FOLDERS", folders)
     wanted = frame(spark, "s3_key string", [(key,) for key in DATA_KEYS[:2]])
     assert rows(area.lines_of(wanted), "s3_key", "line_no", "line") == lines_of(*DATA_KEYS[:2])
 
