@@ -3,37 +3,38 @@
 Without an output path, a job writes to a new folder under the shared checkpoint folder.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydock.extract import manifests, pages, repage, scope
+from studydock.extract import audits, manifests, pages, repage, scope
 from studydock.sources.filesystem import Folder
 from studydock.sources.outputs import publish
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset
 
-log = logging.getLogger(__name__)
-
 
 def extract_land_pages(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Land the service's answers as one NDJSON file per page, and list the taken pages."""
     extraction = pages.trace(Dataset(spark, data_dir).api_pages())
     pages.land(extraction, _folder(spark, landing))
-    return extraction.taken.select("run_id", "page_num", "s3_key", "records", "total_records", "done")
+    return extraction.taken.select(
+        "run_id", "page_num", "s3_key", "records", "total_records", "done"
+    )
 
 
-def extract_run_manifest(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+def extract_run_manifest(
+    spark: SparkSession, data_dir: str, landing: str | None = None
+) -> DataFrame:
     """Write the manifests of completed runs, and list all finished runs with their files."""
     extraction = pages.trace(Dataset(spark, data_dir).api_pages())
-    written = manifests.finalize(extraction, _folder(spark, landing))
-    log.info("Wrote %d run manifests.", written)
+    manifests.finalize(extraction, _folder(spark, landing))
     files = F.sort_array(F.collect_list("s3_key")).alias("files")
     return manifests.finished_runs(extraction.taken, files)
 
 
-def extract_resume_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_resume_points(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Tell how each run goes on, and write the restart state of the unfinished ones as JSON."""
     points = pages.resume_points(pages.trace(Dataset(spark, data_dir).api_pages()))
     unfinished = points.where(F.col("action") == "fetch_page")
@@ -43,7 +44,12 @@ def extract_resume_points(spark: SparkSession, data_dir: str, output: str | None
 
 def extract_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's fetched entries that are of another phase or start before its bound."""
-    return pages.scope_audit(pages.trace(Dataset(spark, data_dir).api_pages()))
+    return audits.scope_audit(pages.trace(Dataset(spark, data_dir).api_pages()))
+
+
+def extract_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run's throttled, failed and repeated calls, and breaks in its chain of tokens."""
+    return audits.call_health(pages.trace(Dataset(spark, data_dir).api_pages()))
 
 
 def repage_latest_records(
@@ -58,7 +64,10 @@ def repage_latest_records(
 
 
 def phase_start_year_cohort(
-    spark: SparkSession, data_dir: str, phase: str = scope.PHASE, start_year: int | str | None = 2022
+    spark: SparkSession,
+    data_dir: str,
+    phase: str = scope.PHASE,
+    start_year: int | str | None = 2022,
 ) -> DataFrame:
     """The stored studies of a phase that start in or after a year; an invalid year is ignored."""
     dataset = Dataset(spark, data_dir)

@@ -1,5 +1,6 @@
 """Run manifests: the JSON file in a run's folder that says what the run has landed."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from studydock.functions.text import non_empty, strip
 from studydock.sources.filesystem import Folder
 from studydock.sources.textfiles import write_lines
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = Json.document("manifest")
 
 _JSON_OPTIONS = {
@@ -49,7 +52,9 @@ def finished_runs(taken: DataFrame, *extra: Column) -> DataFrame:
 
 
 def finalize(extraction: Extraction, landing: Folder, origin: Origin = Origin()) -> int:
-    """Write a manifest for each completed run, and count the manifests."""
+    """Write a manifest for each completed run and count them; log an error for failed runs."""
+    if failed := finished_runs(extraction.taken).where(F.col("status") == "failed").count():
+        log.error("%d runs finished without a record; check their filters.", failed)
     return write_manifests(extraction.taken, landing, extraction.prefix, origin)
 
 
@@ -101,11 +106,11 @@ def read_manifests(lines: DataFrame) -> DataFrame:
     its records_claimed and the distinct keys in its `files`.
     """
     # A manifest is a single JSON value and can only be parsed whole; copies are merged first.
-    numbered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     texts = (
         lines.distinct()
         .groupBy(F.col("s3_key").alias("manifest_key"))
-        .agg(F.array_join(numbered["line"], "\n").alias("text"), F.max("landed_at").alias("landed_at"))
+        .agg(text.alias("text"), F.max("landed_at").alias("landed_at"))
     )
     return with_json(texts, F.col("text"), "manifest").selectExpr(
         "manifest_key",

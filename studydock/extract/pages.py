@@ -7,16 +7,14 @@ page, which finishes the run.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydock.extract import scope
 from studydock.functions.json import ENTRY, Json, with_json
 from studydock.functions.keys import DEFAULT_PREFIX, page_key
 from studydock.functions.numbers import total
 from studydock.operators.ordering import SLICE, with_running_totals
-from studydock.records.flatten import mapped
-from studydock.schemas import API_PAGES, PHASES
+from studydock.schemas import API_PAGES
 from studydock.sources.filesystem import Folder
 from studydock.sources.scratch import materialize
 from studydock.sources.textfiles import write_files
@@ -24,7 +22,7 @@ from studydock.sources.textfiles import write_files
 HTTP_OK = 200
 PAGES_PER_SLICE = 10_000
 
-_BODY = Json.document("answer")
+_BODY = Json.document("parsed")
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class Extraction:
 def trace(calls: DataFrame, prefix: str = DEFAULT_PREFIX) -> Extraction:
     """Work out every page's answer and the pages that each run has taken."""
     pages = materialize(_pages(calls))
-    return Extraction(calls, pages, _taken(pages, prefix), prefix)
+    return Extraction(calls, pages, materialize(_taken(pages, prefix)), prefix)
 
 
 def land(extraction: Extraction, landing: Folder) -> int:
@@ -53,7 +51,7 @@ def land(extraction: Extraction, landing: Folder) -> int:
 
     Entries keep their order and all their fields. Landing again replaces files and adds none.
     """
-    files = _entries(extraction).select("s3_key", F.array_join("entries", "\n").alias("text"))
+    files = page_entries(extraction).select("s3_key", F.array_join("entries", "\n").alias("text"))
     return write_files(files, landing)
 
 
@@ -76,55 +74,33 @@ def resume_points(extraction: Extraction) -> DataFrame:
     )
 
 
-def scope_audit(extraction: Extraction) -> DataFrame:
-    """For each run that took a page, how many fetched entries lie outside what it asked for."""
-    entries = _entries(extraction).select("run_id", F.explode("entries").alias("entry_text"))
-    in_phase = F.array_contains(mapped(PHASES.name)["phase"], scope.PHASE)
-    # Counting by start year first leaves a few rows per run for the join with its bound.
-    counts = (
-        with_json(entries, F.col("entry_text"), "record")
-        .select("run_id", in_phase.alias("in_phase"), mapped("start_date"))
-        .groupBy("run_id", "in_phase", F.trunc("start_date", "year").alias("start"))
-        .count()
-    )
-    bounds = extraction.taken.where(F.col("page_num") == 1).select(
-        "run_id", scope.start_year_bound(F.col("start_year")).alias("start_year_bound")
-    )
-    in_time = scope.starts_in_scope(F.col("start"), F.col("start_year_bound"))
-
-    def entries_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
-    return (
-        bounds.join(counts, "run_id", "left")
-        .groupBy("run_id", "start_year_bound")
-        .agg(
-            total("count").alias("entries"),
-            entries_where(~F.col("in_phase")).alias("other_phase"),
-            entries_where(~in_time).alias("before_bound"),
-            entries_where(F.col("in_phase") & in_time).alias("in_scope"),
-        )
-    )
-
-
-def with_answers(calls: DataFrame) -> DataFrame:
-    """Add each call's parsed body as `answer`, and whether it is usable as `answered`."""
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    return with_json(calls, body, "answer").withColumn("answered", F.expr(_BODY.is_object))
+def page_entries(extraction: Extraction) -> DataFrame:
+    """The non-empty taken pages with their entries, each as one line of JSON."""
+    wanted = extraction.taken.where(F.col("records") > 0).select(*API_PAGES.key, "s3_key")
+    bodies = extraction.calls.join(wanted, list(API_PAGES.key))
+    # `from_json` keeps the order of fields and the form of numbers, which VARIANT would change,
+    # but it gives no JSON text for an entry that is a plain string or null.
+    texts = "from_json(body, 'studies array<string>').studies"
+    intact = f"{ENTRY.is_object} OR {ENTRY.type} NOT IN ('STRING', 'VOID')"
+    line = f"if({intact}, text, to_json({ENTRY.variant}))"
+    entries = f"zip_with({_BODY['studies'].entries}, {texts}, ({ENTRY.variant}, text) -> {line})"
+    parsed = with_json(bodies, F.col("body"), "parsed")
+    return parsed.select("run_id", "s3_key", F.expr(entries).alias("entries"))
 
 
 def _pages(calls: DataFrame) -> DataFrame:
+    entries = F.expr(_BODY["studies"].coerced("array<struct<>>"))
     answer = F.struct(
         "attempt",
         "start_year",
         "page_token",
         "fetched_at",
-        F.expr(f"coalesce(array_size({_BODY['studies'].coerced('array<struct<>>')}), 0) records"),
+        F.coalesce(F.array_size(entries), F.lit(0)).alias("records"),
         F.expr(_BODY["nextPageToken"].filled_text).alias("next_token"),
     )
     return (
-        with_answers(calls)
-        .select("run_id", "page_num", F.when(F.col("answered"), answer).alias("answer"))
+        with_json(calls, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "parsed")
+        .select("run_id", "page_num", F.when(F.expr(_BODY.is_object), answer).alias("answer"))
         .groupBy("run_id", "page_num")
         .agg(F.count_if(F.isnull("answer")).alias("failed_attempts"), F.max("answer").alias("last"))
         .select("run_id", "page_num", "failed_attempts", "last.*")
@@ -142,17 +118,3 @@ def _taken(pages: DataFrame, prefix: str) -> DataFrame:
     taken = counted.where((F.col("answers") == page_num) & (F.col("endings") == ends))
     key = F.when(F.col("records") > 0, page_key(prefix, F.col("run_id"), page_num))
     return taken.drop("answers", "endings").withColumn("s3_key", key)
-
-
-def _entries(extraction: Extraction) -> DataFrame:
-    """The non-empty taken pages with their entries, each as one line of JSON."""
-    wanted = extraction.taken.where(F.col("records") > 0).select(*API_PAGES.key, "s3_key")
-    bodies = extraction.calls.join(wanted, list(API_PAGES.key))
-    # `from_json` keeps the order of fields and the form of numbers, which VARIANT would change,
-    # but it gives no JSON text for an entry that is a plain string or null.
-    texts = "from_json(body, 'studies array<string>').studies"
-    intact = f"{ENTRY.is_object} OR {ENTRY.type} NOT IN ('STRING', 'VOID')"
-    line = f"if({intact}, text, to_json({ENTRY.variant}))"
-    entries = f"zip_with({_BODY['studies'].entries}, {texts}, ({ENTRY.variant}, text) -> {line})"
-    parsed = with_json(bodies, F.col("body"), "answer")
-    return parsed.select("run_id", "s3_key", F.expr(entries).alias("entries"))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from studydock.extract.manifests import Origin, write_manifests
 from studydock.functions.keys import DEFAULT_PREFIX, as_folder, page_key
-from studydock.functions.text import strip
 from studydock.operators.frames import latest
 from studydock.operators.ordering import with_row_number
-from studydock.records.lines import PLACE, records
+from studydock.records.lines import PLACE, records, trimmed_line
 from studydock.sources.filesystem import Folder
 from studydock.sources.textfiles import write_lines
 
@@ -40,7 +39,7 @@ def repage(
     if landing.exists(as_folder(prefix) + run_id):
         raise FileExistsError(f"The run {run_id} exists already in {landing.uri}.")
 
-    versions = records(lines).select("nct_id", *PLACE, strip("line").alias("text"))
+    versions = records(lines).select("nct_id", *PLACE, trimmed_line().alias("text"))
     winners = latest(versions, ["nct_id"], PLACE).withColumnRenamed("s3_key", "source_key")
     offset = F.col("number") - 1
     page_num = (F.floor(offset / page_size) + 1).cast("int")

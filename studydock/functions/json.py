@@ -5,12 +5,15 @@ may become a flag. Here a value of the wrong JSON type reads as null and spoils
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydock.session import configure
 
+_SEAL = uuid4().hex
+
 
 def with_json(frame: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the parsed text as column `name`: null unless it is exactly one JSON value.
@@ -19,12 +22,12 @@ def with_json(frame: DataFrame, text: Column, name: str) -> DataFrame:
     """
     configure(frame.sparkSession)
     # Spark's parser ignores whatever follows the first value, so the torn line `"a": 1}` would
-    # pass. Parsing `[text,hash]` and finding the hash second proves that nothing was left over.
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    sealed = F.filter(F.array(parsed), lambda v: F.try_variant_get(v, "$[1]", "bigint") == seal)
+    # pass. Parsing `[text,seal]` and finding the seal second proves that nothing was left over.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    is_sealed = F.try_variant_get(name, "$[1]", "string") == _SEAL
     # A generator runs once per row, whereas a plain column is parsed anew by each filter on it.
-    return frame.withColumn(name, F.explode_outer(sealed))
+    unchecked = frame.withColumn(name, F.explode(F.array(parsed)))
+    return unchecked.withColumn(name, F.when(is_sealed, F.col(name)))
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,13 @@ class Json:
 
     @property
     def text(self) -> str:
-        return f"if({self.type} = 'STRING', {self.coerced('string')}, NULL)"
+        """A string, else null: of all JSON types only strings can be cast to bytes."""
+        return f"string({self.coerced('binary')})"
 
     @property
     def filled_text(self) -> str:
         """A non-empty string, else null."""
-        return f"if({self.type} = 'STRING', nullif({self.coerced('string')}, ''), NULL)"
+        return f"nullif({self.text}, '')"
 
     @property
     def flag(self) -> str:

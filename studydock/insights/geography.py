@@ -35,6 +35,7 @@ def country_pairs(locations: DataFrame) -> DataFrame:
     Pairs are made once per distinct set, and each of them is a row of the result.
     """
     hosted = study_countries(locations.where(F.col("country") != ""))
+    later = F.slice("countries", F.col("at") + 2, F.size("countries"))
     pairs = (
         hosted.groupBy("nct_id")
         .agg(F.sort_array(F.collect_list("country")).alias("countries"))
@@ -42,7 +43,7 @@ def country_pairs(locations: DataFrame) -> DataFrame:
         .groupBy("countries")
         .count()
         .select("*", F.posexplode("countries").alias("at", "country_a"))
-        .withColumn("country_b", F.explode(F.slice("countries", F.col("at") + 2, F.size("countries"))))
+        .withColumn("country_b", F.explode(later))
         .groupBy("country_a", "country_b")
         .agg(F.sum("count").alias("studies"))
     )

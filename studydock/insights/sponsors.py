@@ -42,8 +42,8 @@ def collaborations(sponsors: DataFrame) -> DataFrame:
         return named.select("nct_id", F.col("name").alias(role)).distinct()
 
     pairs = in_role("collaborator").join(in_role("lead"), "nct_id").where("lead != collaborator")
-    ends = (F.least("lead", "collaborator").alias("a"), F.greatest("lead", "collaborator").alias("b"))
-    return pairs.groupBy(*ends).agg(F.count_distinct("nct_id").alias("weight"))
+    a, b = F.least("lead", "collaborator"), F.greatest("lead", "collaborator")
+    return pairs.groupBy(a.alias("a"), b.alias("b")).agg(F.count_distinct("nct_id").alias("weight"))
 
 
 def networks(sponsors: DataFrame) -> DataFrame:

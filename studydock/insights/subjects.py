@@ -33,9 +33,8 @@ def heading_rollup(studies: DataFrame, terms: DataFrame) -> DataFrame:
 
 def top_interventions(conditions: DataFrame, interventions: DataFrame, limit: int = 3) -> DataFrame:
     """Each condition's interventions with most studies, ignoring case and outer white space."""
-    ranked = top_partners(
-        _names(conditions, "condition_name", "item"), _names(interventions, "name", "partner"), limit
-    )
+    items = _names(conditions, "condition_name", "item")
+    ranked = top_partners(items, _names(interventions, "name", "partner"), limit)
     return ranked.toDF("condition", "place", "intervention", "studies")
 
 

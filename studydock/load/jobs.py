@@ -18,7 +18,6 @@ from studydock.operators.frames import with_row_counts
 from studydock.operators.ordering import with_row_number
 from studydock.records.flatten import STUDY_COLUMNS, child_rows, latest_studies
 from studydock.schemas import CHILD_TABLES, LEDGER, LOCATIONS, STUDIES, STUDY_SOURCES
-from studydock.sources.landing import LandingTable
 from studydock.sources.scratch import Scratch, materialize
 from studydock.sources.tables import Dataset
 from studydock.store import summaries
@@ -78,7 +77,7 @@ def load_file(
 def load_first_backfill(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build a new store from the landed files alone, and count the rows of its ten tables."""
     target = create_store(spark, store or Scratch(spark).path("store"))
-    Loader(target, LandingTable(Dataset(spark, data_dir).landing_lines())).run("all")
+    Loader(target, Dataset(spark, data_dir).landing()).run("all")
     return summaries.table_sizes(target.snapshot())
 
 
@@ -93,7 +92,9 @@ def load_forced_reload(spark: SparkSession, data_dir: str, store: str | None = N
     return summaries.with_child_counts(studies, after, schemas.CONDITIONS)
 
 
-def load_resume_after_stop(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def load_resume_after_stop(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """A recovery drill: stop a load at its worst moment, restart it and count all child rows.
 
     The first half of the pending files is stored, but the last of them misses the ledger. The
@@ -180,17 +181,19 @@ def load_report_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per run and overall, what a load would skip and upsert; nothing is stored."""
     dataset = Dataset(spark, data_dir)
     lines, entries = dataset.landing_lines(), dataset.read(LEDGER.name)
-    files = ledger.with_known(LandingTable(lines).data_files(), entries)
+    files = ledger.with_known(dataset.landing().data_files(), entries)
     counts = file_counts(line_kinds(ledger.pending(lines, entries)))
     return outcomes.run_report(materialize(outcomes.of_files(files, counts)))
 
 
 def _loader(spark: SparkSession, data_dir: str, store: str | None, **options: bool) -> Loader:
     dataset = Dataset(spark, data_dir)
-    return Loader(attach_store(dataset, store), LandingTable(dataset.landing_lines()), **options)
+    return Loader(attach_store(dataset, store), dataset.landing(), **options)
 
 
-def _pending_studies(spark: SparkSession, data_dir: str, *columns: str) -> tuple[Snapshot, DataFrame]:
+def _pending_studies(spark: SparkSession, data_dir: str, *columns: str) -> tuple[
+    Snapshot, DataFrame
+]:
     """A new store on the dataset, and the given columns of the pending files' winning studies."""
     dataset = Dataset(spark, data_dir)
     state = attach_store(dataset).snapshot()

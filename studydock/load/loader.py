@@ -66,37 +66,35 @@ class Loader:
         if not key.endswith(DATA_SUFFIX):
             return outcomes.not_data(self.store.spark, key)
         files = self.landing.data_files(key).where(F.col("s3_key") == key)
-        return self.load(files, key, required=f"the key {key!r}")
+        return self._load_found(files, key, f"the key {key!r}")
 
     def load_run(self, run_id: str, prefix: str = "") -> DataFrame:
         """Load a run's files. With its prefix, only the run's own folder is listed."""
         folder = f"{as_folder(prefix)}{run_id}/" if prefix else ""
         files = self.landing.data_files(folder).where(run_of() == run_id)
-        return self.load(files, folder, required=f"the run {run_id!r}")
+        return self._load_found(files, folder, f"the run {run_id!r}")
 
     def load_all(self, prefix: str = "") -> DataFrame:
         """Load the files of all runs under the prefix."""
         folder = as_folder(prefix)
-        return self.load(self.landing.data_files(folder), folder, required=f"the prefix {folder!r}")
+        return self._load_found(self.landing.data_files(folder), folder, f"the prefix {folder!r}")
 
-    def load(self, files: DataFrame, prefix: str = "", required: str | None = None) -> DataFrame:
-        """Load the given data files. If they are `required` by something, none is an error."""
-        report = self.store_data(files, prefix, required)
+    def load(self, files: DataFrame, prefix: str = "") -> DataFrame:
+        """Load the given data files, which lie under the prefix; there may be none."""
+        report = self.store_data(files, prefix)
         self.enter_in_ledger(report)
         return report
 
-    def store_data(self, files: DataFrame, prefix: str = "", required: str | None = None) -> DataFrame:
+    def store_data(self, files: DataFrame, prefix: str = "") -> DataFrame:
         """The first half of a load: commit the files' studies and child rows."""
         state = self.store.snapshot()
+        entries = state.read(LEDGER.name).limit(0) if self.force else state.read(LEDGER.name)
         with Scratch(self.store.spark) as scratch:
-            known = state.read(LEDGER.name).where(F.lit(not self.force))
-            files = scratch.materialize(ledger.with_known(files.select("s3_key"), known))
-            if required and files.isEmpty():
-                raise NoDataFiles(f"There is no {DATA_SUFFIX} file for {required}.")
+            files = scratch.materialize(ledger.with_known(files.select("s3_key"), entries))
             to_load = files.where(~F.col("known"))
-
             if self.strict:
-                checked = scratch.materialize(file_violations(self.landing.lines_of(to_load, prefix)))
+                violations = file_violations(self.landing.lines_of(to_load, prefix))
+                checked = scratch.materialize(violations)
                 to_load = checked.where(~F.col("broken"))
             staged = stage(self.landing.lines_of(to_load, prefix), self.order, scratch)
             counts = checked if self.strict else file_counts(staged.lines)
@@ -112,6 +110,12 @@ class Loader:
         if not committed.isEmpty():
             ledger.mark(self.store.snapshot(), committed, self._now()).commit()
 
+    def _load_found(self, files: DataFrame, prefix: str, wanted: str) -> DataFrame:
+        report = self.load(files, prefix)
+        if report.isEmpty():
+            raise NoDataFiles(f"There is no {DATA_SUFFIX} file for {wanted}.")
+        return report
+
     def _now(self) -> datetime:
         return self.loaded_at or datetime.now(UTC)
 

@@ -14,14 +14,17 @@ from studydock.sources.scratch import Scratch
 
 
 class Order(Enum):
-    """Which of a study's records in one load wins: always the last, by one of these orders."""
+    """Which of a study's records in one load wins: always the last, by one of these orders.
+
+    KEY goes by file key, as text, and line. PAGE first compares run and page number, ARRIVAL
+    first the time of landing.
+    """
 
     KEY = auto()
     PAGE = auto()
     ARRIVAL = auto()
 
     def columns(self) -> list[Column]:
-        """File key and line; before them PAGE puts run and page number, ARRIVAL the landing time."""
         place = [F.col(name) for name in PLACE]
         if self is Order.PAGE:
             return [run_of(), page_of(), *place]

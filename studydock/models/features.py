@@ -46,10 +46,11 @@ def size_class(count: Column) -> Column:
 
 def examples(
     studies: DataFrame, locations: DataFrame, terms: DataFrame, outcome: Column, **extra: Column
-) -> DataFrame:
-    """Per study its id, `held_out`, `outcome`, and `traits`: a list of texts like 'masking=NONE'.
+) -> tuple[DataFrame, DataFrame]:
+    """The training and the held-out studies, each as nct_id, `outcome` and `traits`.
 
-    Null is a value like any other, and values unseen in training get no weight.
+    Traits are texts like 'masking=NONE'. Null is a value like any other, and values unseen in
+    training get no weight.
     """
     sites = locations.groupBy("nct_id").agg(
         F.count("*").alias("sites"), F.count_distinct("country").alias("countries")
@@ -69,19 +70,19 @@ def examples(
     }
     own = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
     joined = studies.join(sites, "nct_id", "left").join(headings, "nct_id", "left")
-    return materialize(
+    described = materialize(
         joined.select(
             "nct_id",
-            is_held_out().alias("held_out"),
             outcome.alias("outcome"),
             F.concat(own, F.coalesce("headings", F.array())).alias("traits"),
         )
     )
+    return described.where(~is_held_out()), described.where(is_held_out())
 
 
-def fit(training: DataFrame, estimator: Estimator) -> PipelineModel:
+def fit(estimator: Estimator, training: DataFrame, label: Column) -> PipelineModel:
     """Fit an estimator on one indicator per trait."""
     indicators = CountVectorizer(
         inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
     )
-    return Pipeline(stages=[indicators, estimator]).fit(training)
+    return Pipeline(stages=[indicators, estimator]).fit(training.withColumn("label", label))

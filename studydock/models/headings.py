@@ -23,13 +23,14 @@ def suggest(studies: DataFrame, conditions: DataFrame, terms: DataFrame) -> Data
 
     A study without a known clue gets the heading that is most common in training.
     """
-    is_label = (F.col("branch") == "condition") & ~F.col("is_ancestor").eqNullSafe(True)
-    labels = terms.where(is_label & F.col("mesh_id").isNotNull()).select("nct_id", "mesh_id").distinct()
+    labelled = F.col("mesh_id").isNotNull()
+    is_direct = (F.col("branch") == "condition") & ~F.col("is_ancestor").eqNullSafe(True)
+    direct = terms.where(is_direct & labelled).select("nct_id", "mesh_id").distinct()
     with Scratch(studies.sparkSession) as scratch:
-        roles = scratch.materialize(studies.select("nct_id").join(labels, "nct_id", "left"))
-        labelled = F.col("mesh_id").isNotNull()
-        training = roles.where(labelled & ~is_held_out())
-        wanted = roles.where(~labelled | is_held_out()).select("nct_id", labelled.alias("held_out")).distinct()
+        labels = scratch.materialize(studies.select("nct_id").join(direct, "nct_id", "left"))
+        training = labels.where(labelled & ~is_held_out())
+        others = labels.where(~labelled | is_held_out())
+        wanted = others.select("nct_id", labelled.alias("held_out")).distinct()
 
         clues = scratch.materialize(_clues(studies, conditions))
         model = scratch.materialize(_learn(clues, training))
@@ -37,8 +38,8 @@ def suggest(studies: DataFrame, conditions: DataFrame, terms: DataFrame) -> Data
         best = most_common(votes, ["nct_id"], "mesh_id", F.col("vote"))
 
         usual = most_common(training, [], "mesh_id", F.lit(1)).select("mesh_id").scalar()
-        suggestions = wanted.join(best, "nct_id", "left")
-        return materialize(suggestions.select("nct_id", "held_out", F.coalesce("mesh_id", usual).alias("mesh_id")))
+        suggestion = F.coalesce("mesh_id", usual).alias("mesh_id")
+        return materialize(wanted.join(best, "nct_id", "left").select(*wanted.columns, suggestion))
 
 
 def _clues(studies: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ def predict_study_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_early_termination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the risk that a study is terminated rather than completed."""
     read = Dataset(spark, data_dir).read
-    return outcomes.predict_termination(read("studies"), read("study_locations"), read("mesh_terms"))
+    return outcomes.predict_termination(
+        read("studies"), read("study_locations"), read("mesh_terms")
+    )
 
 
 def suggest_mesh_terms(spark: SparkSession, data_dir: str) -> DataFrame:

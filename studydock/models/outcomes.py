@@ -21,41 +21,40 @@ def predict_duration(studies: DataFrame, locations: DataFrame, terms: DataFrame)
     """Learn from completed studies, and give each held-out one its actual and predicted days.
 
     Ridge regression on log days: traits multiply the duration, and the estimate is a median.
+    Estimates stay within the range of the training durations.
     """
-    examples = features.examples(
-        timed_studies(studies),
-        locations,
-        terms,
-        outcome=F.col("duration_days"),
-        enrollment=features.size_class(F.col("enrollment_count")),
+    enrollment = features.size_class(F.col("enrollment_count"))
+    training, held_out = features.examples(
+        timed_studies(studies), locations, terms, F.col("duration_days"), enrollment=enrollment
     )
-    training = examples.where("NOT held_out").withColumn("label", F.log(F.col("outcome") + DAYS_OFFSET))
-    held_out = examples.where("held_out")
-    size, shortest, longest = training.agg(F.count("*"), F.min("outcome"), F.max("outcome")).first()
+    actual = F.col("outcome")
+    size, shortest, longest = training.agg(F.count("*"), F.min(actual), F.max(actual)).first()
     if shortest == longest:
         days = F.lit(float(longest or 0))
     else:
-        model = features.fit(training, LinearRegression(regParam=DURATION_PENALTY / size, standardization=False, solver="normal"))
-        held_out = model.transform(held_out)
-        days = F.least(F.greatest(F.exp("prediction") - DAYS_OFFSET, F.lit(shortest)), F.lit(longest))
-    return held_out.select("nct_id", F.col("outcome").alias("actual_days"), days.alias("predicted_days"))
+        ridge = LinearRegression(regParam=DURATION_PENALTY / size, standardization=False)
+        held_out = features.fit(ridge, training, F.log(actual + DAYS_OFFSET)).transform(held_out)
+        unbounded = F.exp("prediction") - DAYS_OFFSET
+        days = F.least(F.greatest(unbounded, F.lit(shortest)), F.lit(longest))
+    return held_out.select("nct_id", actual.alias("actual_days"), days.alias("predicted_days"))
 
 
 def predict_termination(studies: DataFrame, locations: DataFrame, terms: DataFrame) -> DataFrame:
     """Learn from ended studies, and give each held-out one its outcome and its estimated risk.
 
-    Logistic regression. Enrollment is left out: it is revised when a study stops early.
+    Logistic regression. Enrollment is left out: it is revised when a study stops early. Without
+    both outcomes to learn from, every study gets the same smoothed share.
     """
     status = F.col("overall_status")
     ended = studies.where(status.isin("COMPLETED", "TERMINATED"))
-    examples = features.examples(ended, locations, terms, outcome=status == "TERMINATED")
-    training = examples.where("NOT held_out").withColumn("label", F.col("outcome").cast("double"))
-    held_out = examples.where("held_out")
-    size, terminated = training.agg(F.count("*"), F.count_if("outcome")).first()
+    training, held_out = features.examples(ended, locations, terms, status == "TERMINATED")
+    actual = F.col("outcome")
+    size, terminated = training.agg(F.count("*"), F.count_if(actual)).first()
     if terminated in (0, size):
         risk = F.lit((terminated + 1) / (size + 2))
     else:
-        model = features.fit(training, LogisticRegression(regParam=TERMINATION_PENALTY / size, standardization=False, tol=1e-4))
-        held_out = model.transform(held_out)
+        penalty = TERMINATION_PENALTY / size
+        logistic = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
+        held_out = features.fit(logistic, training, actual.cast("double")).transform(held_out)
         risk = vector_to_array(F.col("probability"))[1]
-    return held_out.select("nct_id", F.col("outcome").alias("terminated"), risk.alias("risk"))
+    return held_out.select("nct_id", actual.alias("terminated"), risk.alias("risk"))

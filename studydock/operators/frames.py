@@ -70,14 +70,6 @@ def with_row_counts(parents: DataFrame, key: str, children: Mapping[str, DataFra
     return parents.join(counts, key, "left").fillna(0, list(children))
 
 
-def spread(frame: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of a scan that is too small to split; leave larger scans alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() * 2 > cores:
-        return frame
-    return frame.repartition(cores, *columns)
-
-
 def _match_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     others = keys.selectExpr(*(f"{name} AS other_{name}" for name in key))
     return rows.join(others, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), how)

@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydock.operators import skew
@@ -15,7 +15,6 @@ from studydock.sources.scratch import Scratch, materialize
 # How many edges a task holds in memory at once.
 EDGES_PER_CHUNK = 1_000_000
 
-ARCS_PER_PARTITION = 100_000
 STEPS_PER_CHECK = 10
 
 
@@ -58,10 +57,10 @@ def page_rank(
 
     The scores solve score(v) = 1 - damping + damping * sum of score(u) * w(u, v) / weight(u), each
     to within the relative tolerance. On an undirected graph that system has real eigenvalues, so
-    Chebyshev acceleration applies and needs about a quarter of the steps of plain iteration.
+    each step can overshoot by a fixed factor (Golub and Varga's second-order Richardson method,
+    1961), which takes about a third of the steps of plain iteration.
     """
-    spark = edges.sparkSession
-    with Scratch(spark.newSession()) as scratch:
+    with Scratch(edges.sparkSession) as scratch:
         arcs = both_ways(edges.select("a", "b", F.col("weight").alias("arc")))
         weights = arcs.groupBy("node").agg(F.sum("arc").alias("weight"))
         state = scratch.materialize(weights.selectExpr("*", "1D AS score", "1D AS previous"))
@@ -72,14 +71,12 @@ def page_rank(
         hubs = skew.hot_keys(arcs, ["node"])
         hubs = None if hubs.isEmpty() else scratch.materialize(hubs)
 
-        _plan_statically(scratch.spark, arcs.count())
-        boosts = _chebyshev_boosts(damping)
         for _ in range(0, max_steps, STEPS_PER_CHECK):
-            for boost in islice(boosts, STEPS_PER_CHECK):
-                state = _rank_step(_along_arcs(state, arcs, hubs), damping, boost)
+            for _ in range(STEPS_PER_CHECK):
+                state = _rank_step(_along_arcs(state, arcs, hubs), damping)
             state = scratch.materialize(state)
             if state.where(F.col("residual") > tolerance).isEmpty():
-                return Scratch(spark).materialize(state.select("node", "weight", "score"))
+                return materialize(state.select("node", "weight", "score"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps.")
 
 
@@ -132,22 +129,6 @@ def _moved(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _plan_statically(session: SparkSession, arcs: int) -> None:
-    """All steps are alike in size and already salted; replanning each would cost more than it."""
-    most = max(
-        int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism
-    )
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", min(math.ceil(arcs / ARCS_PER_PARTITION) + 1, most))
-
-
-def _chebyshev_boosts(radius: float) -> Iterator[float]:
-    boost = 1.0
-    for step in count():
-        yield boost
-        boost = 1 / (1 - radius**2 * boost / (4 if step else 2))
-
-
 def _along_arcs(state: DataFrame, arcs: DataFrame, hubs: DataFrame | None) -> DataFrame:
     if hubs is None:
         return arcs.join(state, "node")
@@ -155,7 +136,8 @@ def _along_arcs(state: DataFrame, arcs: DataFrame, hubs: DataFrame | None) -> Da
     return skew.with_one_salt(arcs, hubs, ["node"]).join(copies, ["node", "salt"])
 
 
-def _rank_step(sent: DataFrame, damping: float, boost: float) -> DataFrame:
+def _rank_step(sent: DataFrame, damping: float) -> DataFrame:
+    boost = 2 / (1 + math.sqrt(1 - damping**2))
     own = (f"max(if(arc IS NULL, {it}, NULL)) AS {it}" for it in ("weight", "score", "previous"))
     plain = f"{1 - damping}D + {damping}D * sum(score * arc / weight) AS plain"
     gathered = sent.groupBy(F.col("neighbour").alias("node")).agg(*map(F.expr, (plain, *own)))

@@ -70,7 +70,9 @@ def search(
 
     crowded = scratch.materialize(crowded)
     sparse = _point_by_point(probes, targets.join(crowded, _AREA, "left_anti"), reach)
-    levels = _cell_by_cell(probes.join(crowded, _AREA), targets.join(crowded, _AREA), reach, scratch)
+    levels = _cell_by_cell(
+        probes.join(crowded, _AREA), targets.join(crowded, _AREA), reach, scratch
+    )
     matches, places = map(union, zip(*levels, strict=True))
     return Neighbourhoods(
         sparse.matches.unionByName(_with_whole_areas(matches)), sparse.places.unionByName(places)

@@ -1,10 +1,13 @@
 """The scheduled refresh: land the fetched pages, finalize their runs and load the new files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studydock.extract import manifests, pages
-from studydock.functions.keys import DEFAULT_PREFIX
+from studydock.functions.keys import DEFAULT_PREFIX, as_folder
+from studydock.load.ledger import pending
 from studydock.load.loader import Loader
 from studydock.load.staging import Order
 from studydock.schemas import LEDGER, LOCATIONS, STUDIES, STUDY_SOURCES
@@ -23,13 +26,15 @@ def refresh(
 ) -> DataFrame:
     """Bring the store up to date with a log of calls to the service, and report by status.
 
-    A rerun writes the same files, finds them in the ledger and leaves the store as it is.
+    Pages that the ledger knows are neither landed nor loaded again, so a rerun changes nothing.
     """
     before = store.snapshot()
     extraction = pages.trace(calls, prefix)
-    if pages.land(extraction, landing):
-        manifests.finalize(extraction, landing, origin)
-        Loader(store, LandingFolder(landing), order=Order.PAGE).load_all(prefix)
+    new_pages = pending(extraction.taken, before.read(LEDGER.name))
+    landed = pages.land(replace(extraction, taken=new_pages), landing)
+    manifests.finalize(extraction, landing, origin)
+    if landed:
+        Loader(store, LandingFolder(landing), order=Order.PAGE).load(new_pages, as_folder(prefix))
     return change_by_status(before, store.snapshot())
 
 

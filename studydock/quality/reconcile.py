@@ -36,8 +36,9 @@ def manifest_reconciliation(lines: DataFrame) -> DataFrame:
         )
     )
     has_landed, is_listed, readable = F.col("landed"), F.col("listed"), F.max("readable")
+    manifest = F.when(readable, "read").when(~readable, "unreadable").otherwise("missing")
     folders = keys.groupBy("folder").agg(
-        F.when(readable, "read").when(~readable, "unreadable").otherwise("missing").alias("manifest"),
+        manifest.alias("manifest"),
         F.count_if(has_landed).alias("files_landed"),
         total("lines").alias("lines_landed"),
         F.max("records_claimed").alias("records_claimed"),

@@ -56,9 +56,10 @@ def numbered_child_rows(studies: DataFrame, *tables: Table) -> DataFrame:
 
 def date_readings(lines: DataFrame) -> DataFrame:
     """Every date text of every record, with its granularity and the date it is widened to."""
-    texts = records(lines).select(*PLACE, *(F.expr(STUDY_FIELDS[it]).alias(it) for it in DATE_FIELDS))
     return (
-        texts.distinct()
+        records(lines)
+        .select(*PLACE, *(F.expr(STUDY_FIELDS[name]).alias(name) for name in DATE_FIELDS))
+        .distinct()
         .unpivot(list(PLACE), list(DATE_FIELDS), "field", "raw")
         .where(F.col("raw").isNotNull())
         .withColumns({"granularity": granularity("raw"), "parsed": partial_date("raw")})

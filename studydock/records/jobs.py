@@ -14,7 +14,9 @@ def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.file_scan(Dataset(spark, data_dir).landing_lines())
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every rejected line to a quarantine table, so that it can be repaired or reported."""
     rejected = lines.rejects(Dataset(spark, data_dir).landing_lines())
     return publish(rejected, output or Scratch(spark).path("quarantine"))

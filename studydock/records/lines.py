@@ -19,12 +19,18 @@ def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
+def trimmed_line() -> Column:
+    """The line without outer white space. Trimming reads all of it, so tidy lines are spared."""
+    line = F.col("line")
+    return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """The lines of data files with their `kind`, the parsed `record` and its `nct_id`.
 
     Copies of a row all stay: they are cheaper to merge once the text has been dropped.
     """
-    text = strip("line")
+    text = trimmed_line()
     parsed = with_json(lines.where(is_data_file()), text, "record")
     kind = (
         F.when(F.col("nct_id").isNotNull(), RECORD)

@@ -112,10 +112,10 @@ def _sponsors() -> str:
 
     lead = sponsor("lead", _SPONSORS["leadSponsor"])
     mentions = f"concat(array({lead}), {COLLABORATORS.each(sponsor('collaborator', ENTRY))})"
+    named = f"filter({mentions}, it -> it.name IS NOT NULL)"
     # Sorting puts the mentions of a name side by side, the first one in front.
-    ordered = f"""sort_array(transform(
-        filter({mentions}, it -> it.name IS NOT NULL),
-        (it, place) -> named_struct('who', (it.sponsor_type, it.name), 'place', place, 'it', it)))"""
+    sortable = _row({"who": "(it.sponsor_type, it.name)", "place": "place", "it": "it"})
+    ordered = f"sort_array(transform({named}, (it, place) -> {sortable}))"
     firsts = "filter(list, (mention, at) -> at = 0 OR mention.who != list[at - 1].who)"
     return f"transform(array({ordered}), list -> {firsts})[0].it"
 
@@ -138,7 +138,9 @@ CHILD_LISTS = {
         name=ENTRY["name"].text,
         description=ENTRY["description"].text,
     ),
-    schemas.OUTCOMES.name: f"concat({', '.join(map(_outcomes, ('primary', 'secondary', 'other')))})",
+    schemas.OUTCOMES.name: (
+        f"concat({_outcomes('primary')}, {_outcomes('secondary')}, {_outcomes('other')})"
+    ),
     schemas.LOCATIONS.name: _objects(
         SITES,
         facility=ENTRY["facility"].text,

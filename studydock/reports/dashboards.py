@@ -30,10 +30,11 @@ _SUMMARY_CARDS = ("avg", "median", "min", "max")
 
 def overview(tables: Tables, folder: str) -> DataFrame:
     """Write the overview's panels and table of recent studies; return (panel, label, value)."""
-    cards = run_report(tables, "summary_stats").drop("not_yet_recruiting")
+    cards = run_report(tables, "summary_stats").drop("not_yet_recruiting").fillna(0)
     panels = {"cards": cards.unpivot([], None, "label", "value")}
     panels |= {panel: run_report(tables, report) for panel, report in OVERVIEW_PANELS.items()}
-    written = publish_all({**panels, "recent": run_report(tables, "recent_studies")}, folder, "json")
+    recent = run_report(tables, "recent_studies")
+    written = publish_all({**panels, "recent": recent}, folder, "json")
 
     def labelled(panel: str) -> DataFrame:
         return written[panel].toDF("label", "value").selectExpr("string(label) AS label", "value")
@@ -61,8 +62,8 @@ def duration(tables: Tables, folder: str, filters: DurationFilters) -> DataFrame
         written = publish_all(outputs, folder, "json")
 
     cards = (F.round(f"{it}_duration_days").cast("int").alias(it) for it in _SUMMARY_CARDS)
-    written["summary"] = written["summary"].select("total_studies", *cards)
-    written["summary"] = written["summary"].unpivot("total_studies", None, "card", "days")
+    summary = written["summary"].select("total_studies", *cards)
+    written["summary"] = summary.unpivot("total_studies", None, "card", "days")
     layout = {
         "summary": ("card", "total_studies", "days"),
         "histogram": ("bucket", "count", "sort_key"),

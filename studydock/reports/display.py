@@ -21,10 +21,10 @@ def recent_table(recent: DataFrame, study_url: str = STUDY_URL) -> DataFrame:
     title = F.col("brief_title")
     shortened = F.concat(F.substring(title, 1, TITLE_LENGTH), F.lit(ELLIPSIS))
     status = F.coalesce(non_empty("overall_status"), F.lit(UNKNOWN))
-    order = Window.orderBy(F.col("start_date").cast("date").desc(), "nct_id")
-    return recent.select(
+    order = Window.orderBy(F.desc("start_date"), "nct_id")
+    return recent.withColumn("place", F.row_number().over(order)).select(
         "nct_id",
-        F.row_number().over(order).alias("place"),
+        "place",
         F.concat(F.lit(study_url), "nct_id").alias("link"),
         _shown(F.when(F.length(title) > TITLE_LENGTH, shortened).otherwise(title)).alias("title"),
         F.translate(status, "_", " ").alias("status"),

@@ -52,7 +52,8 @@ class DurationFilters:
     ) -> Self:
         """The filters that the dashboard's controls stand for; two volunteer toggles cancel."""
         volunteers = with_volunteers if with_volunteers != without_volunteers else None
-        return cls(year or None, None if multicountry else country or None, multicountry, volunteers)
+        country = None if multicountry else country
+        return cls(year or None, country or None, multicountry, volunteers)
 
     @classmethod
     def from_request(cls, filters: object) -> Self:

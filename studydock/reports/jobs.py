@@ -106,14 +106,18 @@ def duration_histogram(
 
 
 def duration_by_year(
-    spark: SparkSession, data_dir: str, filters: DurationFilters = DurationFilters(country="Valdoria")
+    spark: SparkSession,
+    data_dir: str,
+    filters: DurationFilters = DurationFilters(country="Valdoria"),
 ) -> DataFrame:
     """Mean duration per completion year of the studies with a site in Valdoria."""
     return run_report(Dataset(spark, data_dir), "duration_by_year", filters)
 
 
 def duration_by_sponsor(
-    spark: SparkSession, data_dir: str, filters: DurationFilters = DurationFilters(multicountry=True)
+    spark: SparkSession,
+    data_dir: str,
+    filters: DurationFilters = DurationFilters(multicountry=True),
 ) -> DataFrame:
     """Mean duration per sponsor class of the studies run in several countries."""
     return run_report(Dataset(spark, data_dir), "duration_by_sponsor", filters)

@@ -1,6 +1,6 @@
 -- uses: summary_stats, status_breakdown, studies_by_year, sponsor_class, intervention_types
 -- uses: top_conditions, top_countries, enrollment_distribution
-SELECT 'cards' AS panel, label, value
+SELECT 'cards' AS panel, label, coalesce(value, 0) AS value
 FROM (SELECT * EXCLUDE (not_yet_recruiting) FROM summary_stats)
 UNPIVOT INCLUDE NULLS (value FOR label IN (COLUMNS(*)))
 UNION ALL SELECT 'status', * FROM status_breakdown

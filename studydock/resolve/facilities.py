@@ -112,11 +112,12 @@ def _anchors() -> list[Column]:
     def anchor(kind: str, known: Column, *parts: Column) -> Column:
         return F.when(known, F.concat_ws("|", F.lit(kind), *parts)).alias(kind)
 
-    country, city, code = simplify("country"), simplify("city"), simplify("zip")
+    country, city = simplify("country"), simplify("city")
+    code = F.replace(simplify("zip"), F.lit(" "))
     point = (F.round(it, POINT_PRECISION) for it in ("latitude", "longitude"))
     return [
         anchor("point", _has_point(), *point),
-        anchor("postal_code", code != "", F.coalesce(non_empty(city), country), F.replace(code, F.lit(" "))),
+        anchor("postal_code", code != "", F.coalesce(non_empty(city), country), code),
         anchor("town", city != "", country, city),
     ]
 
@@ -151,6 +152,7 @@ def _by_place(variants: DataFrame, named: DataFrame, scratch: Scratch) -> DataFr
     )
     own = F.md5(F.coalesce("point", "postal_code", "town"))
     matched_by = F.coalesce(F.substring_index("anchor", "|", 1), F.when(own.isNotNull(), "place"))
+    facility_id = F.coalesce("tenant", own).alias("facility_id")
     return variants.join(hosts, "description", "left").select(
-        "description", F.coalesce("tenant", own).alias("facility_id"), matched_by.alias("matched_by")
+        "description", facility_id, matched_by.alias("matched_by")
     )

@@ -64,11 +64,12 @@ def resolve(studies: DataFrame, sponsors: DataFrame) -> DataFrame:
         .withColumn("key", name_key(F.col("name")))
     )
     # On a tie, mixed case beats capitals and a shorter spelling a longer one.
-    preference = F.struct(-F.col("studies"), F.col("name") == F.upper("name"), F.length("name"), "name")
+    name = F.col("name")
+    rank = F.struct(-F.col("studies"), name == F.upper(name), F.length(name), name)
     keys = materialize(
         names.groupBy("key").agg(
-            F.min_by("name", preference).alias("spelling"),
-            F.min_by("class", preference).alias("class"),
+            F.min_by("name", rank).alias("spelling"),
+            F.min_by("class", rank).alias("class"),
             F.sum("studies").alias("weight"),
         )
     )
@@ -78,9 +79,8 @@ def resolve(studies: DataFrame, sponsors: DataFrame) -> DataFrame:
         .when(F.col("name") == F.col("spelling"), "canonical")
         .otherwise("spelling")
     )
-    return names.join(resolved, "key").select(
-        "name", F.coalesce("meant", "spelling").alias("canonical_name"), match.alias("match"), "studies"
-    )
+    canonical = F.coalesce("meant", "spelling").alias("canonical_name")
+    return names.join(resolved, "key").select("name", canonical, match.alias("match"), "studies")
 
 
 def with_canonical_names(rows: DataFrame, column: str, resolved: DataFrame) -> DataFrame:

@@ -189,7 +189,9 @@ CHILD_TABLES = (
     INTERVENTION_TERMS,
 )
 EXPORTED_CHILD_TABLES = (*(it for it in CHILD_TABLES if it.name not in MESH_BRANCHES), MESH_TERMS)
-EXPORTED_TABLES = (API_PAGES, LANDING_LINES, QUERY_REQUESTS, LEDGER, STUDIES, *EXPORTED_CHILD_TABLES)
+EXPORTED_TABLES = (
+    API_PAGES, LANDING_LINES, QUERY_REQUESTS, LEDGER, STUDIES, *EXPORTED_CHILD_TABLES
+)
 DATA_TABLES = (STUDIES, *CHILD_TABLES)
 STORE_TABLES = (*DATA_TABLES, LEDGER)
 BOOKKEEPING_TABLES = (STUDY_SOURCES, STREAMED_LINES)

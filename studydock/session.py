@@ -13,6 +13,18 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For sessions that the library starts itself. Results do not depend on these.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A load runs dozens of plans, whose generated code should still be cached at the next load.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream would otherwise get its own class loader and compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 12
 
 
@@ -26,18 +38,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("studydock")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("studydock")
+    builder = builder.config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[
+    R
+]:
     """Run one Spark action per item side by side, so that small jobs fill idle cores.
 
     All actions end before the first failure is raised. They inherit the caller's job group.

@@ -28,9 +28,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def size(self, name: str = "") -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._at("")).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

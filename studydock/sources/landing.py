@@ -24,6 +24,10 @@ WHOLE_FILE_BYTES = 64 << 20
 MAX_NAMED_FILES = 32
 MAX_NAMED_FOLDERS = 1000
 
+# By default a file stream takes all waiting files in one batch, and ignores any that are a week
+# older than the newest.
+STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -80,11 +84,9 @@ class LandingFolder:
         scanned = self._lines_at(folders if len(folders) <= MAX_NAMED_FOLDERS else [prefix])
         return scanned.join(keys, "s3_key", "left_semi")
 
-    def stream(self, prefix: str = "", files_per_batch: int = 10_000) -> DataFrame:
+    def stream(self, prefix: str = "") -> DataFrame:
         """The lines of present and future files as a stream; each file is read in one piece."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # By default the source ignores files that are a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(**STREAM_OPTIONS)
         return self._split(self._scan(reader, literal_path(self.root.path(prefix)), whole=True))
 
     def _lines_at(self, names: list[str]) -> DataFrame:

@@ -1,14 +1,16 @@
 """Tables by name, from a folder of Parquet exports or from a state of the store."""
 
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydock import schemas
-from studydock.operators.frames import spread
+from studydock.schemas import API_PAGES, LANDING_LINES, MESH_BRANCHES, MESH_TERMS
 from studydock.session import configure
-from studydock.sources.filesystem import literal_path
+from studydock.sources.filesystem import Folder, literal_path
+from studydock.sources.landing import STREAM_OPTIONS, Landing, LandingFolder, LandingTable
 
 _EXPORTED = {table.name: table for table in schemas.EXPORTED_TABLES}
 
@@ -20,7 +22,10 @@ class Tables(Protocol):
 
 
 class Dataset:
-    """A folder with one Parquet file or folder per table, named TABLE.parquet."""
+    """A folder with one Parquet file or folder per table, named TABLE.parquet.
+
+    In place of the table landing_lines it may hold the landed files themselves, under `landing`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
@@ -28,27 +33,46 @@ class Dataset:
 
     def path(self, name: str) -> str:
         """Where the table's rows lie; the two heading tables share mesh_terms."""
-        exported = schemas.MESH_TERMS.name if name in schemas.MESH_BRANCHES else name
-        return f"{self.folder}/{exported}.parquet"
+        return f"{self.folder}/{MESH_TERMS.name if name in MESH_BRANCHES else name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The table with its fixed schema; serial ids of child tables are left out."""
-        if branch := schemas.MESH_BRANCHES.get(name):
-            terms = self.read(schemas.MESH_TERMS.name)
-            return terms.where(F.col("branch") == branch).drop("branch")
+        if branch := MESH_BRANCHES.get(name):
+            return self.read(MESH_TERMS.name).where(F.col("branch") == branch).drop("branch")
+        if name == LANDING_LINES.name and self._landed_files:
+            return self._landed_files.lines()
         return self.spark.read.schema(_EXPORTED[name].ddl).parquet(literal_path(self.path(name)))
 
-    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The table as a stream of its present and future Parquet files."""
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of its present and future files."""
+        if name == LANDING_LINES.name and self._landed_files:
+            return self._landed_files.stream()
         # Unlike a plain path, a pattern may match a single file as well as a folder.
         pattern = f"{literal_path(self.folder)}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(_EXPORTED[name].ddl)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = self.spark.readStream.schema(_EXPORTED[name].ddl).options(**STREAM_OPTIONS)
+        return self._spread(name, reader.parquet(pattern))
+
+    def landing(self) -> Landing:
+        """The landing area, for loads."""
+        return self._landed_files or LandingTable(self.landing_lines())
 
     def landing_lines(self) -> DataFrame:
-        """The landed lines, in enough partitions to parse them on all cores."""
-        return spread(self.read(schemas.LANDING_LINES.name), *schemas.LANDING_LINES.key)
+        """The landed lines, for jobs that parse them."""
+        return self._spread(LANDING_LINES.name)
 
     def api_pages(self) -> DataFrame:
-        """The calls to the registry service, in enough partitions to parse them on all cores."""
-        return spread(self.read(schemas.API_PAGES.name), "run_id", "page_num")
+        """The calls to the registry service, for jobs that parse their answers."""
+        return self._spread(API_PAGES.name)
+
+    @cached_property
+    def _landed_files(self) -> LandingFolder | None:
+        root = Folder(self.spark, f"{self.folder}/landing")
+        return LandingFolder(root) if root.exists() else None
+
+    def _spread(self, name: str, stream: DataFrame | None = None) -> DataFrame:
+        """Give every core some JSON to parse if the table is too small for Spark to split it."""
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        rows = table if stream is None else stream
+        if table.rdd.getNumPartitions() * 2 > cores:
+            return rows
+        return rows.repartition(cores, *_EXPORTED[name].key)

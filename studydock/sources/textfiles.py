@@ -53,8 +53,9 @@ def write_files(texts: DataFrame, folder: Folder) -> int:
 
     key = F.col("s3_key")
     refusal = F.raise_error(F.concat(F.lit("Unsafe file key: "), key))
-    checked = texts.select(F.when(key.rlike(_UNSAFE_KEY), refusal).otherwise(key).alias("key"), "text")
-    return checked.mapInArrow(write_partition, "files bigint").agg(F.sum("files")).first()[0] or 0
+    safe_key = F.when(key.rlike(_UNSAFE_KEY), refusal).otherwise(key).alias("s3_key")
+    counts = texts.select(safe_key, "text").mapInArrow(write_partition, "files bigint")
+    return counts.agg(F.sum("files")).first()[0] or 0
 
 
 def write_lines(lines: DataFrame, folder: Folder, order: Sequence[str]) -> int:

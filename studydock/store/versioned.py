@@ -97,10 +97,14 @@ class Store:
 
     def write(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write each frame to a new folder, which stays unseen until a commit lists it."""
-        paths = {name: self.folder.path(f"{name}/{uuid4().hex}") for name in frames}
-        concurrently(self.spark, lambda name: frames[name].write.parquet(paths[name]), frames)
+        paths = {name: f"{name}/{uuid4().hex}" for name in frames}
+        concurrently(self.spark, lambda it: frames[it].write.parquet(self.uri(paths[it])), frames)
         return paths
 
+    def uri(self, path: str) -> str:
+        """Where a segment's folder lies. The store's own are named relatively, so it can move."""
+        return path if ":/" in path else self.folder.path(path)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -161,7 +165,7 @@ class Snapshot:
     def _merge_newest(self, name: str) -> list[Segment]:
         """Merge from the first segment that its successors outweigh; large ones rarely move."""
         segments = self.segments[name]
-        sizes = [Folder(self.store.spark, it.rows).size() if it.rows else 0 for it in segments]
+        sizes = [self._bytes(segment) for segment in segments]
         outweighed = (at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
         start = next(outweighed, len(sizes) - 2)
         frames = {name: self._sorted(name, self._surviving_rows(name, segments[start:]))}
@@ -170,6 +174,9 @@ class Snapshot:
         paths = self.store.write(frames)
         return [*segments[:start], Segment(paths[name], paths.get("keys"))]
 
+    def _bytes(self, segment: Segment) -> int:
+        return Folder(self.store.spark, self.store.uri(segment.rows)).size() if segment.rows else 0
+
     def _surviving_rows(self, name: str, segments: Sequence[Segment]) -> DataFrame:
         table = self.store.tables[name]
         parts = []
@@ -187,7 +194,7 @@ class Snapshot:
     def _rows(self, table: Table, segment: Segment) -> DataFrame:
         only = segment.only or {}
         ddl = ", ".join([table.ddl, *(f"{column} string" for column in only)])
-        rows = self.store.spark.read.schema(ddl).parquet(literal_path(segment.rows))
+        rows = self.store.spark.read.schema(ddl).parquet(literal_path(self.store.uri(segment.rows)))
         for column, value in only.items():
             rows = rows.where(F.col(column) == value).drop(column)
         return rows
@@ -195,7 +202,7 @@ class Snapshot:
     def _replaced_keys(self, name: str, segments: Sequence[Segment]) -> DataFrame:
         table = self.store.tables[name]
         ddl = ", ".join(f"{column} {table.columns[column]}" for column in table.key)
-        paths = (literal_path(segment.replaces) for segment in segments)
+        paths = (literal_path(self.store.uri(segment.replaces)) for segment in segments)
         return self.store.spark.read.schema(ddl).parquet(*paths)
 
     def _conformed(self, name: str, frame: DataFrame) -> DataFrame:

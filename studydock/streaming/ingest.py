@@ -55,7 +55,7 @@ def _newer(studies: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _record_bitmaps(lines: DataFrame, streamed: DataFrame) -> DataFrame:
     """All blocks of the files that have lines in this batch, with the batch's records added."""
-    bit = F.when(is_kind(RECORD), runner.bit_of("line_no")).otherwise(0)
-    new = lines.select("s3_key", runner.block_of("line_no").alias("block"), bit.alias("record_bits"))
-    blocks = new.unionByName(streamed.join(lines.select("s3_key").distinct(), "s3_key", "left_semi"))
+    bit = F.when(is_kind(RECORD), runner.bit_of("line_no")).otherwise(0).alias("record_bits")
+    earlier = streamed.join(lines.select("s3_key").distinct(), "s3_key", "left_semi")
+    blocks = lines.select("s3_key", runner.block_of("line_no").alias("block"), bit).union(earlier)
     return blocks.groupBy(*STREAMED_LINES.key).agg(F.bit_or("record_bits").alias("record_bits"))

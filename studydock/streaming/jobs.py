@@ -27,19 +27,23 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, state: str | None =
     return summaries.with_child_counts(studies, after, LOCATIONS)
 
 
-def stream_status_breakdown(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_status_breakdown(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Keep the number of studies per current status up to date while files land."""
-    return _catch_up(monitors.STATUS_BREAKDOWN, Dataset(spark, data_dir).stream("landing_lines"), state)
+    return _catch_up(monitors.STATUS_BREAKDOWN, Dataset(spark, data_dir), "landing_lines", state)
 
 
-def stream_landing_health(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_landing_health(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Watch the volume and the rejects of the landing area per hour."""
-    return _catch_up(monitors.LANDING_HEALTH, Dataset(spark, data_dir).stream("landing_lines"), state)
+    return _catch_up(monitors.LANDING_HEALTH, Dataset(spark, data_dir), "landing_lines", state)
 
 
 def stream_report_usage(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Track over sliding weeks which reports are called for."""
-    return _catch_up(monitors.REPORT_USAGE, Dataset(spark, data_dir).stream("query_requests"), state)
+    return _catch_up(monitors.REPORT_USAGE, Dataset(spark, data_dir), "query_requests", state)
 
 
 def stream_run_readiness(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def stream_run_readiness(spark: SparkSession, data_dir: str, state: str | None =
     return readiness.read(spark, path)
 
 
-def _catch_up(totals: LiveTotals, stream: DataFrame, state: str | None) -> DataFrame:
-    path = state or Scratch(stream.sparkSession).path("state")
-    totals.start(stream, path).awaitTermination()
-    return totals.read(stream.sparkSession, path)
+def _catch_up(totals: LiveTotals, dataset: Dataset, table: str, state: str | None) -> DataFrame:
+    path = state or Scratch(dataset.spark).path("state")
+    totals.start(dataset.stream(table), path).awaitTermination()
+    return totals.read(dataset.spark, path)

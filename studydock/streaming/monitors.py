@@ -29,7 +29,8 @@ def _landed_lines(lines: DataFrame) -> DataFrame:
     """Bitmaps of each file's lines per hour. A row with a null block stands for the file itself."""
 
     def bits(condition: Column) -> Column:
-        return F.bit_or(F.when(F.col("block").isNotNull() & condition, bit_of("line_no")).otherwise(0))
+        counted = F.col("block").isNotNull() & condition
+        return F.bit_or(F.when(counted, bit_of("line_no")).otherwise(0))
 
     return (
         classify(lines)

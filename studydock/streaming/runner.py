@@ -34,9 +34,9 @@ def start(
         .foreachBatch(on_batch)
         .option("checkpointLocation", store.folder.path("stream_checkpoint"))
     )
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(store.spark):
-        return writer.start()
+        return writer.trigger(**trigger).start()
 
 
 def block_of(number: str) -> Column:

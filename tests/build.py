@@ -78,5 +78,7 @@ def study(nct_id: str, days: int | None = 100, status="COMPLETED", **columns) ->
 
 def _arrow(ddl: str, data) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    named = [it if isinstance(it, dict) else dict(zip(schema.names, it, strict=True)) for it in data]
+    named = [
+        it if isinstance(it, dict) else dict(zip(schema.names, it, strict=True)) for it in data
+    ]
     return pa.Table.from_pylist(named, schema)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from studydock import schemas
-from studydock.extract import manifests, pages, scope
+from studydock.extract import audits, manifests, pages, scope
 from studydock.extract.repage import repage
 from studydock.load.loader import Loader
 from studydock.plans.refresh import refresh
@@ -16,7 +16,9 @@ from studydock.sources.tables import Dataset
 from studydock.store.studies import create_store
 from tests.build import NOON, bag, frame, record, rows, study
 
-ODD_ENTRIES = [{"z": 12.0, "a": "x\ny\N{LINE SEPARATOR}é", "new": [{}]}, None, 'a "text"', 1.0, [2.0]]
+ODD_ENTRIES = [
+    {"z": 12.0, "a": "x\ny\N{LINE SEPARATOR}é", "new": [{}]}, None, 'a "text"', 1.0, [2.0]
+]
 
 
 def in_phase(nct_id: str, start: str | None, phase: str = "PHASE1") -> dict:
@@ -83,11 +85,21 @@ def test_resume_points(extraction):
 
 
 def test_scope_audit(extraction):
-    assert rows(pages.scope_audit(extraction)) == bag(
+    assert rows(audits.scope_audit(extraction)) == bag(
         ("done", 2020, 8, 6, 6, 1), ("gap", None, 1, 0, 0, 1), ("nothing", None, 0, 0, 0, 0)
     )
 
 
+def test_call_health(extraction):
+    # None of the calls sends a token, so every link between taken pages is broken.
+    assert rows(audits.call_health(extraction)) == bag(
+        ("done", 8, 6, 1, 0, 0, 1, 1, 3),
+        ("gap", 3, 2, 0, 0, 0, 1, 0, 0),
+        ("nothing", 1, 1, 0, 0, 0, 0, 0, 0),
+        ("failed", 2, 1, 0, 0, 1, 0, 0, 0),
+    )
+
+
 def test_landed_files_hold_every_entry_unchanged_and_a_rerun_adds_none(spark, extraction, tmp_path):
     assert pages.land(extraction, Folder(spark, tmp_path)) == 4
     first = files_under(tmp_path)
@@ -132,7 +144,9 @@ def test_a_refresh_loads_all_runs_and_a_rerun_changes_nothing(spark, calls, tmp_
     [(2020, 1), (" 2021 ", 0), ("2100", 0), (None, 2), ("", 2), ("20x0", 2), (1899, 2), (2101, 2)],
 )
 def test_an_invalid_start_year_means_no_bound(spark, year, matches):
-    studies = frame(spark, schemas.STUDIES.ddl, [study("a"), study("b", start_date=None), study("c")])
+    studies = frame(
+        spark, schemas.STUDIES.ddl, [study("a"), study("b", start_date=None), study("c")]
+    )
     phases = frame(spark, schemas.PHASES.ddl, [("a", "PHASE1"), ("b", "PHASE1"), ("c", "PHASE2")])
     assert scope.cohort(studies, phases, start_year=year).count() == matches
 

@@ -23,7 +23,9 @@ def test_ages(spark, tmp_path):
         "0 minutes": (0.0, True, False),
         **dict.fromkeys(["N/A", "1.5 Years", "18  Years", "1234567 Days", ""], (None, True, True)),
     }
-    data = write_dataset(tmp_path, studies=[study(it, minimum_age=it, maximum_age=it) for it in ages])
+    data = write_dataset(
+        tmp_path, studies=[study(it, minimum_age=it, maximum_age=it) for it in ages]
+    )
     assert rows(jobs.eligibility_age_ranges(spark, data).drop("max_age_years")) == bag(
         *((text, *reading) for text, reading in ages.items())
     )
@@ -76,7 +78,8 @@ def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, data_roo
     assert {row[:2] for row in found} == {(name, len(days)) for name, days in durations.items()}
     for name, size, *estimates in found:
         for share, value in zip((0.25, 0.5, 0.75, 0.9), estimates, strict=True):
-            first, last = bisect_left(durations[name], value) + 1, bisect_right(durations[name], value)
+            first = bisect_left(durations[name], value) + 1
+            last = bisect_right(durations[name], value)
             slack = 0.01 * size + 1
             assert first <= last and first - slack <= share * size <= last + slack
 
@@ -90,7 +93,9 @@ def collaborations_in(data: str) -> dict[str, dict[str, int]]:
             if other_id == nct_id and role == "collaborator" and name != lead:
                 shared[lead][name].add(nct_id)
                 shared[name][lead].add(nct_id)
-    return {name: {it: len(ids) for it, ids in partners.items()} for name, partners in shared.items()}
+    return {
+        name: {it: len(ids) for it, ids in partners.items()} for name, partners in shared.items()
+    }
 
 
 @pytest.fixture(params=["odd rows", "dataset"])

@@ -1,5 +1,8 @@
 """Every job against its SQL statement, on a full dataset and on empty tables."""
 
+import os
+import shutil
+
 import pytest
 
 from studydock import sqltext
@@ -7,7 +10,7 @@ from studydock.cli import dataset_jobs
 from studydock.load.loader import NoDataFiles
 from studydock.reports.catalog import REPORT_NAMES
 from tests.build import write_dataset
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, connect
 
 JOBS = dataset_jobs()
 ORDERED = {*REPORT_NAMES, "completion_years"}
@@ -36,6 +39,42 @@ def test_job_copes_with_empty_tables(spark, empty_data, name):
         assert result.isEmpty()
 
 
+@pytest.fixture(scope="module")
+def data_with_real_files(small_data, tmp_path_factory):
+    """The small dataset with its landed lines written out as the files that they stand for."""
+    folder = tmp_path_factory.mktemp("files") / "data"
+    shutil.copytree(small_data, folder, ignore=shutil.ignore_patterns("landing_lines.parquet"))
+    folder.chmod(0o755)
+    files = connect(small_data).sql(
+        """SELECT s3_key, string_agg(line || chr(10), '' ORDER BY line_no), epoch(max(landed_at))
+        FROM (SELECT DISTINCT * FROM landing_lines) GROUP BY s3_key"""
+    )
+    for key, text, landed_at in files.fetchall():
+        path = folder / "landing" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        os.utime(path, (landed_at, landed_at))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "scan_landing_files",
+        "quarantine_bad_lines",
+        "manifest_reconciliation",
+        "load_all_files",
+        "load_run",
+        "load_file",
+        "load_strict_rollback",
+        "stream_ingest_files",
+        "stream_landing_health",
+    ],
+)
+def test_real_files_give_the_same_result(spark, small_data, data_with_real_files, name):
+    assert_matches_sql(JOBS[name](spark, data_with_real_files), small_data, sqltext.statement(name))
+
+
 @pytest.mark.parametrize("name", sorted(NEED_FILES))
 def test_load_fails_without_data_files(spark, empty_data, name):
     with pytest.raises(NoDataFiles):

@@ -150,7 +150,9 @@ def test_a_strict_load_rolls_back_whole_files_and_goes_on(spark, loader):
         ("kept", "STORED"), ("shrinks", None), ("a", "GOOD"), ("e", "EDGE")
     )
     assert ("b",) not in stored(loader, "study_locations", "nct_id")
-    assert stored(loader, "processed_files", "s3_key") == bag((KNOWN,), ("1.ndjson",), ("5.ndjson",))
+    assert stored(loader, "processed_files", "s3_key") == bag(
+        (KNOWN,), ("1.ndjson",), ("5.ndjson",)
+    )
 
 
 @pytest.mark.parametrize(("order", "winner"), [(Order.KEY, "9999"), (Order.PAGE, "10000")])

@@ -53,7 +53,9 @@ def test_risks_rank_terminated_studies_first(spark, data_root, scale, least_area
 def test_suggested_headings_are_the_studys_own(spark, data_root, scale, least_share):
     data = str(data_root / scale)
     direct = "branch = 'condition' AND is_ancestor IS NOT TRUE"
-    labels = set(connect(data).sql(f"SELECT nct_id, mesh_id FROM mesh_terms WHERE {direct}").fetchall())
+    labels = set(
+        connect(data).sql(f"SELECT nct_id, mesh_id FROM mesh_terms WHERE {direct}").fetchall()
+    )
     result = rows(jobs.suggest_mesh_terms(spark, data))
     assert all(mesh_id for _, _, mesh_id in result)
     hits = [(nct_id, mesh_id) in labels for nct_id, held_out, mesh_id in result if held_out]
@@ -77,7 +79,9 @@ def test_suggested_headings_are_the_studys_own(spark, data_root, scale, least_sh
         (jobs.suggest_mesh_terms, "mesh_terms", "mesh_id || '-other' AS mesh_id"),
     ],
 )
-def test_held_out_outcomes_do_not_affect_estimates(spark, medium_data, tmp_path, job, table, columns):
+def test_held_out_outcomes_do_not_affect_estimates(
+    spark, medium_data, tmp_path, job, table, columns
+):
     before, after = (
         {nct_id: estimate for nct_id, _, estimate in rows(job(spark, data))}
         for data in (medium_data, altered(medium_data, tmp_path, table, columns))

@@ -64,7 +64,9 @@ def test_components_of_a_long_chain_a_hub_and_islands(spark, monkeypatch, settin
     random.Random(2).shuffle(names)
     chain, star, islands = names[:400], names[400:640], names[640:]
     edges = [*zip(chain, chain[1:], strict=False), *((star[0], it) for it in star)]
-    edges += [*zip(islands[::2], islands[1::2], strict=True), (chain[1], chain[0]), ("loop", "loop")]
+    edges += [
+        *zip(islands[::2], islands[1::2], strict=True), (chain[1], chain[0]), ("loop", "loop")
+    ]
     groups = [chain, star, ["loop"], *zip(islands[::2], islands[1::2], strict=True)]
     found = graph.connected_components(frame(spark, "a string, b string", edges))
     assert rows(found) == bag(*((it, min(group), len(group)) for group in groups for it in group))

@@ -31,7 +31,9 @@ def test_integrity_report_finds_each_kind_of_fault(spark, tmp_path):
 
 
 def test_completeness_tells_long_and_blank_texts_apart(spark, tmp_path):
-    titles = [None, "", "\N{EM SPACE}" * 99, "x" * 99 + "a", "x" * 99 + "b", "x" * 99 + "b", "x", "X"]
+    titles = [
+        None, "", "\N{EM SPACE}" * 99, "x" * 99 + "a", "x" * 99 + "b", "x" * 99 + "b", "x", "X"
+    ]
     data = write_dataset(
         tmp_path, studies=[study(str(n), brief_title=title) for n, title in enumerate(titles)]
     )
@@ -68,7 +70,7 @@ def test_pending_changes_name_the_differing_columns(spark, tmp_path):
         studies=[{"nct_id": "same", **stored}, {"nct_id": "other", "acronym": "", **stored}],
         landing_lines=file_lines("p.ndjson", record("same"), record("other", None), record("new")),
     )
-    assert rows(jobs.pending_change_report(spark, data), "nct_id", "change", "changed_columns") == bag(
+    assert rows(jobs.pending_change_report(spark, data).drop("source_key")) == bag(
         ("same", "unchanged", ()),
         ("other", "changed", ("acronym", "overall_status")),
         ("new", "new", ()),

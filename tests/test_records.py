@@ -108,7 +108,9 @@ def test_wrongly_typed_values_are_null_and_spoil_nothing(spark):
 
 def test_enrollment_must_be_a_32_bit_integer(spark):
     counts = {"a": 12, "b": -(2**31), "c": 2**31, "d": 12.0, "e": "12", "f": True, "g": 10**30}
-    entries = (record(it, designModule={"enrollmentInfo": {"count": n}}) for it, n in counts.items())
+    entries = (
+        record(it, designModule={"enrollmentInfo": {"count": n}}) for it, n in counts.items()
+    )
     studies = nested(spark, *entries).where(F.col("enrollment_count").isNotNull())
     assert rows(studies, "nct_id", "enrollment_count") == bag(("a", 12), ("b", -(2**31)))
 

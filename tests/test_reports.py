@@ -70,14 +70,22 @@ def data(spark, tmp_path_factory) -> str:
     return write_dataset(
         tmp_path_factory.mktemp("reports"),
         studies=STUDIES,
-        study_locations=[{"nct_id": it, "country": country} for it in SITES for country in SITES[it]],
+        study_locations=[
+            {"nct_id": it, "country": country} for it in SITES for country in SITES[it]
+        ],
         query_requests=[*calls, calls[0], request(99, None, "GET", "duration_summary")],
     )
 
 
 @pytest.mark.parametrize(
     "name",
-    [*REPORT_NAMES, "report_recent", "report_longest", "duration_filter_cube", "duration_dashboard"],
+    [
+        *REPORT_NAMES,
+        "report_recent",
+        "report_longest",
+        "duration_filter_cube",
+        "duration_dashboard",
+    ],
 )
 def test_reports_on_odd_rows(spark, data, name):
     assert_matches_sql(getattr(jobs, name)(spark, data), data, sqltext.statement(name))
@@ -86,7 +94,9 @@ def test_reports_on_odd_rows(spark, data, name):
 @pytest.mark.parametrize(("filters", "days"), MATCHES)
 def test_one_request_is_answered_under_its_filters(spark, data, filters, days):
     chosen = DurationFilters.from_request(filters)
-    assert rows(run_report(Dataset(spark, data), "duration_summary", chosen)) == bag(summary_of(days))
+    assert rows(run_report(Dataset(spark, data), "duration_summary", chosen)) == bag(
+        summary_of(days)
+    )
 
 
 def test_all_requests_at_once_get_the_same_answers(spark, data):
@@ -104,7 +114,9 @@ def test_controls_become_filters():
     controls = DurationFilters.from_controls
     assert controls(0, "X", True, True, True) == DurationFilters(multicountry=True)
     assert controls(2020, "X", with_volunteers=True) == DurationFilters(2020, "X", False, True)
-    assert controls(country="", without_volunteers=True) == DurationFilters(healthy_volunteers=False)
+    assert controls(country="", without_volunteers=True) == DurationFilters(
+        healthy_volunteers=False
+    )
 
 
 @pytest.mark.parametrize("name", [None, "", "top_sponsors"])

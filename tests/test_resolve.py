@@ -31,7 +31,9 @@ def test_spellings_and_slips_merge_but_other_organisations_do_not(spark, tmp_pat
         for name, studies, sponsor_class, *_ in names
         for number in range(studies)
     ]
-    leads = [study("0", lead_sponsor_name="VARELO MEDICA"), study("1", lead_sponsor_name=names[0][0])]
+    leads = [
+        study("0", lead_sponsor_name="VARELO MEDICA"), study("1", lead_sponsor_name=names[0][0])
+    ]
     data = write_dataset(tmp_path, study_sponsors=mentions * 2, studies=[*leads, study("2")])
     assert rows(jobs.resolve_sponsor_names(spark, data)) == bag(
         *((name, canonical, match, studies) for name, studies, _, canonical, match in names)
@@ -71,7 +73,9 @@ def test_sites_are_grouped_into_their_true_facilities(spark, tmp_path):
     truths = defaultdict(set)
     for truth, facility_id in rows(assigned, "nct_id", "facility_id"):
         truths[facility_id].add(truth)
-    assert sorted(map(sorted, truths.values())) == [[it] for it in sorted({row[0] for row in SITES})]
+    assert sorted(map(sorted, truths.values())) == [
+        [it] for it in sorted({row[0] for row in SITES})
+    ]
     assert truths[None] == {"nowhere"}
 
     register = rows(jobs.resolve_facilities(spark, data).drop("facility_id"))

@@ -47,7 +47,9 @@ def test_small_files_are_cut_at_line_feeds_only(area):
     assert rows(area.lines(), "s3_key", "line_no", "line") == lines_of(*FILES)
 
 
-def test_large_files_are_split_between_tasks_and_keep_their_line_numbers(area, monkeypatch, setting):
+def test_large_files_are_split_between_tasks_and_keep_their_line_numbers(
+    area, monkeypatch, setting
+):
     monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 10)
     setting("spark.sql.files.maxPartitionBytes", "400")
     assert rows(area.lines(), "s3_key", "line_no", "line") == lines_of(*FILES)

@@ -52,6 +52,12 @@ def test_a_commit_on_an_outdated_state_is_refused(spark, store):
     assert rows(store.snapshot().read("right")) == bag(("x", 1))
 
 
+def test_a_store_can_be_moved(spark, store, tmp_path):
+    store.snapshot().upsert({"left": frame(spark, LEFT.ddl, [("a", 9)])}).commit()
+    moved = Store(spark, (tmp_path / "store").rename(tmp_path / "moved [1]"), [LEFT, RIGHT])
+    assert rows(moved.snapshot().read("left")) == bag(("a", 9), ("b", 3), (None, 4))
+
+
 def test_a_missing_store_or_version_is_an_error(spark, store, tmp_path):
     with pytest.raises(StoreError, match="no store"):
         Store(spark, tmp_path / "absent", [LEFT]).snapshot()
@@ -69,7 +75,7 @@ def test_many_changes_agree_with_a_plain_model_and_keep_few_segments(spark, tmp_
     for step in range(12):
         ids = [str(n) for n in chance.sample(range(12), 4)]
         keys = frame(spark, "id string", [(it,) for it in ids])
-        new = [] if step % 4 == 2 else [(it, -step) for it in ids for _ in range(chance.randrange(3))]
+        new = [(it, -step) for it in ids for _ in range(chance.randrange(3)) if step % 4 != 2]
         if new:
             state = state.upsert({"left": frame(spark, LEFT.ddl, new)}, keys).commit()
         else:

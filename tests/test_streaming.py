@@ -96,7 +96,9 @@ def test_readiness_follows_manifests_and_files_in_any_order(spark, tmp_path):
 
 def test_the_ledger_counts_a_file_that_is_spread_over_batches(spark, tmp_path):
     store = create_store(spark, tmp_path)
-    lines = file_lines("r/p.ndjson", "{}", *(record("A", str(n), "X" * (n % 3)) for n in range(140)))
+    lines = file_lines(
+        "r/p.ndjson", "{}", *(record("A", str(n), "X" * (n % 3)) for n in range(140))
+    )
     for batch in (lines[:1], lines[60:], lines[:100]):
         with Scratch(spark) as scratch:
             ingest.ingest_batch(store, landed(spark, batch), scratch)
