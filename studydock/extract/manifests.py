@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,13 @@ from studydock.sources.textfiles import write_lines
 
 log = logging.getLogger(__name__)
 
+LINES_PER_BLOCK = 1000
+
 _MANIFEST = Json.document("manifest")
 
+# A line with nothing but a JSON string that has no escapes, and a comma.
+_LIST_ENTRY = r'\A[ \t]*"([^"\\\x00-\x1f]*)",[ \t\r]*\z'
+
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -100,25 +106,47 @@ def write_manifests(pages: DataFrame, landing: Folder, prefix: str, origin: Orig
 
 
 def read_manifests(lines: DataFrame) -> DataFrame:
-    """Put manifest files together from their lines, which may be repeated and in any order.
+    """Read manifest files from their lines, which may be repeated and in any order.
 
-    One row per manifest_key with its last landed_at, whether it is `readable` as a JSON object,
-    its records_claimed and the distinct keys in its `files`.
+    Gives a row per manifest_key and listed s3_key, and one with a null s3_key. Each says whether
+    the manifest is `readable` as a JSON object, and has its records_claimed.
+
+    The list of a huge run would not fit in one value. So a block of lines that each hold just a
+    list entry is left out of the text to parse, and joined back through a stand-in entry.
     """
-    # A manifest is a single JSON value and can only be parsed whole; copies are merged first.
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    texts = (
-        lines.distinct()
-        .groupBy(F.col("s3_key").alias("manifest_key"))
-        .agg(text.alias("text"), F.max("landed_at").alias("landed_at"))
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
+    is_list = F.bool_and(F.col("line").rlike(_LIST_ENTRY)) & (F.count("*") > 1)
+    blocks = (
+        lines.select("s3_key", "line_no", "line")
+        .distinct()
+        .groupBy(F.col("s3_key").alias("manifest_key"), block)
+        .agg(_in_order("line_no", F.col("line")).alias("lines"), is_list.alias("is_list"))
+        .withColumn("entry", F.concat(F.lit(uuid4().hex), "block"))
     )
-    return with_json(texts, F.col("text"), "manifest").selectExpr(
+    # The first line stays, as it may be the value of a key; a second is valid only in a list.
+    shortened = F.format_string('%s"%s",', F.col("lines")[0], "entry")
+    text = F.when(F.col("is_list"), shortened).otherwise(F.array_join("lines", "\n"))
+    outlines = blocks.groupBy("manifest_key").agg(_in_order("block", text).alias("texts"))
+    entries = with_json(outlines, F.array_join("texts", "\n"), "manifest").selectExpr(
         "manifest_key",
-        "landed_at",
         f"{_MANIFEST.is_object} AS readable",
         f"{_MANIFEST['total_records_fetched'].integer('bigint')} AS records_claimed",
-        f"array_distinct({_MANIFEST['files'].each(ENTRY.text)}) AS files",
+        f"explode(array_append({_MANIFEST['files'].each(ENTRY.text)}, string(NULL))) AS entry",
+    )
+    left_out = F.transform(
+        F.slice("lines", 2, LINES_PER_BLOCK), lambda line: F.regexp_extract(line, _LIST_ENTRY, 1)
     )
+    return (
+        entries.join(blocks.where("is_list"), ["manifest_key", "entry"], "left")
+        .withColumn("s3_key", F.explode(F.coalesce(left_out, F.array("entry"))))
+        .select("manifest_key", "s3_key", "readable", "records_claimed")
+        .distinct()
+    )
+
+
+def _in_order(order: str, value: Column) -> Column:
+    """Aggregate: the values as an array, sorted by another column."""
+    return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
 
 
 def _as_json(value: Column) -> Column:

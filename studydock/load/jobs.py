@@ -180,9 +180,9 @@ def ledger_mark(
 def load_report_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per run and overall, what a load would skip and upsert; nothing is stored."""
     dataset = Dataset(spark, data_dir)
-    lines, entries = dataset.landing_lines(), dataset.read(LEDGER.name)
-    files = ledger.with_known(dataset.landing().data_files(), entries)
-    counts = file_counts(line_kinds(ledger.pending(lines, entries)))
+    landing = dataset.landing()
+    files = materialize(ledger.with_known(landing.data_files(), dataset.read(LEDGER.name)))
+    counts = file_counts(line_kinds(landing.lines_of(files.where("NOT known"))))
     return outcomes.run_report(materialize(outcomes.of_files(files, counts)))
 
 
@@ -197,5 +197,5 @@ def _pending_studies(spark: SparkSession, data_dir: str, *columns: str) -> tuple
     """A new store on the dataset, and the given columns of the pending files' winning studies."""
     dataset = Dataset(spark, data_dir)
     state = attach_store(dataset).snapshot()
-    lines = ledger.pending(dataset.landing_lines(), state.read(LEDGER.name))
+    lines = ledger.pending_lines(dataset.landing(), state.read(LEDGER.name), Scratch(spark))
     return state, materialize(latest_studies(lines, columns))

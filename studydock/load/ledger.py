@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from studydock.functions.keys import is_data_file, page_of, run_of
 from studydock.operators.ordering import with_row_number
 from studydock.schemas import LEDGER
+from studydock.sources.landing import Landing
+from studydock.sources.scratch import Scratch
 from studydock.store.versioned import Snapshot
 
 
-def pending(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows, of lines or of files, whose s3_key is a data file unknown to the ledger."""
-    return rows.where(is_data_file()).join(ledger.select("s3_key"), "s3_key", "left_anti")
+def pending(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows whose s3_key is a data file unknown to the ledger."""
+    return files.where(is_data_file()).join(ledger.select("s3_key"), "s3_key", "left_anti")
+
+
+def pending_lines(landing: Landing, ledger: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines of all pending files. Only file names meet the ledger, never the text."""
+    return landing.lines_of(scratch.materialize(pending(landing.data_files(), ledger)))
 
 
 def with_known(files: DataFrame, ledger: DataFrame) -> DataFrame:

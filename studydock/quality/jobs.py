@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studydock.load.ledger import pending
+from studydock.load.ledger import pending_lines
 from studydock.quality import constraints, integrity, reconcile
 from studydock.records.flatten import STUDY_COLUMNS, latest_studies
 from studydock.schemas import EXPORTED_CHILD_TABLES
-from studydock.sources.scratch import materialize
+from studydock.sources.scratch import Scratch, materialize
 from studydock.sources.tables import Dataset
 
 
@@ -33,6 +33,6 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show before a load which studies it would add or change, and in which columns."""
     dataset = Dataset(spark, data_dir)
-    lines = pending(dataset.landing_lines(), dataset.read("processed_files"))
+    lines = pending_lines(dataset.landing(), dataset.read("processed_files"), Scratch(spark))
     incoming = materialize(latest_studies(lines, STUDY_COLUMNS))
     return reconcile.study_changes(incoming, dataset.read("studies"))

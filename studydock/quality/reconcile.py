@@ -19,13 +19,9 @@ def manifest_reconciliation(lines: DataFrame) -> DataFrame:
         F.count_distinct(counted_line).alias("lines"),
     )
     claims = read_manifests(lines.where(file_name() == MANIFEST_NAME)).select(
-        folder_of("manifest_key").alias("folder"),
-        F.explode_outer("files").alias("s3_key"),
-        "readable",
-        "records_claimed",
+        folder_of("manifest_key").alias("folder"), "s3_key", "readable", "records_claimed"
     )
-    # One row per folder and key, whether the key has landed, is listed, or both. A manifest
-    # without files leaves a row with a null key.
+    # One row per folder and key, whether the key has landed, is listed, or both.
     keys = (
         landed.unionByName(claims, allowMissingColumns=True)
         .groupBy("folder", "s3_key")

@@ -1,10 +1,9 @@
 """Find the distinct facilities behind the free-text sites of studies.
 
-A site has up to three *anchors* that place it, from the most to the least exact: its point, its
-postal code within its city, and its city. Sites with the same name are one facility if a chain of
-shared anchors connects them, so a missing code or a wrong point does not split a facility. A site
-without a telling name joins the only facility at its point or postal code. Failing that, it forms
-an unnamed facility with the other such sites at its best anchor.
+Sites with the same name are one facility if a chain of shared points, postal codes or towns
+connects them, so a missing code or a wrong point does not split a facility. A site without a
+telling name joins the only facility at its point or postal code. Failing that, it forms an unnamed
+facility with the other such sites at its point, postal code or town, whichever is known first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,14 +48,14 @@ def assign(locations: DataFrame) -> DataFrame:
     """Every site with its facility_id and what it was `matched_by`.
 
     That is 'name', 'point' or 'postal_code' for a named facility, and 'place' for an unnamed one.
-    A site with neither a name nor an anchor gets nulls. All work is done on distinct descriptions.
+    A site with neither a name nor a place gets nulls. All work is done on distinct descriptions.
     """
     description = F.unhex(F.md5(F.to_json(F.struct(*DESCRIPTION))))
     sites = locations.withColumn("description", description)
     with Scratch(locations.sparkSession) as scratch:
         distinct = locations.select(*DESCRIPTION).distinct()
         variants = scratch.materialize(
-            distinct.select(description.alias("description"), _name().alias("name"), *_anchors())
+            distinct.select(description.alias("description"), _name().alias("name"), *_places())
         )
         named = scratch.materialize(_by_name(variants.where(F.col("name").isNotNull())))
         unnamed = _by_place(variants.where(F.col("name").isNull()), named, scratch)
@@ -108,27 +107,33 @@ def _name() -> Column:
     return F.when(F.size(telling) > 0, name)
 
 
-def _anchors() -> list[Column]:
-    def anchor(kind: str, known: Column, *parts: Column) -> Column:
-        return F.when(known, F.concat_ws("|", F.lit(kind), *parts)).alias(kind)
-
-    country, city = simplify("country"), simplify("city")
-    code = F.replace(simplify("zip"), F.lit(" "))
+def _places() -> list[Column]:
+    """The parts of a site's place in comparable form, each null if it is not known."""
     point = (F.round(it, POINT_PRECISION) for it in ("latitude", "longitude"))
     return [
-        anchor("point", _has_point(), *point),
-        anchor("postal_code", code != "", F.coalesce(non_empty(city), country), code),
-        anchor("town", city != "", country, city),
+        F.when(_has_point(), F.concat_ws(" ", *point)).alias("point"),
+        non_empty(F.replace(simplify("zip"), F.lit(" "))).alias("code"),
+        *(non_empty(simplify(it)).alias(it) for it in ("city", "state", "country")),
     ]
 
 
+def _anchor(kind: str, *parts: Column | str) -> Column:
+    """A text that is equal for sites with equal parts; null if a part is not known."""
+    return F.concat(F.lit(kind), *(piece for part in parts for piece in (F.lit("|"), part)))
+
+
 def _by_name(variants: DataFrame) -> DataFrame:
-    """Add facility_id to named variants: the components of a graph of (name, anchor) nodes."""
-    best = F.concat_ws("|", "name", F.coalesce("point", "postal_code", "town"))
-    others = (F.concat("name", F.lit("|"), it) for it in ("postal_code", "town"))
-    edges = variants.select(best.alias("a"), F.explode(F.array(*others)).alias("b")).where("a != b")
-    components = connected_components(edges.distinct())
-    joined = variants.withColumn("node", best).join(components, "node", "left")
+    """Add facility_id to named variants: the components of the graph that links their anchors."""
+    anchors = [
+        _anchor("town", "name", "city", "country"),
+        _anchor("town", "name", "city", "state"),
+        _anchor("postal_code", "name", "code"),
+        _anchor("point", "name", "point"),
+    ]
+    first = F.coalesce(*anchors, F.concat_ws("|", "name", "city", "country"))
+    edges = variants.select(first.alias("a"), F.explode(F.array(*anchors)).alias("b"))
+    components = connected_components(edges.where("a != b").distinct())
+    joined = variants.withColumn("node", first).join(components, "node", "left")
     return joined.withColumns(
         {"facility_id": F.md5(F.coalesce("component", "node")), "matched_by": F.lit("name")}
     )
@@ -136,7 +141,9 @@ def _by_name(variants: DataFrame) -> DataFrame:
 
 def _by_place(variants: DataFrame, named: DataFrame, scratch: Scratch) -> DataFrame:
     """The facility_id of each variant that has no telling name."""
-    anchors = F.array("point", "postal_code")
+    point = _anchor("point", "point")
+    postal_code = _anchor("postal_code", F.coalesce("city", "country"), "code")
+    anchors = F.array(point, postal_code)
     sole_tenants = scratch.materialize(
         named.select("facility_id", F.explode(F.array_compact(anchors)).alias("anchor"))
         .groupBy("anchor")
@@ -150,7 +157,8 @@ def _by_place(variants: DataFrame, named: DataFrame, scratch: Scratch) -> DataFr
         .groupBy("description")
         .agg(F.min_by("tenant", "rank").alias("tenant"), F.min_by("anchor", "rank").alias("anchor"))
     )
-    own = F.md5(F.coalesce("point", "postal_code", "town"))
+    town = _anchor("town", "city", F.coalesce("country", F.lit("")))
+    own = F.md5(F.coalesce(point, postal_code, town))
     matched_by = F.coalesce(F.substring_index("anchor", "|", 1), F.when(own.isNotNull(), "place"))
     facility_id = F.coalesce("tenant", own).alias("facility_id")
     return variants.join(hosts, "description", "left").select(

@@ -16,6 +16,7 @@ from studydock.load import ledger
 from studydock.load.staging import Order, stage
 from studydock.records.lines import KEYLESS, RECORD, is_kind
 from studydock.schemas import LEDGER, STREAMED_LINES, STUDY_SOURCES
+from studydock.sources.landing import LandingTable
 from studydock.sources.scratch import Scratch
 from studydock.store.studies import upsert_studies
 from studydock.store.versioned import Store
@@ -33,7 +34,8 @@ def ingest_batch(store: Store, lines: DataFrame, scratch: Scratch) -> None:
     streamed = state.read(STREAMED_LINES.name)
     # A file that the stream itself entered in the ledger may still have lines on their way.
     finished = state.read(LEDGER.name).join(streamed, "s3_key", "left_anti")
-    staged = stage(ledger.pending(lines, finished), Order.ARRIVAL, scratch)
+    pending = ledger.pending_lines(LandingTable(lines), finished, scratch)
+    staged = stage(pending, Order.ARRIVAL, scratch)
     valid = staged.lines.where(is_kind(RECORD, KEYLESS))
     if valid.isEmpty():
         return

@@ -66,10 +66,11 @@ def _apply(store: Store, batch: DataFrame, scratch: Scratch) -> None:
 
     grown = changed.where(is_line).select("s3_key").distinct()
     manifests = read_manifests(seen.where(is_line).join(grown, "s3_key", "left_semi"))
-    files = F.posexplode(F.array_prepend("files", F.col("manifest_key"))).alias("place", "s3_key")
-    lists = manifests.where("readable").select("manifest_key", files)
+    lists = manifests.where("readable").selectExpr(
+        "manifest_key", "coalesce(s3_key, manifest_key) AS s3_key", "s3_key IS NOT NULL AS listed"
+    )
     reread = grown.toDF("manifest_key")
-    draft = draft.upsert({AWAITED.name: lists.withColumn("listed", F.col("place") > 0)}, reread)
+    draft = draft.upsert({AWAITED.name: lists}, reread)
 
     awaited = draft.read(AWAITED.name)
     served = awaited.join(changed, "s3_key", "left_semi").select("manifest_key")

@@ -14,7 +14,7 @@ from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder, LandingTable
 from studydock.sources.tables import Dataset
 from studydock.store.studies import create_store
-from tests.build import NOON, bag, frame, record, rows, study
+from tests.build import NOON, bag, file_lines, frame, landed, record, rows, study
 
 ODD_ENTRIES = [
     {"z": 12.0, "a": "x\ny\N{LINE SEPARATOR}é", "new": [{}]}, None, 'a "text"', 1.0, [2.0]
@@ -130,6 +130,26 @@ def test_only_completed_runs_get_a_manifest(spark, extraction, tmp_path):
     }
 
 
+@pytest.mark.parametrize("block", [manifests.LINES_PER_BLOCK, 3, 2])
+def test_long_manifests_read_the_same_in_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(manifests, "LINES_PER_BLOCK", block)
+    listed = [*(f"page {n % 17}" for n in range(20)), 'a "quoted" name', "", "last"]
+    whole = json.dumps({"other": ["x"] * 9, "files": [["nested"] * 9, *listed]}, indent=2)
+    texts = {
+        "whole": whole.split("\n"),
+        "cut off": whole.split("\n")[:-4],
+        "value on its own line": ['{"a":', '"x",', '"b": 1}'],
+        "entries outside a list": ['{"a":', *['"x",'] * 2, '"b": 1}'],
+    }
+    lines = landed(spark, *(file_lines(key, *text) for key, text in texts.items()))
+    assert rows(manifests.read_manifests(lines), "manifest_key", "s3_key", "readable") == bag(
+        *(("whole", key, True) for key in {*listed, None}),
+        ("cut off", None, False),
+        ("value on its own line", None, True),
+        ("entries outside a list", None, False),
+    )
+
+
 def test_a_refresh_loads_all_runs_and_a_rerun_changes_nothing(spark, calls, tmp_path):
     store, landing = create_store(spark, tmp_path / "store"), Folder(spark, tmp_path / "landing")
     assert rows(refresh(calls, landing, store)) == bag(("FETCHED", 3, 3, 0, 6))

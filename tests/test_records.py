@@ -123,6 +123,13 @@ def test_has_results_is_false_only_if_absent_or_false(spark):
     )
 
 
+def test_a_record_of_many_megabytes_is_kept_whole(spark):
+    text = "é" * 10_000_000
+    entry = record("A", sites=["X" * 200] * 50_000, descriptionModule={"briefSummary": f" {text} "})
+    sizes = nested(spark, entry).select(F.length("brief_summary"), F.size("study_locations"))
+    assert rows(sizes) == bag((len(text), 50_000))
+
+
 def test_the_last_record_wins_whole(spark):
     older = file_lines("raw/a/page_0002.ndjson", record("A", "OLD", ["X"]), record("B", "ONLY"))
     newer = file_lines("raw/b/page_0001.ndjson", record("A", "MID", ["Y"]), record("A", None))

@@ -53,6 +53,7 @@ SITES = [
     site("north", "Sankt Öra Clinic", code="100", point=(20, 10)),
     site("north", "Sankt Öra Clinic", city=None, country="", point=(10, 20)),
     site("north", "Sankt Öra Clinic", country=None, code="100", point=(0, 0)),
+    site("north", "Sankt Öra Clinic", city=None, code="1 00"),
     site("north", "Study Site 12", point=(10, 20)),
     site("north", None, code="100"),
     site("namesake", "Sankt Öra Clinic", city="Tobra", point=(30, 40)),
@@ -79,7 +80,7 @@ def test_sites_are_grouped_into_their_true_facilities(spark, tmp_path):
     assert truths[None] == {"nowhere"}
 
     register = rows(jobs.resolve_facilities(spark, data).drop("facility_id"))
-    north = ("Sankt Öra Clinic", "Lanu", None, "Orvenia", "100", Decimal(10), Decimal(20), 9, 1)
+    north = ("Sankt Öra Clinic", "Lanu", None, "Orvenia", "100", Decimal(10), Decimal(20), 10, 1)
     assert north in register
     assert sum(row[-2] for row in register.elements()) == len(SITES)
 
