@@ -1,7 +1,8 @@
 -- uses: service_calls
 -- The pages that each run takes, found by following it from page to page.
 WITH RECURSIVE answers AS (
-    SELECT run_id, page_num, page_token, answer, nullif(trim(start_year), '') AS start_year,
+    SELECT run_id, page_num, page_token, answer,
+        nullif(regexp_replace(start_year, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS start_year,
         coalesce(json_array_length(answer, '$.studies'), 0)::INTEGER AS records,
         CASE WHEN json_type(answer, '$.nextPageToken') = 'VARCHAR'
             THEN nullif(answer ->> 'nextPageToken', '') END AS next_token

@@ -1,6 +1,6 @@
 -- uses: data_lines
 WITH numbered AS (
-    SELECT nct_id, s3_key, doc ->> '$.protocolSection.statusModule.overallStatus' AS overall_status,
+    SELECT nct_id, s3_key, overall_status,
         row_number() OVER (PARTITION BY nct_id ORDER BY s3_key, line_no) AS place,
         row_number() OVER (PARTITION BY nct_id, overall_status ORDER BY s3_key, line_no) AS repeat
     FROM data_lines

@@ -7,7 +7,8 @@ WITH fetched AS (
     QUALIFY row_number() OVER (
         PARTITION BY nct_id ORDER BY run_id DESC, page_num DESC, place DESC) = 1
 ), refreshed AS (
-    SELECT entry ->> '$.protocolSection.statusModule.overallStatus' AS overall_status,
+    SELECT CASE WHEN json_type(entry, '$.protocolSection.statusModule.overallStatus') = 'VARCHAR'
+            THEN entry ->> '$.protocolSection.statusModule.overallStatus' END AS overall_status,
         if(nct_id IN (SELECT nct_id FROM studies), 'updated', 'inserted') AS action,
         len(list_filter(
             json_type(entry, '$.protocolSection.contactsLocationsModule.locations[*]'),

@@ -1,4 +1,4 @@
--- The distinct lines of data files, each with its parsed value, study id and kind.
+-- The distinct lines of data files, each with its parsed value, study id, status and kind.
 WITH trimmed AS (
     SELECT DISTINCT *, regexp_replace(line, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS text
     FROM landing_lines
@@ -8,10 +8,12 @@ WITH trimmed AS (
 ), keyed AS (
     SELECT *,
         CASE WHEN json_type(doc, '$.protocolSection.identificationModule.nctId') = 'VARCHAR'
-            THEN nullif(doc ->> '$.protocolSection.identificationModule.nctId', '') END AS nct_id
+            THEN nullif(doc ->> '$.protocolSection.identificationModule.nctId', '') END AS nct_id,
+        CASE WHEN json_type(doc, '$.protocolSection.statusModule.overallStatus') = 'VARCHAR'
+            THEN doc ->> '$.protocolSection.statusModule.overallStatus' END AS overall_status
     FROM parsed
 )
-SELECT s3_key, line_no, line, landed_at, doc, nct_id,
+SELECT s3_key, line_no, line, landed_at, doc, nct_id, overall_status,
     CASE WHEN text = '' THEN 'blank'
         WHEN NOT json_valid(text) THEN 'malformed'
         WHEN nct_id IS NULL THEN 'keyless'

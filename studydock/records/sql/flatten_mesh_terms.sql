@@ -2,6 +2,6 @@
 SELECT nct_id, replace(module, 'BrowseModule', '') AS branch,
     (row_number() OVER (PARTITION BY nct_id, module ORDER BY list DESC, place))::INTEGER
         AS position,
-    value ->> 'id' AS mesh_id, value ->> 'term' AS term, list = 'ancestors' AS is_ancestor
+    texts['id'] AS mesh_id, texts['term'] AS term, list = 'ancestors' AS is_ancestor
 FROM record_entries SEMI JOIN latest_records USING (s3_key, line_no)
 WHERE list IN ('meshes', 'ancestors') AND type = 'OBJECT'

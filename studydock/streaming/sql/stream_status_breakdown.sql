@@ -1,7 +1,7 @@
 -- uses: data_lines
 SELECT label, count(*) AS value
 FROM (
-    SELECT doc ->> '$.protocolSection.statusModule.overallStatus' AS label
+    SELECT overall_status AS label
     FROM data_lines
     WHERE kind = 'record'
     QUALIFY row_number() OVER (

@@ -1,4 +1,4 @@
-"""Every job against its SQL statement, on a full dataset and on empty tables."""
+"""Every job against its SQL statement, on full, damaged and empty tables and on real files."""
 
 import os
 import shutil
@@ -11,6 +11,7 @@ from studydock.load.loader import NoDataFiles
 from studydock.reports.catalog import REPORT_NAMES
 from tests.build import write_dataset
 from tests.compare import assert_matches_sql, connect
+from tests.damage import damaged_copy
 
 JOBS = dataset_jobs()
 ORDERED = {*REPORT_NAMES, "completion_years"}
@@ -22,10 +23,16 @@ def empty_data(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["as given", "damaged"])
+def data(request, spark, medium_data, tmp_path_factory):
+    if request.param == "as given":
+        return medium_data
+    return damaged_copy(medium_data, tmp_path_factory.mktemp("damaged"), seed=1)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sqltext.has_statement(name)])
-def test_job_returns_what_its_statement_says(spark, medium_data, name):
-    result = JOBS[name](spark, medium_data)
-    assert_matches_sql(result, medium_data, sqltext.statement(name), ordered=name in ORDERED)
+def test_job_returns_what_its_statement_says(spark, data, name):
+    assert_matches_sql(JOBS[name](spark, data), data, sqltext.statement(name), name in ORDERED)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_FILES])
