@@ -5,7 +5,9 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = args.command(get_session(), args)
-    except (ValueError, NoDataFiles, StoreError) as error:
+    except (ValueError, NoDataFiles, StoreError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if args.save:
         publish(result, args.save)
         return
     lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator():
-        print(line)
+    with suppress(BrokenPipeError):
+        for (line,) in lines.toLocalIterator():
+            print(line)
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

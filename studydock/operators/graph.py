@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 240
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 240
 ) -> DataFrame:
     """For each node on an edge (a, b, weight): its total `weight` and its `score`, averaging 1.
 

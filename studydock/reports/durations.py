@@ -92,13 +92,10 @@ def approximate_quantiles(timed: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def filter_cube(timed: DataFrame, locations: DataFrame) -> DataFrame:
     """The summary for every combination of filters that matches a study; null means 'any'."""
-    # Per study, a row for each of its countries and a row with a null country if it has several.
-    country = F.col("country")
-    places = (
-        locations.where(country.isNotNull())
-        .groupingSets([["nct_id", "country"], ["nct_id"]], "nct_id", "country")
-        .agg((F.count_distinct(country) > 1).alias("multicountry"))
-        .where(F.col("multicountry") | (country != ""))
+    hosts = study_countries(locations)
+    in_several = hosts.groupBy("nct_id").count().where(F.col("count") > 1)
+    places = hosts.withColumn("multicountry", F.lit(False)).unionByName(
+        in_several.select("nct_id", F.lit(True).alias("multicountry")), allowMissingColumns=True
     )
     studies = timed.select(
         "nct_id", F.year("completion_date").alias("year"), "healthy_volunteers", "duration_days"
@@ -107,7 +104,8 @@ def filter_cube(timed: DataFrame, locations: DataFrame) -> DataFrame:
     placed = studies.join(places, "nct_id").unionByName(everywhere, allowMissingColumns=True)
 
     # Studies are counted per duration before each count is copied to its 'any' combinations.
-    counts = placed.groupBy(*FILTER_COLUMNS, "duration_days").count()
+    selectable = placed.where(~F.col("country").eqNullSafe(""))
+    counts = selectable.groupBy(*FILTER_COLUMNS, "duration_days").count()
     for name in ("year", "healthy_volunteers"):
         counts = counts.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
     return counts.groupBy(*FILTER_COLUMNS).agg(*_statistics(F.col("count")))

@@ -13,6 +13,7 @@ from studydock.functions.text import non_empty, simplify, strip
 from studydock.operators.frames import most_common
 from studydock.operators.graph import connected_components
 from studydock.operators.proximity import is_on_globe
+from studydock.operators.skew import salted_join
 from studydock.sources.scratch import Scratch, materialize
 
 DESCRIPTION = ("facility", "city", "state", "country", "zip", "latitude", "longitude")
@@ -44,48 +45,59 @@ PLACEHOLDER_WORDS = (
 POINT_PRECISION = 4
 
 
-def assign(locations: DataFrame) -> DataFrame:
-    """Every site with its facility_id and what it was `matched_by`.
+def resolve(locations: DataFrame) -> DataFrame:
+    """Each distinct description of a site with its `sites`, facility_id and `matched_by`.
 
     That is 'name', 'point' or 'postal_code' for a named facility, and 'place' for an unnamed one.
-    A site with neither a name nor a place gets nulls. All work is done on distinct descriptions.
+    A description with neither a name nor a place gets nulls.
     """
-    description = F.unhex(F.md5(F.to_json(F.struct(*DESCRIPTION))))
-    sites = locations.withColumn("description", description)
+    distinct = locations.groupBy(*DESCRIPTION).agg(F.count("*").alias("sites"))
     with Scratch(locations.sparkSession) as scratch:
-        distinct = locations.select(*DESCRIPTION).distinct()
         variants = scratch.materialize(
-            distinct.select(description.alias("description"), _name().alias("name"), *_places())
+            distinct.select(
+                _description_key(),
+                F.struct(*DESCRIPTION, "sites").alias("given"),
+                _name().alias("name"),
+                *_places(),
+            )
         )
         named = scratch.materialize(_by_name(variants.where(F.col("name").isNotNull())))
-        unnamed = _by_place(variants.where(F.col("name").isNull()), named, scratch)
-        found = materialize(unnamed.unionByName(named.select(*unnamed.columns)))
-    return sites.join(found, "description", "left").drop("description")
+        unnamed = _by_place(variants.where(F.col("name").isNull()), named)
+        found = named.unionByName(unnamed)
+        return materialize(found.select("description", "given.*", "facility_id", "matched_by"))
 
 
-def register(assigned: DataFrame) -> DataFrame:
+def assign(locations: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Every site with its facility_id and `matched_by`."""
+    matches = resolved.select("description", "facility_id", "matched_by")
+    sites = locations.select("*", _description_key())
+    return sites.join(matches, "description", "left").drop("description")
+
+
+def register(locations: DataFrame, resolved: DataFrame) -> DataFrame:
     """One row per facility with its most used name, address and point, its sites and studies.
 
     Sites that could not be placed are counted in a row with a null facility_id.
     """
-    point = F.when(_has_point(), F.concat_ws(" ", "latitude", "longitude"))
-    name = F.when(F.col("matched_by") == "name", F.col("facility"))
-    fields = {"name": name, **{it: F.col(it) for it in ("city", "state", "country", "zip")}}
-    fields = {**{field: non_empty(strip(value)) for field, value in fields.items()}, "point": point}
-
-    variants = assigned.groupBy("facility_id", "matched_by", *DESCRIPTION).count()
+    fields = {
+        "name": F.when(F.col("matched_by") == "name", strip("facility")),
+        **{part: strip(part) for part in ("city", "state", "country", "zip")},
+        "point": F.when(_has_point(), F.concat_ws(" ", "latitude", "longitude")),
+    }
     ballots = (
-        variants.select("facility_id", "count", *(it.alias(field) for field, it in fields.items()))
-        .unpivot(["facility_id", "count"], None, "field", "value")
-        .where(F.col("value").isNotNull())
+        resolved.select("facility_id", "sites", *(it.alias(field) for field, it in fields.items()))
+        .unpivot(["facility_id", "sites"], None, "field", "value")
+        .where(F.col("value") != "")
     )
     described = (
-        most_common(ballots, ["facility_id", "field"], "value", F.col("count"))
+        most_common(ballots, ["facility_id", "field"], "value", F.col("sites"))
         .groupBy("facility_id")
         .agg(*(F.max(F.when(F.col("field") == it, F.col("value"))).alias(it) for it in fields))
     )
-    usage = assigned.groupBy("facility_id").agg(
-        F.count("*").alias("sites"), F.count_distinct("nct_id").alias("studies")
+    usage = (
+        assign(locations, resolved)
+        .groupBy("facility_id")
+        .agg(F.count("*").alias("sites"), F.count_distinct("nct_id").alias("studies"))
     )
     coordinates = F.split("point", " ").cast("array<decimal(9,6)>")
     return usage.join(described, "facility_id", "left").select(
@@ -97,6 +109,12 @@ def register(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _description_key() -> Column:
+    """A 128-bit hash that stands for the description in joins."""
+    parts = [part for name in DESCRIPTION for part in (F.isnull(name), F.col(name))]
+    return F.array(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2))).alias("description")
+
+
 def _has_point() -> Column:
     return is_on_globe(F.col("latitude"), F.col("longitude"))
 
@@ -134,26 +152,25 @@ def _by_name(variants: DataFrame) -> DataFrame:
     edges = variants.select(first.alias("a"), F.explode(F.array(*anchors)).alias("b"))
     components = connected_components(edges.where("a != b").distinct())
     joined = variants.withColumn("node", first).join(components, "node", "left")
-    return joined.withColumns(
-        {"facility_id": F.md5(F.coalesce("component", "node")), "matched_by": F.lit("name")}
-    )
+    facility_id = F.md5(F.coalesce("component", "node")).alias("facility_id")
+    return joined.select(*variants.columns, facility_id, F.lit("name").alias("matched_by"))
 
 
-def _by_place(variants: DataFrame, named: DataFrame, scratch: Scratch) -> DataFrame:
-    """The facility_id of each variant that has no telling name."""
+def _by_place(variants: DataFrame, named: DataFrame) -> DataFrame:
+    """Add facility_id to the variants that have no telling name."""
     point = _anchor("point", "point")
     postal_code = _anchor("postal_code", F.coalesce("city", "country"), "code")
     anchors = F.array(point, postal_code)
-    sole_tenants = scratch.materialize(
+    sole_tenants = (
         named.select("facility_id", F.explode(F.array_compact(anchors)).alias("anchor"))
         .groupBy("anchor")
         .agg(F.min("facility_id").alias("tenant"), F.max("facility_id").alias("other"))
         .where("tenant = other")
     )
     # The point decides before the postal code does.
+    sought = variants.select("description", F.posexplode(anchors).alias("rank", "anchor"))
     hosts = (
-        variants.select("description", F.posexplode(anchors).alias("rank", "anchor"))
-        .join(sole_tenants, "anchor")
+        salted_join(sought, sole_tenants, ["anchor"])
         .groupBy("description")
         .agg(F.min_by("tenant", "rank").alias("tenant"), F.min_by("anchor", "rank").alias("anchor"))
     )
@@ -162,5 +179,5 @@ def _by_place(variants: DataFrame, named: DataFrame, scratch: Scratch) -> DataFr
     matched_by = F.coalesce(F.substring_index("anchor", "|", 1), F.when(own.isNotNull(), "place"))
     facility_id = F.coalesce("tenant", own).alias("facility_id")
     return variants.join(hosts, "description", "left").select(
-        "description", facility_id, matched_by.alias("matched_by")
+        *variants.columns, facility_id, matched_by.alias("matched_by")
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studydock.insights.sponsors import scorecard
 from studydock.resolve import facilities, sponsors
-from studydock.sources.scratch import materialize
 from studydock.sources.tables import Dataset
 
 
@@ -24,9 +23,11 @@ def resolved_sponsor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_site_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site the id of its facility, which links studies to the facility register."""
-    return facilities.assign(Dataset(spark, data_dir).read("study_locations"))
+    locations = Dataset(spark, data_dir).read("study_locations")
+    return facilities.assign(locations, facilities.resolve(locations))
 
 
 def resolve_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the register of distinct facilities, each with its address, sites and studies."""
-    return facilities.register(materialize(assign_site_facilities(spark, data_dir)))
+    locations = Dataset(spark, data_dir).read("study_locations")
+    return facilities.register(locations, facilities.resolve(locations))

@@ -54,11 +54,11 @@ class Dataset:
 
     def landing(self) -> Landing:
         """The landing area, for loads."""
-        return self._landed_files or LandingTable(self.landing_lines())
+        return self._landed_files or LandingTable(self._spread(LANDING_LINES.name))
 
     def landing_lines(self) -> DataFrame:
         """The landed lines, for jobs that parse them."""
-        return self._spread(LANDING_LINES.name)
+        return self.landing().lines()
 
     def api_pages(self) -> DataFrame:
         """The calls to the registry service, for jobs that parse their answers."""

@@ -132,4 +132,4 @@ def test_network_ranks_satisfy_their_equation(spark, sponsor_data):
     scores = {name: score for name, _, score in ranks}
     for name, score in scores.items():
         inflow = sum(scores[it] * shared / weights[it] for it, shared in partners[name].items())
-        assert score == pytest.approx(0.15 + 0.85 * inflow, rel=1e-7)
+        assert score == pytest.approx(0.15 + 0.85 * inflow, rel=1e-9)

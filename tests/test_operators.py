@@ -83,7 +83,7 @@ def test_page_rank_solves_its_equations(spark, monkeypatch, rows_per_salt):
     exact = np.linalg.solve(np.eye(63) - 0.85 * weights / weights.sum(axis=0), np.full(63, 0.15))
     ranks = sorted(rows(graph.page_rank(frame(spark, "a int, b int, weight bigint", edges))))
     assert [weight for _, weight, _ in ranks] == list(weights.sum(axis=0))
-    assert [score for _, _, score in ranks] == pytest.approx(exact, rel=1e-7)
+    assert [score for _, _, score in ranks] == pytest.approx(exact, rel=1e-9)
 
 
 @pytest.mark.parametrize("wide_pairs", [overlap.WIDE_GROUP_PAIRS, 50, 0])

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,23 @@ def test_each_line_gets_its_kind(spark):
     assert rows(classified, "line", "kind") == bag(*kinds.items())
 
 
+def test_every_tear_and_gap_in_a_line_is_judged_as_pythons_parser_does(spark):
+    whole = json.dumps(record("A", top={"n": [-0.5, 1e30, 10, {"t": 'é\\"'}, None, True], "o": {}}))
+    cuts = list(combinations(range(len(whole) + 1), 2))
+    texts = {whole[start:end] for start, end in cuts} | {whole[:a] + whole[z:] for a, z in cuts}
+
+    def is_json(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    classified = lines.classify(landed(spark, file_lines(KEY, *texts)))
+    valid = classified.where(lines.is_kind(lines.RECORD, lines.KEYLESS))
+    assert {line for (line,) in rows(valid, "line")} == set(filter(is_json, texts))
+
+
 def test_only_data_files_count_and_copies_count_once(spark):
     data = file_lines(KEY, GOOD, " bad{ ", GOOD, "{}", "")
     others = [file_lines(it, GOOD) for it in (KEY + ".tmp", KEY.upper(), "raw/run/manifest.json")]
