@@ -1,6 +1,7 @@
 """Real files: the landing folder, named text files, outputs and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -43,6 +44,13 @@ def test_data_files_are_found_under_a_prefix(area):
     assert area.data_files("raw/absent/").isEmpty()
 
 
+@pytest.mark.parametrize("spelling", ["file://{}", "file:{}//", "{}/raw/.."])
+def test_keys_do_not_depend_on_how_the_root_is_spelt(spark, area, spelling):
+    root = Folder(spark, spelling.format(area.root.uri.removeprefix("file:")))
+    assert rows(LandingFolder(root).data_files()) == rows(area.data_files())
+    assert rows(LandingFolder(root).lines("raw/run2/")) == rows(area.lines("raw/run2/"))
+
+
 def test_small_files_are_cut_at_line_feeds_only(area):
     assert rows(area.lines(), "s3_key", "line_no", "line") == lines_of(*FILES)
 
@@ -88,6 +96,12 @@ def test_outputs_never_overwrite(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark).materialize(spark.range(3))
     with Scratch(spark) as scratch:
