@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studydock.functions.numbers import total
 from studydock.operators import proximity
-from studydock.operators.overlap import count_partners
+from studydock.operators.overlap import count_partners, wide_groups
 from studydock.operators.skew import salted_join
 from studydock.reports.overview import study_countries
 from studydock.sources.scratch import Scratch, materialize
@@ -102,15 +102,38 @@ def nearby_rivals(
         .select("nct_id", "recruiting", proximity.point_at(latitude, longitude).alias("point"))
         .distinct()
     )
-    subjects = conditions.select("nct_id", F.col("condition_name").alias("group")).distinct()
+    subjects = conditions.join(open_studies, "nct_id").distinct()
     with Scratch(studies.sparkSession) as scratch:
-        footprints = scratch.materialize(salted_join(points, subjects, ["nct_id"]))
+        points = scratch.materialize(points)
+        footprints = scratch.materialize(points.join(_rival_groups(subjects, points), "nct_id"))
         upcoming, recruiting = footprints.where("NOT recruiting"), footprints.where("recruiting")
         rivals = _rivals(upcoming, recruiting, radius_km, scratch)
         everyone = open_studies.where("NOT recruiting").select("nct_id")
         return materialize(everyone.join(rivals, "nct_id", "left").fillna(0, ["rivals"]))
 
 
+def _rival_groups(subjects: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows (nct_id, group): two studies on opposite sides share a group if they share a condition.
+
+    A group is normally a condition. But a study with a great many conditions and points would
+    need all their pairs; it gets one group of its own instead, with its possible rivals.
+    """
+    by_condition = subjects.selectExpr("nct_id", "'condition ' || condition_name AS group")
+    wide = wide_groups(*(it.selectExpr("nct_id AS group") for it in (subjects, points)))
+    if wide is None:
+        return by_condition
+    wide = F.broadcast(wide.selectExpr("group AS nct_id"))
+    hosts = subjects.join(wide, "nct_id").selectExpr(
+        "condition_name", "nct_id AS host", "recruiting AS host_recruiting"
+    )
+    by_host = (
+        subjects.join(hosts, "condition_name")
+        .where("nct_id = host OR recruiting != host_recruiting")
+        .selectExpr("nct_id", "'study ' || host AS group")
+    )
+    return by_condition.join(wide, "nct_id", "left_anti").unionByName(by_host.distinct())
+
+
 def _rivals(own: DataFrame, others: DataFrame, radius_km: float, scratch: Scratch) -> DataFrame:
     """From two sets of (nct_id, group, point): (nct_id, rivals, nearest_km) where there are any."""
     # The search sees each pair of condition and point once, however many studies share it.

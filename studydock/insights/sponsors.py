@@ -1,13 +1,23 @@
 """Sponsors: their record as leads, and the network of their collaborations."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydock.operators import graph
+from studydock.operators.overlap import count_partners
+from studydock.operators.skew import salted_join
 from studydock.reports.filters import duration, is_timed
 from studydock.reports.overview import study_countries
 from studydock.sources.scratch import materialize
 
+# A study with more leads than this, and more collaborators too, is not written out as pairs.
+MAX_PAIRED_SIDE = 16
+
+# A sponsor's roles in a study, as bits.
+_LEAD, _COLLABORATOR, _BOTH = 1, 2, 3
+
 
 def scorecard(studies: DataFrame, locations: DataFrame) -> DataFrame:
     """Lead sponsors ranked by their studies, with outcomes, median duration and countries."""
@@ -34,36 +44,82 @@ def scorecard(studies: DataFrame, locations: DataFrame) -> DataFrame:
     return joined.select(name, "place", *cards.columns[1:], "countries").fillna(0, ["countries"])
 
 
-def collaborations(sponsors: DataFrame) -> DataFrame:
-    """Edges (a, b, weight): the studies in which one of two sponsors leads and the other helps."""
-
-    def in_role(role: str) -> DataFrame:
-        named = sponsors.where(F.col("sponsor_type") == role)
-        return named.select("nct_id", F.col("name").alias(role)).distinct()
-
-    pairs = in_role("collaborator").join(in_role("lead"), "nct_id").where("lead != collaborator")
-    a, b = F.least("lead", "collaborator"), F.greatest("lead", "collaborator")
-    return pairs.groupBy(a.alias("a"), b.alias("b")).agg(F.count_distinct("nct_id").alias("weight"))
-
-
 def networks(sponsors: DataFrame) -> DataFrame:
-    """Each sponsor's network, named after its first member, and its number of direct partners."""
-    edges = materialize(collaborations(sponsors).select("a", "b"))
-    partners = graph.both_ways(edges).groupBy("node").agg(F.count("*").alias("partners"))
+    """Each sponsor's network, named after its first member, and its number of direct partners.
+
+    Two sponsors are partners if one leads a study in which the other collaborates.
+    """
+    teams = _teams(sponsors)
+    # All of a team hangs together, so one edge per member is enough to find the networks.
+    components = graph.connected_components(teams.selectExpr("node AS a", "first AS b"))
+    roles = _by_partner_role(teams)
+    met = count_partners(
+        roles.where("receives").selectExpr("relay AS group", "node AS item"),
+        roles.where("sends").selectExpr("relay AS group", "node AS partner"),
+    )
+    meets_itself = teams.where(F.col("role") == _BOTH).selectExpr("node", "1 AS itself").distinct()
     return (
         sponsors.select(F.col("name").alias("node"))
         .distinct()
-        .join(graph.connected_components(edges), "node", "left")
-        .join(partners, "node", "left")
+        .join(components, "node", "left")
+        .join(met.toDF("node", "met"), "node", "left")
+        .join(meets_itself, "node", "left")
         .selectExpr(
             "node AS name",
             "coalesce(component, node) AS network",
             "coalesce(size, 1) AS network_size",
-            "coalesce(partners, 0) AS partners",
+            "coalesce(met, 0) - coalesce(itself, 0) AS partners",
         )
     )
 
 
 def centrality(sponsors: DataFrame) -> DataFrame:
-    """The weighted PageRank of each sponsor that has a collaboration."""
-    return graph.page_rank(collaborations(sponsors)).withColumnRenamed("node", "name")
+    """The PageRank of each sponsor with a partner; a link weighs the studies that they share."""
+    teams = _teams(sponsors)
+    is_large = F.least("leads", "collaborators") > MAX_PAIRED_SIDE
+    leads = teams.where(~is_large & (F.col("role") != _COLLABORATOR))
+    helpers = teams.where(~is_large & (F.col("role") != _LEAD))
+    edges = (
+        leads.selectExpr("nct_id", "node AS lead")
+        .join(helpers, "nct_id")
+        .where("lead != node")
+        .groupBy(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b"))
+        .agg(F.count_distinct("nct_id").alias("weight"))
+    )
+    large = teams.where(is_large)
+    relays = None if large.isEmpty() else _by_partner_role(large)
+    return graph.page_rank(edges, relays).withColumnRenamed("node", "name")
+
+
+def _teams(sponsors: DataFrame) -> DataFrame:
+    """Each study's sponsors as (nct_id, node, role), for the studies that link any two of them."""
+    kind, role = F.col("sponsor_type"), F.col("role")
+    mentioned_as = F.when(kind == "lead", _LEAD).when(kind == "collaborator", _COLLABORATOR)
+    members = (
+        sponsors.where(mentioned_as.isNotNull())
+        .groupBy("nct_id", F.col("name").alias("node"))
+        .agg(F.bit_or(mentioned_as).alias("role"))
+    )
+    sizes = members.groupBy("nct_id").agg(
+        F.count_if(role != _COLLABORATOR).alias("leads"),
+        F.count_if(role != _LEAD).alias("collaborators"),
+        F.min("node").alias("first"),
+        F.max("node").alias("last"),
+    )
+    linking = sizes.where("leads > 0 AND collaborators > 0 AND first != last")
+    return materialize(salted_join(members, linking.drop("last"), ["nct_id"]))
+
+
+def _by_partner_role(teams: DataFrame) -> DataFrame:
+    """The links within teams, without pairs, as rows (relay, node, sends, receives).
+
+    There is a relay per study and role. Its receivers are the members in that role, and its
+    senders are their partners.
+    """
+    roles = teams.withColumn("other", F.explode(F.lit([_LEAD, _COLLABORATOR, _BOTH])))
+    return roles.select(
+        F.concat_ws(" ", F.lit(uuid4().hex), "other", "nct_id").alias("relay"),
+        "node",
+        (F.col("role").bitwiseOR(F.col("other")) == _BOTH).alias("sends"),
+        (F.col("role") == F.col("other")).alias("receives"),
+    )

@@ -1,7 +1,7 @@
 """Connected components and PageRank on undirected graphs, as joins and aggregates."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -51,29 +51,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 240
+    edges: DataFrame,
+    relays: DataFrame | None = None,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_steps: int = 240,
 ) -> DataFrame:
-    """For each node on an edge (a, b, weight): its total `weight` and its `score`, averaging 1.
+    """For each linked node: its total `weight` and its `score`, which averages 1.
+
+    Links come from edges (a, b, weight), and from relays (relay, node, sends, receives) that stand
+    for too many edges to write out: a relay links each of its senders to each of its receivers but
+    itself, with weight 1. Every such link must have its mirror, and no relay may name a node.
 
     The scores solve score(v) = 1 - damping + damping * sum of score(u) * w(u, v) / weight(u), each
     to within the relative tolerance. On an undirected graph that system has real eigenvalues, so
     each step can overshoot by a fixed factor (Golub and Varga's second-order Richardson method,
     1961), which takes about a third of the steps of plain iteration.
     """
+    arcs = both_ways(edges.select("a", "b", F.col("weight").alias("arc")))
+    if relays is not None:
+        arcs = arcs.unionByName(_arcs_from_relays(relays))
+    weights = arcs.groupBy(F.col("neighbour").alias("node")).agg(F.sum("arc").alias("weight"))
     with Scratch(edges.sparkSession) as scratch:
-        arcs = both_ways(edges.select("a", "b", F.col("weight").alias("arc")))
-        weights = arcs.groupBy("node").agg(F.sum("arc").alias("weight"))
         state = scratch.materialize(weights.selectExpr("*", "1D AS score", "1D AS previous"))
         # A loop without weight carries each node's own state through a step, so that a step reads
         # the one before it only once and several can run as one job.
         loops = state.selectExpr("node", "node AS neighbour", "NULL AS arc")
-        arcs = scratch.materialize(arcs.unionByName(loops))
-        hubs = skew.hot_keys(arcs, ["node"])
-        hubs = None if hubs.isEmpty() else scratch.materialize(hubs)
+        to_neighbours = _sender(arcs.unionByName(loops), scratch)
+        if relays is not None:
+            feeds = relays.where("sends").selectExpr("node", "relay AS neighbour", "1 AS arc")
+            to_relays = _sender(feeds.unionByName(loops), scratch)
 
         for _ in range(0, max_steps, STEPS_PER_CHECK):
             for _ in range(STEPS_PER_CHECK):
-                state = _rank_step(_along_arcs(state, arcs, hubs), damping)
+                senders = state if relays is None else _relay_step(to_relays(state))
+                state = _rank_step(to_neighbours(senders), damping)
             state = scratch.materialize(state)
             if state.where(F.col("residual") > tolerance).isEmpty():
                 return materialize(state.select("node", "weight", "score"))
@@ -129,11 +141,32 @@ def _moved(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _along_arcs(state: DataFrame, arcs: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    if hubs is None:
-        return arcs.join(state, "node")
-    copies = skew.with_every_salt(state, hubs, ["node"])
-    return skew.with_one_salt(arcs, hubs, ["node"]).join(copies, ["node", "salt"])
+def _arcs_from_relays(relays: DataFrame) -> DataFrame:
+    """An arc to each receiver as heavy as all senders, less what a node would send to itself."""
+    senders = relays.where("sends").groupBy("relay").agg(F.count("*").alias("arc"))
+    outgoing = skew.salted_join(relays.where("receives"), senders, ["relay"])
+    echoes = relays.where("sends AND receives").selectExpr("node", "node AS neighbour", "-1 AS arc")
+    return outgoing.selectExpr("relay AS node", "node AS neighbour", "arc").unionByName(echoes)
+
+
+def _sender(arcs: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins each node's state to its arcs, with salts if the graph has hubs."""
+    arcs = scratch.materialize(arcs)
+    hubs = skew.hot_keys(arcs, ["node"])
+    if hubs.isEmpty():
+        return lambda state: arcs.join(state, "node")
+    hubs = scratch.materialize(hubs)
+    salted = skew.with_one_salt(arcs, hubs, ["node"])
+    return lambda state: salted.join(skew.with_every_salt(state, hubs, ["node"]), ["node", "salt"])
+
+
+def _relay_step(sent: DataFrame) -> DataFrame:
+    """The nodes' states unchanged, and for each relay the mean of what its senders pass on."""
+    return sent.groupBy(F.col("neighbour").alias("node")).agg(
+        F.expr("avg(if(arc IS NULL, score, score / weight)) AS score"),
+        F.expr("max(if(arc IS NULL, weight, 1)) AS weight"),
+        F.max("previous").alias("previous"),
+    )
 
 
 def _rank_step(sent: DataFrame, damping: float) -> DataFrame:

@@ -24,10 +24,10 @@ def top_partners(items: DataFrame, partners: DataFrame, limit: int) -> DataFrame
 
     Returns (item, place, partner, groups).
     """
-    wide = _wide_groups(items, partners)
+    wide = wide_groups(items, partners)
     pairs = _narrow_pairs(items, partners, wide)
     groups = F.count("group")
-    if wide:
+    if wide is not None:
         # Partners with the same mask gain equally with any item. So of those that share no narrow
         # group with an item, only the first few per mask can reach its top list.
         item_masks, partner_masks = _masks(items, "item", wide), _masks(partners, "partner", wide)
@@ -43,9 +43,9 @@ def top_partners(items: DataFrame, partners: DataFrame, limit: int) -> DataFrame
 
 def count_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
     """For each item that has any, the distinct partners in all its groups: (item, partners)."""
-    wide = _wide_groups(items, partners)
+    wide = wide_groups(items, partners)
     pairs = _narrow_pairs(items, partners, wide).select("item", "partner").distinct()
-    if not wide:
+    if wide is None:
         return pairs.groupBy("item").agg(F.count("*").alias("partners"))
 
     item_masks, partner_masks = _masks(items, "item", wide), _masks(partners, "partner", wide)
@@ -58,7 +58,7 @@ def count_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
     return both.groupBy("item").agg(F.sum("count").alias("partners"))
 
 
-def _wide_groups(items: DataFrame, partners: DataFrame) -> DataFrame | None:
+def wide_groups(items: DataFrame, partners: DataFrame) -> DataFrame | None:
     """At most MAX_WIDE_GROUPS rows (group, bit), or None if no group is wide."""
     sides = stack("side", {"item": items.select("group"), "partner": partners.select("group")})
     is_item = F.col("side") == "item"
@@ -75,7 +75,7 @@ def _wide_groups(items: DataFrame, partners: DataFrame) -> DataFrame | None:
 
 
 def _narrow_pairs(items: DataFrame, partners: DataFrame, wide: DataFrame | None) -> DataFrame:
-    if wide:
+    if wide is not None:
         items = items.join(F.broadcast(wide), "group", "left_anti")
         partners = partners.join(F.broadcast(wide), "group", "left_anti")
     return items.join(partners, "group")

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from studydock import sqltext
-from studydock.insights import jobs
+from studydock.insights import jobs, sponsors
 from studydock.operators import overlap, proximity, skew
 from studydock.reports.jobs import approx_duration_quantiles
 from tests.build import bag, rows, study, write_dataset
@@ -98,12 +98,16 @@ def collaborations_in(data: str) -> dict[str, dict[str, int]]:
     }
 
 
-@pytest.fixture(params=["odd rows", "dataset"])
-def sponsor_data(request, spark, medium_data, tmp_path) -> str:
+@pytest.fixture(params=["odd rows", "odd rows in huge teams", "dataset"])
+def sponsor_data(request, spark, medium_data, tmp_path, monkeypatch) -> str:
     if request.param == "dataset":
         return medium_data
+    if request.param == "odd rows in huge teams":
+        monkeypatch.setattr(sponsors, "MAX_PAIRED_SIDE", 1)
+        monkeypatch.setattr(overlap, "WIDE_GROUP_PAIRS", 3)
     # Per study its leads and its collaborators, one letter each.
     teams = [("A", "ABC"), ("AB", "AB"), ("", "DE"), ("F", "F"), ("G", "H"), ("C", "I")]
+    teams += [("GKLMN", "MNOPH"), ("KQ", "OR")]
     mentions = [
         (str(number), role, name, None)
         for number, team in enumerate(teams)
