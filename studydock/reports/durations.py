@@ -36,12 +36,11 @@ STUDY_COLUMNS = (
 )
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-FILTER_COLUMNS = ("year", "healthy_volunteers", "country", "multicountry")
 
 
 def summary(timed: DataFrame) -> DataFrame:
     """One row with the count, mean, exact median and range of the durations."""
-    return timed.agg(*_statistics(F.lit(1)))
+    return timed.agg(*statistics(F.lit(1)))
 
 
 def histogram(timed: DataFrame) -> DataFrame:
@@ -90,39 +89,12 @@ def approximate_quantiles(timed: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def filter_cube(timed: DataFrame, locations: DataFrame) -> DataFrame:
-    """The summary for every combination of filters that matches a study; null means 'any'."""
-    hosts = study_countries(locations)
-    in_several = hosts.groupBy("nct_id").count().where(F.col("count") > 1)
-    places = hosts.withColumn("multicountry", F.lit(False)).unionByName(
-        in_several.select("nct_id", F.lit(True).alias("multicountry")), allowMissingColumns=True
-    )
-    studies = timed.select(
-        "nct_id", F.year("completion_date").alias("year"), "healthy_volunteers", "duration_days"
-    )
-    everywhere = studies.withColumn("multicountry", F.lit(False))
-    placed = studies.join(places, "nct_id").unionByName(everywhere, allowMissingColumns=True)
-
-    # Studies are counted per duration before each count is copied to its 'any' combinations.
-    selectable = placed.where(~F.col("country").eqNullSafe(""))
-    counts = selectable.groupBy(*FILTER_COLUMNS, "duration_days").count()
-    for name in ("year", "healthy_volunteers"):
-        counts = counts.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-    return counts.groupBy(*FILTER_COLUMNS).agg(*_statistics(F.col("count")))
-
-
 def sponsor_class() -> Column:
     """The lead sponsor's class, with null merged into UNKNOWN."""
     return F.coalesce("lead_sponsor_class", F.lit(UNKNOWN)).alias("sponsor_class")
 
 
-def _means(timed: DataFrame, group: Column) -> DataFrame:
-    return timed.groupBy(group).agg(
-        F.count("*").alias("studies"), rounded_mean("duration_days").alias("avg_duration_days")
-    )
-
-
-def _statistics(studies: Column) -> list[Column]:
+def statistics(studies: Column) -> list[Column]:
     """The summary's aggregates over rows that each stand for the given number of studies."""
     days = F.col("duration_days")
     return [
@@ -132,3 +104,9 @@ def _statistics(studies: Column) -> list[Column]:
         F.min(days).alias("min_duration_days"),
         F.max(days).alias("max_duration_days"),
     ]
+
+
+def _means(timed: DataFrame, group: Column) -> DataFrame:
+    return timed.groupBy(group).agg(
+        F.count("*").alias("studies"), rounded_mean("duration_days").alias("avg_duration_days")
+    )

@@ -7,7 +7,7 @@ an output path, a job writes to a new folder under the shared checkpoint folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydock.reports import dashboards, display, durations, requests
+from studydock.reports import cube, dashboards, display, durations, requests
 from studydock.reports.catalog import run_report
 from studydock.reports.filters import DurationFilters, duration, is_timed
 from studydock.sources.outputs import publish
@@ -135,7 +135,8 @@ def duration_studies(
 def duration_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration summary for every combination of filters, ready to be looked up."""
     dataset = Dataset(spark, data_dir)
-    return durations.filter_cube(UNFILTERED.apply(dataset), dataset.read("study_locations"))
+    summaries = cube.summaries(UNFILTERED.apply(dataset), dataset.read("study_locations"))
+    return summaries.select("filters.*", "*").drop("filters")
 
 
 def completion_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,5 +186,13 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_duration_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged calls for duration_summary, each under its own filters."""
-    calls = Dataset(spark, data_dir).read("query_requests")
-    return requests.answer_summaries(calls, duration_filter_cube(spark, data_dir))
+    dataset = Dataset(spark, data_dir)
+    summaries = cube.summaries(UNFILTERED.apply(dataset), dataset.read("study_locations"))
+    return requests.answer_summaries(dataset.read("query_requests"), summaries)
+
+
+def answer_panel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all logged calls for the duration charts and the list of longest studies."""
+    dataset = Dataset(spark, data_dir)
+    panels = cube.panels(UNFILTERED.apply(dataset), dataset.read("study_locations"))
+    return requests.answer_panels(dataset.read("query_requests"), panels)

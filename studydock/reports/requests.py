@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from studydock.functions.json import Json, with_json
 from studydock.functions.text import is_digits, non_empty
+from studydock.operators.skew import salted_join
 from studydock.reports.catalog import DURATION_REPORTS, REPORT_NAMES
-from studydock.reports.durations import FILTER_COLUMNS
 
 # The HTTP status that goes with each outcome of a call.
 STATUS_CODES = {
@@ -54,18 +54,27 @@ def route(requests: DataFrame) -> DataFrame:
     return decode(requests).select("request_id", "outcome", status_code, "query_name").distinct()
 
 
-def answer_summaries(requests: DataFrame, cube: DataFrame) -> DataFrame:
-    """Answer every valid POST for duration_summary by a lookup in `durations.filter_cube`.
+def answer_summaries(requests: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Answer every valid POST for duration_summary by a lookup in `cube.summaries`.
 
     The studies are thus summarised once, however many calls there are.
     """
-    wanted = decode(requests.where(F.upper("http_method") == "POST")).where(
-        (F.col("query_name") == "duration_summary") & (F.col("outcome") == "ok")
-    )
-    asked = wanted.select("request_id", _requested_filters().alias("filters")).distinct()
-    # Structs compare null fields as equal, which is what 'any' needs.
-    answers = cube.select(F.struct(*FILTER_COLUMNS).alias("filters"), "*").drop(*FILTER_COLUMNS)
-    return asked.join(answers, "filters", "left").drop("filters").fillna(0, ["total_studies"])
+    asked = _duration_calls(requests).where(F.col("query_name") == "duration_summary")
+    answered = asked.join(summaries, "filters", "left").drop("filters", "query_name")
+    return answered.fillna(0, ["total_studies"])
+
+
+def answer_panels(requests: DataFrame, panels: DataFrame) -> DataFrame:
+    """Answer every valid POST for another duration report with its rows in `cube.panels`."""
+    answered = salted_join(_duration_calls(requests), panels, ["filters", "query_name"])
+    return answered.select("request_id", "query_name", "label", "studies", "days")
+
+
+def _duration_calls(requests: DataFrame) -> DataFrame:
+    """Each call once with its `filters`: a struct, so that in joins 'any' equals 'any'."""
+    posts = decode(requests.where(F.upper("http_method") == "POST"))
+    valid = posts.where(F.col("query_name").isin(*DURATION_REPORTS) & (F.col("outcome") == "ok"))
+    return valid.select("request_id", "query_name", _requested_filters()).distinct()
 
 
 def _requested_filters() -> Column:
@@ -81,4 +90,4 @@ def _requested_filters() -> Column:
         F.expr(_FILTERS["healthy_volunteers"].flag).alias("healthy_volunteers"),
         F.when(~several, F.expr(_FILTERS["country"].filled_text)).alias("country"),
         several.alias("multicountry"),
-    )
+    ).alias("filters")

@@ -1,23 +1,7 @@
--- uses: decoded_requests, timed_studies
-WITH asked AS (
-    SELECT request_id, doc -> 'filters' AS filters,
-        CASE WHEN json_type(filters, '$.year') = 'VARCHAR'
-            THEN nullif(filters ->> 'year', '')::DOUBLE
-            WHEN json_type(filters, '$.year') LIKE '%BIGINT'
-            THEN nullif((filters ->> 'year')::DOUBLE, 0) END AS year,
-        CASE WHEN json_type(filters, '$.healthy_volunteers') = 'BOOLEAN'
-            THEN (filters ->> 'healthy_volunteers')::BOOLEAN END AS volunteers,
-        ((filters -> 'multicountry')::VARCHAR = 'true') IS TRUE AS several,
-        CASE WHEN json_type(filters, '$.country') = 'VARCHAR'
-            THEN nullif(filters ->> 'country', '') END AS country
-    FROM decoded_requests
-    WHERE method = 'POST' AND name = 'duration_summary' AND NOT bad_year
-)
+-- uses: requested_studies
 SELECT request_id, count(days) AS total_studies, round(avg(days))::INTEGER AS avg_duration_days,
     median(days) AS median_duration_days,
     min(days) AS min_duration_days, max(days) AS max_duration_days
-FROM asked a LEFT JOIN timed_studies t
-    ON (a.year IS NULL OR a.year = t.year)
-    AND (volunteers IS NULL OR volunteers = healthy_volunteers)
-    AND if(several, len(countries) > 1, country IS NULL OR list_contains(countries, country))
+FROM requested_studies
+WHERE query_name = 'duration_summary'
 GROUP BY request_id

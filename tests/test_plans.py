@@ -68,6 +68,11 @@ def test_versions_of_a_study_are_merged_before_the_shuffle(plan, name):
     assert "partial_max_by" in plan(name)
 
 
+@pytest.mark.parametrize("name", ["answer_panel_requests", "top_interventions_per_condition"])
+def test_rankings_within_groups_are_trimmed_before_the_shuffle(plan, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plan(name))
+
+
 def test_a_load_writes_only_the_rows_that_it_brings(spark, small_data, tmp_path):
     store = attach_store(Dataset(spark, small_data), tmp_path)
     lines = landed(spark, file_lines("new.ndjson", record("A", sites="XY")))
