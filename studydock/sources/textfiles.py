@@ -10,7 +10,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydock.sources.filesystem import Folder
@@ -22,11 +22,25 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _UNSAFE_KEY = r"(\A|/)([._/]|\z)|[:\\\x00]"
 
 
-def write_files(texts: DataFrame, folder: Folder) -> int:
-    """Write rows of (s3_key, text) as UTF-8, each followed by a line feed; count the files.
+def write_files(files: DataFrame, folder: Folder) -> int:
+    """Write each row (s3_key, text) as a UTF-8 file with a closing line feed; count the files.
 
-    Nothing is shuffled: the rows of a file must be neighbours in one partition. A file written
-    earlier under the same key gets the new content.
+    Nothing is shuffled. A file written earlier under the same key gets the new content.
+    """
+    return _write(files.withColumn("is_last", F.lit(True)), folder)
+
+
+def write_lines(lines: DataFrame, folder: Folder, order: Sequence[str]) -> int:
+    """Like `write_files` for rows that are lines: those of a file are sorted and streamed to it."""
+    is_last = F.lead("s3_key").over(Window.partitionBy("s3_key").orderBy(*order)).isNull()
+    marked = lines.withColumn("is_last", is_last)
+    return _write(marked.sortWithinPartitions("s3_key", *order), folder)
+
+
+def _write(texts: DataFrame, folder: Folder) -> int:
+    """Write rows (s3_key, text, is_last), of which those of a file are neighbours in a partition.
+
+    To Python a failing task can look like the end of its input, so only `is_last` ends a file.
     """
     scheme, _, location = folder.uri.partition(":")
     arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
@@ -44,9 +58,13 @@ def write_files(texts: DataFrame, folder: Folder) -> int:
             draft = f"{parent}/.{uuid4().hex}.tmp"
             filesystem.create_dir(parent)
             with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                for _, text in pieces:
+                for _, text, is_last in pieces:
                     stream.write(text.as_buffer())
                     stream.write(b"\n")
+                    is_whole = is_last.as_py()
+            if not is_whole:
+                filesystem.delete_file(draft)
+                raise EOFError(f"The lines of {key} ended early.")
             filesystem.move(draft, target)
             written += 1
         yield pa.RecordBatch.from_pydict({"files": [written]})
@@ -54,10 +72,5 @@ def write_files(texts: DataFrame, folder: Folder) -> int:
     key = F.col("s3_key")
     refusal = F.raise_error(F.concat(F.lit("Unsafe file key: "), key))
     safe_key = F.when(key.rlike(_UNSAFE_KEY), refusal).otherwise(key).alias("s3_key")
-    counts = texts.select(safe_key, "text").mapInArrow(write_partition, "files bigint")
+    counts = texts.select(safe_key, "text", "is_last").mapInArrow(write_partition, "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0
-
-
-def write_lines(lines: DataFrame, folder: Folder, order: Sequence[str]) -> int:
-    """Like `write_files` for rows in any order: gathers and sorts each file's lines first."""
-    return write_files(lines.repartition("s3_key").sortWithinPartitions("s3_key", *order), folder)

@@ -4,9 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
-from studydock.sources import landing
+from studydock.sources import landing, textfiles
 from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder
 from studydock.sources.outputs import publish
@@ -80,6 +81,36 @@ def test_lines_are_written_in_order_under_exact_names(spark, tmp_path, many_part
     assert (tmp_path / "run/0.txt").read_text() == "".join(f"é{n}\n" for n in range(27, -1, -3))
 
 
+def test_a_task_that_dies_midway_never_shows_half_a_file(spark, tmp_path, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    lines = spark.range(0, 50_000, 1, 1).selectExpr(
+        "'page' AS s3_key",
+        "if(id < 49995, string(id), raise_error('task lost')) AS text",
+        "id = 49999 AS is_last",
+    )
+    with pytest.raises(Exception, match="task lost"):
+        textfiles._write(lines, Folder(spark, tmp_path))
+    assert not (tmp_path / "page").exists()
+
+
+def test_a_retried_task_writes_each_file_once_and_whole(spark, tmp_path, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 7 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost")
+            yield batch
+
+    lines = spark.range(0, 100, 1, 1).selectExpr(
+        "string(id div 25) AS s3_key", "string(id) AS text", "id % 25 = 24 AS is_last"
+    )
+    flaky = lines.mapInArrow(lose_first_attempt, lines.schema)
+    assert textfiles._write(flaky, Folder(spark, tmp_path)) == 4
+    written = LandingFolder(Folder(spark, tmp_path)).lines()
+    assert rows(written, "s3_key", "line") == rows(lines, "s3_key", "text")
+
+
 @pytest.mark.parametrize("key", ["../outside", "/absolute", "a//b", "run/_hidden"])
 def test_unsafe_keys_are_refused(spark, tmp_path, key):
     texts = frame(spark, "s3_key string, text string", [(key, "x")])
