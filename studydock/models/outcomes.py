@@ -34,7 +34,7 @@ def predict_duration(studies: DataFrame, locations: DataFrame, terms: DataFrame)
     else:
         ridge = LinearRegression(regParam=DURATION_PENALTY / size, standardization=False)
         held_out = features.fit(ridge, training, F.log(actual + DAYS_OFFSET)).transform(held_out)
-        unbounded = F.exp("prediction") - DAYS_OFFSET
+        unbounded = F.round(F.exp("prediction") - DAYS_OFFSET, 1)
         days = F.least(F.greatest(unbounded, F.lit(shortest)), F.lit(longest))
     return held_out.select("nct_id", actual.alias("actual_days"), days.alias("predicted_days"))
 
@@ -56,5 +56,5 @@ def predict_termination(studies: DataFrame, locations: DataFrame, terms: DataFra
         penalty = TERMINATION_PENALTY / size
         logistic = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
         held_out = features.fit(logistic, training, actual.cast("double")).transform(held_out)
-        risk = vector_to_array(F.col("probability"))[1]
+        risk = F.round(vector_to_array(F.col("probability"))[1], 6)
     return held_out.select("nct_id", actual.alias("terminated"), risk.alias("risk"))
