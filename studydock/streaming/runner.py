@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from studydock.store.versioned import Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+# Starting a query changes session settings for a moment, so queries start one at a time.
+_STARTING = Lock()
+
 
 def start(
     stream: DataFrame,
@@ -35,7 +39,7 @@ def start(
         .option("checkpointLocation", store.folder.path("stream_checkpoint"))
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(store.spark):
+    with _STARTING, _stream_defaults(store.spark):
         return writer.trigger(**trigger).start()
 
 

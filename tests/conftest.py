@@ -13,8 +13,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    # Four cores, and a second attempt for a failed task.
-    session = get_session("local[4,2]", settings)
+    # All cores, and a second attempt for a failed task.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

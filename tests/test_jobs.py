@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,14 +31,33 @@ def data(request, spark, medium_data, tmp_path_factory):
     return damaged_copy(medium_data, tmp_path_factory.mktemp("damaged"), seed=1)
 
 
+def run_ahead(request, spark, folder: str):
+    """Start the jobs of the selected tests side by side; alone, each leaves most cores idle."""
+    tests = (it for it in request.session.items if request.fixturename in it.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(JOBS[name], spark, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data):
+    yield from run_ahead(request, spark, data)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_data):
+    yield from run_ahead(request, spark, empty_data)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sqltext.has_statement(name)])
-def test_job_returns_what_its_statement_says(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data), data, sqltext.statement(name), name in ORDERED)
+def test_job_returns_what_its_statement_says(runs, data, name):
+    assert_matches_sql(runs[name].result(), data, sqltext.statement(name), name in ORDERED)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_FILES])
-def test_job_copes_with_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
+def test_job_copes_with_empty_tables(empty_runs, empty_data, name):
+    result = empty_runs[name].result()
     if sqltext.has_statement(name):
         assert_matches_sql(result, empty_data, sqltext.statement(name))
     elif name == "approx_country_reach":
