@@ -1,8 +1,8 @@
 """Score the quality of texts by which of two dictionaries compresses them better.
 
 One Zstandard dictionary is built from good labelled text and one from bad. A text's *margin* is the
-difference of its two compressed sizes over their sum. A rising curve, fitted on labelled texts that
-the dictionaries had not seen, turns the margin into the probability that the text is good.
+difference of its two compressed sizes per byte of text. A rising curve, fitted on labelled texts
+that the dictionaries had not seen, turns the margin into the probability that the text is good.
 """
 
 from bisect import bisect_right
@@ -117,9 +117,9 @@ def _frames(text: bytes) -> list[bytes]:
 
 
 def _margins(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
-    """From -1 to 1, and above 0 where the dictionary of good text does better."""
+    """Above 0 where the dictionary of good text does better."""
     bad, good = (_compressed_sizes(texts, dictionary) for dictionary in dictionaries)
-    return (bad - good) / np.maximum(bad + good, 1)
+    return (bad - good) / np.array([len(text) or 1 for text in texts])
 
 
 def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
