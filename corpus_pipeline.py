@@ -18,7 +18,7 @@ from studydock.sources.scratch import Scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short or null, repetitive, or outliers of their language and source."""
+    """Drop documents that are null, short, repetitive or outliers of their language and source."""
     return drop_low_quality(docs)
 
 

@@ -16,7 +16,9 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]
     pairs, gaps = [], [((-1, -1), (len(text), len(template)))]
     while gaps:
         (left, low), (right, high) = gaps.pop()
-        while low >= 0 and min(right - left, high - low) > 1 and text[left + 1] == template[low + 1]:
+        while low >= 0 and min(right - left, high - low) > 1:
+            if text[left + 1] != template[low + 1]:
+                break
             left, low = left + 1, low + 1
             pairs.append((left, low))
         while high < len(template) and min(right - left, high - low) > 1:
@@ -54,7 +56,9 @@ def _places(words: Sequence[str], first: int, end: int) -> dict[str, list[int]]:
 
 def _anchors(in_text: dict, in_template: dict) -> list[tuple[int, int]]:
     """The words unique to both sides, in text order; failing these, the rarest common word."""
-    common = [(places, in_template[word]) for word, places in in_text.items() if word in in_template]
+    common = [
+        (places, in_template[word]) for word, places in in_text.items() if word in in_template
+    ]
     unique = [sides for sides in common if len(sides[0]) == len(sides[1]) == 1]
     chosen = unique or sorted(common, key=lambda sides: len(sides[0]) + len(sides[1]))[:1]
     return [(here[0], there[0]) for here, there in chosen]

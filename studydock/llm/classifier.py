@@ -56,10 +56,11 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model to documents (doc_id, text) and labels (doc_id, quality: 0 or 1).
 
-    It learns from a sample of at most `sample_rows` texts and `sample_bytes` bytes per label,
-    chosen by a hash and weighted up to the counts of all labelled documents. Null and other labels
-    are ignored, and repeated rows count once. Without texts of both labels, every text scores the
-    smoothed share of good labels, which is 0.5 if there are none.
+    It learns from a sample of at most `sample_rows` texts and `sample_bytes` bytes per label, of
+    which no text may take over a quarter. The sample is chosen by a hash and weighted up to the
+    counts of all labelled documents. Null and other labels are ignored, and repeated rows count
+    once. Without texts of both labels, every text scores the smoothed share of good labels, which
+    is 0.5 if there are none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
@@ -78,7 +79,8 @@ def train_quality_model(
 
 def _last_draw(examples: DataFrame, label: int, rows: int, size: int) -> int | None:
     """The greatest hash that a label's sample can reach within both of its bounds."""
-    first = examples.where(F.col("quality") == label).orderBy("draw").take(rows)
+    fitting = examples.where((F.col("quality") == label) & (F.col("size") <= size // 4))
+    first = fitting.orderBy("draw").take(rows)
     taken = bisect_right(list(accumulate(row.size for row in first)), size)
     return first[taken - 1].draw if taken else None
 

@@ -127,7 +127,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     documents = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(documents, word_encoder(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)

@@ -79,8 +79,12 @@ TEMPLATES = (
     Template("MIT", "permissive", "permission", _MIT),
     Template("ISC", "permissive", "permission fee", _ISC),
     Template("BSD-2-Clause", "permissive", "redistributions", _BSD),
-    Template("BSD-3-Clause", "permissive", "redistributions endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-    Template("Apache-2.0", "permissive", "Apache 2", "licensed under the Apache License, Version 2.0"),
+    Template(
+        "BSD-3-Clause", "permissive", "redistributions endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"
+    ),
+    Template(
+        "Apache-2.0", "permissive", "Apache 2", "licensed under the Apache License, Version 2.0"
+    ),
     Template("Apache-2.0", "permissive", "Apache 2", _APACHE),
     Template("MPL-2.0", "copyleft", "Mozilla 2", "licensed under the Mozilla Public License 2.0"),
     Template("MPL-2.0", "copyleft", "Mozilla 2", _MPL),
@@ -93,7 +97,12 @@ TEMPLATES = (
         for it in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{code}-{version}", category, f"{name} {version}", f"licensed under {name} {version}")
+        Template(
+            f"CC-{code}-{version}",
+            category,
+            f"{name} {version}",
+            f"licensed under {name} {version}",
+        )
         for code, conditions, category in _CREATIVE_COMMONS
         for version in ("3.0", "4.0")
         for name in (f"CC {code}", f"Creative Commons {conditions}")

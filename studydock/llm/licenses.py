@@ -115,9 +115,12 @@ def _matches(words: list[str], by_keyword: dict, min_coverage: float) -> Iterato
                     continue
                 gain, pairs = _densest(align(nearby, wanted))
                 coverage = len(pairs) / len(wanted)
-                if coverage >= min_coverage and {wanted[at] for _, at in pairs}.issuperset(required):
+                aligned = {wanted[at] for _, at in pairs}
+                if coverage >= min_coverage and aligned.issuperset(required):
                     merit = gain - (len(wanted) - len(pairs))
-                    yield _Match(merit, coverage, start + pairs[0][0], start + pairs[-1][0], template)
+                    yield _Match(
+                        merit, coverage, start + pairs[0][0], start + pairs[-1][0], template
+                    )
 
 
 def _densest(pairs: list[tuple[int, int]]) -> tuple[float, list[tuple[int, int]]]:

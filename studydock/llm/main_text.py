@@ -8,7 +8,7 @@ best container is kept, together with those of its siblings that look like more
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,15 +30,22 @@ FURNITURE_WORDS = frozenset(
     replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar trending widget""".split()
 )
+ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
 
 # Elements that hold paragraphs but are never the article by themselves.
-PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre tbody tr ul".split())
+PARTS = HEADINGS | frozenset(
+    "blockquote dd dl dt figcaption figure li ol p pre tbody tr ul".split()
+)
 
 # The shares of a paragraph's points that its container and further ancestors get.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
+
+# A sibling needs this share of the best score, or as a plain paragraph this many characters.
 SIBLING_SHARE = 0.2
+SIBLING_CHARS = 80
+
 MAX_LINK_DENSITY = 0.5
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -104,17 +111,22 @@ class _ScoredPage:
                 yield _Paragraph(block.element, text, min(linked, len(text)))
 
     def _furniture(self, page: Page) -> list[bool]:
-        """Marks hold for all that is inside. An article's own header is spared, and so is a
-        wrapper around the title and most of the page, such as a form or a `sidebar-layout`."""
+        """Whether each element is marked as furniture or lies in one that is.
+
+        An article's own header is spared, and so is a wrapper around the title and most of the
+        page, such as a form or a `sidebar-layout`.
+        """
         chars = self._totals((at, len(text)) for block in page.blocks for at, text in block.pieces)
         titles = self._totals((at, tag in ("h1", "main")) for at, tag in enumerate(self.tags))
+        headings = self._totals((at, tag in HEADINGS) for at, tag in enumerate(self.tags))
         is_furniture, in_article = [False], [False]
-        for element, (tag, parent) in enumerate(zip(self.tags, self.parents, strict=True)):
-            if element:
-                wraps = tag in ("div", "form") and titles[element] and 2 * chars[element] > chars[0]
-                spared = wraps or (tag == "header" and in_article[parent] and titles[element])
-                is_furniture.append(is_furniture[parent] or (self.hints[element] < 0 and not spared))
-                in_article.append(in_article[parent] or tag == "article")
+        for element in range(1, len(self.tags)):
+            tag, parent = self.tags[element], self.parents[element]
+            wraps = tag in ("div", "form") and titles[element] and 2 * chars[element] > chars[0]
+            heads = tag == "header" and in_article[parent] and headings[element]
+            is_marked = self.hints[element] < 0 and not (wraps or heads)
+            is_furniture.append(is_furniture[parent] or is_marked)
+            in_article.append(in_article[parent] or tag in ARTICLE_TAGS)
         return is_furniture
 
     def _scores(self) -> dict[int, float]:
@@ -128,8 +140,9 @@ class _ScoredPage:
         for element, text, _ in self.paragraphs:
             earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + text.count(",")
             holder = container[element]
-            if self.chars[holder] == len(text) and self.hints[holder] <= 0 and outer[holder] >= 0:
-                holder = outer[holder] if holder == element else holder
+            # An unmarked container with nothing but this text is itself the paragraph.
+            if holder == element and self.chars[holder] == len(text) and self.hints[holder] <= 0:
+                holder = holder if outer[holder] < 0 else outer[holder]
             for share in ANCESTOR_SHARES:
                 points[holder] += earned * share
                 if (holder := outer[holder]) < 0:
@@ -159,12 +172,15 @@ class _ScoredPage:
             inner_best[parent] = max(inner_best[parent], inner_best[element])
 
         def belongs(sibling: int) -> bool:
+            tag, attributes = self.looks[sibling]
             if self._link_density(sibling) > MAX_LINK_DENSITY / 2:
                 return False
-            if self.tags[core] == "article":
-                return self.tags[sibling] == "article" and inner_best[sibling] >= 2 * least
-            is_twin = self.looks[sibling] == self.looks[best] and self.looks[best] != ("div", "")
-            return self.tags[sibling] in PARTS or is_twin or inner_best[sibling] >= least
+            if self.tags[core] in ARTICLE_TAGS:
+                return tag == "article" and inner_best[sibling] >= 2 * least
+            if tag in PARTS:
+                return sibling < best if tag in HEADINGS else self.chars[sibling] >= SIBLING_CHARS
+            is_twin = self.looks[sibling] == self.looks[best] and (attributes or tag == "section")
+            return bool(is_twin) or inner_best[sibling] >= least
 
         siblings = (at for at, parent in enumerate(self.parents) if parent == self.parents[best])
         return {best, core, *filter(belongs, siblings)}
@@ -176,7 +192,7 @@ class _ScoredPage:
     def _link_density(self, element: int) -> float:
         return self.linked[element] / max(self.chars[element], 1)
 
-    def _totals(self, amounts) -> list[int]:
+    def _totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
         """For each element, the sum of the (element, amount) pairs in its subtree."""
         totals = [0] * len(self.tags)
         for element, amount in amounts:

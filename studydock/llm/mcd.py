@@ -3,7 +3,7 @@
 A fit starts from medians and interquartile ranges. Each concentration step then takes the mean and
 covariance of the points nearest to the last estimate, which lowers the determinant (Rousseeuw and
 Van Driessen, 1999). A floor under each variance keeps the matrix regular where most points agree
-in a coordinate (Boudt and others, "The minimum regularized covariance determinant estimator", 2020).
+in a coordinate (Boudt, Rousseeuw, Vanduffel and Verdonck, 2020).
 
 A step is one aggregate: moments are summed per group and narrow shell of distance, and the shells
 are added from the inside out. So no task sees a group's points, only a few hundred sums.
@@ -65,7 +65,9 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def _chi_square_share(value: float, degrees: int) -> float:
     shapes = (degrees / 2 + term for term in range(1000))
-    return sum(math.exp(it * math.log(value / 2) - value / 2 - math.lgamma(it + 1)) for it in shapes)
+    return sum(
+        math.exp(it * math.log(value / 2) - value / 2 - math.lgamma(it + 1)) for it in shapes
+    )
 
 
 def _cells(dimensions: int) -> list[tuple[int, int]]:
@@ -99,7 +101,9 @@ def _concentrate(
     shells = (
         points.join(broadcast_if_small(models), "scope")
         .groupBy("scope", "log_det", shell)
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum({it}) {name}") for name, it in moments.items()))
+        .agg(
+            F.count("*").alias("n"), *(F.expr(f"sum({it}) {name}") for name, it in moments.items())
+        )
     )
     # The shell in which the support ends counts in part.
     wanted = f"{support}D * sum(n) OVER (PARTITION BY scope)"

@@ -150,27 +150,22 @@ def _measured(documents: DataFrame) -> DataFrame:
         "n_non_letters": characters(r"\P{L}"),
         "n_capitals": characters(r"\p{L}"),
     }
-    return parts.select(
-        "doc_id", "row_hash", "scopes", *(counts[name].cast("long").alias(name) for name in STATISTICS)
-    )
+    statistics = (counts[name].cast("long").alias(name) for name in STATISTICS)
+    return parts.select("doc_id", "row_hash", "scopes", *statistics)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort a text's three-word windows, so that equal ones are neighbours, and count their words."""
+    """Sort a text's three-word windows, and count the words of those that equal a neighbour."""
     count = F.size(words) - 2
     places = F.sequence(F.lit(1), count).alias("place")
     windows = F.arrays_zip(*(F.slice(words, it, count).alias(f"w{it}") for it in (1, 2, 3)), places)
 
     def covered(ordered: Column) -> Column:
-        def repeats_previous(window: Column, at: Column) -> Column:
-            previous = F.get(ordered, at - 1)
-            return (window.w3 == previous.w3) & (window.w2 == previous.w2) & (window.w1 == previous.w1)
-
         def both_windows(window: Column, at: Column) -> Column:
-            starts = (window.place, F.get(ordered, at - 1).place)
-            return F.when(
-                repeats_previous(window, at), F.array(*(it + step for it in starts for step in range(3)))
-            )
+            before = F.get(ordered, at - 1)
+            same = (window.w3 == before.w3) & (window.w2 == before.w2) & (window.w1 == before.w1)
+            inside = (it.place + step for it in (window, before) for step in range(3))
+            return F.when(same, F.array(*inside))
 
         pairs = F.array_compact(F.transform(ordered, both_windows))
         return F.size(F.array_distinct(F.flatten(pairs)))

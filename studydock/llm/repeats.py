@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydock.llm.arrays import changes, combine, merge_spans, mix, offsets, ranges, runs
+from studydock.llm.arrays import changes, combine, merge_spans, mix, ranges, runs
 from studydock.llm.batches import row_batches
 from studydock.llm.recompression import MAX_WINDOW, window_anchors
 from studydock.llm.words import Words, split_words

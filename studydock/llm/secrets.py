@@ -32,9 +32,10 @@ BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 class Rule(NamedTuple):
     """One kind of secret. Every match of the pattern starts with a keyword, in either case.
 
-    A secret without a keyword is found by its shape: its keywords are looked up in a copy of the
-    text in which all characters of `alphabet` read as the first. If the pattern has a group named
-    `value`, only that is checked and blanked out.
+    Keywords are ASCII, and none lies inside another of its rule. A secret without a fixed word is
+    found by its shape: its keywords are looked up in a copy of the text in which all characters of
+    `alphabet` read as the first. If the pattern has a group named `value`, only that is checked and
+    blanked out.
     """
 
     kind: str
@@ -153,23 +154,24 @@ class _Scanner:
         alphabets = dict.fromkeys(rule.alphabet for rule in rules)
         self._views = [(self._folding(it), self._automaton(it)) for it in alphabets]
 
-    def matches(self, text: str) -> Iterator[tuple[str, re.Match]]:
+    def matches(self, text: str) -> list[tuple[str, re.Match]]:
         """The kind and match of each secret, by start and rule."""
-        # One byte for each code point, so that positions carry over.
-        narrow = text.encode("ascii", "replace")
-        hits = sorted(
-            (last + 1 - length, number)
-            for folding, automaton in self._views
-            for last, (length, numbers) in automaton.iter(narrow.translate(folding).decode())
-            for number in numbers
-        )
-        taken = [0] * len(self._rules)
-        for start, number in hits:
+        taken, found = [0] * len(self._rules), {}
+        for start, number in self._hits(text):
             if start >= taken[number] and (match := self._patterns[number].match(text, start)):
                 rule, taken[number] = self._rules[number], match.end()
                 value = text[slice(*_value_span(match))]
                 if len(value) >= rule.min_length and rule.is_valid(value):
-                    yield rule.kind, match
+                    found[start, number] = (rule.kind, match)
+        return [found[place] for place in sorted(found)]
+
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where a keyword starts, and the number of its rule; those of one rule come in order."""
+        # One byte for each code point, so that positions carry over.
+        narrow = text.encode("ascii", "replace")
+        for folding, automaton in self._views:
+            for last, (length, numbers) in automaton.iter(narrow.translate(folding).decode()):
+                yield from ((last + 1 - length, number) for number in numbers)
 
     @staticmethod
     def _folding(alphabet: str) -> bytes:
@@ -191,7 +193,7 @@ def _scan(texts: list[bytes], rules: Sequence[Rule]) -> list[list]:
     scanner, secrets, redacted = _Scanner(rules), [], []
     for data in texts:
         text = data.decode(errors="replace")
-        found = list(scanner.matches(text))
+        found = scanner.matches(text)
         secrets.append([(kind, *match.span()) for kind, match in found])
         redacted.append(_blanked(text, [_value_span(it) for _, it in found]) if found else None)
     return [secrets, redacted]

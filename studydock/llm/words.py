@@ -44,10 +44,13 @@ def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower=F
     joined = separators[:1].join([b"", *texts, b""])
     if lower:
         joined = joined.lower()
-    in_word = np.frombuffer(joined.translate(bytes(it not in separators for it in range(256))), bool)
+    is_word_byte = bytes(code not in separators for code in range(256))
+    in_word = np.frombuffer(joined.translate(is_word_byte), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
     buffers = (offsets(edges[:, 1] - edges[:, 0]), joined.translate(None, separators))
-    words = pa.Array.from_buffers(pa.large_binary(), len(edges), [None, *map(pa.py_buffer, buffers)])
+    words = pa.Array.from_buffers(
+        pa.large_binary(), len(edges), [None, *map(pa.py_buffer, buffers)]
+    )
     encoded = words.dictionary_encode()
     bounds = np.searchsorted(edges[:, 0], text_offsets(texts))
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, edges)

@@ -55,9 +55,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple], names=("doc_id", "text"))
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Extra columns named like the operators' results and working columns."""
-    names = """a b row size kept bucket component component_id n_shingles n_words n_hit spans secrets
-    redacted_text clean_text marks score margin licenses license host path rule verdict key start
-    length ids offset sequence_id group scope row_hash words x0 distance""".split()
+    names = """a b row size kept bucket component component_id n_shingles n_words n_hit spans
+    secrets redacted_text clean_text marks score margin licenses license host path rule verdict key
+    start length ids offset sequence_id group scope row_hash words x0 distance""".split()
     return rows.withColumns({name: F.lit("extra") for name in [*names, "odd.name"]})
 
 

@@ -47,7 +47,9 @@ def without_repeats(texts: Texts, width: int) -> dict[int, tuple]:
     for doc_id in sorted(texts):
         words = WORD.findall(texts[doc_id] or "")
         own = windows(words, width)
-        removed = {at + it for at, window in enumerate(own) if window in seen for it in range(width)}
+        removed = {
+            at + it for at, window in enumerate(own) if window in seen for it in range(width)
+        }
         kept = " ".join(word for at, word in enumerate(words) if at not in removed)
         result[doc_id] = (len(words), len(removed), kept)
         seen.update(own)
@@ -60,7 +62,9 @@ def statistics(text: str | None) -> tuple:
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     triples = windows(words, 3)
     counts = Counter(triples)
-    repeated = {at + it for at, triple in enumerate(triples) if counts[triple] > 1 for it in range(3)}
+    repeated = {
+        at + it for at, triple in enumerate(triples) if counts[triple] > 1 for it in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),

@@ -54,7 +54,9 @@ def test_held_out_labels_change_no_score(spark, medium_data, tmp_path):
 
 def test_the_whole_text_counts(spark, model):
     good, bad = prose(1000, 50_000), shouted(prose(1001, 50_000))
-    scores = by_id(model.score(frame(spark, enumerate([bad[:3000] + good, good[:3000] + bad]))), "score")
+    scores = by_id(
+        model.score(frame(spark, enumerate([bad[:3000] + good, good[:3000] + bad]))), "score"
+    )
     assert scores[0][0] > 0.9
     assert scores[1][0] < 0.1
 

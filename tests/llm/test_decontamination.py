@@ -51,7 +51,9 @@ def test_odd_rows_in_any_blocks_and_shards(spark, monkeypatch, block_bytes, shar
         return " ".join(chance.choices("abc", k=chance.randint(least, most)))
 
     texts = dict(enumerate([*ODD_TEXTS, long, *(babble(0, 80) for _ in range(100))]))
-    items = [*enumerate([None, "", "...", "la la", long[-150:], *(babble(5, 25) for _ in range(30))])]
+    items = [
+        *enumerate([None, "", "...", "la la", long[-150:], *(babble(5, 25) for _ in range(30))])
+    ]
     items += [items[-1], (3, "tock tick")]
     found = find_contamination(frame(spark, texts.items()), benchmark(spark, items), window=7)
     assert by_id(found, "n_words", "n_hit", "item_ids") == plain.contamination(texts, items, 7)
@@ -69,7 +71,9 @@ def test_only_contaminated_rows_are_dropped_in_one_search(spark):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     text = [*text, 3]
     index = FMIndex(np.array(text), sample_step=5)

@@ -44,7 +44,9 @@ def test_every_template_is_told_from_its_kin(spark):
 
 def test_changed_and_neighbouring_notices(spark):
     # Made-up rewordings.
-    reworded = MIT.replace("Software", "Work", 3).replace("any person", "any natural or legal person")
+    reworded = MIT.replace("Software", "Work", 3).replace(
+        "any person", "any natural or legal person"
+    )
     cases = {
         "\n".join(f" * {line}" for line in reworded.splitlines()): [("MIT", 0.97)],
         MIT[: len(MIT) // 2]: [],
@@ -52,7 +54,9 @@ def test_changed_and_neighbouring_notices(spark):
         "Licensed under the Apache License, Version 1.1": [],
         "Sie kam mit the license; all seats are reserved": [],
         "All rights reserved. All rights reserved.": [("All-Rights-Reserved", 1)] * 2,
-        "All rights reserved. Released under the MIT License.": [("MIT", 1), ("All-Rights-Reserved", 1)],
+        "All rights reserved. Released under the MIT License.": [
+            ("MIT", 1), ("All-Rights-Reserved", 1)
+        ],
         f"{prose(3, 200_000)} {MIT}": [("MIT", 1)],
     }
     found = [[(it.license, round(it.coverage, 2)) for it in row] for row in scanned(spark, cases)]

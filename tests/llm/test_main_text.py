@@ -16,7 +16,8 @@ SECOND = "Traders, pilots and the odd tourist now crowd the quay, which nobody h
 THIRD = "Next year, if the money lasts, the lighthouse will be painted, says the council."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 TOLD = f"{FIRST} {SECOND} {THIRD}"
-LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long title, worth a click</a>" * 6 + "</ul>"
+LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long title, to click</a>" * 6 + "</ul>"
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> </h1> <b/> <!-- < x,".split()
 
 
 def test_job_returns_each_article(spark, medium_data):
@@ -44,7 +45,7 @@ def test_job_returns_each_article(spark, medium_data):
         f"<article><section><p>{FIRST}<p>{SECOND}</section><section>{THIRD}</section></article>",
         f"<div><div>{FIRST}</div><div>{SECOND}</div><div>{THIRD}</div></div>{LINKS}",
         f"<div>{FIRST}<br><br>{SECOND}<br/>{THIRD}</div><div><a href=/>Home</a></div>",
-        f"<title>No</title><script>a('</p><p>No')</script><!-- <p>No --><style>p{{}}</style>{STORY}",
+        f"<title>No</title><script>a('</p>No')</script><!--<p>No--><style>p{{}}</style>{STORY}",
         TOLD,
     ],
 )
@@ -89,6 +90,6 @@ def test_odd_pages(spark):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> </h1> <b/> <!-- < x,".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_never_fails(pieces):
     assert main_text("".join(pieces)).count("x") <= pieces.count("x,")

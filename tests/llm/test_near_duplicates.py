@@ -39,7 +39,9 @@ def test_threshold_chains_and_odd_texts(spark):
     }
     found = by_id(duplicate_groups(with_clashing_columns(frame(spark, texts.items()))))
     assert found == plain.duplicate_groups(texts, 5)
-    assert [found[it] for it in (100, 101, 102)] == [(5, 100, True), (4, 100, False), (3, 102, True)]
+    assert [found[it] for it in (100, 101, 102)] == [
+        (5, 100, True), (4, 100, False), (3, 102, True)
+    ]
     assert (found[200][1], found[300][1], found[len(ODD_TEXTS)]) == (-200, 271, (0, 10, True))
 
 
@@ -71,7 +73,9 @@ def test_crowded_buckets_are_not_paired_out(spark, confirmed_pairs):
         )
     )
     found = by_id(duplicate_groups(frame(spark, texts.items())), "component_id")
-    assert [it for (it,) in map(found.get, texts)] == [*[0] * 1500, *range(1500, 3000), *[3000] * 1500]
+    assert [it for (it,) in map(found.get, texts)] == [
+        *[0] * 1500, *range(1500, 3000), *[3000] * 1500
+    ]
     assert sum(confirmed_pairs) < 10 * len(texts)
 
 
@@ -81,7 +85,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     documents = with_clashing_columns(frame(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert by_id(kept, "text", "kept") == {1: (first, "extra"), 3: (second, "extra"), 4: (None, "extra")}
+    assert by_id(kept, "text", "kept") == {
+        1: (first, "extra"), 3: (second, "extra"), 4: (None, "extra")
+    }
 
 
 def test_empty_table(spark):

@@ -69,7 +69,9 @@ def test_odd_rows_come_back_from_the_sequences(spark, encoder, ids_of):
 
 
 def test_groups_are_even_and_do_not_depend_on_partitions(spark):
-    pieces = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) doc_id", "id start", "1 + id % 50 length")
+    pieces = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, 0, id) doc_id", "id start", "1 + id % 50 length"
+    )
     first, second = (sorted(pack_pieces(pieces.repartition(it), 64, 6).collect()) for it in (2, 5))
     assert first == second
     assert all(850 < size < 1150 for size in np.bincount([it.sequence_id >> 32 for it in first]))

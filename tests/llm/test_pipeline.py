@@ -23,8 +23,16 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [*CLEAN.items(), *PLANTED.items(), *enumerate(ODD_TEXTS, 300), (3, CLEAN[3]), (None, CLEAN[4])]
-    details = {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
+    rows = [
+        *CLEAN.items(),
+        *PLANTED.items(),
+        *enumerate(ODD_TEXTS, 300),
+        (3, CLEAN[3]),
+        (None, CLEAN[4]),
+    ]
+    details = {
+        "lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")
+    }
     documents = with_clashing_columns(frame(spark, rows).withColumns(details))
     documents.write.parquet(f"{folder}/documents.parquet")
     frame(spark, [(1, ITEM)], ("item_id", "text")).write.parquet(f"{folder}/benchmark.parquet")

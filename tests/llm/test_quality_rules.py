@@ -18,15 +18,23 @@ COLUMNS = ("doc_id", "text", "lang", "source")
 
 def test_job_equals_its_statement_and_agrees_with_the_labels(spark, medium_data, monkeypatch):
     plans, write = [], Scratch.materialize
-    monkeypatch.setattr(Scratch, "materialize", lambda *it: plans.append(plan_of(it[1])) or write(*it))
+    monkeypatch.setattr(
+        Scratch, "materialize", lambda *it: plans.append(plan_of(it[1])) or write(*it)
+    )
     result = jobs.quality_verdicts(spark, medium_data)
-    assert not any(node in plan for plan in plans for node in ("Python", "Arrow", "RDD", "Cartesian"))
-    assert_matches_sql(result.select("doc_id", *BASE), medium_data, sqltext.statement("text_statistics"))
+    assert not any(
+        node in plan for plan in plans for node in ("Python", "Arrow", "RDD", "Cartesian")
+    )
+    assert_matches_sql(
+        result.select("doc_id", *BASE), medium_data, sqltext.statement("text_statistics")
+    )
 
     kept = by_id(result.where("NOT base_failed"), "kept")
     known = read_pairs(medium_data, "labels", "doc_id", "quality")
     for label, wanted in ((0, False), (1, True)):
-        verdicts = [kept[doc_id][0] for doc_id, quality in known if quality == label and doc_id in kept]
+        verdicts = [
+            kept[doc_id][0] for doc_id, quality in known if quality == label and doc_id in kept
+        ]
         assert verdicts.count(wanted) >= 0.97 * len(verdicts) > 0
 
 

@@ -44,8 +44,8 @@ def test_job_equals_scanning_with_each_pattern(spark, medium_data, corpus):
 
 def test_the_prefilter_loses_no_match(spark):
     chance = random.Random(1)
-    pieces = "token|PassWord|passwd|API_key|apikey|ſecret|to\u212aen|=|:| |'|\"|AKIA|akia|é|\n|x".split("|")
-    pieces += ["0123456789ab", "ABCDEFGH", "\U0001f600", "="]
+    pieces = "token|PassWord|passwd|API_key|apikey|ſecret|to\u212aen|AKIA|akia".split("|")
+    pieces += ["0123456789ab", "ABCDEFGH", *"==: '\"é\nx\U0001f600"]
     soups = ["".join(chance.choices(pieces, k=300)) for _ in range(400)]
     texts = [*ODD_TEXTS, *soups, "f" * 100_000, "AKIA" * 9000, prose(1, 100_000) + " token=made-up"]
     found = [spans for spans, _ in found_in(spark, texts, rules=BASE_RULES)]
@@ -54,7 +54,9 @@ def test_the_prefilter_loses_no_match(spark):
 
 
 def test_a_wrong_checksum_makes_a_look_alike(spark):
-    keys = {"github": made_up_token("ghp"), "npm": made_up_token("npm"), "wallet": made_up_wallet_key()}
+    keys = {
+        "github": made_up_token("ghp"), "npm": made_up_token("npm"), "wallet": made_up_wallet_key()
+    }
     damaged = [key[:20] + "Z" + key[21:] for key in keys.values()]
     found = found_in(spark, [f"é {key}." for key in (*keys.values(), *damaged)])
     assert found == [
@@ -81,6 +83,8 @@ def test_redaction_blanks_values_and_keeps_all_rows_and_columns(spark):
     redacted = redact_secrets(documents)
     assert redacted.dtypes == documents.dtypes
     expected = [(len(text), text) for text in cases.values()] * 2 + [(-1, None), (-1, "clean")]
-    assert sorted(map(tuple, redacted.select("n_chars", "text").collect()), key=str) == sorted(expected, key=str)
+    assert sorted(
+        map(tuple, redacted.select("n_chars", "text").collect()), key=str
+    ) == sorted(expected, key=str)
     assert find_secrets(redacted).where("size(secrets) > 0").isEmpty()
     assert redact_secrets(documents.limit(0)).collect() == []

@@ -34,7 +34,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),
         "http://example.com?/de/": ("example.com", "", None, "allow"),
-        "x://É.example.com/de/://org/fr/": ("É.example.com", "/de/://org/fr/", "example.com/de/", "block"),
+        "x://É.example.com/de/://org/fr/": (
+            "É.example.com", "/de/://org/fr/", "example.com/de/", "block"
+        ),
         "ftp://org/fr/\n": ("org", "/fr/\n", "org/fr/", "allow"),
         "http://internet/": ("internet", "/", None, "allow"),
         "example.net/": ("", "", None, "allow"),
