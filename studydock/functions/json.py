@@ -12,24 +12,68 @@ from pyspark.sql import functions as F
 
 from studydock.session import configure
 
-_SEAL = uuid4().hex
+_SEAL = f"seal{uuid4().hex}"
+
+# Spark's quick parser refuses strings over 20 million characters, numbers over 1,000 digits and
+# nesting over 1,000 levels. A shorter text than this meets none of these limits.
+_SHORTEST_OVERSIZED = 1000
+
+_WITHOUT_LIMITS = """map(
+    'maxStringLen', '2147483647', 'maxNumLen', '2147483647', 'maxNestingDepth', '2147483647',
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+
+# A VARIANT is built by recursion, so in an oversized text lists and objects this deep read as
+# empty. No column of any table lies below the tenth level.
+_DEEPEST_LEVEL = 900
 
 
 def with_json(frame: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the parsed text as column `name`: null unless it is exactly one JSON value.
 
-    Read the column through `Json.document(name)`.
+    Read the column through `Json.document(name)`. Neither length nor depth makes a text invalid;
+    a valid one that no VARIANT can hold, of over 128 MB, fails the job.
     """
     configure(frame.sparkSession)
     # Spark's parser ignores whatever follows the first value, so the torn line `"a": 1}` would
     # pass. Parsing `[text,seal]` and finding the seal second proves that nothing was left over.
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    sealed = F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
+    parsed = f"""coalesce(
+        try_parse_json({name}),
+        if(octet_length({name}) > {_SHORTEST_OVERSIZED}, {_oversized(name)}, NULL))"""
     is_sealed = F.try_variant_get(name, "$[1]", "string") == _SEAL
     # A generator runs once per row, whereas a plain column is parsed anew by each filter on it.
-    unchecked = frame.withColumn(name, F.explode(F.array(parsed)))
+    unchecked = frame.withColumn(name, sealed).withColumn(name, F.expr(f"explode(array({parsed}))"))
     return unchecked.withColumn(name, F.when(is_sealed, F.col(name)))
 
 
+def _oversized(text: str) -> str:
+    """Parse what the quick parser refused, if a reader that only skips over it finds it valid."""
+    skipped = f"""concat('{{"":', {text}, ',"{_SEAL}":true}}')"""
+    is_valid = f"from_json({skipped}, '{_SEAL} boolean', {_WITHOUT_LIMITS}).{_SEAL}"
+    wrapped = f"""concat('{{"{_SEAL}":', {_shallow(text)}, '}}')"""
+    value = f"from_json({wrapped}, '{_SEAL} variant', {_WITHOUT_LIMITS}).{_SEAL}"
+    refusal = f"raise_error(concat('This JSON is too large to read: ', left({text}, 200)))"
+    return f"if({is_valid}, coalesce({value}, {refusal}), NULL)"
+
+
+def _shallow(text: str) -> str:
+    """Valid JSON text without what lies below the deepest level."""
+    tokens = rf"""regexp_extract_all({text}, r'(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{{}}]++)++|.', 0)"""
+    step = "int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    # `kept` gains a stretch of tokens at each way down, and `first` starts one at each way up.
+    return f"""transform(array({tokens}), tokens -> aggregate(
+        tokens,
+        named_struct('level', 0, 'at', 1, 'first', 1, 'kept', ''),
+        (now, token) -> named_struct(
+            'level', now.level + {step},
+            'at', now.at + 1,
+            'first', if(now.level = {_DEEPEST_LEVEL} AND {step} < 0, now.at, now.first),
+            'kept', if(now.level = {_DEEPEST_LEVEL - 1} AND {step} > 0,
+                concat_ws('', now.kept, slice(tokens, now.first, now.at - now.first + 1)),
+                now.kept)),
+        now -> concat_ws('', now.kept, slice(tokens, now.first, now.at))))[0]"""
+
+
 @dataclass(frozen=True)
 class Json:
     """A place in a VARIANT value. The properties are Spark SQL expressions that read it."""

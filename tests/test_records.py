@@ -148,6 +148,28 @@ def test_a_record_of_many_megabytes_is_kept_whole(spark):
     assert rows(sizes) == bag((len(text), 50_000))
 
 
+def test_neither_length_nor_depth_makes_a_line_malformed(spark):
+    def with_extra(value: str) -> str:
+        return '{"extra": ' + value + ", " + GOOD[1:]
+
+    def deep(levels: int) -> str:
+        return '[{"]\\"[":' * levels + '"x"' + "}]" * levels
+
+    kinds = {
+        with_extra(deep(501)): "record",
+        with_extra(f"[{deep(50_000)}, 1, {deep(600)}]"): "record",
+        with_extra("1" * 5000): "record",
+        deep(2000): "keyless",
+        with_extra(deep(2000).replace('"x"', "x")): "malformed",
+        with_extra(deep(2000))[:-1]: "malformed",
+        with_extra(deep(2000)) + "]": "malformed",
+        f'{deep(2000)}, "torn": 1': "malformed",
+        "[" * 100_000: "malformed",
+    }
+    classified = lines.classify(landed(spark, file_lines(KEY, *kinds)))
+    assert rows(classified, "line_no", "kind") == bag(*enumerate(kinds.values(), 1))
+
+
 def test_the_last_record_wins_whole(spark):
     older = file_lines("raw/a/page_0002.ndjson", record("A", "OLD", ["X"]), record("B", "ONLY"))
     newer = file_lines("raw/b/page_0001.ndjson", record("A", "MID", ["Y"]), record("A", None))
