@@ -28,11 +28,8 @@ PLAN_COLUMNS = (
     "is_fda_regulated_device",
 )
 
-# Headings are hashed into this many slots, which bounds the list that a study can have.
-HEADING_SLOTS = 1 << 16
-
-# The most frequent traits get a weight each; this bounds the size of a model.
-MAX_TRAITS = 2048
+# As many as a vector can have: every trait gets a weight, and the penalty restrains rare ones.
+_ALL_TRAITS = 2**31 - 1
 
 
 def is_held_out() -> Column:
@@ -55,11 +52,11 @@ def examples(
     sites = locations.groupBy("nct_id").agg(
         F.count("*").alias("sites"), F.count_distinct("country").alias("countries")
     )
-    slot = F.concat(F.lit("heading="), F.pmod(F.hash("branch", "mesh_id"), F.lit(HEADING_SLOTS)))
+    heading = F.concat_ws("=", F.lit("heading"), "branch", "mesh_id")
     headings = (
         terms.where(F.col("is_ancestor") & F.col("mesh_id").isNotNull())
         .groupBy("nct_id")
-        .agg(F.collect_set(slot).alias("headings"))
+        .agg(F.collect_set(heading).alias("headings"))
     )
     values = {
         **{name: F.col(name) for name in PLAN_COLUMNS},
@@ -83,6 +80,6 @@ def examples(
 def fit(estimator: Estimator, training: DataFrame, label: Column) -> PipelineModel:
     """Fit an estimator on one indicator per trait."""
     indicators = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
+        inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS, binary=True
     )
     return Pipeline(stages=[indicators, estimator]).fit(training.withColumn("label", label))

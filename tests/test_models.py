@@ -4,8 +4,10 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from studydock.models import jobs
+from studydock.models import features, jobs
 from tests.build import bag, rows, study, write_dataset
 from tests.compare import connect
 
@@ -105,3 +107,13 @@ def test_estimates_exist_with_next_to_nothing_to_learn_from(spark, tmp_path):
     assert rows(jobs.suggest_mesh_terms(spark, data)) == bag(
         ("3", True, "of 1"), ("7", False, "of 1"), ("8", False, "of 1")
     )
+
+
+def test_a_rare_trait_gets_a_weight_however_many_are_commoner(spark):
+    common = "transform(sequence(1, 3000), it -> 'common ' || it)"
+    training = spark.range(60).selectExpr(
+        "id < 10 AS outcome", f"concat({common}, if(outcome, array('rare'), array())) AS traits"
+    )
+    estimator = LogisticRegression(regParam=0.01, standardization=False, maxIter=10)
+    indicators, model = features.fit(estimator, training, F.col("outcome").cast("double")).stages
+    assert model.coefficients[indicators.vocabulary.index("rare")] > 1
