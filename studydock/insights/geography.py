@@ -105,24 +105,25 @@ def nearby_rivals(
     subjects = conditions.join(open_studies, "nct_id").distinct()
     with Scratch(studies.sparkSession) as scratch:
         points = scratch.materialize(points)
-        footprints = scratch.materialize(points.join(_rival_groups(subjects, points), "nct_id"))
+        groups = _rival_groups(subjects, points, scratch)
+        footprints = scratch.materialize(points.join(groups, "nct_id"))
         upcoming, recruiting = footprints.where("NOT recruiting"), footprints.where("recruiting")
         rivals = _rivals(upcoming, recruiting, radius_km, scratch)
         everyone = open_studies.where("NOT recruiting").select("nct_id")
         return materialize(everyone.join(rivals, "nct_id", "left").fillna(0, ["rivals"]))
 
 
-def _rival_groups(subjects: DataFrame, points: DataFrame) -> DataFrame:
+def _rival_groups(subjects: DataFrame, points: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows (nct_id, group): two studies on opposite sides share a group if they share a condition.
 
     A group is normally a condition. But a study with a great many conditions and points would
     need all their pairs; it gets one group of its own instead, with its possible rivals.
     """
     by_condition = subjects.selectExpr("nct_id", "'condition ' || condition_name AS group")
-    wide = wide_groups(*(it.selectExpr("nct_id AS group") for it in (subjects, points)))
-    if wide is None:
+    sides = (it.selectExpr("nct_id AS group") for it in (subjects, points))
+    wide = scratch.materialize(wide_groups(*sides, tolerance=32).selectExpr("group AS nct_id"))
+    if wide.isEmpty():
         return by_condition
-    wide = F.broadcast(wide.selectExpr("group AS nct_id"))
     hosts = subjects.join(wide, "nct_id").selectExpr(
         "condition_name", "nct_id AS host", "recruiting AS host_recruiting"
     )

@@ -1,22 +1,38 @@
-"""Exact answers about items and partners that meet in groups, without pairing out a huge group.
+"""Exact answers about items and partners that meet in groups, without pairing out wide groups.
 
-Both operators take distinct rows (group, item) and (group, partner). Ordinary groups are joined.
-The widest groups are not: membership in them becomes a bit mask on each item and partner, and
-everything with the same mask is handled as one.
+Both operators take distinct rows (group, item) and (group, partner). Narrow groups are joined,
+which multiplies their rows by a small factor at most. Wide groups are not, however many there are:
+items that are in the same wide groups form a *class*, so do such partners, and only classes meet.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydock.operators.frames import stack
-from studydock.operators.skew import salted_join
-from studydock.sources.scratch import materialize
+from studydock.sources.scratch import Scratch, materialize
+
+# A group is wide if pairing its two sides multiplies its rows by more than this.
+PAIRS_PER_ROW = 16
+
+# Where classes still make many pairs in a group, these are dealt out in portions of this size.
+PAIRS_PER_SALT = 1_000_000
+
+
+@dataclass(frozen=True)
+class _Classes:
+    """Rows (item, item_class), (partner, partner_class) and (item_class, partner_class, shared)."""
 
-# A group is wide if pairing its two sides gives more rows than this.
-WIDE_GROUP_PAIRS = 1_000_000
+    items: DataFrame
+    partners: DataFrame
+    meetings: DataFrame
 
-# The bits of a mask. Further wide groups, each narrower than these, are joined like the rest.
-MAX_WIDE_GROUPS = 63
+    def with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add to rows (item, partner) the number of their `shared` wide groups."""
+        classed = pairs.join(self.items, "item", "left").join(self.partners, "partner", "left")
+        met = classed.join(self.meetings, ["item_class", "partner_class"], "left")
+        return met.fillna(0, ["shared"])
 
 
 def top_partners(items: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
@@ -24,83 +40,92 @@ def top_partners(items: DataFrame, partners: DataFrame, limit: int) -> DataFrame
 
     Returns (item, place, partner, groups).
     """
-    wide = wide_groups(items, partners)
-    pairs = _narrow_pairs(items, partners, wide)
-    groups = F.count("group")
-    if wide is not None:
-        # Partners with the same mask gain equally with any item. So of those that share no narrow
-        # group with an item, only the first few per mask can reach its top list.
-        item_masks, partner_masks = _masks(items, "item", wide), _masks(partners, "partner", wide)
-        leaders = _first(partner_masks, "partner_mask", ["partner"], limit)
-        candidates = _sharing_a_bit(item_masks, leaders).select("item", "partner")
-        pairs = pairs.unionByName(candidates, allowMissingColumns=True)
-        pairs = _with_shared_bits(pairs, item_masks, partner_masks)
-        groups = groups + F.max(F.bit_count("shared"))
-    counts = pairs.groupBy("item", "partner").agg(groups.alias("groups"))
-    ranked = _first(counts, "item", [F.desc("groups"), "partner"], limit)
-    return ranked.select("item", "place", "partner", "groups")
+    with Scratch(items.sparkSession) as scratch:
+        pairs, classes = _split(items, partners, scratch)
+        if classes:
+            # Partners of one class gain equally with any item. So of those that share no narrow
+            # group with an item, only the first few of the best classes can reach its top list.
+            leaders = _first(classes.partners, "partner_class", ["partner"], limit)
+            met = classes.meetings.join(scratch.materialize(leaders), "partner_class")
+            best = _first(met, "item_class", [F.desc("shared"), "partner"], limit)
+            candidates = classes.items.join(scratch.materialize(best), "item_class")
+            pairs = pairs.unionByName(
+                candidates.select("item", "partner"), allowMissingColumns=True
+            )
+        counts = pairs.groupBy("item", "partner").agg(F.count("group").alias("groups"))
+        if classes:
+            counts = classes.with_shared(counts).withColumn("groups", F.expr("groups + shared"))
+        ranked = _first(counts, "item", [F.desc("groups"), "partner"], limit)
+        return materialize(ranked.select("item", "place", "partner", "groups"))
 
 
 def count_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
     """For each item that has any, the distinct partners in all its groups: (item, partners)."""
-    wide = wide_groups(items, partners)
-    pairs = _narrow_pairs(items, partners, wide).select("item", "partner").distinct()
-    if wide is None:
-        return pairs.groupBy("item").agg(F.count("*").alias("partners"))
-
-    item_masks, partner_masks = _masks(items, "item", wide), _masks(partners, "partner", wide)
-    kinds = partner_masks.groupBy("partner_mask").count()
-    met = _sharing_a_bit(item_masks.select("item_mask").distinct(), kinds)
-    per_mask = met.groupBy("item_mask").agg(F.sum("count").alias("count"))
-    in_wide = salted_join(item_masks, per_mask, ["item_mask"]).drop("item_mask")
-    only_in_narrow = _with_shared_bits(pairs, item_masks, partner_masks).where("shared = 0")
-    both = in_wide.unionByName(only_in_narrow.select("item", F.lit(1).alias("count")))
-    return both.groupBy("item").agg(F.sum("count").alias("partners"))
-
-
-def wide_groups(items: DataFrame, partners: DataFrame) -> DataFrame | None:
-    """At most MAX_WIDE_GROUPS rows (group, bit), or None if no group is wide."""
+    with Scratch(items.sparkSession) as scratch:
+        pairs, classes = _split(items, partners, scratch)
+        counts = pairs.select("item", "partner").distinct().withColumn("count", F.lit(1))
+        if classes:
+            sizes = scratch.materialize(classes.partners.groupBy("partner_class").count())
+            met = classes.meetings.join(sizes, "partner_class").groupBy("item_class")
+            in_wide = scratch.materialize(met.agg(F.sum("count").alias("count")))
+            only_in_narrow = classes.with_shared(counts).where("shared = 0").select("item", "count")
+            counts = classes.items.join(in_wide, "item_class").drop("item_class")
+            counts = counts.unionByName(only_in_narrow)
+        return materialize(counts.groupBy("item").agg(F.sum("count").alias("partners")))
+
+
+def wide_groups(items: DataFrame, partners: DataFrame, tolerance: int = 1) -> DataFrame:
+    """The wide groups with the number of their `pairs`; `tolerance` multiplies the limit."""
     sides = stack("side", {"item": items.select("group"), "partner": partners.select("group")})
     is_item = F.col("side") == "item"
-    wide = (
-        sides.groupBy("group")
-        .agg((F.count_if(is_item).cast("double") * F.count_if(~is_item)).alias("pairs"))
-        .where(F.col("pairs") > WIDE_GROUP_PAIRS)
-    )
-    if wide.isEmpty():
-        return None
-    widest = wide.orderBy(F.desc("pairs"), "group").limit(MAX_WIDE_GROUPS)
-    bit = F.expr("shiftleft(1L, row_number() OVER (ORDER BY group) - 1)")
-    return materialize(widest.select("group", bit.alias("bit")))
+    pairs = (F.count_if(is_item).cast("double") * F.count_if(~is_item)).alias("pairs")
+    sizes = sides.groupBy("group").agg(pairs, F.count("*").alias("rows"))
+    return sizes.where(F.col("pairs") > tolerance * PAIRS_PER_ROW * F.col("rows")).drop("rows")
 
 
-def _narrow_pairs(items: DataFrame, partners: DataFrame, wide: DataFrame | None) -> DataFrame:
-    if wide is not None:
-        items = items.join(F.broadcast(wide), "group", "left_anti")
-        partners = partners.join(F.broadcast(wide), "group", "left_anti")
-    return items.join(partners, "group")
+def _split(
+    items: DataFrame, partners: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, _Classes | None]:
+    """The pairs of the narrow groups, and the classes of the wide ones if there are any."""
+    wide = scratch.materialize(wide_groups(items, partners))
+    if wide.isEmpty():
+        return _pairs(items, partners, ["group"]), None
+    items, partners = scratch.materialize(items), scratch.materialize(partners)
+    narrow = (side.join(wide, "group", "left_anti") for side in (items, partners))
+    item_classes, item_groups = _classes(items.join(wide, "group", "left_semi"), "item", scratch)
+    partner_classes, partner_groups = _classes(
+        partners.join(wide, "group", "left_semi"), "partner", scratch
+    )
+    meetings = scratch.materialize(_meetings(item_groups, partner_groups, scratch))
+    return _pairs(*narrow, ["group"]), _Classes(item_classes, partner_classes, meetings)
 
 
-def _masks(rows: DataFrame, name: str, wide: DataFrame) -> DataFrame:
-    """Each item or partner of a wide group, with a bit for every wide group that it is in."""
-    bits = rows.join(F.broadcast(wide), "group")
-    return materialize(bits.groupBy(name).agg(F.bit_or("bit").alias(f"{name}_mask")))
+def _classes(rows: DataFrame, name: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each member's class, a 128-bit hash of its set of groups, and each class's groups."""
+    key = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in "ab"))
+    members = scratch.materialize(rows.groupBy(name).agg(key.alias(f"{name}_class")))
+    groups = rows.join(members, name).select("group", f"{name}_class").distinct()
+    return members, scratch.materialize(groups)
 
 
-def _sharing_a_bit(items: DataFrame, partners: DataFrame) -> DataFrame:
-    """The pairs of rows whose item_mask and partner_mask overlap, each pair once."""
+def _meetings(items: DataFrame, partners: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of classes that share groups. A crowded group is cut into a square of tiles."""
+    crowded = scratch.materialize(wide_groups(items, partners))
+    side = F.coalesce(F.ceil(F.sqrt(F.col("pairs") / PAIRS_PER_SALT)), F.lit(1))
 
-    def per_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = f"filter(sequence(0, {MAX_WIDE_GROUPS - 1}), bit -> getbit({mask}, bit) = 1)"
-        return rows.withColumn("bit", F.explode(F.expr(bits)))
+    def tiled(classes: DataFrame, own: str, other: str) -> DataFrame:
+        sized = classes.join(crowded, "group", "left")
+        placed = sized.withColumn(f"{own}_salt", F.pmod(F.xxhash64(f"{own}_class"), side))
+        return placed.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), side - 1)))
 
-    met = salted_join(per_bit(items, "item_mask"), per_bit(partners, "partner_mask"), ["bit"])
-    return met.where("shiftright(item_mask & partner_mask, bit) = 1")
+    tile = ["group", "item_salt", "partner_salt"]
+    met = _pairs(tiled(items, "item", "partner"), tiled(partners, "partner", "item"), tile)
+    return met.groupBy("item_class", "partner_class").agg(F.count("*").alias("shared"))
 
 
-def _with_shared_bits(pairs: DataFrame, items: DataFrame, partners: DataFrame) -> DataFrame:
-    masked = pairs.join(items, "item", "left").join(partners, "partner", "left")
-    return masked.withColumn("shared", F.expr("coalesce(item_mask & partner_mask, 0)"))
+def _pairs(items: DataFrame, partners: DataFrame, key: list[str]) -> DataFrame:
+    """The only join here that can multiply rows."""
+    return items.join(partners, key)
 
 
 def _first(rows: DataFrame, by: str, order: list[Column | str], limit: int) -> DataFrame:

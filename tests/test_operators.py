@@ -86,9 +86,10 @@ def test_page_rank_solves_its_equations(spark, monkeypatch, rows_per_salt):
     assert [score for _, _, score in ranks] == pytest.approx(exact, rel=1e-9)
 
 
-@pytest.mark.parametrize("wide_pairs", [overlap.WIDE_GROUP_PAIRS, 50, 0])
-def test_partners_are_exact_with_any_number_of_wide_groups(spark, monkeypatch, wide_pairs):
-    monkeypatch.setattr(overlap, "WIDE_GROUP_PAIRS", wide_pairs)
+@pytest.mark.parametrize("pairs_per_row", [overlap.PAIRS_PER_ROW, 2, 0])
+def test_partners_are_exact_with_any_number_of_wide_groups(spark, monkeypatch, pairs_per_row):
+    monkeypatch.setattr(overlap, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(overlap, "PAIRS_PER_SALT", 50)
     chance = random.Random(4)
 
     def side():
@@ -112,6 +113,28 @@ def test_partners_are_exact_with_any_number_of_wide_groups(spark, monkeypatch, w
     )
 
 
+def test_many_wide_groups_make_no_more_pairs_than_rows(spark, monkeypatch):
+    made, join = [], overlap._pairs
+
+    def counting(*arguments):
+        made.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(overlap, "_pairs", counting)
+    # 200 groups of 1,001 on each side; neighbouring groups share 501 of them.
+    items = spark.range(200 * 1001).selectExpr(
+        "id div 1001 AS group", "500 * group + id % 1001 AS item"
+    )
+    partners = items.toDF("group", "partner")
+    assert rows(overlap.count_partners(items, partners), "partners") == Counter(
+        {(1001,): 1000, (1501,): 199 * 499 + 2, (2001,): 198}
+    )
+    assert rows(overlap.top_partners(items, partners, 2).where("item = 1000")) == bag(
+        (1000, 1, 1000, 3), (1000, 2, 500, 2)
+    )
+    assert sum(made) <= 2 * 200 * 25
+
+
 def great_circle_km(a, b) -> float:
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
     across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
