@@ -24,14 +24,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.expr(ends)), *edges.drop("a", "b").columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, output: Scratch | None = None) -> DataFrame:
     """For each node on an edge (a, b): its `component`, named after its smallest node, and `size`.
 
     In each pass every node moves to the lowest-ranked of itself and its neighbours, and the edges
     move along. Ranks are fresh hashes, so the graph shrinks by a constant factor per pass whatever
     its shape, and even a long chain takes a logarithmic number of passes (Boegeholz, Brand and
     Todor, "In-database connected component analysis", 2020). All joins read written tables, which
-    lets Spark broadcast the small ones and split the partition of a hub.
+    lets Spark broadcast the small ones and split the partition of a hub. The result is written to
+    `output`, or else to a new folder that outlives the call.
     """
     with Scratch(edges.sparkSession) as scratch:
         passes = []
@@ -47,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         names = roots.groupBy("target").agg(
             F.min("node").alias("component"), F.count("*").alias("size")
         )
-        return materialize(skew.salted_join(roots, names, ["target"]).drop("target"))
+        named = skew.salted_join(roots, names, ["target"]).drop("target")
+        return output.materialize(named) if output else materialize(named)
 
 
 def page_rank(
