@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydock.extract import scope
-from studydock.extract.pages import HTTP_OK, Extraction, page_entries
-from studydock.functions.json import with_json
+from studydock.extract.pages import HTTP_OK, Extraction, entries
 from studydock.functions.numbers import total
 from studydock.records.flatten import mapped
 from studydock.schemas import PHASES
@@ -15,11 +14,10 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 def scope_audit(extraction: Extraction) -> DataFrame:
     """For each run that took a page, how many fetched entries lie outside what it asked for."""
-    entries = page_entries(extraction).select("run_id", F.explode("entries").alias("entry_text"))
     in_phase = F.array_contains(mapped(PHASES.name)["phase"], scope.PHASE)
     # Counting by start year first leaves a few rows per run for the join with its bound.
     counts = (
-        with_json(entries, F.col("entry_text"), "record")
+        entries(extraction)
         .select("run_id", in_phase.alias("in_phase"), mapped("start_date"))
         .groupBy("run_id", "in_phase", F.trunc("start_date", "year").alias("start"))
         .count()

@@ -6,16 +6,21 @@ Without an output path, a job writes to a new folder under the shared checkpoint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydock.extract import audits, manifests, pages, repage, scope
+from studydock.extract import audits, manifests, pages, repage, runs, scope
+from studydock.extract.manifests import Origin
+from studydock.functions.keys import DEFAULT_PREFIX, as_folder
 from studydock.sources.filesystem import Folder
 from studydock.sources.outputs import publish
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset
 
 
-def extract_land_pages(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+def extract_land_pages(
+    spark: SparkSession, data_dir: str, landing: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
     """Land the service's answers as one NDJSON file per page, and list the taken pages."""
-    extraction = pages.trace(Dataset(spark, data_dir).api_pages())
+    extraction = pages.trace(Dataset(spark, data_dir).api_pages(), prefix)
+    pages.log_warnings(pages.warnings(extraction.taken))
     pages.land(extraction, _folder(spark, landing))
     return extraction.taken.select(
         "run_id", "page_num", "s3_key", "records", "total_records", "done"
@@ -23,25 +28,87 @@ def extract_land_pages(spark: SparkSession, data_dir: str, landing: str | None =
 
 
 def extract_run_manifest(
-    spark: SparkSession, data_dir: str, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    origin: Origin = Origin(),
 ) -> DataFrame:
     """Write the manifests of completed runs, and list all finished runs with their files."""
-    extraction = pages.trace(Dataset(spark, data_dir).api_pages())
-    manifests.finalize(extraction, _folder(spark, landing))
+    extraction = pages.trace(Dataset(spark, data_dir).api_pages(), prefix)
+    manifests.finalize(extraction, _folder(spark, landing), origin)
     files = F.sort_array(F.collect_list("s3_key")).alias("files")
     return manifests.finished_runs(extraction.taken, files)
 
 
 def extract_resume_points(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    origin: Origin = Origin(),
 ) -> DataFrame:
-    """Tell how each run goes on, and write the restart state of the unfinished ones as JSON."""
-    points = pages.resume_points(pages.trace(Dataset(spark, data_dir).api_pages()))
-    unfinished = points.where(F.col("action") == "fetch_page")
+    """Tell how each run goes on, and write the restart state of the unfinished ones as JSON.
+
+    The state also has the run's filter and origin, so that it goes on as it began.
+    """
+    extraction = pages.trace(Dataset(spark, data_dir).api_pages(), prefix)
+    points = pages.resume_points(extraction)
+    settings = runs.start(extraction, _folder(spark, landing), origin).select(
+        "run_id", "start_year", "query_filter", "api_base_url", "bucket", "prefix"
+    )
+    unfinished = points.where(F.col("action") == "fetch_page").join(settings, "run_id")
     publish(unfinished, output or Scratch(spark).path("restart_state"), "json")
     return points
 
 
+def extract_resume_after_stop(
+    spark: SparkSession,
+    data_dir: str,
+    stop_after_page: int = 2,
+    output: str | None = None,
+    landing: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    origin: Origin = Origin(),
+) -> DataFrame:
+    """A recovery drill: stop all runs after a page, resume from their saved state and report it."""
+    folder, states = _folder(spark, landing), _folder(spark, output)
+    with Scratch(spark) as scratch:
+        extraction = pages.trace(Dataset(spark, data_dir).api_pages(), prefix, scratch)
+        state = runs.start(extraction, folder, origin)
+        state = runs.advance(state, extraction, folder, states.path("stopped"), stop_after_page)
+        state = runs.advance(state, extraction, folder, states.path("resumed"))
+    settings = ("bucket", "prefix", "start_year", "query_filter")
+    return state.select(
+        "run_id", "status", *settings, "page_num", "total_records", "files", "warnings"
+    )
+
+
+def finalize_landed_runs(
+    spark: SparkSession,
+    data_dir: str,
+    landing: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    origin: Origin = Origin(),
+) -> DataFrame:
+    """Write each landed run's manifest anew, from the files that really lie in its folder."""
+    area, prefix = Dataset(spark, data_dir).landing(), as_folder(prefix)
+    finalized = manifests.finalize_landed(
+        area.lines(prefix), area.files(prefix), _folder(spark, landing), prefix, origin
+    )
+    return finalized.selectExpr(
+        "run_id",
+        "status",
+        "files",
+        "total_records_fetched",
+        "manifest_key",
+        "query_filter",
+        "bucket AS s3_bucket",
+        "api_base_url",
+    )
+
+
 def extract_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's fetched entries that are of another phase or start before its bound."""
     return audits.scope_audit(pages.trace(Dataset(spark, data_dir).api_pages()))
@@ -57,17 +124,19 @@ def repage_latest_records(
     data_dir: str,
     page_size: int = repage.MAX_PAGE_SIZE,
     landing: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    origin: Origin = Origin(),
 ) -> DataFrame:
     """Write each landed study's latest record into one new run of full pages."""
     lines = Dataset(spark, data_dir).landing_lines()
-    return repage.repage(lines, _folder(spark, landing), page_size)
+    return repage.repage(lines, _folder(spark, landing), page_size, prefix, origin=origin)
 
 
 def phase_start_year_cohort(
     spark: SparkSession,
     data_dir: str,
     phase: str = scope.PHASE,
-    start_year: int | str | None = 2022,
+    start_year: int | str | None = None,
 ) -> DataFrame:
     """The stored studies of a phase that start in or after a year; an invalid year is ignored."""
     dataset = Dataset(spark, data_dir)

@@ -2,24 +2,28 @@
 
 import logging
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydock.extract import scope
-from studydock.extract.pages import Extraction
+from studydock.extract.pages import Extraction, log_warnings
 from studydock.functions.json import ENTRY, Json, with_json
-from studydock.functions.keys import as_folder, manifest_key
+from studydock.functions.keys import as_folder, is_data_file, manifest_key
 from studydock.functions.text import non_empty, strip
+from studydock.records.lines import PLACE, trimmed_line
 from studydock.sources.filesystem import Folder
-from studydock.sources.textfiles import write_lines
+from studydock.sources.scratch import materialize
+from studydock.sources.textfiles import is_safe_key, write_lines
 
 log = logging.getLogger(__name__)
 
 LINES_PER_BLOCK = 1000
 
 _MANIFEST = Json.document("manifest")
+_FILTER_FIELDS = ("query_filter", "start_year_filter")
 
 # A line with nothing but a JSON string that has no escapes, and a comma.
 _LIST_ENTRY = r'\A[ \t]*"([^"\\\x00-\x1f]*)",[ \t\r]*\z'
@@ -33,10 +37,23 @@ _JSON_OPTIONS = {
 
 @dataclass(frozen=True)
 class Origin:
-    """The service and the bucket that manifests name."""
+    """The service and the bucket that manifests name.
 
-    api_base_url: str = "https://registry.example/api/studies"
-    bucket: str = "raw.registry.example"
+    Without a bucket they name that of the landing folder's URI, or the whole URI if it has none.
+    Without a service address they name none.
+    """
+
+    api_base_url: str | None = None
+    bucket: str | None = None
+
+    def columns(self, landing: Folder, prefix: str) -> dict[str, Column]:
+        """Where the runs under a prefix of the landing folder come from and go to."""
+        values = {
+            "api_base_url": self.api_base_url,
+            "bucket": self.bucket or urlsplit(landing.uri).netloc or landing.uri,
+            "prefix": as_folder(prefix),
+        }
+        return {name: F.lit(value).cast("string") for name, value in values.items()}
 
 
 def finished_runs(taken: DataFrame, *extra: Column) -> DataFrame:
@@ -59,29 +76,72 @@ def finished_runs(taken: DataFrame, *extra: Column) -> DataFrame:
 
 def finalize(extraction: Extraction, landing: Folder, origin: Origin = Origin()) -> int:
     """Write a manifest for each completed run and count them; log an error for failed runs."""
-    if failed := finished_runs(extraction.taken).where(F.col("status") == "failed").count():
+    runs = finished_runs(extraction.taken, F.max("fetched_at").alias("completed_at"))
+    if failed := runs.where(F.col("status") == "failed").count():
         log.error("%d runs finished without a record; check their filters.", failed)
-    return write_manifests(extraction.taken, landing, extraction.prefix, origin)
+    placed = runs.withColumns(origin.columns(landing, extraction.prefix))
+    return write_manifests(placed, extraction.taken, landing)
+
+
+def finalize_landed(
+    lines: DataFrame, keys: DataFrame, landing: Folder, prefix: str, origin: Origin
+) -> DataFrame:
+    """Write the manifest of each run under the prefix from what really lies in its folder.
+
+    `keys` are those of all landed files, and `lines` their lines. A run's filter is taken over from
+    its old manifest. A run without a data file has failed and gets no manifest. Returns each run
+    with its status, its files and, if completed, the fields that its manifest has.
+    """
+    prefix, key = as_folder(prefix), F.col("s3_key")
+    folder = F.regexp_extract(F.substr(key, F.lit(len(prefix) + 1)), r"\A([^/]+)/", 1)
+    run_id = F.when(key.startswith(prefix), non_empty(folder)).alias("run_id")
+    filled = lines.where(is_data_file() & (trimmed_line() != "")).select(*PLACE)
+    files = materialize(
+        filled.unionByName(keys.select(key), allowMissingColumns=True)
+        .where(run_id.isNotNull())
+        .groupBy(run_id, key)
+        .agg(F.count_distinct("line_no").alias("lines"))
+    )
+    old = read_manifests(lines.where(key == manifest_key(prefix, run_id))).where(key.isNull())
+    totals = files.groupBy("run_id").agg(
+        F.count_if(is_data_file()).alias("total_pages"),
+        F.sum("lines").alias("total_records_fetched"),
+        manifest_key(prefix, F.col("run_id")).alias("manifest_key"),
+    )
+    stamps = {"completed_at": F.current_timestamp(), **origin.columns(landing, prefix)}
+    completed = materialize(
+        totals.where("total_pages > 0")
+        .join(old.select("manifest_key", *_FILTER_FIELDS), "manifest_key", "left")
+        .withColumns(stamps)
+    )
+    empty = completed.where("total_records_fetched = 0")
+    log_warnings(empty.select("run_id", F.lit("it has files but no record")))
+    write_manifests(completed, files.where(is_data_file()), landing)
+
+    listed = F.sort_array(F.collect_list(F.when(is_data_file(), key))).alias("files")
+    status = F.when(F.size("files") > 0, "completed").otherwise("failed")
+    runs = files.groupBy("run_id").agg(listed).withColumn("status", status)
+    return runs.join(completed, "run_id", "left")
 
 
-def write_manifests(pages: DataFrame, landing: Folder, prefix: str, origin: Origin) -> int:
-    """Write the manifests of the completed runs among pages shaped like `Extraction.taken`.
+def write_manifests(runs: DataFrame, files: DataFrame, landing: Folder) -> int:
+    """Write and count the manifests of the runs that have any of the files (run_id, s3_key).
 
-    The file list is streamed into the manifest line by line and never held as one value.
+    Runs have the columns of `finished_runs` and `Origin.columns`, and completed_at. The file list
+    is streamed into the manifest line by line and never held as one value.
     """
-    runs = finished_runs(
-        pages, F.max("fetched_at").alias("completed_at"), F.max("s3_key").alias("last_file")
-    ).where(F.col("status") == "completed")
+    files = files.select("run_id", "s3_key").where(is_safe_key(F.col("s3_key")))
+    runs = runs.join(files.groupBy("run_id").agg(F.max("s3_key").alias("last_file")), "run_id")
     fields = {
         "run_timestamp": F.col("run_id"),
         "phase_filter": F.lit(scope.PHASE_FILTER),
         "query_filter": F.col("query_filter"),
         "start_year_filter": F.col("start_year_filter"),
-        "api_base_url": F.lit(origin.api_base_url),
+        "api_base_url": F.col("api_base_url"),
         "total_pages": F.col("total_pages"),
         "total_records_fetched": F.col("total_records_fetched"),
-        "s3_bucket": F.lit(origin.bucket),
-        "s3_prefix": F.lit(as_folder(prefix)),
+        "s3_bucket": F.col("bucket"),
+        "s3_prefix": F.col("prefix"),
     }
     opening = "{\n" + "".join(f'  "{name}": %s,\n' for name in fields) + '  "files": ['
     closing = '    %s\n  ],\n  "completed_at": %s\n}'
@@ -91,9 +151,9 @@ def write_manifests(pages: DataFrame, landing: Folder, prefix: str, origin: Orig
         F.lit(2),
         F.format_string(closing, _as_json(F.col("last_file")), _as_json(F.col("completed_at"))),
     )
-    target = manifest_key(prefix, F.col("run_id")).alias("s3_key")
+    target = F.concat("prefix", manifest_key("", F.col("run_id"))).alias("s3_key")
     listed = (
-        pages.join(runs.select("run_id", "last_file"), "run_id")
+        files.join(runs.select("run_id", "prefix", "last_file"), "run_id")
         .where(F.col("s3_key") < F.col("last_file"))
         .select(
             target,
@@ -109,7 +169,7 @@ def read_manifests(lines: DataFrame) -> DataFrame:
     """Read manifest files from their lines, which may be repeated and in any order.
 
     Gives a row per manifest_key and listed s3_key, and one with a null s3_key. Each says whether
-    the manifest is `readable` as a JSON object, and has its records_claimed.
+    the manifest is `readable` as a JSON object, and has its records_claimed and filter fields.
 
     The list of a huge run would not fit in one value. So a block of lines that each hold just a
     list entry is left out of the text to parse, and joined back through a stand-in entry.
@@ -131,6 +191,7 @@ def read_manifests(lines: DataFrame) -> DataFrame:
         "manifest_key",
         f"{_MANIFEST.is_object} AS readable",
         f"{_MANIFEST['total_records_fetched'].integer('bigint')} AS records_claimed",
+        *(f"{_MANIFEST[name].text} AS {name}" for name in _FILTER_FIELDS),
         f"explode(array_append({_MANIFEST['files'].each(ENTRY.text)}, string(NULL))) AS entry",
     )
     left_out = F.transform(
@@ -139,7 +200,7 @@ def read_manifests(lines: DataFrame) -> DataFrame:
     return (
         entries.join(blocks.where("is_list"), ["manifest_key", "entry"], "left")
         .withColumn("s3_key", F.explode(F.coalesce(left_out, F.array("entry"))))
-        .select("manifest_key", "s3_key", "readable", "records_claimed")
+        .select("manifest_key", "s3_key", "readable", "records_claimed", *_FILTER_FIELDS)
         .distinct()
     )
 

@@ -5,19 +5,28 @@ pages 1, 2, 3 and on while they have answers, through the first answer without a
 page, which finishes the run.
 """
 
+import json
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydock.functions.json import ENTRY, Json, with_json
+from studydock.extract import scope
+from studydock.functions.json import Json, with_json
 from studydock.functions.keys import DEFAULT_PREFIX, page_key
 from studydock.functions.numbers import total
+from studydock.operators.frames import key_range
 from studydock.operators.ordering import SLICE, with_running_totals
 from studydock.schemas import API_PAGES
 from studydock.sources.filesystem import Folder
-from studydock.sources.scratch import materialize
-from studydock.sources.textfiles import write_files
+from studydock.sources.scratch import Scratch
+from studydock.sources.textfiles import is_safe_key, write_files
+
+log = logging.getLogger(__name__)
 
 HTTP_OK = 200
 PAGES_PER_SLICE = 10_000
@@ -29,9 +38,10 @@ _BODY = Json.document("parsed")
 class Extraction:
     """A log of calls and what follows from it. Only `calls` holds the large bodies.
 
-    `pages` has a row per called page with its failed_attempts and, if answered, the answer's
-    attempt, start_year, page_token, fetched_at, records and next_token. `taken` has the taken
-    pages, also with s3_key (null for an empty page), the run's total_records so far, and done.
+    `pages` has a row per called page with its failed_attempts, the typed_year of its first attempt
+    and, if answered, the answer's attempt, start_year, page_token, fetched_at, records and
+    next_token. `taken` has the taken pages, also with s3_key (null for an empty page), the run's
+    total_records so far, and done.
     """
 
     calls: DataFrame
@@ -40,19 +50,49 @@ class Extraction:
     prefix: str
 
 
-def trace(calls: DataFrame, prefix: str = DEFAULT_PREFIX) -> Extraction:
-    """Work out every page's answer and the pages that each run has taken."""
-    pages = materialize(_pages(calls))
-    return Extraction(calls, pages, materialize(_taken(pages, prefix)), prefix)
+def trace(
+    calls: DataFrame, prefix: str = DEFAULT_PREFIX, scratch: Scratch | None = None
+) -> Extraction:
+    """Work out every page's answer and the pages that each run has taken.
+
+    The findings are written to `scratch`, or else to a new folder that outlives the call.
+    """
+    scratch = scratch or Scratch(calls.sparkSession)
+    pages = scratch.materialize(_pages(calls))
+    return Extraction(calls, pages, scratch.materialize(_taken(pages, prefix)), prefix)
 
 
 def land(extraction: Extraction, landing: Folder) -> int:
     """Write each non-empty taken page as one NDJSON file, and count the files.
 
-    Entries keep their order and all their fields. Landing again replaces files and adds none.
+    Each line is its entry's own text, with spaces for any line breaks. Landing again replaces files
+    and adds none. A run whose id cannot be a folder's name is left out; `log_warnings` reports it.
     """
-    files = page_entries(extraction).select("s3_key", F.array_join("entries", "\n").alias("text"))
-    return write_files(files, landing)
+    bodies = _bodies(extraction).where(is_safe_key(F.col("s3_key")))
+    return write_files(bodies.select("s3_key", F.col("body").alias("text")), landing, _as_lines())
+
+
+def warnings(taken: DataFrame) -> DataFrame:
+    """Rows (run_id, warning) for what is odd about some taken pages."""
+    page, year = F.col("page_num"), F.col("start_year")
+    messages = F.array(
+        F.when(page == 1, scope.year_warning(year)),
+        F.when(
+            (F.col("records") == 0) & ~F.col("done"),
+            F.format_string("page %d is empty but has a token for another", page),
+        ),
+        F.when(
+            ~is_safe_key(F.col("s3_key")),
+            F.format_string("page %d is not landed, as the run id is unsafe in a path", page),
+        ),
+    )
+    return taken.select("run_id", F.explode(F.array_compact(messages)).alias("warning"))
+
+
+def log_warnings(found: DataFrame) -> None:
+    """Log each row (run_id, warning); they are fetched a partition at a time."""
+    for run_id, warning in found.toLocalIterator(prefetchPartitions=True):
+        log.warning("Run %s: %s.", run_id, warning)
 
 
 def resume_points(extraction: Extraction) -> DataFrame:
@@ -74,18 +114,44 @@ def resume_points(extraction: Extraction) -> DataFrame:
     )
 
 
-def page_entries(extraction: Extraction) -> DataFrame:
-    """The non-empty taken pages with their entries, each as one line of JSON."""
+def entries(extraction: Extraction) -> DataFrame:
+    """The run_id and the parsed `record` of every entry of the taken pages."""
+    listed = with_json(_bodies(extraction), F.col("body"), "parsed")
+    each = listed.selectExpr("run_id", f"explode({_BODY['studies'].entries}) AS entry")
+    return each.select("run_id", F.to_variant_object(F.array("entry")).alias("record"))
+
+
+def _bodies(extraction: Extraction) -> DataFrame:
+    """The answers of the non-empty taken pages. Only their runs' part of the log is read."""
     wanted = extraction.taken.where(F.col("records") > 0).select(*API_PAGES.key, "s3_key")
-    bodies = extraction.calls.join(wanted, list(API_PAGES.key))
-    # `from_json` keeps the order of fields and the form of numbers, which VARIANT would change,
-    # but it gives no JSON text for an entry that is a plain string or null.
-    texts = "from_json(body, 'studies array<string>').studies"
-    intact = f"{ENTRY.is_object} OR {ENTRY.type} NOT IN ('STRING', 'VOID')"
-    line = f"if({intact}, text, to_json({ENTRY.variant}))"
-    entries = f"zip_with({_BODY['studies'].entries}, {texts}, ({ENTRY.variant}, text) -> {line})"
-    parsed = with_json(bodies, F.col("body"), "parsed")
-    return parsed.select("run_id", "s3_key", F.expr(entries).alias("entries"))
+    return extraction.calls.where(key_range(wanted, "run_id")).join(wanted, list(API_PAGES.key))
+
+
+def _as_lines() -> Callable[[bytes], bytes]:
+    """A self-contained function from a valid answer to the texts of its entries, one to a line.
+
+    It only finds the punctuation outside strings. Parsing and printing would change numbers.
+    """
+
+    def as_lines(body: bytes) -> bytes:
+        plain = body.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+        is_mark = plain.translate(bytes(code in b'"[]{},:' for code in range(256)))
+        places = np.flatnonzero(np.frombuffer(is_mark, bool))
+        marks = np.frombuffer(plain, "S1")[places]
+        outside = np.cumsum(marks == b'"') % 2 == 0
+        steps = 1 * np.isin(marks, [b"[", b"{"]) - np.isin(marks, [b"]", b"}"])
+        depths = np.cumsum(steps * outside)
+
+        colons = np.flatnonzero((marks == b":") & outside & (depths == 1))
+        names = [json.loads(body[places[colon - 2] : places[colon]]) for colon in colons]
+        opening = dict(zip(names, colons + 1, strict=True))["studies"]
+        closing = opening + np.argmax(depths[opening:] == 1)
+        is_comma = ((marks == b",") & outside & (depths == 2))[opening:closing]
+        cuts = places[[opening, *opening + np.flatnonzero(is_comma), closing]]
+        flat = body.translate(bytes.maketrans(b"\r\n", b"  "))
+        return b"\n".join(flat[after + 1 : end].strip() for after, end in pairwise(cuts))
+
+    return as_lines
 
 
 def _pages(calls: DataFrame) -> DataFrame:
@@ -100,10 +166,14 @@ def _pages(calls: DataFrame) -> DataFrame:
     )
     return (
         with_json(calls, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "parsed")
-        .select("run_id", "page_num", F.when(F.expr(_BODY.is_object), answer).alias("answer"))
+        .withColumn("answer", F.when(F.expr(_BODY.is_object), answer))
         .groupBy("run_id", "page_num")
-        .agg(F.count_if(F.isnull("answer")).alias("failed_attempts"), F.max("answer").alias("last"))
-        .select("run_id", "page_num", "failed_attempts", "last.*")
+        .agg(
+            F.count_if(F.isnull("answer")).alias("failed_attempts"),
+            F.min_by("start_year", "attempt").alias("typed_year"),
+            F.max("answer").alias("last"),
+        )
+        .select("run_id", "page_num", "failed_attempts", "typed_year", "last.*")
     )
 
 

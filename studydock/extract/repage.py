@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studydock.extract import scope
 from studydock.extract.manifests import Origin, write_manifests
 from studydock.functions.keys import DEFAULT_PREFIX, as_folder, page_key
 from studydock.operators.frames import latest
@@ -27,6 +28,7 @@ def repage(
     page_size: int = MAX_PAGE_SIZE,
     prefix: str = DEFAULT_PREFIX,
     started_at: datetime | None = None,
+    origin: Origin = Origin(),
 ) -> DataFrame:
     """Write the latest records, in order of their ids, as the full pages and manifest of a new run.
 
@@ -39,25 +41,29 @@ def repage(
     if landing.exists(as_folder(prefix) + run_id):
         raise FileExistsError(f"The run {run_id} exists already in {landing.uri}.")
 
-    versions = records(lines).select("nct_id", *PLACE, trimmed_line().alias("text"))
-    winners = latest(versions, ["nct_id"], PLACE).withColumnRenamed("s3_key", "source_key")
+    # Winners are chosen and numbered by their places alone; their text is fetched afterwards.
+    winners = latest(records(lines).select("nct_id", *PLACE), ["nct_id"], PLACE)
+    sources = {"s3_key": "source_key", "line_no": "source_line"}
     offset = F.col("number") - 1
     page_num = (F.floor(offset / page_size) + 1).cast("int")
-    placed = with_row_number(winners, ["nct_id"], "number").withColumns(
+    placed = with_row_number(winners.withColumnsRenamed(sources), ["nct_id"], "number").withColumns(
         {
             "page_num": page_num,
             "line_no": (offset % page_size + 1).cast("int"),
             "s3_key": page_key(prefix, F.lit(run_id), page_num),
         }
     )
-    write_lines(placed, landing, ["line_no"])
-
-    pages = placed.groupBy("page_num", "s3_key").agg(F.count("*").alias("records"))
-    run = {
-        "run_id": F.lit(run_id),
-        "start_year": F.lit(""),
-        "fetched_at": F.lit(started_at),
-        "done": F.lit(True),
-    }
-    write_manifests(pages.withColumns(run), landing, prefix, Origin())
+    texts = lines.select(*PLACE, trimmed_line().alias("text")).withColumnsRenamed(sources)
+    paged = texts.join(placed, list(sources.values())).repartition("s3_key")
+    write_lines(paged.select(*PLACE, "text").dropDuplicates(list(PLACE)), landing, ["line_no"])
+
+    files = placed.groupBy(F.lit(run_id).alias("run_id"), "s3_key").count()
+    run = files.groupBy("run_id").agg(
+        F.lit(scope.PHASE_FILTER).alias("query_filter"),
+        F.lit(None).cast("string").alias("start_year_filter"),
+        F.count("*").alias("total_pages"),
+        F.sum("count").alias("total_records_fetched"),
+        F.lit(started_at).alias("completed_at"),
+    )
+    write_manifests(run.withColumns(origin.columns(landing, prefix)), files, landing)
     return placed.select("nct_id", "page_num", "line_no", "source_key")

@@ -20,6 +20,12 @@ def start_year_bound(typed: Column) -> Column:
     return F.when(is_digits(text) & year.between(*PLAUSIBLE_YEARS), year)
 
 
+def year_warning(typed: Column) -> Column:
+    """A message if a year was typed but sets no bound, else null."""
+    message = F.format_string("the start year '%s' is invalid, so all years are fetched", typed)
+    return F.when((strip(typed) != "") & start_year_bound(typed).isNull(), message)
+
+
 def query_filter(typed_year: Column) -> Column:
     """The search expression that a run sends to the service."""
     bound = start_year_bound(typed_year)

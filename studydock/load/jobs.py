@@ -1,7 +1,8 @@
 """Jobs that load a dataset's landed lines into a store and report on the result.
 
 The store starts from the dataset's tables, which are never changed. Its own files go to `store`,
-or without that to a new folder under the shared checkpoint folder.
+or without that to a new folder under the shared checkpoint folder. Without `loaded_at`, the load
+time is read from the clock.
 """
 
 from datetime import UTC, datetime
@@ -24,9 +25,6 @@ from studydock.store import summaries
 from studydock.store.studies import attach_store, create_store, study_rows
 from studydock.store.versioned import Snapshot
 
-# The load time of jobs that show it in their result, unless they are given another.
-DEFAULT_LOAD_TIME = datetime(2026, 7, 1, tzinfo=UTC)
-
 
 def load_all_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load every file that the ledger does not know, and say what happened to each file."""
@@ -34,14 +32,21 @@ def load_all_files(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def load_run(
-    spark: SparkSession, data_dir: str, run_id: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_id: str | None = None,
+    store: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
-    """Load one run, by default the newest, and report its totals and the store's new size."""
+    """Load one run, by default the newest, and report its totals and the store's new size.
+
+    Only the run's files are read. Given the run and its prefix, nothing else is even listed.
+    """
     loader = _loader(spark, data_dir, store)
-    run_id = run_id or loader.landing.data_files().agg(F.max(run_of())).first()[0]
+    run_id = run_id or loader.landing.data_files(prefix).agg(F.max(run_of())).first()[0]
     if not run_id:
         raise NoDataFiles("No run has a data file.")
-    totals = loader.run("run", run_id=run_id).agg(F.lit(run_id).alias("run_id"), *outcomes.totals())
+    totals = loader.load_run(run_id, prefix).agg(F.lit(run_id).alias("run_id"), *outcomes.totals())
     after = loader.store.snapshot()
     return totals.drop("files_empty").select(
         "*",
@@ -124,11 +129,11 @@ def load_strict_rollback(spark: SparkSession, data_dir: str, store: str | None =
 
 
 def upsert_studies(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Write `studies` merged with the pending records, and show what happened to each study."""
     before, incoming = _pending_studies(spark, data_dir, *STUDY_COLUMNS)
-    rows = study_rows(incoming, before.read(STUDIES.name), loaded_at)
+    rows = study_rows(incoming, before.read(STUDIES.name), loaded_at or datetime.now(UTC))
     after = before.merge({STUDIES.name: rows}, incoming).commit()
     merged = after.read(STUDIES.name).join(rows.select("nct_id", "action"), "nct_id", "left")
     return merged.fillna("kept", ["action"])
@@ -163,15 +168,14 @@ def ledger_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.waiting_files(dataset.read("landing_lines"), dataset.read(LEDGER.name))
 
 
-def ledger_mark(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
-) -> DataFrame:
+def ledger_mark(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
     """Write the ledger as it stands after a forced load, and show what happened to each entry."""
     dataset = Dataset(spark, data_dir)
     before = attach_store(dataset).snapshot()
     loaded = file_counts(line_kinds(dataset.landing_lines())).where("has_json")
     marked = materialize(ledger.with_known(loaded, before.read(LEDGER.name)))
-    after = ledger.mark(before, marked, loaded_at).compact([LEDGER.name]).commit()
+    draft = ledger.mark(before, marked, loaded_at or datetime.now(UTC))
+    after = draft.compact([LEDGER.name]).commit()
     action = F.when(F.col("known"), "updated").when(~F.col("known"), "inserted").otherwise("kept")
     entries = after.read(LEDGER.name).join(marked, "s3_key", "left")
     return entries.select(*LEDGER.columns, action.alias("action"))
@@ -181,9 +185,11 @@ def load_report_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per run and overall, what a load would skip and upsert; nothing is stored."""
     dataset = Dataset(spark, data_dir)
     landing = dataset.landing()
-    files = materialize(ledger.with_known(landing.data_files(), dataset.read(LEDGER.name)))
-    counts = file_counts(line_kinds(landing.lines_of(files.where("NOT known"))))
-    return outcomes.run_report(materialize(outcomes.of_files(files, counts)))
+    with Scratch(spark) as scratch:
+        listed = ledger.with_known(landing.data_files(), dataset.read(LEDGER.name))
+        files = scratch.materialize(listed)
+        counts = file_counts(line_kinds(landing.lines_of(files.where("NOT known"))))
+        return outcomes.run_report(materialize(outcomes.of_files(files, counts)))
 
 
 def _loader(spark: SparkSession, data_dir: str, store: str | None, **options: bool) -> Loader:
@@ -197,5 +203,6 @@ def _pending_studies(spark: SparkSession, data_dir: str, *columns: str) -> tuple
     """A new store on the dataset, and the given columns of the pending files' winning studies."""
     dataset = Dataset(spark, data_dir)
     state = attach_store(dataset).snapshot()
-    lines = ledger.pending_lines(dataset.landing(), state.read(LEDGER.name), Scratch(spark))
-    return state, materialize(latest_studies(lines, columns))
+    with Scratch(spark) as scratch:
+        lines = ledger.pending_lines(dataset.landing(), state.read(LEDGER.name), scratch)
+        return state, materialize(latest_studies(lines, columns))

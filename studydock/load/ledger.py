@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studydock.functions.keys import is_data_file, page_of, run_of
+from studydock.operators.frames import key_range
 from studydock.operators.ordering import with_row_number
 from studydock.schemas import LEDGER
 from studydock.sources.landing import Landing
@@ -20,7 +21,9 @@ def pending(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def pending_lines(landing: Landing, ledger: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines of all pending files. Only file names meet the ledger, never the text."""
-    return landing.lines_of(scratch.materialize(pending(landing.data_files(), ledger)))
+    files = scratch.materialize(landing.data_files())
+    nearby = ledger.where(key_range(files, "s3_key"))
+    return landing.lines_of(scratch.materialize(pending(files, nearby)))
 
 
 def with_known(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -40,9 +43,13 @@ def waiting_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return with_row_number(pending(files, ledger), ["s3_key"], "load_order")
 
 
-def mark(state: Snapshot, files: DataFrame, loaded_at: datetime) -> Snapshot:
-    """A draft whose ledger has one up-to-date entry for each of the files (s3_key, records)."""
-    entries = files.select(
+def entries(files: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The ledger's rows for loaded files (s3_key, records)."""
+    return files.select(
         "s3_key", F.col("records").alias("studies_upserted"), F.lit(loaded_at).alias("processed_at")
     )
-    return state.upsert({LEDGER.name: entries})
+
+
+def mark(state: Snapshot, files: DataFrame, loaded_at: datetime) -> Snapshot:
+    """A draft whose ledger has one up-to-date entry for each of the files."""
+    return state.upsert({LEDGER.name: entries(files, loaded_at)})

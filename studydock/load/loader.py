@@ -18,7 +18,7 @@ from studydock.load.staging import Order, file_counts, stage
 from studydock.quality.constraints import file_violations
 from studydock.schemas import LEDGER
 from studydock.sources.landing import Landing
-from studydock.sources.scratch import Scratch, materialize
+from studydock.sources.scratch import Scratch
 from studydock.store.studies import upsert_studies
 from studydock.store.versioned import Store
 
@@ -38,6 +38,7 @@ class Loader:
 
     `force` also loads files that the ledger knows. `strict` leaves out, whole, each file that
     breaks a constraint of the store. `loaded_at` fixes the load time instead of reading the clock.
+    The outcomes are written to `reports`, or else to a new folder that outlives the call.
     """
 
     store: Store
@@ -46,6 +47,7 @@ class Loader:
     strict: bool = False
     order: Order = Order.KEY
     loaded_at: datetime | None = None
+    reports: Scratch | None = None
 
     def run(
         self, action: str, key: str | None = None, run_id: str | None = None, prefix: str = ""
@@ -71,7 +73,9 @@ class Loader:
     def load_run(self, run_id: str, prefix: str = "") -> DataFrame:
         """Load a run's files. With its prefix, only the run's own folder is listed."""
         folder = f"{as_folder(prefix)}{run_id}/" if prefix else ""
-        files = self.landing.data_files(folder).where(run_of() == run_id)
+        # The first condition follows from the second, but a scan can use it.
+        in_run = F.col("s3_key").contains(f"/{run_id}/") & (run_of() == run_id)
+        files = self.landing.data_files(folder).where(in_run)
         return self._load_found(files, folder, f"the run {run_id!r}")
 
     def load_all(self, prefix: str = "") -> DataFrame:
@@ -98,7 +102,8 @@ class Loader:
                 to_load = checked.where(~F.col("broken"))
             staged = stage(self.landing.lines_of(to_load, prefix), self.order, scratch)
             counts = checked if self.strict else file_counts(staged.lines)
-            report = materialize(outcomes.of_files(files, counts))
+            reports = self.reports or Scratch(self.store.spark)
+            report = reports.materialize(outcomes.of_files(files, counts))
 
             if _log_totals(report):
                 upsert_studies(state, staged.studies, self._now()).commit()

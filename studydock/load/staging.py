@@ -43,26 +43,25 @@ def stage(lines: DataFrame, order: Order, scratch: Scratch) -> Staged:
     """Merge the copies of lines and pick each study's winner, in one scan and one shuffle.
 
     Every line is filed under its place, without its text, and every record also under its study.
-    Only the winners are then mapped to columns.
+    Records are mapped to columns first, so fields that no table keeps are not shuffled.
     """
     is_study = F.col("is_study")
     roles = F.when(is_kind(RECORD), F.lit([False, True])).otherwise(F.lit([False]))
     entries = (
         classify(lines)
         .withColumn("is_study", F.explode(roles))
+        .withColumn("record", F.when(is_study, F.col("record")))
         .select(
             F.when(~is_study, F.struct(*PLACE)).alias("place"),
             F.when(is_study, F.col("nct_id")).alias("nct_id"),
-            F.when(is_study, F.col("record")).alias("record"),
             *PLACE,
             "landed_at",
             "kind",
+            *map(mapped, NESTED_COLUMNS),
         )
     )
     winners = latest(entries, ["place", "nct_id"], order.columns())
-    staged = scratch.materialize(
-        winners.select("nct_id", *PLACE, "landed_at", "kind", *map(mapped, NESTED_COLUMNS))
-    )
+    staged = scratch.materialize(winners.drop("place"))
     return Staged(
         lines=staged.where(F.col("nct_id").isNull()).select(*PLACE, "kind"),
         studies=staged.where(F.col("nct_id").isNotNull()).drop("kind"),

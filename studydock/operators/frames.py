@@ -48,6 +48,20 @@ def most_common(frame: DataFrame, key: Sequence[str], value: str, weight: Column
     return tally.groupBy(*key).agg(best.alias(value), F.max("weight").alias("weight"))
 
 
+def key_range(keys: DataFrame, column: str) -> Column:
+    """A condition that all of a column's values meet, null among them, and that a scan can use.
+
+    Put before a join with few keys, it skips the files and row groups that hold none of them.
+    """
+    value = F.col(column)
+    is_time = dict(keys.dtypes)[column] == "timestamp"
+    # Times travel as numbers, which no time zone can shift.
+    plain = F.unix_micros(value) if is_time else value
+    *bounds, has_null = keys.agg(F.min(plain), F.max(plain), F.bool_or(value.isNull())).first()
+    inside = value.between(*(F.timestamp_micros(F.lit(it)) if is_time else it for it in bounds))
+    return inside | value.isNull() if has_null else inside
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is among `keys`; null matches null."""
     return _match_keys(rows, keys, key, "left_semi")

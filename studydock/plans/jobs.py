@@ -5,24 +5,32 @@ Without paths, landed files and the store go to a new folder under the shared ch
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studydock.extract.manifests import Origin
 from studydock.extract.repage import repage
+from studydock.functions.keys import DEFAULT_PREFIX
 from studydock.load.loader import Loader
 from studydock.plans.refresh import refresh
 from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset
-from studydock.store.studies import attach_store, create_store
+from studydock.store.changes import differences
+from studydock.store.studies import attach_store, create_store, delete_studies, withdrawn_studies
 from studydock.store.summaries import table_sizes
 
 
 def weekly_refresh(
-    spark: SparkSession, data_dir: str, landing: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing: str | None = None,
+    store: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    origin: Origin = Origin(),
 ) -> DataFrame:
     """Land the fetched pages as files, load those files and report the new state by status."""
     dataset = Dataset(spark, data_dir)
     folder = Folder(spark, landing or Scratch(spark).path("landing"))
-    return refresh(dataset.api_pages(), folder, attach_store(dataset, store))
+    return refresh(dataset.api_pages(), folder, attach_store(dataset, store), prefix, origin)
 
 
 def rebuild_from_compact_run(
@@ -37,3 +45,15 @@ def rebuild_from_compact_run(
     target = create_store(spark, store or Scratch(spark).path("store"))
     Loader(target, compact).load(compact.data_files())
     return table_sizes(target.snapshot())
+
+
+def store_version_diff(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the pending files, delete the withdrawn studies, and list all rows that this changed."""
+    dataset = Dataset(spark, data_dir)
+    target, landing = attach_store(dataset, store), dataset.landing()
+    first = target.version()
+    with Scratch(spark) as scratch:
+        Loader(target, landing, reports=scratch).load(landing.data_files())
+    loaded = target.snapshot()
+    last = delete_studies(loaded, withdrawn_studies(loaded)).commit().version
+    return differences(target.snapshot(first), target.snapshot(last))

@@ -1,19 +1,28 @@
-"""The scheduled refresh: land the fetched pages, finalize their runs and load the new files."""
+"""The scheduled refresh: land the fetched pages, finalize their runs and load the new files.
+
+The store remembers which attempt it has of each page. If the log later holds a newer answer, or the
+run now ends before the page, then the page is *revised*: its studies go back to what they were, and
+all pages since are landed and loaded again. The store ends as after one refresh of the whole log.
+"""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studydock.extract import manifests, pages
 from studydock.functions.keys import DEFAULT_PREFIX, as_folder
-from studydock.load.ledger import pending
+from studydock.load import ledger
 from studydock.load.loader import Loader
 from studydock.load.staging import Order
-from studydock.schemas import LEDGER, LOCATIONS, STUDIES, STUDY_SOURCES
+from studydock.schemas import LANDED_PAGES, LEDGER, LOCATIONS, STUDIES, STUDY_SOURCES
 from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder
+from studydock.sources.scratch import Scratch, materialize
+from studydock.sources.textfiles import is_safe_key
 from studydock.store import summaries
+from studydock.store.studies import restore_studies, upgraded
 from studydock.store.versioned import Snapshot, Store
 
 
@@ -26,24 +35,39 @@ def refresh(
 ) -> DataFrame:
     """Bring the store up to date with a log of calls to the service, and report by status.
 
-    Pages that the ledger knows are neither landed nor loaded again, so a rerun changes nothing.
+    Answers that the store has are neither landed nor loaded again, so a rerun changes nothing.
     """
-    before = store.snapshot()
-    extraction = pages.trace(calls, prefix)
-    new_pages = pending(extraction.taken, before.read(LEDGER.name))
-    landed = pages.land(replace(extraction, taken=new_pages), landing)
-    manifests.finalize(extraction, landing, origin)
-    if landed:
-        Loader(store, LandingFolder(landing), order=Order.PAGE).load(new_pages, as_folder(prefix))
-    return change_by_status(before, store.snapshot())
-
-
-def change_by_status(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per status: all studies and their sites, and the studies written by newly loaded files."""
-    from_new_files = after.read(STUDY_SOURCES.name).join(
-        before.read(LEDGER.name), "s3_key", "left_anti"
-    )
-    written = summaries.with_action(from_new_files.select("nct_id"), before)
+    before = upgraded(store)
+    with Scratch(store.spark) as scratch:
+        extraction = pages.trace(calls, prefix, scratch)
+        revised = _revised(extraction, before.read(LANDED_PAGES.name))
+        replay_from = revised.agg(F.min("base_version")).first()[0]
+        due = materialize(_due(extraction.taken, before, replay_from))
+        if replay_from:
+            withdrawn = before.read(STUDY_SOURCES.name).join(revised, "s3_key", "left_semi")
+            restore_studies(before, store.snapshot(replay_from), withdrawn).commit()
+
+        pages.log_warnings(pages.warnings(extraction.taken))
+        landed = pages.land(replace(extraction, taken=due), landing)
+        manifests.finalize(extraction, landing, origin)
+        if landed or replay_from:
+            area = LandingFolder(landing)
+            loader = Loader(store, area, force=True, order=Order.PAGE, reports=scratch)
+            report = loader.store_data(due, as_folder(prefix))
+            gone = revised.join(due, "s3_key", "left_anti")
+            # Until this commit, a repeated refresh does all of the above again.
+            bookkeeping = {
+                LEDGER.name: ledger.entries(report, datetime.now(UTC)),
+                LANDED_PAGES.name: due.unionByName(gone, allowMissingColumns=True),
+            }
+            store.snapshot().upsert(bookkeeping).commit()
+    return change_by_status(before, store.snapshot(), due)
+
+
+def change_by_status(before: Snapshot, after: Snapshot, files: DataFrame) -> DataFrame:
+    """Per status: all studies and their sites, and the studies that the given files wrote."""
+    from_files = after.read(STUDY_SOURCES.name).join(files, "s3_key", "left_semi")
+    written = summaries.with_action(from_files.select("nct_id"), before)
     studies = after.read(STUDIES.name).select("nct_id", "overall_status")
     return (
         summaries.with_child_counts(studies.join(written, "nct_id", "left"), after, LOCATIONS)
@@ -55,3 +79,37 @@ def change_by_status(before: Snapshot, after: Snapshot) -> DataFrame:
             F.sum("locations").alias("locations"),
         )
     )
+
+
+def _revised(extraction: pages.Extraction, landed: DataFrame) -> DataFrame:
+    """The landed pages that have a newer answer, lie past their run's end, or are taken again.
+
+    Each comes with the attempt that now counts, which is null past the end.
+    """
+    answers = extraction.pages.selectExpr("run_id", "page_num", "attempt AS newest")
+    runs = extraction.taken.groupBy("run_id").agg(
+        F.max("page_num").alias("last_page"), F.bool_or("done").alias("finished")
+    )
+    return (
+        landed.join(runs, "run_id")
+        .join(answers, ["run_id", "page_num"])
+        .where(
+            """if(page_num <= last_page,
+                attempt IS NULL OR attempt < newest,
+                finished AND attempt IS NOT NULL)"""
+        )
+        .withColumn("attempt", F.expr("if(page_num <= last_page, newest, NULL)"))
+        .select(*landed.columns)
+    )
+
+
+def _due(taken: DataFrame, state: Snapshot, replay_from: int | None) -> DataFrame:
+    """The pages to land: new ones, and in a replay those loaded since that version of the store."""
+    files = taken.where(is_safe_key(F.col("s3_key")))
+    versions = state.read(LANDED_PAGES.name).select("s3_key", "base_version")
+    return (
+        ledger.with_known(files, state.read(LEDGER.name))
+        .join(versions, "s3_key", "left")
+        .where(~F.col("known") | (F.col("base_version") >= F.lit(replay_from)))
+        .fillna(state.version, ["base_version"])
+    )

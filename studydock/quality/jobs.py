@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studydock.load.ledger import pending_lines
-from studydock.quality import constraints, integrity, reconcile
+from studydock.quality import constraints, drift, integrity, reconcile
 from studydock.records.flatten import STUDY_COLUMNS, latest_studies
 from studydock.schemas import EXPORTED_CHILD_TABLES
 from studydock.sources.scratch import Scratch, materialize
@@ -33,6 +33,12 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show before a load which studies it would add or change, and in which columns."""
     dataset = Dataset(spark, data_dir)
-    lines = pending_lines(dataset.landing(), dataset.read("processed_files"), Scratch(spark))
-    incoming = materialize(latest_studies(lines, STUDY_COLUMNS))
+    with Scratch(spark) as scratch:
+        lines = pending_lines(dataset.landing(), dataset.read("processed_files"), scratch)
+        incoming = materialize(latest_studies(lines, STUDY_COLUMNS))
     return reconcile.study_changes(incoming, dataset.read("studies"))
+
+
+def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field and JSON type in the landed records, with its first and last file."""
+    return drift.field_inventory(Dataset(spark, data_dir).landing_lines())

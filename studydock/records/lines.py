@@ -59,8 +59,12 @@ def file_scan(lines: DataFrame) -> DataFrame:
     )
 
 
+def reject_reason() -> Column:
+    """Why a load skips a malformed or keyless line."""
+    return F.when(is_kind(MALFORMED), "malformed_json").otherwise("missing_key")
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Every line that a load skips with a warning: its place, the reason and its original text."""
-    reason = F.when(is_kind(MALFORMED), "malformed_json").otherwise("missing_key")
     rejected = classify(lines).where(is_kind(MALFORMED, KEYLESS))
-    return rejected.select(*PLACE, reason.alias("reason"), "line").distinct()
+    return rejected.select(*PLACE, reject_reason().alias("reason"), "line").distinct()

@@ -163,12 +163,14 @@ LEDGER = Table(
     "processed_files",
     {"s3_key": "string", "studies_upserted": "int", "processed_at": "timestamp"},
     key=("s3_key",),
+    sort=("s3_key",),
 )
 
 # The landed line that each loaded study currently comes from.
 STUDY_SOURCES = Table(
     "study_sources",
     {"nct_id": "string", "s3_key": "string", "line_no": "int", "landed_at": "timestamp"},
+    sort=("nct_id",),
 )
 
 # The records that streaming ingestion has seen, one bit per line in blocks of 64 lines.
@@ -176,8 +178,39 @@ STREAMED_LINES = Table(
     "streamed_lines",
     {"s3_key": "string", "block": "int", "record_bits": "bigint"},
     key=("s3_key", "block"),
+    sort=("s3_key",),
 )
 
+# What streaming ingestion has passed over: a row per rejected line, and a row with a null line_no
+# per file, whose warning is null once a line of the file has been valid JSON.
+LOAD_WARNINGS = Table(
+    "load_warnings",
+    {"s3_key": "string", "line_no": "int", "warning": "string"},
+    key=("s3_key", "line_no"),
+    sort=("s3_key",),
+)
+
+# The attempt that a refresh has landed for each page, null if the page has been withdrawn, and the
+# version of the store before the page was first loaded.
+LANDED_PAGES = Table(
+    "landed_pages",
+    {
+        "s3_key": "string",
+        "run_id": "string",
+        "page_num": "int",
+        "attempt": "int",
+        "base_version": "int",
+    },
+    key=("s3_key",),
+    sort=("s3_key",),
+)
+
+# Sites and sponsors as study teams typed them. They are no part of the store.
+SITE_SUBMISSIONS = Table(
+    "site_submissions", {name: it for name, it in LOCATIONS.columns.items() if name != "status"}
+)
+SPONSOR_SUBMISSIONS = Table("sponsor_submissions", {"nct_id": "string", "name": "string"})
+
 CHILD_TABLES = (
     PHASES,
     CONDITIONS,
@@ -190,8 +223,15 @@ CHILD_TABLES = (
 )
 EXPORTED_CHILD_TABLES = (*(it for it in CHILD_TABLES if it.name not in MESH_BRANCHES), MESH_TERMS)
 EXPORTED_TABLES = (
-    API_PAGES, LANDING_LINES, QUERY_REQUESTS, LEDGER, STUDIES, *EXPORTED_CHILD_TABLES
+    API_PAGES,
+    LANDING_LINES,
+    QUERY_REQUESTS,
+    LEDGER,
+    STUDIES,
+    *EXPORTED_CHILD_TABLES,
+    SITE_SUBMISSIONS,
+    SPONSOR_SUBMISSIONS,
 )
 DATA_TABLES = (STUDIES, *CHILD_TABLES)
 STORE_TABLES = (*DATA_TABLES, LEDGER)
-BOOKKEEPING_TABLES = (STUDY_SOURCES, STREAMED_LINES)
+BOOKKEEPING_TABLES = (STUDY_SOURCES, STREAMED_LINES, LOAD_WARNINGS, LANDED_PAGES)

@@ -11,6 +11,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads name their files one by one, and Spark would spend a task on looking up each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # For sessions that the library starts itself. Results do not depend on these.

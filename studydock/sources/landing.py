@@ -4,25 +4,29 @@ Both give lines as (s3_key, line_no, line, landed_at). Only a line feed ends a l
 and its kin inside a record do not tear it.
 """
 
+import re
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from studydock.functions.keys import folder_of, is_data_file
-from studydock.operators.frames import empty
+from studydock.functions.keys import is_data_file
+from studydock.operators.frames import constants, empty, key_range, union
 from studydock.operators.ordering import SLICE, slice_offsets
 from studydock.schemas import LANDING_LINES
+from studydock.sources import textfiles
 from studydock.sources.filesystem import Folder, literal_path
 
 # Files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 64 << 20
 
-# Wanted files are opened by name while they are this few, else through their folders while those
-# are this few, else through their whole prefix. Spark spends a task on every further path.
-MAX_NAMED_FILES = 32
-MAX_NAMED_FOLDERS = 1000
+# Wanted files are opened by name, so many to a scan.
+FILES_PER_SCAN = 20_000
+
+# A stream deals a large file out to the tasks in runs of this many lines.
+STREAMED_RUN_LINES = 64
 
 # By default a file stream takes all waiting files in one batch, and ignores any that are a week
 # older than the newest.
@@ -30,6 +34,9 @@ STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Keys that Spark's readers pass over or refuse.
+_HIDDEN_KEY = re.compile(r"(\A|/)[._]|:")
+
 
 class Landing(Protocol):
     """Where a load finds its files. `prefix` is a folder with its closing slash, a key or ''."""
@@ -37,6 +44,9 @@ class Landing(Protocol):
     def lines(self, prefix: str = "") -> DataFrame:
         """The lines of all files under the prefix, manifests and leftovers included."""
 
+    def files(self, prefix: str = "") -> DataFrame:
+        """The distinct s3_key of all files under the prefix."""
+
     def data_files(self, prefix: str = "") -> DataFrame:
         """The distinct s3_key of the .ndjson files under the prefix."""
 
@@ -53,11 +63,16 @@ class LandingTable:
     def lines(self, prefix: str = "") -> DataFrame:
         return self._lines.where(F.col("s3_key").startswith(prefix))
 
+    def files(self, prefix: str = "") -> DataFrame:
+        return self.lines(prefix).select("s3_key").distinct()
+
     def data_files(self, prefix: str = "") -> DataFrame:
-        return self.lines(prefix).where(is_data_file()).select("s3_key").distinct()
+        return self.files(prefix).where(is_data_file())
 
     def lines_of(self, files: DataFrame, prefix: str = "") -> DataFrame:
-        return self.lines(prefix).join(files.select("s3_key"), "s3_key", "left_semi")
+        keys = files.select("s3_key")
+        in_range = self.lines(prefix).where(key_range(keys, "s3_key"))
+        return in_range.join(keys, "s3_key", "left_semi")
 
 
 class LandingFolder:
@@ -68,33 +83,48 @@ class LandingFolder:
         self.spark = root.spark
 
     def lines(self, prefix: str = "") -> DataFrame:
-        return self._lines_at([prefix] if self.root.exists(prefix) else [])
+        return self.lines_of(self.files(prefix))
+
+    def files(self, prefix: str = "") -> DataFrame:
+        return textfiles.list_files(self.root, constants(self.spark, ["prefix"], [(prefix,)]))
 
     def data_files(self, prefix: str = "") -> DataFrame:
-        if not self.root.exists(prefix):
-            return empty(self.spark, {"s3_key": "string"})
-        # Without its `content` column this source lists files and opens none.
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load(literal_path(self.root.path(prefix)))
-        return files.select(self._key().alias("s3_key")).where(is_data_file())
+        return self.files(prefix).where(is_data_file())
+
+    def data_files_in(self, folders: DataFrame) -> DataFrame:
+        """Like `data_files`, for a column of prefixes."""
+        return textfiles.list_files(self.root, folders).where(is_data_file())
 
     def lines_of(self, files: DataFrame, prefix: str = "") -> DataFrame:
-        keys = files.select("s3_key")
-        if len(named := keys.take(MAX_NAMED_FILES + 1)) <= MAX_NAMED_FILES:
-            return self._lines_at([key for (key,) in named])
-        folders = [it for (it,) in keys.select(folder_of()).distinct().take(MAX_NAMED_FOLDERS + 1)]
-        scanned = self._lines_at(folders if len(folders) <= MAX_NAMED_FOLDERS else [prefix])
-        return scanned.join(keys, "s3_key", "left_semi")
+        scans = [empty(self.spark, LANDING_LINES.columns)]
+        names = (key for (key,) in files.select("s3_key").toLocalIterator(prefetchPartitions=True))
+        for keys in batched(names, FILES_PER_SCAN):
+            if visible := [key for key in keys if not _HIDDEN_KEY.search(key)]:
+                scans.append(self._lines_at(visible))
+            if hidden := [(key,) for key in keys if _HIDDEN_KEY.search(key)]:
+                named = self.spark.createDataFrame(hidden, "s3_key string")
+                scans.append(textfiles.read_lines(named, self.root))
+        return union(scans)
 
     def stream(self, prefix: str = "") -> DataFrame:
-        """The lines of present and future files as a stream; each file is read in one piece."""
-        reader = self.spark.readStream.options(**STREAM_OPTIONS)
-        return self._split(self._scan(reader, literal_path(self.root.path(prefix)), whole=True))
-
-    def _lines_at(self, names: list[str]) -> DataFrame:
-        if not names:
-            return empty(self.spark, LANDING_LINES.columns)
-        paths = [literal_path(self.root.path(name)) for name in names]
+        """The lines of present and future files as a stream.
+
+        Of a large file only the name is streamed. A task then numbers its lines in bounded memory
+        and deals them out. Spark shows a stream no empty or hidden files; a batch load sees these.
+        """
+        path, size = literal_path(self.root.path(prefix)), F.col("_metadata.file_size")
+        small = self._scan(self.spark.readStream.options(**STREAM_OPTIONS), path, whole=True)
+        # As its `content` column is not asked for, this source opens no file.
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.spark.readStream.options(**STREAM_OPTIONS, recursiveFileLookup=True)
+        listing = reader.load(path, "binaryFile", columns)
+        names = listing.where(size > WHOLE_FILE_BYTES).select(self._key().alias("s3_key"))
+        run = F.floor(F.col("line_no") / STREAMED_RUN_LINES)
+        large = textfiles.read_lines(names, self.root).repartition("s3_key", run)
+        return self._split(small.where(size <= WHOLE_FILE_BYTES)).unionByName(large)
+
+    def _lines_at(self, keys: list[str]) -> DataFrame:
+        paths = [literal_path(self.root.path(key)) for key in keys]
         # Spark applies conditions on file metadata to the listing, so each file is opened by
         # only one of the two scans.
         is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES

@@ -1,55 +1,125 @@
-"""Write text files under exact names, which Spark's own writers cannot do.
+"""List, read and write text files by their exact names, inside tasks.
 
-Each task writes its files itself through Arrow's file systems. A file is drafted under a hidden
-name and then moved into place, so readers never see half of it and a retried task does no harm.
+Spark's own sources cannot name the files that they write, and they pass over files that are empty
+or whose names start with a dot or an underscore. Here each task goes through Arrow's file systems.
+A file is drafted under a hidden name and then moved into place, so readers never see half of it and
+a retried task does no harm.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydock.sources.filesystem import Folder
 
+READ_BYTES = 8 << 20
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Names that would leave the folder, or that Spark's readers would hide or refuse.
-_UNSAFE_KEY = r"(\A|/)([._/]|\z)|[:\\\x00]"
+
+def is_safe_key(key: Column) -> Column:
+    """Whether a key names one file inside its folder, and no other key names the same."""
+    return ~key.rlike(r"(\A|/)\.{0,2}(/|\z)|[\\\x00]")
 
 
-def write_files(files: DataFrame, folder: Folder) -> int:
-    """Write each row (s3_key, text) as a UTF-8 file with a closing line feed; count the files.
+def list_files(folder: Folder, prefixes: DataFrame) -> DataFrame:
+    """The s3_key of every file under a column of prefixes: subfolders, keys or '' for all.
 
-    Nothing is shuffled. A file written earlier under the same key gets the new content.
+    One task lists a prefix itself, and its subfolders are shared out among all.
     """
-    return _write(files.withColumn("is_last", F.lit(True)), folder)
+    connect, schema = _connector(folder), pa.schema({"s3_key": pa.string(), "is_file": pa.bool_()})
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = connect()
+            for batch in batches:
+                yield batch.filter(batch["is_file"]).cast(schema)
+                for key in (row["s3_key"] for row in batch.to_pylist() if not row["is_file"]):
+                    found = [filesystem.get_file_info(f"{root}/{key}".removesuffix("/"))]
+                    if found[0].type == arrow_fs.FileType.Directory:
+                        inside = arrow_fs.FileSelector(found[0].path, recursive=recursive)
+                        found = filesystem.get_file_info(inside)
+                    keys = [it.path[len(root) + 1 :] for it in found]
+                    yield pa.record_batch([keys, [it.is_file for it in found]], schema=schema)
+
+        return entries.mapInArrow(open_folders, "s3_key string, is_file boolean")
+
+    top = prefixes.select("*", F.lit(False)).toDF(*schema.names)
+    cores = folder.spark.sparkContext.defaultParallelism
+    entries = opened(opened(top, recursive=False).repartition(cores, "s3_key"), recursive=True)
+    return entries.where("is_file").select("s3_key")
+
+
+def read_lines(files: DataFrame, folder: Folder) -> DataFrame:
+    """The (s3_key, line_no, line, landed_at) of the given files, read a few megabytes at a time."""
+    connect, read_bytes = _connector(folder), READ_BYTES
+
+    def blocks(stream: pa.NativeFile) -> Iterator[bytes]:
+        """Whole lines, without the line feed after the last."""
+        waiting = []
+        while block := stream.read(read_bytes):
+            whole, line_feed, rest = block.rpartition(b"\n")
+            if line_feed:
+                yield b"".join([*waiting, whole])
+                waiting = []
+            waiting.append(rest)
+        if any(waiting):
+            yield b"".join(waiting)
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = connect()
+        for key in (key for batch in batches for key in batch["s3_key"].to_pylist()):
+            # Spark's own readers know the time to the millisecond.
+            milliseconds = filesystem.get_file_info(f"{root}/{key}").mtime_ns // 1_000_000
+            landed_at, done = pa.scalar(milliseconds * 1000, pa.timestamp("us", "UTC")), 0
+            with filesystem.open_input_stream(f"{root}/{key}", compression=None) as stream:
+                for block in blocks(stream):
+                    lines = block.decode("utf-8" if done else "utf-8-sig", "replace").split("\n")
+                    yield pa.record_batch(
+                        {
+                            "s3_key": pa.repeat(key, len(lines)),
+                            "line_no": pa.array(range(done + 1, done + len(lines) + 1), pa.int32()),
+                            "line": lines,
+                            "landed_at": pa.repeat(landed_at, len(lines)),
+                        }
+                    )
+                    done += len(lines)
+
+    return files.select("s3_key").mapInArrow(
+        read_partition, "s3_key string, line_no int, line string, landed_at timestamp"
+    )
 
 
 def write_lines(lines: DataFrame, folder: Folder, order: Sequence[str]) -> int:
-    """Like `write_files` for rows that are lines: those of a file are sorted and streamed to it."""
+    """Write rows (s3_key, text) as the lines of UTF-8 files, in the given order; count the files.
+
+    A file written earlier under the same key gets the new content.
+    """
     is_last = F.lead("s3_key").over(Window.partitionBy("s3_key").orderBy(*order)).isNull()
     marked = lines.withColumn("is_last", is_last)
     return _write(marked.sortWithinPartitions("s3_key", *order), folder)
 
 
-def _write(texts: DataFrame, folder: Folder) -> int:
+def write_files(files: DataFrame, folder: Folder, render: Callable[[bytes], bytes] = bytes) -> int:
+    """Like `write_lines`, without a shuffle, for rows whose text `render` makes a whole file of."""
+    return _write(files.withColumn("is_last", F.lit(True)), folder, render)
+
+
+def _write(texts: DataFrame, folder: Folder, render: Callable[[bytes], bytes] = bytes) -> int:
     """Write rows (s3_key, text, is_last), of which those of a file are neighbours in a partition.
 
     To Python a failing task can look like the end of its input, so only `is_last` ends a file.
     """
-    scheme, _, location = folder.uri.partition(":")
-    arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
+    connect = _connector(folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if scheme == "file":
-            filesystem, root = arrow_fs.LocalFileSystem(), location
-        else:
-            filesystem, root = arrow_fs.FileSystem.from_uri(arrow_uri)
+        filesystem, root = connect()
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         written = 0
         for key, pieces in groupby(rows, key=lambda row: row[0].as_py()):
@@ -59,7 +129,7 @@ def _write(texts: DataFrame, folder: Folder) -> int:
             filesystem.create_dir(parent)
             with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
                 for _, text, is_last in pieces:
-                    stream.write(text.as_buffer())
+                    stream.write(render(text.as_buffer().to_pybytes()))
                     stream.write(b"\n")
                     is_whole = is_last.as_py()
             if not is_whole:
@@ -71,6 +141,19 @@ def _write(texts: DataFrame, folder: Folder) -> int:
 
     key = F.col("s3_key")
     refusal = F.raise_error(F.concat(F.lit("Unsafe file key: "), key))
-    safe_key = F.when(key.rlike(_UNSAFE_KEY), refusal).otherwise(key).alias("s3_key")
+    safe_key = F.when(is_safe_key(key), key).otherwise(refusal).alias("s3_key")
     counts = texts.select(safe_key, "text", "is_last").mapInArrow(write_partition, "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0
+
+
+def _connector(folder: Folder) -> Callable[[], tuple[arrow_fs.FileSystem, str]]:
+    """A function that gives a task the folder's file system and its path there."""
+    scheme, _, location = folder.uri.partition(":")
+    arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
+
+    def connect() -> tuple[arrow_fs.FileSystem, str]:
+        if scheme == "file":
+            return arrow_fs.LocalFileSystem(), location
+        return arrow_fs.FileSystem.from_uri(arrow_uri)
+
+    return connect

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydock.schemas import DATA_TABLES, STUDIES
+from studydock.schemas import DATA_TABLES
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset
 from studydock.store import studies, summaries
@@ -25,7 +25,7 @@ def delete_studies_cascade(
     """Write the nine tables without some studies, by default the withdrawn ones, or their rows."""
     before = studies.attach_store(Dataset(spark, data_dir), store).snapshot()
     if nct_ids is None:
-        nct_ids = before.read(STUDIES.name).where(F.col("overall_status") == "WITHDRAWN")
+        nct_ids = studies.withdrawn_studies(before)
     names = [table.name for table in DATA_TABLES]
     after = studies.delete_studies(before, nct_ids).compact(names).commit()
     counts = summaries.row_counts(names, rows_before=before.read, rows_after=after.read)

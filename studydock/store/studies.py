@@ -13,6 +13,8 @@ from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset, Tables
 from studydock.store.versioned import Segment, Snapshot, Store
 
+_PER_STUDY = [table.name for table in (*DATA_TABLES, STUDY_SOURCES)]
+
 
 def open_store(spark: SparkSession, path: str) -> Store:
     """The study store at the path, whether or not it has been created."""
@@ -26,6 +28,12 @@ def create_store(spark: SparkSession, path: str, rows: Tables | None = None) ->
     return store
 
 
+def upgraded(store: Store) -> Snapshot:
+    """The newest state of an existing store, after adding any tables that it does not have yet."""
+    state = store.snapshot()
+    return store.create() if store.tables.keys() - state.segments else state
+
+
 def attach_store(dataset: Dataset, path: str | None = None) -> Store:
     """Create a store that starts from exported tables without copying or ever changing them.
 
@@ -73,7 +81,19 @@ def upsert_studies(state: Snapshot, incoming: DataFrame, loaded_at: datetime) ->
     return state.upsert(rows, keys=incoming.select("nct_id"))
 
 
+def withdrawn_studies(tables: Tables) -> DataFrame:
+    """The studies that were called off before they began."""
+    return tables.read(STUDIES.name).where(F.col("overall_status") == "WITHDRAWN")
+
+
 def delete_studies(state: Snapshot, nct_ids: DataFrame) -> Snapshot:
-    """A draft without the given studies and their child rows."""
-    names = [table.name for table in (*DATA_TABLES, STUDY_SOURCES)]
-    return state.delete(names, nct_ids.select("nct_id"))
+    """A draft without the given studies and their child rows; other ids remove nothing."""
+    stored = state.read(STUDIES.name).join(nct_ids.select("nct_id"), "nct_id", "left_semi")
+    return state.delete(_PER_STUDY, stored.select("nct_id"))
+
+
+def restore_studies(state: Snapshot, earlier: Snapshot, nct_ids: DataFrame) -> Snapshot:
+    """A draft in which the given studies are as in an earlier state, or absent if they were."""
+    keys = nct_ids.select("nct_id")
+    rows = {name: earlier.read(name).join(keys, "nct_id", "left_semi") for name in _PER_STUDY}
+    return state.upsert(rows, keys)

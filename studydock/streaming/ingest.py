@@ -14,43 +14,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studydock.load import ledger
 from studydock.load.staging import Order, stage
+from studydock.operators.frames import key_range
 from studydock.records.lines import KEYLESS, RECORD, is_kind
-from studydock.schemas import LEDGER, STREAMED_LINES, STUDY_SOURCES
+from studydock.schemas import LEDGER, LOAD_WARNINGS, STREAMED_LINES, STUDY_SOURCES
 from studydock.sources.landing import LandingTable
 from studydock.sources.scratch import Scratch
-from studydock.store.studies import upsert_studies
+from studydock.store.studies import upgraded, upsert_studies
 from studydock.store.versioned import Store
-from studydock.streaming import runner
+from studydock.streaming import runner, skipped
 
 
 def start(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Follow a stream of landed lines, or resume doing so, loading them into an existing store."""
+    upgraded(store)
     return runner.start(lines, store, partial(ingest_batch, store), interval)
 
 
 def ingest_batch(store: Store, lines: DataFrame, scratch: Scratch) -> None:
-    """Commit one batch's studies, child rows and ledger entries together."""
+    """Commit one batch's studies, child rows, ledger entries and warnings together.
+
+    Of the store's history it reads only the range of files and studies that the batch spans.
+    """
     state, now = store.snapshot(), datetime.now(UTC)
     streamed = state.read(STREAMED_LINES.name)
     # A file that the stream itself entered in the ledger may still have lines on their way.
     finished = state.read(LEDGER.name).join(streamed, "s3_key", "left_anti")
     pending = ledger.pending_lines(LandingTable(lines), finished, scratch)
     staged = stage(pending, Order.ARRIVAL, scratch)
-    valid = staged.lines.where(is_kind(RECORD, KEYLESS))
-    if valid.isEmpty():
+    if staged.lines.isEmpty():
         return
 
+    warnings = skipped.raise_warnings(state, staged.lines, scratch)
     newer = scratch.materialize(_newer(staged.studies, state.read(STUDY_SOURCES.name)))
-    blocks = _record_bitmaps(valid, streamed)
+    blocks = _record_bitmaps(staged.lines.where(is_kind(RECORD, KEYLESS)), streamed)
     counts = blocks.groupBy("s3_key").agg(F.sum(F.bit_count("record_bits")).alias("records"))
-    draft = upsert_studies(state, newer, now).upsert({STREAMED_LINES.name: blocks})
-    ledger.mark(draft, counts, now).commit()
+    draft = upsert_studies(state, newer, now)
+    entries = ledger.entries(counts, now)
+    draft.upsert(
+        {STREAMED_LINES.name: blocks, LOAD_WARNINGS.name: warnings, LEDGER.name: entries}
+    ).commit()
 
 
 def _newer(studies: DataFrame, sources: DataFrame) -> DataFrame:
     """The studies whose record landed after the one that the store has, if it has any."""
     arrival = F.struct(*Order.ARRIVAL.columns())
-    stored = sources.join(studies, "nct_id", "left_semi").select("nct_id", arrival.alias("stored"))
+    nearby = sources.where(key_range(studies, "nct_id"))
+    stored = nearby.join(studies, "nct_id", "left_semi").select("nct_id", arrival.alias("stored"))
     is_newer = F.col("stored").isNull() | (arrival > F.col("stored"))
     return studies.join(stored, "nct_id", "left").where(is_newer).drop("stored")
 
@@ -58,6 +67,7 @@ def _newer(studies: DataFrame, sources: DataFrame) -> DataFrame:
 def _record_bitmaps(lines: DataFrame, streamed: DataFrame) -> DataFrame:
     """All blocks of the files that have lines in this batch, with the batch's records added."""
     bit = F.when(is_kind(RECORD), runner.bit_of("line_no")).otherwise(0).alias("record_bits")
-    earlier = streamed.join(lines.select("s3_key").distinct(), "s3_key", "left_semi")
+    nearby = streamed.where(key_range(lines, "s3_key"))
+    earlier = nearby.join(lines.select("s3_key").distinct(), "s3_key", "left_semi")
     blocks = lines.select("s3_key", runner.block_of("line_no").alias("block"), bit).union(earlier)
     return blocks.groupBy(*STREAMED_LINES.key).agg(F.bit_or("record_bits").alias("record_bits"))

@@ -6,12 +6,13 @@ have come since; without one it starts afresh under the shared checkpoint folder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studydock.schemas import LOCATIONS
+from studydock.schemas import LEDGER, LOAD_WARNINGS, LOCATIONS
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset
 from studydock.store import summaries
 from studydock.store.studies import attach_store
-from studydock.streaming import ingest, monitors, readiness
+from studydock.store.versioned import Store
+from studydock.streaming import ingest, monitors, readiness, skipped
 from studydock.streaming.totals import LiveTotals
 
 
@@ -27,6 +28,15 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, state: str | None =
     return summaries.with_child_counts(studies, after, LOCATIONS)
 
 
+def stream_load_warnings(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Report, as they arrive, the lines and files that the streaming load passes over."""
+    dataset = Dataset(spark, data_dir)
+    store = Store(spark, state or Scratch(spark).path("state"), [LOAD_WARNINGS])
+    lines = dataset.stream("landing_lines")
+    skipped.start(lines, dataset.read(LEDGER.name), store).awaitTermination()
+    return skipped.read(store.snapshot())
+
+
 def stream_status_breakdown(
     spark: SparkSession, data_dir: str, state: str | None = None
 ) -> DataFrame:

@@ -78,7 +78,7 @@ def _weekly_counts(blocks: DataFrame) -> DataFrame:
 
 # Studies per current status, which is that of the record that landed last.
 STATUS_BREAKDOWN = LiveTotals(
-    Table("current_statuses", {"nct_id": "string", "overall_status": "string"}),
+    Table("current_statuses", {"nct_id": "string", "overall_status": "string"}, sort=("nct_id",)),
     Table("status_counts", {"label": "string", "value": "bigint"}, key=("label",)),
     _current_statuses,
     _status_counts,
@@ -96,7 +96,8 @@ LANDING_HEALTH = LiveTotals(
             "record_bits": "bigint",
             "rejected_bits": "bigint",
         },
-        key=("hour_start", "s3_key", "block"),
+        key=("s3_key", "hour_start", "block"),
+        sort=("s3_key",),
     ),
     Table(
         "hours",
@@ -118,7 +119,8 @@ REPORT_USAGE = LiveTotals(
     Table(
         "daily_calls",
         {"day": "timestamp", "query_name": "string", "block": "bigint", "call_bits": "bigint"},
-        key=("day", "query_name", "block"),
+        key=("block", "day", "query_name"),
+        sort=("block",),
     ),
     Table(
         "weeks",

@@ -8,19 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studydock.extract.manifests import read_manifests
 from studydock.functions.keys import MANIFEST_NAME
+from studydock.operators.frames import key_range
 from studydock.schemas import LANDING_LINES, Table
 from studydock.sources.scratch import Scratch
 from studydock.store.versioned import Store
 from studydock.streaming import runner
+from studydock.streaming.totals import stored_rows
 
 # A row per line of a manifest, and a row with a null line_no and its last arrival per file.
-SEEN = Table("seen", LANDING_LINES.columns, key=LANDING_LINES.key)
+SEEN = Table("seen", LANDING_LINES.columns, key=LANDING_LINES.key, sort=("s3_key",))
 
 # A row per readable manifest and file that it waits for, and an unlisted one for itself.
 AWAITED = Table(
     "awaited",
     {"manifest_key": "string", "s3_key": "string", "listed": "boolean"},
     key=("manifest_key",),
+    sort=("manifest_key",),
 )
 
 READINESS = Table(
@@ -61,11 +64,12 @@ def _store(spark: SparkSession, path: str) -> Store:
 def _apply(store: Store, batch: DataFrame, scratch: Scratch) -> None:
     """Reread the manifests that gained lines; recount those and the ones that gained files."""
     changed = scratch.materialize(batch)
+    in_batch = key_range(changed, "s3_key")
     draft = store.snapshot().upsert({SEEN.name: changed})
     seen, is_line = draft.read(SEEN.name), F.col("line_no").isNotNull()
 
     grown = changed.where(is_line).select("s3_key").distinct()
-    manifests = read_manifests(seen.where(is_line).join(grown, "s3_key", "left_semi"))
+    manifests = read_manifests(seen.where(is_line & in_batch).join(grown, "s3_key", "left_semi"))
     lists = manifests.where("readable").selectExpr(
         "manifest_key", "coalesce(s3_key, manifest_key) AS s3_key", "s3_key IS NOT NULL AS listed"
     )
@@ -73,12 +77,12 @@ def _apply(store: Store, batch: DataFrame, scratch: Scratch) -> None:
     draft = draft.upsert({AWAITED.name: lists}, reread)
 
     awaited = draft.read(AWAITED.name)
-    served = awaited.join(changed, "s3_key", "left_semi").select("manifest_key")
-    affected = reread.unionByName(served).distinct()
+    served = awaited.where(in_batch).join(changed, "s3_key", "left_semi").select("manifest_key")
+    affected = scratch.materialize(reread.unionByName(served).distinct())
+    wanted = stored_rows(draft, AWAITED, affected)
     waiting = F.count_if(F.col("landed_at").isNull())
     readiness = (
-        awaited.join(affected, "manifest_key", "left_semi")
-        .join(seen.where(~is_line), "s3_key", "left")
+        wanted.join(seen.where(~is_line & key_range(wanted, "s3_key")), "s3_key", "left")
         .groupBy("manifest_key")
         .agg(
             F.count_if("listed").alias("files_listed"),

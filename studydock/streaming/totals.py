@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studydock.operators.frames import union, with_keys
+from studydock.operators.frames import key_range, union, with_keys
 from studydock.schemas import Table
 from studydock.sources.scratch import Scratch
-from studydock.store.versioned import Store
+from studydock.store.versioned import Snapshot, Store
 from studydock.streaming import runner
 
 
@@ -55,14 +55,20 @@ class LiveTotals:
         """
         state, key = store.snapshot(), self.totals.key
         amounts = [name for name in self.totals.columns if name not in key]
-        replaced = with_keys(state.read(self.facts.name), changed, self.facts.key)
+        replaced = stored_rows(state, self.facts, changed)
         taken_back = self.contributions(replaced).withColumns({it: -F.col(it) for it in amounts})
 
         def summed(*frames: DataFrame) -> DataFrame:
             return union(frames).groupBy(*key).agg(*(F.sum(it).alias(it) for it in amounts))
 
         moves = scratch.materialize(summed(self.contributions(changed), taken_back))
-        moved = summed(moves, with_keys(state.read(self.totals.name), moves, key))
+        moved = summed(moves, stored_rows(state, self.totals, moves))
         remaining = moved.where(" OR ".join(f"{it} != 0" for it in amounts))
         draft = state.upsert({self.facts.name: changed})
         draft.upsert({self.totals.name: remaining}, keys=moves.select(*key)).commit()
+
+
+def stored_rows(state: Snapshot, table: Table, batch: DataFrame) -> DataFrame:
+    """The table's rows with the batch's keys, read within its range of the first key column."""
+    nearby = state.read(table.name).where(key_range(batch, table.key[0]))
+    return with_keys(nearby, batch, table.key)

@@ -22,10 +22,20 @@ def frame(spark: SparkSession, ddl: str, data) -> DataFrame:
 
 
 def write_dataset(folder: Path, **tables) -> str:
-    """Write a dataset with the given rows; all other tables are empty."""
+    """Write a dataset with the given rows; all other tables are empty, or absent if None."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in schemas.EXPORTED_TABLES:
-        write_rows(folder / f"{table.name}.parquet", table, tables.get(table.name, []))
+        if (data := tables.get(table.name, [])) is not None:
+            write_rows(folder / f"{table.name}.parquet", table, data)
+    return str(folder)
+
+
+def deliver(folder: Path, *files: list[tuple]) -> str:
+    """Add one wave of landed lines to a dataset."""
+    waves = folder / "landing_lines.parquet"
+    waves.mkdir(exist_ok=True)
+    path = waves / f"wave_{len(list(waves.iterdir()))}.parquet"
+    write_rows(path, schemas.LANDING_LINES, [row for file in files for row in file])
     return str(folder)
 
 

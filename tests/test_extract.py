@@ -5,16 +5,17 @@ import json
 import pytest
 
 from studydock import schemas
-from studydock.extract import audits, manifests, pages, scope
+from studydock.extract import audits, jobs, manifests, pages, runs, scope
 from studydock.extract.repage import repage
 from studydock.load.loader import Loader
 from studydock.plans.refresh import refresh
 from studydock.quality.reconcile import manifest_reconciliation
+from studydock.records.lines import file_scan
 from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder, LandingTable
 from studydock.sources.tables import Dataset
 from studydock.store.studies import create_store
-from tests.build import NOON, bag, file_lines, frame, landed, record, rows, study
+from tests.build import NOON, bag, file_lines, frame, landed, record, rows, study, write_dataset
 
 ODD_ENTRIES = [
     {"z": 12.0, "a": "x\ny\N{LINE SEPARATOR}é", "new": [{}]}, None, 'a "text"', 1.0, [2.0]
@@ -194,3 +195,92 @@ def test_a_repaged_run_is_complete_and_loads_like_all_files(
 def test_the_page_size_is_checked(spark, small_data, tmp_path, page_size):
     with pytest.raises(ValueError, match="page size"):
         repage(Dataset(spark, small_data).landing_lines(), Folder(spark, tmp_path), page_size)
+
+
+def refreshed(spark, folder, *logs):
+    """The landing area and the state of a new store after a refresh with each log."""
+    store, landing = create_store(spark, folder / "store"), Folder(spark, folder / "landing")
+    for log in logs:
+        refresh(frame(spark, schemas.API_PAGES.ddl, log), landing, store, "raw")
+    return LandingFolder(landing), store.snapshot()
+
+
+def test_a_record_with_a_huge_string_lands_and_loads_and_its_run_finishes(spark, tmp_path):
+    huge = record("B", descriptionModule={"briefSummary": "x" * 25_000_000})
+    log = [call("r", 1, [record("A")], "t"), call("r", 2, [huge], "t"), call("r", 3, [record("C")])]
+    area, state = refreshed(spark, tmp_path, log)
+    assert rows(state.read("studies").selectExpr("nct_id", "length(brief_summary)")) == bag(
+        ("A", None), ("B", 25_000_000), ("C", None)
+    )
+    assert rows(file_scan(area.lines()), "records", "malformed") == bag(*[(1, 0)] * 3)
+    assert json.loads((tmp_path / "landing/raw/r/manifest.json").read_text())["total_pages"] == 3
+
+
+def test_entries_keep_their_own_text_and_a_bad_run_id_costs_only_its_run(spark, tmp_path, caplog):
+    entries = ['{"a": 0.12345678901234567890123, "b":1e400}', '"\\\\"', '["\\"],\\u00e9"]', "-0.0"]
+    opening = '{"studies": [0], "x": {"studies": [1]}, "stud\\u0069es" : ['
+    body = opening + " ,\n".join(entries) + "]}"
+    refreshed(spark, tmp_path, [call(run, 1, body=body) for run in ("12:00", "..")])
+    written = files_under(tmp_path / "landing")
+    assert written.keys() == {"raw/12:00/page_0001.ndjson", "raw/12:00/manifest.json"}
+    assert written["raw/12:00/page_0001.ndjson"].splitlines() == entries
+    assert "Run ..: page 1 is not landed" in caplog.text
+
+
+def test_a_page_that_is_answered_again_is_landed_and_loaded_again(spark, tmp_path):
+    first = [
+        call("r", 1, [record("back", "PAGE 1")], "t"),
+        call("r", 2, [record(it, "FIRST") for it in ("A", "gone", "back", "later")], "t"),
+        call("r", 3, [record("later", "PAGE 3")], "t"),
+    ]
+    again = call("r", 2, [record(it, "SECOND") for it in ("A", "B", "later")], "t", attempt=2)
+    full = [*first, again, call("r", 4, [record("C", "PAGE 4")])]
+    area, state = refreshed(spark, tmp_path, first, full, first)
+    assert rows(state.read("studies"), "nct_id", "overall_status") == bag(
+        ("back", "PAGE 1"), ("A", "SECOND"), ("B", "SECOND"), ("later", "PAGE 3"), ("C", "PAGE 4")
+    )
+    assert rows(manifest_reconciliation(area.lines()), "complete") == bag((True,))
+
+
+def test_a_new_answer_that_ends_the_run_withdraws_the_later_pages(spark, tmp_path):
+    first = [call("r", 1, [record("A")], "t"), call("r", 2, [record("B")], "t")]
+    full = [*first, call("r", 1, [], attempt=2)]
+    _, state = refreshed(spark, tmp_path, first, full)
+    assert state.read("studies").isEmpty()
+    assert refreshed(spark, tmp_path, full)[1].version == state.version
+
+
+def test_runs_resume_from_their_saved_state_alone(spark, extraction, tmp_path, caplog):
+    landing = Folder(spark, tmp_path / "landing")
+    state = runs.start(extraction, landing, manifests.Origin("https://s.example/", "b"))
+    state = runs.advance(state, extraction, landing, f"{tmp_path}/1", last_page=1)
+    assert ("done", "1999", "t", 2, 2) in rows(
+        state, "run_id", "start_year", "page_token", "page_num", "total_records"
+    )
+    folder = tmp_path / "landing/raw/done"
+    for name in ("page_0001.ndjson", "stray.ndjson"):
+        (folder / name).write_text("left alone")
+
+    elsewhere = pages.trace(extraction.calls, "another/prefix")
+    state = runs.advance(state, elsewhere, landing, f"{tmp_path}/2")
+    assert rows(state, "run_id", "status", "files", "warnings") == bag(
+        ("done", "completed", 3, 1),
+        ("gap", "open", 1, 1),
+        ("nothing", "failed", 0, 0),
+        ("failed", "open", 0, 0),
+    )
+    assert (folder / "page_0001.ndjson").read_text() == "left alone"
+    manifest = json.loads((folder / "manifest.json").read_text())
+    assert (manifest["api_base_url"], manifest["s3_bucket"]) == ("https://s.example/", "b")
+    assert manifest["files"][2:] == ["raw/done/page_0004.ndjson", "raw/done/stray.ndjson"]
+    assert caplog.text.count("Run gap: the start year '20x0' is invalid") == 1
+    assert caplog.text.count("Run done: page 2 is empty") == 1
+
+
+def test_the_restart_state_carries_filter_and_origin(spark, tmp_path):
+    data = write_dataset(tmp_path / "data", api_pages=[call("r", 1, [{}], "next", year="2021")])
+    jobs.extract_resume_points(spark, data, f"{tmp_path}/state", f"{tmp_path}/landing")
+    (state,) = spark.read.json(f"{tmp_path}/state").collect()
+    assert state.query_filter.endswith("RANGE[2021-01-01,MAX]")
+    assert (state.start_year, state.page_token, state.prefix) == ("2021", "next", "registry/raw/")
+    assert state.bucket == f"file:{tmp_path}/landing"

@@ -8,10 +8,11 @@ import pytest
 from studydock.load import outcomes
 from studydock.load.loader import Loader, NoDataFiles
 from studydock.load.staging import Order
-from studydock.sources.landing import LandingTable
+from studydock.sources.filesystem import Folder
+from studydock.sources.landing import LandingFolder, LandingTable
 from studydock.sources.tables import Dataset
 from studydock.store.studies import attach_store
-from tests.build import NOON, bag, file_lines, landed, record, rows, write_dataset
+from tests.build import NOON, as_line, bag, file_lines, landed, record, rows, write_dataset
 
 EARLIER = NOON - timedelta(days=30)
 KNOWN, FIRST, SECOND = (f"raw/{it}/page_0001.ndjson" for it in ("r0", "r1", "r2"))
@@ -160,3 +161,18 @@ def test_page_order_goes_by_number_and_key_order_by_text(spark, loader, order, w
     files = (file_lines(f"raw/r/page_{it}.ndjson", record("x", it)) for it in ("9999", "10000"))
     replace(loader, landing=LandingTable(landed(spark, *files)), order=order).run("all")
     assert ("x", winner) in stored(loader, "studies", "nct_id", "overall_status")
+
+
+def test_empty_and_hidden_files_of_a_folder_are_seen(spark, loader, tmp_path):
+    run = tmp_path / "landing/raw/r"
+    run.mkdir(parents=True)
+    (run / "empty.ndjson").touch()
+    for name in ("_page", ".page", "a:b"):
+        (run / f"{name}.ndjson").write_text(as_line(record(name, "HIDDEN")) + "\n")
+    loader = replace(loader, landing=LandingFolder(Folder(spark, tmp_path / "landing")))
+    empty = ("raw/r/empty.ndjson", "skipped", "Empty file", None)
+    assert rows(outcomes.file_report(loader.run("file", key=empty[0]))) == bag(empty)
+    assert rows(outcomes.file_report(loader.run("all"))) == bag(
+        empty, *((f"raw/r/{name}.ndjson", "ok", None, 1) for name in ("_page", ".page", "a:b"))
+    )
+    assert stored(loader, "studies", "overall_status")[("HIDDEN",)] == 3

@@ -64,14 +64,21 @@ def test_large_files_are_split_between_tasks_and_keep_their_line_numbers(
     assert rows(area.lines(), "s3_key", "line_no", "line") == lines_of(*FILES)
 
 
-@pytest.mark.parametrize(("files", "folders"), [(32, 32), (1, 32), (1, 1)])
-def test_only_the_wanted_files_are_read(spark, area, monkeypatch, files, folders):
-    monkeypatch.setattr(landing, "MAX_NAMED_FILES", files)
-    monkeypatch.setattr(landing, "MAX_NAMED_FOLDERS", folders)
+@pytest.mark.parametrize("files_per_scan", [100, 1])
+def test_only_the_wanted_files_are_read(spark, area, monkeypatch, files_per_scan):
+    monkeypatch.setattr(landing, "FILES_PER_SCAN", files_per_scan)
     wanted = frame(spark, "s3_key string", [(key,) for key in DATA_KEYS[:2]])
     assert rows(area.lines_of(wanted), "s3_key", "line_no", "line") == lines_of(*DATA_KEYS[:2])
 
 
+def test_no_number_of_wanted_files_opens_another(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"{number}.ndjson").write_text("{}")
+    wanted = spark.range(33).selectExpr("id || '.ndjson' AS s3_key")
+    lines = LandingFolder(Folder(spark, tmp_path)).lines_of(wanted)
+    assert len(lines.inputFiles()) == lines.count() == 33
+
+
 def test_lines_are_written_in_order_under_exact_names(spark, tmp_path, many_partitions):
     lines = [(f"run/{n % 3}.txt", -n, f"é{n}") for n in range(30)]
     texts = frame(spark, "s3_key string, place int, text string", lines)
@@ -111,7 +118,7 @@ def test_a_retried_task_writes_each_file_once_and_whole(spark, tmp_path, setting
     assert rows(written, "s3_key", "line") == rows(lines, "s3_key", "text")
 
 
-@pytest.mark.parametrize("key", ["../outside", "/absolute", "a//b", "run/_hidden"])
+@pytest.mark.parametrize("key", ["../outside", "/absolute", "a//b", "run/./x", "run/"])
 def test_unsafe_keys_are_refused(spark, tmp_path, key):
     texts = frame(spark, "s3_key string, text string", [(key, "x")])
     with pytest.raises(Exception, match="Unsafe file key"):

@@ -8,15 +8,17 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from studydock import schemas, sqltext
+from studydock import sqltext
+from studydock.sources import landing, textfiles
 from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder
 from studydock.sources.scratch import Scratch
 from studydock.store.studies import create_store
 from studydock.store.versioned import Snapshot
-from studydock.streaming import ingest, jobs
-from tests.build import NOON, as_line, bag, file_lines, landed, record, rows, write_rows
+from studydock.streaming import ingest, jobs, runner, skipped
+from tests.build import NOON, as_line, bag, deliver, file_lines, landed, record, rows
 from tests.compare import assert_matches_sql
 
 LATER = NOON + timedelta(days=20)
@@ -29,6 +31,7 @@ LATER = NOON + timedelta(days=20)
         (jobs.stream_status_breakdown, "landing_lines"),
         (jobs.stream_landing_health, "landing_lines"),
         (jobs.stream_run_readiness, "landing_lines"),
+        (jobs.stream_load_warnings, "landing_lines"),
         (jobs.stream_report_usage, "query_requests"),
     ],
 )
@@ -59,15 +62,6 @@ def test_shuffled_and_repeated_waves_with_a_crash(
         assert_matches_sql(job(spark, str(data), state), data, sqltext.statement(job.__name__))
 
 
-def deliver(folder, *files) -> str:
-    """Add one wave of landed lines to a dataset."""
-    waves = folder / "landing_lines.parquet"
-    waves.mkdir(exist_ok=True)
-    path = waves / f"wave_{len(list(waves.iterdir()))}.parquet"
-    write_rows(path, schemas.LANDING_LINES, [row for file in files for row in file])
-    return str(folder)
-
-
 def test_a_study_leaves_its_old_status_and_an_emptied_status_goes(spark, tmp_path):
     def counts_after(*files):
         return rows(jobs.stream_status_breakdown(spark, deliver(tmp_path, *files), f"{tmp_path}/s"))
@@ -121,3 +115,48 @@ def test_real_files_load_once_as_they_appear(spark, tmp_path):
     assert rows(state.read("processed_files"), "s3_key") == bag(
         ("raw/run/page_1.ndjson",), ("raw/run/page_2.ndjson",)
     )
+
+
+def test_the_streaming_load_warns_and_withdraws_a_warning(spark, tmp_path, caplog):
+    store = create_store(spark, tmp_path)
+    # Made-up corrupted lines.
+    lines = file_lines("p.ndjson", "torn{", " ", "[]", "torn again")
+
+    def warnings_after(batch):
+        with Scratch(spark) as scratch:
+            ingest.ingest_batch(store, landed(spark, batch), scratch)
+        return rows(skipped.read(store.snapshot()), "line_no", "warning")
+
+    assert warnings_after(lines[:2]) == bag((1, "malformed_json"), (0, "empty_file"))
+    assert "Skipping p.ndjson:1: malformed_json." in caplog.text
+    assert "Skipping p.ndjson: empty_file." in caplog.text
+    assert warnings_after(lines[:3]) == bag((1, "malformed_json"), (3, "missing_key"))
+    assert (0, "empty_file") not in warnings_after(lines[3:])
+
+
+def test_a_large_streamed_file_is_split_between_tasks(
+    spark, tmp_path, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(textfiles, "READ_BYTES", 7)
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/large").write_text("".join(f"liné {n}\n" for n in range(1, 1001)))
+    (tmp_path / "landing/small").write_text("liné 1")
+    lines = LandingFolder(Folder(spark, tmp_path / "landing")).stream()
+    seen = []
+
+    def collect(batch, _scratch):
+        seen.extend(batch.withColumn("task", F.spark_partition_id()).collect())
+
+    runner.start(lines, create_store(spark, tmp_path / "store"), collect).awaitTermination()
+    assert sorted(row.line_no for row in seen) == [1, *range(1, 1001)]
+    assert all(row.line == f"liné {row.line_no}" for row in seen)
+    assert len({row.task for row in seen if row.s3_key == "large"}) > 3
+
+
+def test_state_partitions_on_a_cluster_do_not_follow_its_present_size(spark, monkeypatch):
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(name)
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    with runner._stream_defaults(session):
+        assert session.conf.get(name) == "200"
