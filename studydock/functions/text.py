@@ -18,6 +18,9 @@ _PLAIN_LETTERS = {
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
+# In shorter names one letter tells things apart, as in acronyms.
+MIN_LENGTH_FOR_SLIPS = 10
+
 
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
@@ -41,3 +44,23 @@ def simplify(text: Column | str) -> Column:
     plain = F.when(F.octet_length(text) == F.length(text), lowered).otherwise(folded)
     joined = F.regexp_replace(plain, r"['\u2019\u0300-\u036f]", "")
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def near_forms(name: Column) -> Column:
+    """Hashes of the name and of the name less any one letter; names a slip apart share one.
+
+    Digits are never taken out, as Site 12 is not a slip for Site 13, nor letters of a short name.
+    """
+
+    def without(place: Column) -> Column:
+        stays = (place == 0) | F.substr(name, place, F.lit(1)).between("0", "9")
+        return F.xxhash64(F.when(stays, name).otherwise(F.overlay(name, F.lit(""), place, 1)))
+
+    places = F.when(F.length(name) >= MIN_LENGTH_FOR_SLIPS, F.length(name)).otherwise(0)
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), places), without))
+
+
+def is_near(name: Column, other: Column) -> Column:
+    """For names that share one of their `near_forms`: whether at most one slip separates them."""
+    same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(other, ""))
+    return (F.levenshtein(name, other, 1) >= 0) | same_letters

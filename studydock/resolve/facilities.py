@@ -1,15 +1,21 @@
 """Find the distinct facilities behind the free-text sites of studies.
 
-Sites with the same name are one facility if a chain of shared points, postal codes or towns
-connects them, so a missing code or a wrong point does not split a facility. A site without a
-telling name joins the only facility at its point or postal code. Failing that, it forms an unnamed
-facility with the other such sites at its point, postal code or town, whichever is known first.
+Named sites are one facility if a chain of firm links connects them: nearly the same name at one
+point, or the same name at one full address or in one town. So a missing code or a wrong point does
+not split a facility, and namesakes elsewhere stay apart. A group without any point then joins the
+best facility of nearly its name that contradicts no part of its address.
+
+A site without a telling name joins the only facility at its point or postal code. Failing that, it
+forms an unnamed facility with the other such sites at its point, postal code or town, whichever is
+known first.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydock.functions.text import non_empty, simplify, strip
+from studydock.functions.text import is_near, near_forms, non_empty, simplify, strip
 from studydock.operators.frames import most_common
 from studydock.operators.graph import connected_components
 from studydock.operators.proximity import is_on_globe
@@ -41,8 +47,13 @@ PLACEHOLDER_WORDS = (
     "ward",
 )
 
-# Points are compared to this many decimal places, about ten metres.
-POINT_PRECISION = 4
+# Points are compared to this many decimal places, about a hundred metres.
+POINT_PRECISION = 3
+
+# Spellings that are one word in a name.
+VARIANT_SPELLINGS = {"centre": "center", "clinics": "clinic", "sued": "sud", "saint": "st"}
+
+_ADDRESS = ("code", "city", "country")
 
 
 def resolve(locations: DataFrame) -> DataFrame:
@@ -61,7 +72,7 @@ def resolve(locations: DataFrame) -> DataFrame:
                 *_places(),
             )
         )
-        named = scratch.materialize(_by_name(variants.where(F.col("name").isNotNull())))
+        named = scratch.materialize(_by_name(variants.where(F.col("name").isNotNull()), scratch))
         unnamed = _by_place(variants.where(F.col("name").isNull()), named)
         found = named.unionByName(unnamed)
         return materialize(found.select("description", "given.*", "facility_id", "matched_by"))
@@ -120,16 +131,22 @@ def _has_point() -> Column:
 
 
 def _name() -> Column:
+    """The name's letters and digits in one spelling, or null if it tells nothing."""
     name = simplify("facility")
+    for variant, usual in VARIANT_SPELLINGS.items():
+        name = F.replace(name, F.lit(variant), F.lit(usual))
     telling = F.array_except(F.split(name, "[ 0-9]+"), F.lit(["", *PLACEHOLDER_WORDS]))
-    return F.when(F.size(telling) > 0, name)
+    return F.when(F.size(telling) > 0, F.replace(name, F.lit(" ")))
 
 
 def _places() -> list[Column]:
     """The parts of a site's place in comparable form, each null if it is not known."""
-    point = (F.round(it, POINT_PRECISION) for it in ("latitude", "longitude"))
+    coordinates = [F.round(it, POINT_PRECISION) for it in ("latitude", "longitude")]
+    # The smaller coordinate comes first, so that a point equals its swapped self.
+    point = F.concat_ws(" ", F.least(*coordinates), F.greatest(*coordinates))
+    is_point = _has_point() | is_on_globe(F.col("longitude"), F.col("latitude"))
     return [
-        F.when(_has_point(), F.concat_ws(" ", *point)).alias("point"),
+        F.when(is_point, point).alias("point"),
         non_empty(F.replace(simplify("zip"), F.lit(" "))).alias("code"),
         *(non_empty(simplify(it)).alias(it) for it in ("city", "state", "country")),
     ]
@@ -140,22 +157,88 @@ def _anchor(kind: str, *parts: Column | str) -> Column:
     return F.concat(F.lit(kind), *(piece for part in parts for piece in (F.lit("|"), part)))
 
 
-def _by_name(variants: DataFrame) -> DataFrame:
+def _by_name(variants: DataFrame, scratch: Scratch) -> DataFrame:
     """Add facility_id to named variants: the components of the graph that links their anchors."""
     anchors = [
-        _anchor("town", "name", "city", "country"),
-        _anchor("town", "name", "city", "state"),
-        _anchor("postal_code", "name", "code"),
         _anchor("point", "name", "point"),
+        _anchor("address", "name", "code", "city", "country"),
+        _anchor("town", "name", "city", F.coalesce("state", F.lit("")), "country"),
     ]
-    first = F.coalesce(*anchors, F.concat_ws("|", "name", "city", "country"))
-    edges = variants.select(first.alias("a"), F.explode(F.array(*anchors)).alias("b"))
-    components = connected_components(edges.where("a != b").distinct())
-    joined = variants.withColumn("node", first).join(components, "node", "left")
-    facility_id = F.md5(F.coalesce("component", "node")).alias("facility_id")
+    unplaced = F.concat(F.lit("unplaced"), F.to_json(F.struct("name", *_ADDRESS)))
+    nodes = variants.withColumn("node", F.coalesce(*anchors, unplaced))
+    exact = nodes.select(F.col("node").alias("a"), F.explode(F.array(*anchors)).alias("b"))
+    links = exact.union(_slips_at_points(nodes, scratch))
+    firm = scratch.materialize(_contracted(nodes, links, scratch))
+    joined = _contracted(firm, _attachments(firm, scratch), scratch)
+    facility_id = F.md5("node").alias("facility_id")
     return joined.select(*variants.columns, facility_id, F.lit("name").alias("matched_by"))
 
 
+def _contracted(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows with each `node` replaced by its component under the edges (a, b)."""
+    components = connected_components(edges.where("a != b").distinct(), scratch)
+    joined = nodes.join(components, "node", "left")
+    return joined.withColumn("node", F.coalesce("component", "node")).select(*nodes.columns)
+
+
+def _slips_at_points(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges between names at one point that are a slip apart, as stars rather than all pairs."""
+    spellings = (
+        nodes.where("point IS NOT NULL")
+        .groupBy("point", "name", "node")
+        .agg(F.sum("given.sites").alias("sites"))
+    )
+    contested = scratch.materialize(spellings.groupBy("point").count().where("count > 1"))
+    forms = spellings.join(contested, "point", "left_semi").withColumn(
+        "form", F.explode(near_forms(F.col("name")))
+    )
+    leaders = forms.groupBy("point", "form").agg(
+        F.max(F.struct("sites", "name", "node")).alias("leader"), F.count("*").alias("names")
+    )
+    met = forms.join(scratch.materialize(leaders.where("names > 1")), ["point", "form"])
+    return met.where(is_near(F.col("name"), F.col("leader.name"))).select("node", "leader.node")
+
+
+def _attachments(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """At most one edge from each group without a point, to a better placed or larger one.
+
+    A site asks for all the parts of its address that it knows, and offers every selection of them.
+    The same name beats a slip. As each group picks one host, none can join two placed facilities.
+    """
+    standing = F.struct(
+        F.bool_or(F.col("point").isNotNull()).alias("has_point"),
+        F.max(F.size(F.array_compact(F.array(*_ADDRESS)))).alias("parts"),
+        F.sum("given.sites").alias("sites"),
+        "node",
+    )
+    groups = scratch.materialize(nodes.groupBy("node").agg(standing.alias("standing")))
+    sites = nodes.where("code IS NOT NULL OR city IS NOT NULL").join(groups, "node")
+    selections = (it for size in (1, 2, 3) for it in combinations(_ADDRESS, size))
+    places = F.array(*(F.to_json(F.struct(*parts)) for parts in selections))
+    seekers = sites.where("NOT standing.has_point").withColumn("place", F.element_at(places, -1))
+    seekers = scratch.materialize(seekers.select("place", "name", "standing").distinct())
+    offers = (
+        sites.select(F.explode(F.array_distinct(places)).alias("place"), "name", "standing")
+        .join(seekers, "place", "left_semi")
+        .distinct()
+    )
+    form = F.explode(near_forms(F.col("name")))
+    hosts = (
+        offers.withColumn("form", form)
+        .groupBy("place", "form", (F.col("form") == F.xxhash64("name")).alias("is_whole"))
+        .agg(F.max(F.struct("standing", "name")).alias("host"))
+    )
+    preference = F.struct(F.col("name") == F.col("host.name"), "host.standing")
+    return (
+        seekers.withColumn("form", form)
+        .join(scratch.materialize(hosts), ["place", "form"])
+        .where(F.col("host.standing") > F.col("standing"))
+        .where(is_near(F.col("name"), F.col("host.name")))
+        .groupBy(F.col("standing.node").alias("a"))
+        .agg(F.max_by("host.standing.node", preference).alias("b"))
+    )
+
+
 def _by_place(variants: DataFrame, named: DataFrame) -> DataFrame:
     """Add facility_id to the variants that have no telling name."""
     point = _anchor("point", "point")

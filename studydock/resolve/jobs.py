@@ -1,16 +1,18 @@
 """Jobs that resolve a dataset's sponsors and facilities."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studydock.insights.sponsors import scorecard
 from studydock.resolve import facilities, sponsors
+from studydock.sources.scratch import materialize
 from studydock.sources.tables import Dataset
 
 
 def resolve_sponsor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a sponsor's name to its organisation's most used one."""
     read = Dataset(spark, data_dir).read
-    return sponsors.resolve(read("studies"), read("study_sponsors"))
+    return sponsors.resolve(sponsors.stored_mentions(read("studies"), read("study_sponsors")))
 
 
 def resolved_sponsor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,26 @@ def resolve_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the register of distinct facilities, each with its address, sites and studies."""
     locations = Dataset(spark, data_dir).read("study_locations")
     return facilities.register(locations, facilities.resolve(locations))
+
+
+def match_submitted_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each typed site its facility, and say whether the store already has a site there."""
+    read = Dataset(spark, data_dir).read
+    stored, typed = read("study_locations"), read("site_submissions")
+    resolved = facilities.resolve(stored.unionByName(typed, allowMissingColumns=True))
+    known = facilities.assign(stored, resolved).select("facility_id").distinct()
+    flagged = materialize(known.withColumn("in_store", F.lit(True)))
+    matched = facilities.assign(typed, resolved).join(flagged, "facility_id", "left")
+    return matched.select(*typed.columns, "facility_id", "matched_by", "in_store").fillna(False)
+
+
+def match_submitted_sponsors(spark: SparkSession, data_dir: str, dominance: int = 5) -> DataFrame:
+    """Map each typed sponsor name to its organisation's usual spelling, stored or typed.
+
+    Typed names have no class, and far more slips than stored ones, so a lower ratio applies.
+    """
+    read = Dataset(spark, data_dir).read
+    typed = read("sponsor_submissions")
+    stored = sponsors.stored_mentions(read("studies"), read("study_sponsors")).drop("class")
+    resolved = sponsors.resolve(stored.unionByName(typed).withColumn("class", F.lit("")), dominance)
+    return resolved.join(typed.select("name").distinct(), "name", "left_semi")

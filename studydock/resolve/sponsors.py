@@ -8,8 +8,8 @@ separates it; similar names of similar standing stay apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydock.functions.text import simplify, strip
-from studydock.sources.scratch import materialize
+from studydock.functions.text import is_near, near_forms, simplify, strip
+from studydock.sources.scratch import Scratch, materialize
 
 # Legal forms as they read once punctuation has become spaces.
 LEGAL_FORMS = (
@@ -38,9 +38,6 @@ LEGAL_FORMS = (
 # A slip is assumed only if the other name has this many times as many studies.
 DOMINANCE = 20
 
-# In shorter names one letter tells organisations apart, as in acronyms.
-MIN_LENGTH_FOR_SLIPS = 10
-
 
 def name_key(name: Column) -> Column:
     """What is left of a name without its spelling; a name of only punctuation stays as it is."""
@@ -49,38 +46,45 @@ def name_key(name: Column) -> Column:
     return F.when(bare != "", F.replace(bare, F.lit(" "))).otherwise(strip(name))
 
 
-def resolve(studies: DataFrame, sponsors: DataFrame) -> DataFrame:
-    """One row per name of a lead or collaborator, with the organisation that it stands for.
+def stored_mentions(studies: DataFrame, sponsors: DataFrame) -> DataFrame:
+    """The (nct_id, name, class) of all leads and collaborators in the store."""
+    leads = studies.selectExpr("nct_id", "lead_sponsor_name AS name", "lead_sponsor_class AS class")
+    return leads.unionByName(sponsors.select(*leads.columns))
+
+
+def resolve(mentions: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
+    """One row per name among mentions (nct_id, name, class), with the organisation that it means.
 
     canonical_name is the organisation's most used spelling, and `studies` counts the distinct
-    studies under the name. `match` is 'canonical', 'spelling' or 'slip'.
+    studies under the name. `match` is 'canonical', 'spelling' or 'slip'. Only the ratios of the
+    counts matter, so the mapping does not change as they all grow.
     """
-    leads = studies.selectExpr("nct_id", "lead_sponsor_name AS name", "lead_sponsor_class AS class")
-    mentions = leads.unionByName(sponsors.select(*leads.columns)).where(F.col("name").isNotNull())
-    stated_class = F.nullif("class", F.lit("UNKNOWN"))
-    names = materialize(
-        mentions.groupBy("name")
-        .agg(F.count_distinct("nct_id").alias("studies"), F.min(stated_class).alias("class"))
-        .withColumn("key", name_key(F.col("name")))
-    )
+    stated_class, name = F.nullif("class", F.lit("UNKNOWN")), F.col("name")
     # On a tie, mixed case beats capitals and a shorter spelling a longer one.
-    name = F.col("name")
     rank = F.struct(-F.col("studies"), name == F.upper(name), F.length(name), name)
-    keys = materialize(
-        names.groupBy("key").agg(
-            F.min_by("name", rank).alias("spelling"),
-            F.min_by("class", rank).alias("class"),
-            F.sum("studies").alias("weight"),
-        )
-    )
-    resolved = keys.select("key", "spelling").join(_slips(keys), "key", "left")
     match = (
         F.when(F.col("meant").isNotNull(), "slip")
-        .when(F.col("name") == F.col("spelling"), "canonical")
+        .when(name == F.col("spelling"), "canonical")
         .otherwise("spelling")
     )
-    canonical = F.coalesce("meant", "spelling").alias("canonical_name")
-    return names.join(resolved, "key").select("name", canonical, match.alias("match"), "studies")
+    with Scratch(mentions.sparkSession) as scratch:
+        names = scratch.materialize(
+            mentions.where(name.isNotNull())
+            .groupBy("name")
+            .agg(F.count_distinct("nct_id").alias("studies"), F.min(stated_class).alias("class"))
+            .withColumn("key", name_key(name))
+        )
+        keys = scratch.materialize(
+            names.groupBy("key").agg(
+                F.min_by("name", rank).alias("spelling"),
+                F.min_by("class", rank).alias("class"),
+                F.sum("studies").alias("weight"),
+            )
+        )
+        resolved = keys.select("key", "spelling").join(_slips(keys, dominance), "key", "left")
+        canonical = F.coalesce("meant", "spelling").alias("canonical_name")
+        joined = names.join(resolved, "key")
+        return materialize(joined.select("name", canonical, match.alias("match"), "studies"))
 
 
 def with_canonical_names(rows: DataFrame, column: str, resolved: DataFrame) -> DataFrame:
@@ -90,30 +94,24 @@ def with_canonical_names(rows: DataFrame, column: str, resolved: DataFrame) -> D
     return joined.withColumn(column, F.coalesce("canonical_name", column)).select(*rows.columns)
 
 
-def _slips(keys: DataFrame) -> DataFrame:
+def _slips(keys: DataFrame, dominance: int) -> DataFrame:
     """The keys that are a slip, each with the spelling that was `meant`.
 
     Two keys that are one slip apart become equal when at most one letter is taken from each. A
     key is compared only with the most common key of each such bucket, so no pairs are formed.
     """
-    # Digits are never taken out: Site 12 is not a slip for Site 13.
-    shortened = """transform(sequence(0, length(key)), at -> xxhash64(class,
-        if(at = 0 OR substr(key, at, 1) BETWEEN '0' AND '9', key, overlay(key, '', at, 1))))"""
-    buckets = keys.where(F.length("key") >= MIN_LENGTH_FOR_SLIPS).withColumn(
-        "bucket", F.explode(F.array_distinct(F.expr(shortened)))
-    )
+    shortened = F.transform(near_forms(F.col("key")), lambda form: F.xxhash64("class", form))
+    buckets = keys.withColumn("bucket", F.explode(shortened))
     leaders = (
-        buckets.where(F.col("weight") >= DOMINANCE)
+        buckets.where(F.col("weight") >= dominance)
         .groupBy("bucket")
         .agg(F.max(F.struct("weight", "spelling", "key")).alias("leader"))
     )
-    # A name that could itself attract slips is never one, so corrections do not chain.
-    rare = buckets.where(F.col("weight") < DOMINANCE)
-    same_letters = F.sort_array(F.split("key", "")) == F.sort_array(F.split("leader.key", ""))
-    one_slip = (F.levenshtein("key", "leader.key", 1) == 1) | same_letters
-    return (
-        rare.join(leaders, "bucket")
-        .where((F.col("leader.weight") >= DOMINANCE * F.col("weight")) & one_slip)
-        .groupBy("key")
-        .agg(F.max("leader")["spelling"].alias("meant"))
+    is_outweighed = F.col("leader.weight") >= dominance * F.col("weight")
+    suspects = buckets.join(leaders, "bucket").where(
+        is_outweighed & is_near(F.col("key"), F.col("leader.key"))
     )
+    # A name that is itself a slip attracts none, so corrections do not chain.
+    slips = suspects.select(F.col("key").alias("slip"))
+    sound = suspects.join(slips, F.col("leader.key") == F.col("slip"), "left_anti")
+    return sound.groupBy("key").agg(F.max("leader")["spelling"].alias("meant"))

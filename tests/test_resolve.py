@@ -1,14 +1,19 @@
 """Entity resolution on made-up sponsors and sites whose true groups are known."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from decimal import Decimal
+from math import comb
+
+import pytest
 
 from studydock.resolve import jobs
 from tests.build import bag, rows, study, write_dataset
 from tests.compare import connect
 
 
-def test_spellings_and_slips_merge_but_other_organisations_do_not(spark, tmp_path):
+@pytest.mark.parametrize("scale", [1, 100])
+def test_spellings_and_slips_merge_but_other_organisations_do_not(spark, tmp_path, scale):
     # Name, number of studies, class, and the expected canonical name and match.
     names = [
         ("Varelo Médica S.A.", 60, "INDUSTRY", "Varelo Médica S.A.", "canonical"),
@@ -29,19 +34,26 @@ def test_spellings_and_slips_merge_but_other_organisations_do_not(spark, tmp_pat
     mentions = [
         (str(number), "collaborator", name, sponsor_class)
         for name, studies, sponsor_class, *_ in names
-        for number in range(studies)
+        for number in range(studies * scale)
     ]
     leads = [
         study("0", lead_sponsor_name="VARELO MEDICA"), study("1", lead_sponsor_name=names[0][0])
     ]
     data = write_dataset(tmp_path, study_sponsors=mentions * 2, studies=[*leads, study("2")])
     assert rows(jobs.resolve_sponsor_names(spark, data)) == bag(
-        *((name, canonical, match, studies) for name, studies, _, canonical, match in names)
+        *((name, canonical, match, count * scale) for name, count, _, canonical, match in names)
     )
     scorecard = jobs.resolved_sponsor_scorecard(spark, data)
     assert rows(scorecard, "lead_sponsor_name", "studies") == bag(("Varelo Médica S.A.", 2))
 
 
+def test_corrections_do_not_chain(spark, tmp_path):
+    counts = {"Varelo Medica": 400, "Varelo Medika": 20, "Varela Medika": 1}
+    mentions = [(str(n), "lead", name, None) for name in counts for n in range(counts[name])]
+    resolved = jobs.resolve_sponsor_names(spark, write_dataset(tmp_path, study_sponsors=mentions))
+    assert rows(resolved, "canonical_name") == bag(*[("Varelo Medica",)] * 2, ("Varela Medika",))
+
+
 def site(truth: str, facility, city="Lanu", country="Orvenia", code=None, point=(None, None)):
     """A site whose study id names the facility that it truly belongs to."""
     return (truth, facility, None, city, None, country, code, *point)
@@ -57,6 +69,17 @@ SITES = [
     site("north", "Study Site 12", point=(10, 20)),
     site("north", None, code="100"),
     site("namesake", "Sankt Öra Clinic", city="Tobra", point=(30, 40)),
+    site("north", "Sankt Ora Clniic", code="100", point=(10, 20)),
+    site("north", "Sankt Öraa Clinic", country=None),
+    *(
+        site("medical", f"Sankt Ora {it}", code="7", point=(5, 6))
+        for it in ("Medical Center", "Medical Centre", "Medcial Center")
+    ),
+    site("near namesake", "Sankt Ira Medical Center", code="7", point=(5, 7)),
+    site("general here", "General Hospital", code="1000", point=(1, 2)),
+    site("general abroad", "General Hospital", country="Tavia", code="1000", point=(50, 90)),
+    site("general abroad", "General Hospital", city=None, country="Tavia", code="1000"),
+    site("general unplaced", "General Hospital", country="Brune", code="1000"),
     site("tenant one", "Pell Unit", code="200", point=(11, 21)),
     site("tenant two", "Oro Unit", code="200", point=(11, 21)),
     site("either tenant", "Study Site", code="200", point=(11, 21)),
@@ -80,7 +103,7 @@ def test_sites_are_grouped_into_their_true_facilities(spark, tmp_path):
     assert truths[None] == {"nowhere"}
 
     register = rows(jobs.resolve_facilities(spark, data).drop("facility_id"))
-    north = ("Sankt Öra Clinic", "Lanu", None, "Orvenia", "100", Decimal(10), Decimal(20), 10, 1)
+    north = ("Sankt Öra Clinic", "Lanu", None, "Orvenia", "100", Decimal(10), Decimal(20), 12, 1)
     assert north in register
     assert sum(row[-2] for row in register.elements()) == len(SITES)
 
@@ -92,3 +115,60 @@ def test_the_register_keeps_every_site_and_hardly_splits_a_facility(spark, mediu
     assert register.facility_id.is_unique
     # In this dataset no two facilities share a telling name.
     assert register.name.count() <= 1.01 * register.name.nunique()
+
+
+def mistyped(place: dict, chance: random.Random) -> dict:
+    """A site with made-up slips and gaps."""
+    name, at = place["facility"], chance.randrange(len(place["facility"]) - 1)
+    slips = (name[at + 1] + name[at], name[at], name[at] + name[at : at + 2], "x" + name[at + 1])
+    latitude, longitude = place["latitude"], place["longitude"]
+    faults = [
+        {"facility": name[:at] + chance.choice(slips) + name[at + 2 :]},
+        {"facility": f" {name.upper()}."},
+        *({part: chance.choice([None, ""])} for part in ("city", "state", "country", "zip")),
+        {"latitude": None},
+        {"latitude": longitude, "longitude": latitude},
+        {"latitude": round(latitude, 3), "longitude": round(longitude, 3)},
+    ]
+    for fault in chance.sample(faults, chance.randrange(4)):
+        place = place | fault
+    return place
+
+
+def test_pairwise_precision_and_recall_on_corrupted_sites(spark, medium_data, tmp_path):
+    """Each facility gets a namesake abroad with its postal code or town, and is typed six times."""
+    usual = connect(medium_data).sql(
+        """SELECT facility AS nct_id, facility, city, state, country, zip, latitude, longitude
+        FROM study_locations WHERE facility NOT IN ('Study Site', '') AND COLUMNS(*) IS NOT NULL
+            AND abs(latitude) BETWEEN 0.1 AND 89
+        GROUP BY facility, city, state, country, zip, latitude, longitude HAVING count(*) > 2
+        QUALIFY row_number() OVER (PARTITION BY facility
+            ORDER BY count(*) DESC, latitude, country) = 1
+        ORDER BY facility"""
+    )
+    places = [dict(zip(usual.columns, row, strict=True)) for row in usual.fetchall()]
+    for number, place in enumerate(places.copy()):
+        abroad = {"nct_id": str(number), "country": "Tavia", "latitude": -place["latitude"]}
+        places.append(place | abroad | {"city" if number % 2 else "zip": f"Other {number}"})
+    chance = random.Random(7)
+    typed = [mistyped(place, chance) for place in places for _ in range(6)]
+    data = write_dataset(tmp_path, study_locations=places[:100], site_submissions=typed)
+    matched = rows(jobs.match_submitted_sites(spark, data), "nct_id", "facility_id", "in_store")
+
+    def pairs(*columns: int) -> int:
+        groups = Counter(tuple(row[it] for it in columns) for row in matched.elements())
+        return sum(comb(size, 2) for key, size in groups.items() if None not in key)
+
+    assert len(places) > 300
+    assert pairs(0, 1) / pairs(1) > 0.98
+    assert pairs(0, 1) / pairs(0) > 0.97
+    assert sum(in_store for *_, in_store in matched.elements()) == pytest.approx(600, abs=20)
+
+
+def test_typed_sponsors_find_the_stored_spelling(spark, tmp_path):
+    stored = [(str(number), "lead", "Varelo Medica", "INDUSTRY") for number in range(9)]
+    typed = [("a", "Varelo Medcia Ltd"), ("b", "Unheard Of"), ("c", None)]
+    data = write_dataset(tmp_path, study_sponsors=stored, sponsor_submissions=typed)
+    assert rows(jobs.match_submitted_sponsors(spark, data), "canonical_name", "match") == bag(
+        ("Varelo Medica", "slip"), ("Unheard Of", "canonical")
+    )
