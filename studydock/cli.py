@@ -6,12 +6,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydock.functions.keys import DEFAULT_PREFIX
+from studydock.extract.manifests import Origin, finalize_landed
+from studydock.functions.keys import DEFAULT_PREFIX, as_folder
 from studydock.load import outcomes
 from studydock.load.loader import ACTIONS, Loader, NoDataFiles
 from studydock.plans.refresh import refresh
@@ -24,6 +27,7 @@ from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder
 from studydock.sources.outputs import publish
 from studydock.sources.tables import Dataset
+from studydock.store.changes import differences
 from studydock.store.studies import create_store, delete_studies, open_store
 from studydock.store.summaries import table_sizes
 from studydock.store.versioned import StoreError
@@ -43,13 +47,30 @@ JOB_PACKAGES = (
     "resolve",
 )
 
+# The parameters of jobs that the command line can set, besides filters and origin.
+JOB_OPTIONS = {
+    **dict.fromkeys(
+        ("store", "landing", "output", "state", "prefix", "run_id", "key", "phase"), str
+    ),
+    "start_year": str,
+    "page_size": int,
+    "stop_after_page": int,
+    "radius_km": float,
+    "as_of": date.fromisoformat,
+    "loaded_at": datetime.fromisoformat,
+}
+
 type Job = Callable[[SparkSession, str], DataFrame]
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def dataset_jobs() -> dict[str, Job]:
-    """The public functions of every package's `jobs` module, by name."""
-    modules = [importlib.import_module(f"studydock.{name}.jobs") for name in JOB_PACKAGES]
+    """The jobs of every package, by name."""
+    return jobs_in(*(importlib.import_module(f"studydock.{name}.jobs") for name in JOB_PACKAGES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -99,7 +120,20 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land the pages in a log of calls to the registry service, and load them."""
     calls = spark.read.schema(API_PAGES.ddl).parquet(args.calls)
-    return refresh(calls, Folder(spark, args.landing), open_store(spark, args.store), args.prefix)
+    store = open_store(spark, args.store)
+    return refresh(calls, Folder(spark, args.landing), store, args.prefix, _origin(args))
+
+
+def _finalize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the manifest of each run in a landing folder anew, from the files that lie there."""
+    area, prefix = LandingFolder(Folder(spark, args.landing)), as_folder(args.prefix)
+    return finalize_landed(area.lines(prefix), area.files(prefix), area.root, prefix, _origin(args))
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the studies and child rows that differ between two versions of a store."""
+    store = open_store(spark, args.store)
+    return differences(store.snapshot(args.old), store.snapshot(args.new))
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,7 +163,18 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job over a dataset: a folder with one Parquet file or folder per table."""
-    return dataset_jobs()[args.name](spark, args.dataset)
+    job = dataset_jobs()[args.name]
+    given = {name: vars(args)[name] for name in JOB_OPTIONS if vars(args)[name] is not None}
+    for name, value in {"filters": _filters(args), "origin": _origin(args)}.items():
+        if value != type(value)():
+            given[name] = value
+    if unknown := sorted(given.keys() - inspect.signature(job).parameters):
+        raise ValueError(f"The job {args.name} takes no {' and no '.join(unknown)}.")
+    return job(spark, args.dataset, **given)
+
+
+def _origin(args: argparse.Namespace) -> Origin:
+    return Origin(args.service_url, args.bucket)
 
 
 def _filters(args: argparse.Namespace) -> DurationFilters:
@@ -147,15 +192,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    store, landing, view = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store, landing, origin, filters = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="the store's folder")
     landing.add_argument("--landing", required=True, help="the root folder of the landing area")
     landing.add_argument("--prefix", default=DEFAULT_PREFIX, help="the runs' folder below the root")
+    origin.add_argument("--service-url", help="the service's address, for manifests")
+    origin.add_argument("--bucket", help="the bucket that manifests name")
+    filters.add_argument("--year", type=int, help="completion year")
+    filters.add_argument("--country", help="a country with a site")
+    filters.add_argument("--multicountry", action="store_true", help="sites in several countries")
+    filters.add_argument("--healthy-volunteers", action=argparse.BooleanOptionalAction)
+    view = argparse.ArgumentParser(add_help=False, parents=[filters])
     view.add_argument("--version", type=int, help="read an earlier version of the store")
-    view.add_argument("--year", type=int, help="completion year")
-    view.add_argument("--country", help="a country with a site")
-    view.add_argument("--multicountry", action="store_true", help="sites in several countries")
-    view.add_argument("--healthy-volunteers", action=argparse.BooleanOptionalAction)
 
     add(_create, store).add_argument("--dataset", help="a folder of exported tables")
     load = add(_load, store, landing)
@@ -165,14 +213,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--force", action="store_true", help="also load files in the ledger")
     load.add_argument("--strict", action="store_true", help="refuse files that break a constraint")
     add(_follow, store, landing).add_argument("--every", help="keep running, e.g. '1 minute'")
-    add(_refresh, store, landing).add_argument("calls", help="the log of calls, as Parquet")
+    add(_refresh, store, landing, origin).add_argument("calls", help="the log of calls, as Parquet")
+    add(_finalize, landing, origin)
+    diff = add(_diff, store)
+    diff.add_argument("old", type=int)
+    diff.add_argument("new", type=int, nargs="?", help="by default the newest version")
     add(_delete, store).add_argument("ids", help="a text file with one study id per line")
     add(_compact, store)
     add(_report, store, view).add_argument("name", choices=REPORT_NAMES)
     dashboard = add(_dashboard, store, view)
     dashboard.add_argument("name", choices=["overview", "duration"])
     dashboard.add_argument("folder")
-    job = add(_job)
+    job = add(_job, filters, origin)
+    for name, parse in JOB_OPTIONS.items():
+        job.add_argument(f"--{name.replace('_', '-')}", type=parse)
     job.add_argument("name", choices=sorted(dataset_jobs()), metavar="NAME", help="%(choices)s")
     job.add_argument("dataset")
     return parser

@@ -1,6 +1,6 @@
 """The analyses as jobs over a dataset."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +9,6 @@ from studydock.sources.outputs import publish
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Dataset
 
-# The day that stored statuses are taken to describe, unless a job is given another.
-DEFAULT_STATUS_DAY = date(2026, 1, 1)
-
 
 def study_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites and countries of every study."""
@@ -50,10 +47,14 @@ def active_studies_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_survival_curve(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_STATUS_DAY
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """Time to completion per sponsor class, also counting the studies that are unfinished."""
-    return timelines.survival_curves(Dataset(spark, data_dir).read("studies"), as_of)
+    """Time to completion per sponsor class, also counting the studies that are unfinished.
+
+    `as_of` is the day that the stored statuses describe, by default today.
+    """
+    studies = Dataset(spark, data_dir).read("studies")
+    return timelines.survival_curves(studies, as_of or datetime.now(UTC).date())
 
 
 def mesh_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,14 @@ def eligibility_age_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.age_ranges(Dataset(spark, data_dir).read("studies"))
 
 
+def split_eligibility_criteria(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write a table of each study's single inclusion and exclusion criteria."""
+    rows = profiles.criteria(Dataset(spark, data_dir).read("studies"))
+    return publish(rows, output or Scratch(spark).path("criteria"))
+
+
 def study_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one wide, nested row per study as NDJSON, for export and search."""
     rows = profiles.profiles(Dataset(spark, data_dir))

@@ -1,9 +1,9 @@
-"""One-row descriptions of single studies."""
+"""Descriptions of single studies: their profiles, and whom they admit."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydock.functions.text import strip
+from studydock.functions.text import WHITE_SPACE, non_empty, strip
 from studydock.operators.frames import stack
 from studydock.sources.tables import Tables
 
@@ -22,6 +22,9 @@ AGE_UNITS = {
 
 _AGE = rf"(?i)\A([0-9]{{1,6}}) ({'|'.join(AGE_UNITS)})s?\z"
 
+_HEADING = r"(?i)(inclusion|exclusion) criteria:?(?:\n|\z)"
+_BULLET = rf"\A(?:[*\u2022-]|[0-9]+[.)])[{WHITE_SPACE}]+"
+
 
 def age_in_years(text: str) -> Column:
     """An age such as '18 Years' or '6 months' in years; null for 'N/A' and other text."""
@@ -46,6 +49,28 @@ def age_ranges(studies: DataFrame) -> DataFrame:
     )
 
 
+def criteria(studies: DataFrame) -> DataFrame:
+    """Each line of a study's eligibility text that is neither blank nor a heading, without bullet.
+
+    `kind` follows the nearest heading above, and is 'unspecified' without one. Each text is cut
+    into sections at its headings, so nothing is shuffled.
+    """
+
+    def rows_of(lines: Column) -> Column:
+        heading = non_empty(F.lower(F.regexp_extract(lines[0], rf"\A{_HEADING}", 1)))
+        kind = F.coalesce(heading, F.lit("unspecified")).alias("kind")
+        listed = F.filter(lines, lambda line: (line != "") & ~line.rlike(rf"\A{_HEADING}"))
+        return F.transform(
+            listed, lambda it: F.struct(kind, F.regexp_replace(it, _BULLET, "").alias("criterion"))
+        )
+
+    trimmed = F.transform(F.split("eligibility_criteria", "\n"), strip)
+    sections = F.split(F.array_join(trimmed, "\n"), rf"\n(?={_HEADING})")
+    rows = F.transform(F.transform(sections, lambda section: F.split(section, "\n")), rows_of)
+    numbered = studies.select("nct_id", F.posexplode(F.flatten(rows)))
+    return numbered.select("nct_id", (F.col("pos") + 1).alias("position"), "col.*")
+
+
 def profiles(tables: Tables) -> DataFrame:
     """Each study with sorted lists of its distinct child values, and two counts.
 

@@ -23,7 +23,8 @@ def panels(timed: DataFrame, locations: DataFrame) -> DataFrame:
     """The other four reports for each combination, as (filters, query_name, label, studies, days).
 
     `days` is the shortest duration of a histogram bucket, the mean of a year or sponsor class, or
-    the duration of one of the longest studies, whose label is its id.
+    the duration of one of the longest studies. Such a study's label is its id, and it alone fills
+    the further columns of `durations.longest`.
     """
     matching, days = _under_every_filter(timed, locations), F.col("duration_days")
     year = F.when(in_years("completion_date", *CHARTED_YEARS), F.year("completion_date"))
@@ -45,8 +46,12 @@ def panels(timed: DataFrame, locations: DataFrame) -> DataFrame:
     # Spark trims each combination's ranking to the limit before the shuffle.
     place = F.row_number().over(Window.partitionBy("filters").orderBy(days.desc(), "nct_id"))
     longest = matching.withColumn("place", place).where(F.col("place") <= durations.LONGEST_STUDIES)
-    lists = longest.select("filters", F.lit("duration_studies"), "nct_id", F.lit(1), days)
-    return charts.union(lists)
+    details = durations.described(timed, durations.country_counts(locations))
+    lists = longest.select("filters", "nct_id").join(details, "nct_id")
+    shown = lists.withColumnsRenamed({"nct_id": "label", "duration_days": "days"}).withColumns(
+        {"query_name": F.lit("duration_studies"), "studies": F.lit(1)}
+    )
+    return charts.unionByName(shown, allowMissingColumns=True)
 
 
 def _under_every_filter(timed: DataFrame, locations: DataFrame) -> DataFrame:

@@ -69,10 +69,18 @@ def longest(timed: DataFrame, locations: DataFrame, limit: int = LONGEST_STUDIES
     top = timed.select(*STUDY_COLUMNS).orderBy(*order).limit(limit)
     # The limit bounds the broadcast, and only the chosen studies' sites are shuffled.
     sites = locations.join(F.broadcast(top.select("nct_id")), "nct_id", "left_semi")
-    counts = study_countries(sites).groupBy("nct_id").agg(F.count("*").alias("num_countries"))
-    joined = top.join(F.broadcast(counts), "nct_id", "left").fillna(0, ["num_countries"])
+    return described(top, F.broadcast(country_counts(sites))).orderBy(*order)
+
+
+def country_counts(locations: DataFrame) -> DataFrame:
+    return study_countries(locations).groupBy("nct_id").agg(F.count("*").alias("num_countries"))
+
+
+def described(timed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Studies as the list of the longest shows them, given their `country_counts`."""
+    joined = timed.select(*STUDY_COLUMNS).join(counts, "nct_id", "left")
     as_text = {it: F.col(it).cast("string") for it in ("start_date", "completion_date")}
-    return joined.withColumns(as_text).orderBy(*order)
+    return joined.fillna(0, ["num_countries"]).withColumns(as_text)
 
 
 def completion_years(timed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The reports and dashboards as jobs over a dataset.
 
-Each duration job has a standing set of filters, which the `filters` argument replaces. Without
-an output path, a job writes to a new folder under the shared checkpoint folder.
+Duration jobs cover all completed studies unless they are given `filters`. Without an output path,
+a job writes to a new folder under the shared checkpoint folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,48 +87,31 @@ def duration_summary(
     return run_report(Dataset(spark, data_dir), "duration_summary", filters)
 
 
-def duration_summary_filtered(
-    spark: SparkSession,
-    data_dir: str,
-    filters: DurationFilters = DurationFilters(2021, "Valdoria", healthy_volunteers=False),
-) -> DataFrame:
-    """The duration summary of patient studies with a site in Valdoria that ended in 2021."""
-    return duration_summary(spark, data_dir, filters)
-
-
 def duration_histogram(
-    spark: SparkSession,
-    data_dir: str,
-    filters: DurationFilters = DurationFilters(healthy_volunteers=True),
+    spark: SparkSession, data_dir: str, filters: DurationFilters = UNFILTERED
 ) -> DataFrame:
-    """Completed studies of healthy volunteers per duration bucket."""
+    """Completed studies per duration bucket."""
     return run_report(Dataset(spark, data_dir), "duration_histogram", filters)
 
 
 def duration_by_year(
-    spark: SparkSession,
-    data_dir: str,
-    filters: DurationFilters = DurationFilters(country="Valdoria"),
+    spark: SparkSession, data_dir: str, filters: DurationFilters = UNFILTERED
 ) -> DataFrame:
-    """Mean duration per completion year of the studies with a site in Valdoria."""
+    """Mean duration per completion year."""
     return run_report(Dataset(spark, data_dir), "duration_by_year", filters)
 
 
 def duration_by_sponsor(
-    spark: SparkSession,
-    data_dir: str,
-    filters: DurationFilters = DurationFilters(multicountry=True),
+    spark: SparkSession, data_dir: str, filters: DurationFilters = UNFILTERED
 ) -> DataFrame:
-    """Mean duration per sponsor class of the studies run in several countries."""
+    """Mean duration per sponsor class."""
     return run_report(Dataset(spark, data_dir), "duration_by_sponsor", filters)
 
 
 def duration_studies(
-    spark: SparkSession,
-    data_dir: str,
-    filters: DurationFilters = DurationFilters(healthy_volunteers=False),
+    spark: SparkSession, data_dir: str, filters: DurationFilters = UNFILTERED
 ) -> DataFrame:
-    """The 100 longest completed patient studies, with their number of countries."""
+    """The 100 longest completed studies, with their number of countries."""
     return run_report(Dataset(spark, data_dir), "duration_studies", filters)
 
 
@@ -169,9 +152,7 @@ def overview_dashboard(spark: SparkSession, data_dir: str, output: str | None =
 def duration_dashboard(
     spark: SparkSession,
     data_dir: str,
-    filters: DurationFilters = DurationFilters.from_controls(
-        country="Kestmark", multicountry=True, with_volunteers=True, without_volunteers=True
-    ),
+    filters: DurationFilters = UNFILTERED,
     output: str | None = None,
 ) -> DataFrame:
     """Write every panel of the duration report under one setting of its controls."""

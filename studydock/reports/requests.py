@@ -7,6 +7,7 @@ from studydock.functions.json import Json, with_json
 from studydock.functions.text import is_digits, non_empty
 from studydock.operators.skew import salted_join
 from studydock.reports.catalog import DURATION_REPORTS, REPORT_NAMES
+from studydock.sources.scratch import materialize
 
 # The HTTP status that goes with each outcome of a call.
 STATUS_CODES = {
@@ -59,21 +60,26 @@ def answer_summaries(requests: DataFrame, summaries: DataFrame) -> DataFrame:
 
     The studies are thus summarised once, however many calls there are.
     """
-    asked = _duration_calls(requests).where(F.col("query_name") == "duration_summary")
+    posts = _duration_calls(requests.where(F.upper("http_method") == "POST"))
+    asked = posts.where(F.col("query_name") == "duration_summary")
     answered = asked.join(summaries, "filters", "left").drop("filters", "query_name")
     return answered.fillna(0, ["total_studies"])
 
 
 def answer_panels(requests: DataFrame, panels: DataFrame) -> DataFrame:
-    """Answer every valid POST for another duration report with its rows in `cube.panels`."""
-    answered = salted_join(_duration_calls(requests), panels, ["filters", "query_name"])
-    return answered.select("request_id", "query_name", "label", "studies", "days")
+    """Answer every valid call for another duration report with its rows in `cube.panels`.
+
+    Only a POST can carry filters. An empty answer is one row without a label and with 0 studies.
+    """
+    asked = materialize(_duration_calls(requests).where(F.col("query_name") != "duration_summary"))
+    answered = salted_join(asked, panels, ["filters", "query_name"], "left")
+    return answered.select("request_id", *panels.drop("filters").columns).fillna(0, ["studies"])
 
 
 def _duration_calls(requests: DataFrame) -> DataFrame:
     """Each call once with its `filters`: a struct, so that in joins 'any' equals 'any'."""
-    posts = decode(requests.where(F.upper("http_method") == "POST"))
-    valid = posts.where(F.col("query_name").isin(*DURATION_REPORTS) & (F.col("outcome") == "ok"))
+    calls = decode(requests)
+    valid = calls.where(F.col("query_name").isin(*DURATION_REPORTS) & (F.col("outcome") == "ok"))
     return valid.select("request_id", "query_name", _requested_filters()).distinct()
 
 

@@ -1,7 +1,7 @@
 -- uses: decoded_requests, timed_studies
--- Each valid POST for a duration report with every study that its filters match, or with nulls.
+-- Each valid call for a duration report with every study that its filters match, or with nulls.
 WITH asked AS (
-    SELECT request_id, name AS query_name, doc -> 'filters' AS filters,
+    SELECT request_id, method, name AS query_name, doc -> 'filters' AS filters,
         CASE WHEN json_type(filters, '$.year') = 'VARCHAR'
             THEN nullif(filters ->> 'year', '')::DOUBLE
             WHEN json_type(filters, '$.year') LIKE '%BIGINT'
@@ -12,9 +12,10 @@ WITH asked AS (
         CASE WHEN json_type(filters, '$.country') = 'VARCHAR'
             THEN nullif(filters ->> 'country', '') END AS country
     FROM decoded_requests
-    WHERE method = 'POST' AND starts_with(name, 'duration_') AND NOT bad_year
+    WHERE NOT bad_year AND name IN ('duration_summary', 'duration_histogram', 'duration_by_year',
+        'duration_by_sponsor', 'duration_studies')
 )
-SELECT request_id, query_name, nct_id, days, bucket, t.year, sponsor_class
+SELECT request_id, method, query_name, nct_id, days, bucket, t.year, sponsor_class
 FROM asked a LEFT JOIN timed_studies t
     ON (a.year IS NULL OR a.year = t.year)
     AND (volunteers IS NULL OR volunteers = healthy_volunteers)

@@ -30,6 +30,31 @@ def test_create_load_delete_and_report(run, tmp_path):
     assert run("delete", tmp_path / "ids.txt", *store)
     assert run("report", "status_breakdown", *store) == [{"label": "RECRUITING", "value": 2}]
     assert run("report", "summary_stats", "--version", 2, *store)[0]["total_studies"] == 3
+    assert [(it["nct_id"], it["change"]) for it in run("diff", 2, *store)] == [("B", "removed")]
+
+
+def test_finalizing_lists_the_files_that_exist_and_can_be_repeated(run, tmp_path, caplog):
+    folder = tmp_path / "registry/raw/r1"
+    folder.mkdir(parents=True)
+    (folder / "page_0002.ndjson").touch()
+    (folder / "manifest.json").write_text('{"query_filter": "kept", "files": ["lost.ndjson"]}')
+    for _ in range(2):
+        (found,) = run("finalize", "--landing", tmp_path, "--bucket", "given")
+        manifest = json.loads((folder / "manifest.json").read_text())
+        assert found["files"] == manifest["files"] == ["registry/raw/r1/page_0002.ndjson"]
+        assert (
+            len(manifest), manifest["query_filter"], manifest["s3_bucket"]
+        ) == (11, "kept", "given")
+    assert "Run r1: it has files but no record" in caplog.text
+
+
+def test_a_job_is_unfiltered_unless_it_is_given_filters(run, small_data, capsys):
+    assert run("job", "duration_by_year", small_data, "--country", "Nowhere") == []
+    years = run("job", "duration_by_year", small_data)
+    assert years[:1] == run("job", "duration_by_year", small_data, "--year", years[0]["year"])
+    with pytest.raises(SystemExit):
+        run("job", "top_countries", small_data, "--year", 2020)
+    assert "takes no filters" in capsys.readouterr().err
 
 
 def test_a_job_can_save_its_result(run, spark, small_data, tmp_path):

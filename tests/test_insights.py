@@ -49,7 +49,7 @@ def test_timelines_with_spans_outside_the_calendar(spark, tmp_path, job):
 
 def test_rivals_are_the_same_when_places_count_as_crowded(spark, data_root, monkeypatch):
     monkeypatch.setattr(proximity, "MAX_POINTS_PER_AREA", 3)
-    monkeypatch.setattr(overlap, "WIDE_GROUP_PAIRS", 2)
+    monkeypatch.setattr(overlap, "PAIRS_PER_ROW", 0.7 / 32)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     data = str(data_root / "sf0.1")
     result = jobs.competing_studies_nearby(spark, data)
@@ -104,7 +104,7 @@ def sponsor_data(request, spark, medium_data, tmp_path, monkeypatch) -> str:
         return medium_data
     if request.param == "odd rows in huge teams":
         monkeypatch.setattr(sponsors, "MAX_PAIRED_SIDE", 1)
-        monkeypatch.setattr(overlap, "WIDE_GROUP_PAIRS", 3)
+        monkeypatch.setattr(overlap, "PAIRS_PER_ROW", 0.9)
     # Per study its leads and its collaborators, one letter each.
     teams = [("A", "ABC"), ("AB", "AB"), ("", "DE"), ("F", "F"), ("G", "H"), ("C", "I")]
     teams += [("GKLMN", "MNOPH"), ("KQ", "OR")]
@@ -137,3 +137,86 @@ def test_network_ranks_satisfy_their_equation(spark, sponsor_data):
     for name, score in scores.items():
         inflow = sum(scores[it] * shared / weights[it] for it, shared in partners[name].items())
         assert score == pytest.approx(0.15 + 0.85 * inflow, rel=1e-9)
+
+
+@pytest.fixture(scope="module")
+def few_studies(spark, tmp_path_factory) -> str:
+    sites = {"a": "XYY", "b": "XYZ", "c": "X", "orphan": "YZ"}
+    return write_dataset(
+        tmp_path_factory.mktemp("few"),
+        studies=[
+            study("a", 10, lead_sponsor_name="Big", has_results=True, enrollment_count=5),
+            study("b", 41, lead_sponsor_name="Big", enrollment_count=7),
+            study("c", 20, "TERMINATED", lead_sponsor_name="One"),
+            study("d", 90, "WITHDRAWN", lead_sponsor_name="Two"),
+        ],
+        study_locations=[{"nct_id": it, "country": name} for it in sites for name in sites[it]],
+        study_phases=[("a", "PHASE2"), ("a", "PHASE1")],
+        study_sponsors=[("a", "lead", "Big", None), ("a", "collaborator", "Two", None)],
+        study_outcomes=[
+            {"nct_id": "a", "outcome_type": it} for it in ("primary", "primary", "other")
+        ],
+        mesh_terms=[
+            ("a", "M1", "Later name", False, "condition"),
+            ("a", "M1", "Earlier name", True, "condition"),
+            ("b", "M1", None, True, "condition"),
+            ("c", "M1", None, None, "condition"),
+            ("c", "M1", "Other branch", True, "intervention"),
+        ],
+    )
+
+
+def test_sponsor_scorecard_by_hand(spark, few_studies):
+    assert rows(jobs.sponsor_scorecard(spark, few_studies)) == bag(
+        ("Big", 1, 2, 2, 0, 1, 25.5, 3),
+        ("One", 2, 1, 0, 1, 0, None, 1),
+        ("Two", 2, 1, 0, 0, 0, None, 0),
+    )
+
+
+def test_heading_rollup_by_hand(spark, few_studies):
+    assert rows(jobs.mesh_category_rollup(spark, few_studies)) == bag(
+        ("condition", "M1", "Earlier name", 3, 2, 2, 26),
+        ("intervention", "M1", "Other branch", 1, 0, 0, None),
+    )
+
+
+def test_profiles_by_hand(spark, few_studies):
+    assert rows(jobs.study_profiles(spark, few_studies).where("nct_id IN ('a', 'd')")) == bag(
+        ("a", None, "COMPLETED", ("PHASE1", "PHASE2"), (), (), ("Two",), ("X", "Y"), 3, 2),
+        ("d", None, "WITHDRAWN", (), (), (), (), (), 0, 0),
+    )
+
+
+def test_country_pairs_by_hand(spark, few_studies):
+    assert rows(jobs.country_pairs(spark, few_studies)) == bag(
+        ("X", "Y", 2, 2 / 4), ("X", "Z", 1, 1 / 4), ("Y", "Z", 2, 2 / 3)
+    )
+
+
+def test_monthly_activity_by_hand(spark, few_studies):
+    months = jobs.active_studies_by_month(spark, few_studies)
+    assert months.count() == 492
+    assert rows(months.where("running > 0")) == bag(
+        (date(2020, 1, 1), 3, 2, 3, 12), (date(2020, 2, 1), 0, 1, 1, 7)
+    )
+
+
+def test_survival_curve_by_hand(spark, few_studies):
+    assert sorted(rows(jobs.duration_survival_curve(spark, few_studies))) == [
+        ("UNKNOWN", 10, 3, 1, pytest.approx(2 / 3)),
+        ("UNKNOWN", 41, 1, 1, 0),
+    ]
+
+
+def test_criteria_by_hand(spark, tmp_path):
+    text = "Adults\r\n\n INCLUSION Criteria: \n* * a\n1.5 mg\nExclusion criteria\n12)\u00a0b\n-\n-"
+    data = write_dataset(tmp_path, studies=[study("a", eligibility_criteria=text), study("b")])
+    assert rows(jobs.split_eligibility_criteria(spark, data).drop("nct_id")) == bag(
+        (1, "unspecified", "Adults"),
+        (2, "inclusion", "* a"),
+        (3, "inclusion", "1.5 mg"),
+        (4, "exclusion", "b"),
+        (5, "exclusion", "-"),
+        (6, "exclusion", "-"),
+    )

@@ -6,15 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from studydock import sqltext
-from studydock.cli import dataset_jobs
+from studydock import examples, sqltext
+from studydock.cli import dataset_jobs, jobs_in
 from studydock.load.loader import NoDataFiles
 from studydock.reports.catalog import REPORT_NAMES
 from tests.build import write_dataset
 from tests.compare import assert_matches_sql, connect
 from tests.damage import damaged_copy
 
-JOBS = dataset_jobs()
+JOBS = dataset_jobs() | jobs_in(examples)
 ORDERED = {*REPORT_NAMES, "completion_years"}
 NEED_FILES = {"load_all_files", "load_run", "load_first_backfill"}
 
@@ -96,6 +96,7 @@ def data_with_real_files(small_data, tmp_path_factory):
         "load_strict_rollback",
         "stream_ingest_files",
         "stream_landing_health",
+        "finalize_landed_runs",
     ],
 )
 def test_real_files_give_the_same_result(spark, small_data, data_with_real_files, name):

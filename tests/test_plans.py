@@ -1,13 +1,13 @@
 """Properties of the physical plans that matter once the data is large."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from studydock.cli import dataset_jobs
+from studydock import examples
+from studydock.cli import dataset_jobs, jobs_in
+from studydock.extract import repage
 from studydock.load.loader import Loader
 from studydock.reports.catalog import REPORT_NAMES
 from studydock.schemas import Table
@@ -15,16 +15,15 @@ from studydock.sources.landing import LandingTable
 from studydock.sources.tables import Dataset
 from studydock.store.studies import attach_store
 from studydock.store.versioned import Store
-from tests.build import file_lines, landed, record
+from tests.build import deliver, file_lines, landed, record, write_dataset
 
-JOBS = dataset_jobs()
+JOBS = dataset_jobs() | jobs_in(examples)
 FLATTENING = [name for name in JOBS if name.startswith("flatten_")]
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture
@@ -34,6 +33,26 @@ def plan(spark, small_data, setting):
     return lambda name: plan_of(JOBS[name](spark, small_data))
 
 
+@pytest.fixture
+def written(monkeypatch, setting) -> list[str]:
+    """The plans of all Parquet tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    setting("spark.sql.debug.maxToStringFields", "1000")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.fixture
+def steps(plan, written):
+    """The plans of a job's intermediate tables and of its result."""
+    return lambda name: [plan(name), *written]
+
+
 @pytest.mark.parametrize(
     "name",
     [*REPORT_NAMES, *FLATTENING, "answer_duration_requests", "country_pairs", "sponsor_scorecard"],
@@ -69,8 +88,50 @@ def test_versions_of_a_study_are_merged_before_the_shuffle(plan, name):
 
 
 @pytest.mark.parametrize("name", ["answer_panel_requests", "top_interventions_per_condition"])
-def test_rankings_within_groups_are_trimmed_before_the_shuffle(plan, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan(name))
+def test_rankings_within_groups_are_trimmed_before_the_shuffle(steps, name):
+    assert re.search(r"row_number\(\), \d+, Partial", "".join(steps(name)))
+
+
+@pytest.mark.parametrize(
+    "name", ["sponsor_network_components", "resolve_sponsor_names", "resolve_facilities"]
+)
+def test_no_step_of_a_graph_or_resolver_joins_without_keys(steps, name):
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(steps(name)))
+
+
+def test_a_run_is_loaded_from_its_own_lines_and_shuffles_only_mapped_fields(steps):
+    (staging,) = (step for step in steps("load_run") if "line:string" in step)
+    bounds = re.search(
+        r"GreaterThanOrEqual\(s3_key,(\S+)/.*LessThanOrEqual\(s3_key,(\S+)/", staging
+    )
+    assert bounds[1] == bounds[2]
+    assert "record#" not in re.search("partial_max_by.*", staging)[0]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_ingest_files", "study_sources"),
+        ("stream_status_breakdown", "current_statuses"),
+        ("stream_run_readiness", "seen"),
+    ],
+)
+def test_a_batch_pushes_its_bounds_into_the_history(spark, tmp_path, written, name, table):
+    data = write_dataset(tmp_path / "data", landing_lines=None)
+    for run in "ab":
+        written.clear()
+        deliver(tmp_path / "data", file_lines(f"{run}/1.ndjson", record(run)))
+        JOBS[name](spark, data, str(tmp_path / "state"))
+    scans = re.findall(rf"Location: .*/state/{table}/.*\n(.*)", "".join(written))
+    assert any(re.match(r"PushedFilters: .*GreaterThanOrEqual\(\w+,b", scan) for scan in scans)
+
+
+def test_repaging_shuffles_record_text_twice_and_keeps_no_copy(spark, steps, monkeypatch):
+    pages = []
+    monkeypatch.setattr(Dataset, "landing_lines", lambda dataset: dataset.read("landing_lines"))
+    monkeypatch.setattr(repage, "write_lines", lambda lines, *_: pages.append(plan_of(lines)))
+    assert not any("text#" in step for step in steps("repage_latest_records"))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", pages[0])) == 2
 
 
 def test_a_load_writes_only_the_rows_that_it_brings(spark, small_data, tmp_path):

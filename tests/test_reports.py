@@ -105,6 +105,32 @@ def test_all_requests_at_once_get_the_same_answers(spark, data):
     )
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("duration_histogram", ["bucket", "count", "sort_key"]),
+        ("duration_by_year", ["string(year)", "studies", "avg_duration_days"]),
+        ("duration_by_sponsor", ["sponsor_class", "studies", "avg_duration_days"]),
+        ("duration_studies", ["nct_id", "1", "duration_days", "* EXCEPT (nct_id, duration_days)"]),
+    ],
+)
+def test_every_valid_call_for_a_panel_gets_what_the_report_gives(spark, tmp_path, name, columns):
+    asked = [{}, {"country": "X", "year": 2020}, {"country": "Z"}]
+    posts = [request(n, {"query": name, "filters": it}) for n, it in enumerate(asked)]
+    data = write_dataset(
+        tmp_path,
+        studies=STUDIES,
+        study_locations=[{"nct_id": it, "country": place} for it in SITES for place in SITES[it]],
+        query_requests=[request(0, {"filters": asked[1]}, "GET", name), *posts[1:]],
+    )
+    answers = rows(jobs.answer_panel_requests(spark, data))
+    for number, filters in enumerate(asked):
+        report = run_report(Dataset(spark, data), name, DurationFilters.from_request(filters))
+        expected = rows(report.selectExpr(*columns)) or bag((None, 0, None))
+        width = len(next(iter(expected)))
+        assert bag(*(row[2 : 2 + width] for row in answers if row[0] == number)) == expected
+
+
 def test_a_year_that_is_no_number_is_refused():
     with pytest.raises(ValueError, match="soon"):
         DurationFilters.from_request({"year": "soon"})
