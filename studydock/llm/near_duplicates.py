@@ -2,9 +2,9 @@
 
 1. Documents with the same set are represented by one of them.
 2. Each band of a MinHash signature names a bucket.
-3. Each bucket gives a star of candidate edges, from its first document to the others. Candidates
-   are confirmed on the full sets, and the links form components.
-4. A star misses links that do not touch its centre. So where a bucket still holds several
+3. Each bucket gives a star of candidate edges, from its first document to the others. A document's
+   likeliest edges are confirmed on the full sets, and the links form components.
+4. Stars miss links that do not touch their centre. So where a bucket still holds several
    components, each document outside the largest becomes a centre too. Its rays go only to other
    components, and only where parity maps leave a link possible; the nearest are tried first, and
    the rest later if they are still apart. In the end, all similar documents that share a bucket
@@ -20,8 +20,9 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from studydock.llm.arrays import offsets
 from studydock.llm.batches import broadcast_if_small, row_batches, unused_name
@@ -29,11 +30,14 @@ from studydock.llm.minhash import band_buckets, fold, parity_map, parity_width,
 from studydock.operators.graph import EDGES_PER_CHUNK, connected_components
 from studydock.sources.scratch import Scratch, materialize
 
+# In the first step a document meets this many centres: those with which it shares most buckets.
+FIRST_CENTRES = 2
+
 # A crowded bucket is cut into tiles of about this many centres and as many other documents.
 TILE_DOCUMENTS = 256
 
 # The rays of a further star, and the factor by which they grow while any were held back.
-FIRST_RAYS = 8
+FIRST_RAYS = 16
 RAY_GROWTH = 32
 
 
@@ -52,7 +56,7 @@ class Similarity:
 
     def allows(self, shared, sizes):
         """Whether sets with this many shared shingles and this sum of sizes are linked."""
-        return 100 * shared >= self.percent * (sizes - shared)
+        return (100 + self.percent) * shared >= self.percent * sizes
 
 
 def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -73,7 +77,7 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
             )
         )
         copies = scratch.materialize(_stars(signed.where("n_shingles > 0"), "digest", scratch))
-        others = copies.select(F.col("b").alias("doc_id"), "digest")
+        others = broadcast_if_small(copies.select(F.col("b").alias("doc_id"), "digest"))
         distinct = signed.join(others, ["doc_id", "digest"], "left_anti")
         entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
         stars = scratch.materialize(_stars(entries, "bucket", scratch))
@@ -114,11 +118,10 @@ class _Linker:
 
     def __init__(self, texts: DataFrame, stars: DataFrame, rule: Similarity, scratch: Scratch):
         self.stars, self.rule, self.scratch = stars, rule, scratch
-        ends = stars.select("bucket", F.explode(F.array("a", "b")).alias("doc_id"))
-        self.members = ends.distinct()
-        involved = broadcast_if_small(scratch.materialize(ends.select("doc_id").distinct()))
+        involved = scratch.materialize(stars.select(_ends()).distinct())
+        needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct()
         self.sets = scratch.materialize(
-            texts.join(involved, "doc_id", "left_semi").mapInArrow(
+            needed.mapInArrow(
                 partial(_full_sets, width=rule.shingle_words),
                 "doc_id long, size long, shingles array<long>, parity binary",
             )
@@ -126,50 +129,62 @@ class _Linker:
 
     def components(self, copies: DataFrame) -> DataFrame:
         """(doc_id, component) for all linked documents, given the edges between exact copies."""
-        labels = self._merged(copies, self._confirmed(self.stars))
-        rays = FIRST_RAYS
-        while not (edges := self._further_stars(labels, rays)).isEmpty():
-            if not (links := self._confirmed(edges)).isEmpty():
-                labels = self._merged(labels.toDF("a", "b"), links)
-            if edges.where("held_back").isEmpty():
+        place = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a"))
+        votes = self.stars.repartition("b").groupBy("a", "b").count().withColumn("place", place)
+        likeliest = self.scratch.materialize(votes.where(F.col("place") <= FIRST_CENTRES))
+        labels = self._merged(copies, self._confirmed(likeliest))
+
+        stars, rays = self.stars, FIRST_RAYS
+        while not (edges := self._further_stars(stars, labels, rays)).isEmpty():
+            links = self._confirmed(edges.where("NOT held_back"))
+            labels = self._merged(labels.toDF("a", "b"), links)
+            waiting = self._still_apart(edges.where("held_back"), labels)
+            if waiting.isEmpty():
                 break
-            rays *= RAY_GROWTH
+            stars, rays = self.stars.join(waiting, "bucket", "left_semi"), rays * RAY_GROWTH
         return labels
 
     def _confirmed(self, edges: DataFrame) -> DataFrame:
-        sets = self.sets.select("doc_id", "shingles")
+        """The written edges (a, b) that are links. Only their documents' sets are shuffled."""
         pairs = edges.select("a", "b").distinct()
-        pairs = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        for end in "ab":
+            sets = self.sets.select("doc_id", "shingles").toDF(end, f"set_{end}")
+            pairs = pairs.join(sets.join(broadcast_if_small(edges.select(end)), end, "semi"), end)
         shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
         sizes = F.size("set_a").cast("long") + F.size("set_b")
-        # Written so that the intersection is computed once.
-        is_link = (100 + self.rule.percent) * shared >= self.rule.percent * sizes
-        return self.scratch.materialize(pairs.where(is_link).select("a", "b"))
+        links = pairs.where(self.rule.allows(shared, sizes))
+        return self.scratch.materialize(links.select("a", "b"))
 
-    @staticmethod
-    def _merged(known: DataFrame, links: DataFrame) -> DataFrame:
+    def _merged(self, known: DataFrame, links: DataFrame) -> DataFrame:
         edges = known.unionByName(links)
         chunks = edges.coalesce(1 + edges.count() // EDGES_PER_CHUNK)
         return connected_components(chunks).select(F.col("node").alias("doc_id"), "component")
 
-    def _further_stars(self, labels: DataFrame, rays: int) -> DataFrame:
-        """Candidate edges (a, b) between components, and whether their centre `held_back` any."""
-        members = self._in_split_buckets(labels)
+    def _still_apart(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
+        """The edges whose ends are not known to be in one component."""
+        if edges.isEmpty():
+            return edges
+        ends = edges.join(labels.toDF("a", "of_a"), "a", "left")
+        ends = ends.join(labels.toDF("b", "of_b"), "b", "left")
+        return self.scratch.materialize(ends.where("(of_a = of_b) IS NOT TRUE"))
+
+    def _further_stars(self, stars: DataFrame, labels: DataFrame, rays: int) -> DataFrame:
+        """Candidate edges (bucket, a, b) between the components in the stars' buckets."""
+        members = self.scratch.materialize(self._in_split_buckets(stars, labels))
         crowded = members.where(F.col("centres") > TILE_DOCUMENTS)
         if not crowded.isEmpty():
             members = members.join(self._too_unusual(crowded), ["bucket", "doc_id"], "left_anti")
-        tiled = members.select("bucket", "doc_id", "component", F.inline(_tiles()))
-        sketched = tiled.join(self.sets.drop("shingles"), "doc_id")
+        sketched = _tiled(members).join(self.sets.drop("shingles"), "doc_id")
         tiles = sketched.repartition(*_TILE).sortWithinPartitions(*_TILE)
-        return self.scratch.materialize(
-            tiles.mapInArrow(
-                partial(_screen, rule=self.rule, rays=rays), "a long, b long, held_back boolean"
-            )
+        edges = tiles.mapInArrow(
+            partial(_screen, rule=self.rule, rays=rays), from_arrow_schema(_EDGE)
         )
+        return self.scratch.materialize(edges)
 
-    def _in_split_buckets(self, labels: DataFrame) -> DataFrame:
+    def _in_split_buckets(self, stars: DataFrame, labels: DataFrame) -> DataFrame:
         """The members of the buckets with several components, with the counts of their bucket."""
-        members = self.members.join(broadcast_if_small(labels), "doc_id", "left")
+        members = stars.select("bucket", _ends()).distinct()
+        members = members.join(broadcast_if_small(labels), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         parts = members.groupBy("bucket", "component").count()
         buckets = parts.groupBy("bucket").agg(
@@ -198,23 +213,41 @@ class _Linker:
             sizes.join(own, "doc_id", "left").selectExpr("doc_id", "size", "all - nvl(own, 0) most")
         )
         members = crowded.select("bucket", "doc_id").join(limits, "doc_id")
-        smallest = self.scratch.materialize(members.groupBy("bucket").agg(F.min("size").alias("of")))
+        smallest = self.scratch.materialize(
+            members.groupBy("bucket").agg(F.min("size").alias("of"))
+        )
         can_link = self.rule.allows(F.col("most"), F.col("size") + F.col("of"))
         return members.join(broadcast_if_small(smallest), "bucket").where(~can_link)
 
 
 _TILE = ("bucket", "row", "column")
 
-
-def _tiles() -> Column:
-    """A member's places in its bucket's grid: down one column, and as a centre along one row."""
-    rows, columns = (f"ceil({count} / {TILE_DOCUMENTS})" for count in ("centres", "members"))
-    return F.expr(
-        f"""concat(
-            transform(sequence(0, {rows} - 1), at -> named_struct(
-                'row', at, 'column', pmod(xxhash64(doc_id), {columns}), 'is_centre', false)),
-            if(component = largest, array(), transform(sequence(0, {columns} - 1), at -> named_struct(
-                'row', pmod(xxhash64(doc_id), {rows}), 'column', at, 'is_centre', true))))"""
+# An edge that is `held_back` stands for the untried rays of the centre `a`. If they all lead to one
+# component, then `b` is a document of it.
+_EDGE = pa.schema({"bucket": pa.int64(), "a": pa.int64(), "b": pa.int64(), "held_back": pa.bool_()})
+
+
+def _ends() -> Column:
+    return F.explode(F.array("a", "b")).alias("doc_id")
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Each member in its bucket's grid: down one column, and if it is a centre along one row."""
+    rows, columns = (F.ceil(F.col(count) / TILE_DOCUMENTS) for count in ("centres", "members"))
+    row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
+    is_centre = F.col("component") != F.col("largest")
+    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: F.array(at, column))
+    along = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: F.array(row, at))
+    places = F.when(is_centre, F.array_union(down, along)).otherwise(down)
+    place = F.col("place")
+    return members.withColumn("place", F.explode(places)).select(
+        "bucket",
+        "doc_id",
+        "component",
+        place[0].alias("row"),
+        place[1].alias("column"),
+        (is_centre & (place[0] == row)).alias("is_centre"),
+        (place[1] == column).alias("is_member"),
     )
 
 
@@ -254,12 +287,12 @@ def _screen(
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, tile in groupby(rows, itemgetter(*_TILE)):
         if edges := list(_rays(list(tile), rule, rays)):
-            yield pa.RecordBatch.from_pylist(edges)
+            yield pa.RecordBatch.from_pylist(edges, _EDGE)
 
 
 def _rays(tile: list[dict], rule: Similarity, rays: int) -> Iterator[dict]:
     """From each centre of a tile, the nearest edges that sizes and parity maps do not rule out."""
-    members = [row for row in tile if not row["is_centre"]]
+    members = [row for row in tile if row["is_member"]]
     sizes = np.array([member["size"] for member in members])
     components = np.array([member["component"] for member in members])
     folded = {}
@@ -281,7 +314,9 @@ def _rays(tile: list[dict], rule: Similarity, rays: int) -> Iterator[dict]:
         total = sizes[others] + size
         most_shared = (total - flipped.sum(axis=1, dtype=np.int64)) // 2
         possible = np.flatnonzero(rule.allows(most_shared, total))
-        nearest = possible[np.argsort(-most_shared[possible] / total[possible])[:rays]]
-        for other in others[nearest]:
-            a, b = sorted((centre["doc_id"], members[other]["doc_id"]))
-            yield {"a": a, "b": b, "held_back": len(possible) > rays}
+        nearest = others[possible[np.argsort(-most_shared[possible] / total[possible])]]
+        edge = {"bucket": centre["bucket"], "a": centre["doc_id"]}
+        for other in nearest[:rays]:
+            yield edge | {"b": members[other]["doc_id"], "held_back": False}
+        if untried := set(components[nearest[rays:]]):
+            yield edge | {"b": untried.pop() if len(untried) == 1 else None, "held_back": True}
