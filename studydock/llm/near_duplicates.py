@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from studydock.llm.arrays import offsets
-from studydock.llm.batches import broadcast_if_small, row_batches, unused_name
+from studydock.llm.batches import broadcast_if_small, row_batches
 from studydock.llm.minhash import band_buckets, fold, parity_map, parity_width, shingle_sets
 from studydock.operators.graph import EDGES_PER_CHUNK, connected_components
 from studydock.sources.scratch import Scratch, materialize
@@ -67,6 +67,29 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     doc_id are one document, which is linked through any of their texts and counts the shingles of
     the largest. Other columns are ignored, and no rows give no rows.
     """
+    return _groups(documents, similarity).drop("n_rows")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The document with the smallest doc_id of each of the `duplicate_groups`, with all columns.
+
+    Of rows with the same doc_id, one with the greatest text stays.
+    """
+    groups = _groups(documents, similarity)
+
+    def matching(condition: str, how: str) -> DataFrame:
+        doc_ids = broadcast_if_small(groups.where(condition).select("doc_id"))
+        return documents.join(doc_ids, documents["doc_id"] == doc_ids["doc_id"], how)
+
+    kept = matching("NOT kept OR n_rows > 1", "left_anti").where("doc_id IS NOT NULL")
+    if groups.where("n_rows > 1").isEmpty():
+        return kept
+    repeated = matching("kept AND n_rows > 1", "left_semi").groupBy("doc_id")
+    greatest = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    return kept.union(repeated.agg(greatest).select("row.*"))
+
+
+def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.where("doc_id IS NOT NULL")
     with Scratch(documents.sparkSession) as scratch:
@@ -83,25 +106,15 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
         stars = scratch.materialize(_stars(entries, "bucket", scratch))
         labels = _Linker(texts, stars, similarity, scratch).components(copies.select("a", "b"))
 
-        sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+        sizes = signed.groupBy("doc_id").agg(
+            F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")
+        )
         grouped = sizes.join(labels, "doc_id", "left").select(
-            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+            *sizes.columns, F.coalesce("component", "doc_id").alias("component_id")
         )
         return materialize(grouped).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the smallest doc_id of each of the `duplicate_groups`, with all columns.
-
-    Of rows with the same doc_id, one with the greatest text stays.
-    """
-    kept = duplicate_groups(documents, similarity).where("kept").select("doc_id")
-    row = unused_name()
-    greatest = F.max_by(F.struct("*"), F.struct("text")).alias(row)
-    unique = documents.groupBy("doc_id").agg(greatest)
-    return unique.join(kept, "doc_id", "left_semi").select(f"{row}.*")
-
-
 def _stars(entries: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Edges (key, a, b) from the first doc_id with each key to the others.
 
@@ -158,7 +171,7 @@ class _Linker:
     def _merged(self, known: DataFrame, links: DataFrame) -> DataFrame:
         edges = known.unionByName(links)
         chunks = edges.coalesce(1 + edges.count() // EDGES_PER_CHUNK)
-        return connected_components(chunks).select(F.col("node").alias("doc_id"), "component")
+        return connected_components(chunks, self.scratch).selectExpr("node AS doc_id", "component")
 
     def _still_apart(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
         """The edges whose ends are not known to be in one component."""
