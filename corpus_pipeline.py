@@ -5,6 +5,8 @@ that the stage before it kept. All stages but the last return the columns that t
 Nulls, empty texts, repeated rows and empty tables are treated as the stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from studydock.llm.near_duplicates import drop_near_duplicates
 from studydock.llm.packing import pack_documents
 from studydock.llm.quality_rules import drop_low_quality
 from studydock.llm.secrets import redact_secrets
+from studydock.session import get_session
 from studydock.sources.scratch import Scratch, materialize
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         _, last_stage = STAGES[-1]
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("dataset", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.dataset).write.parquet(args.output)

@@ -137,3 +137,17 @@ def packed_pieces(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return pack_pieces(digests, SEQUENCE_TOKENS, group_count(documents, SEQUENCE_TOKENS))
+
+
+JOBS = (
+    near_duplicates,
+    url_verdicts,
+    repeated_passages,
+    page_texts,
+    quality_scores,
+    license_matches,
+    quality_verdicts,
+    benchmark_overlap,
+    secret_findings,
+    packed_pieces,
+)

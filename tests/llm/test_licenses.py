@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studydock.llm import jobs
+from studydock.llm.__main__ import main
 from studydock.llm.alignment import align, longest_rising
 from studydock.llm.license_templates import TEMPLATES, Template
 from studydock.llm.licenses import scan_licenses
@@ -94,3 +95,8 @@ def test_alignments_rise_and_pair_equal_words(text, template):
     assert all(text[here] == template[there] for here, there in pairs)
     assert all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
     assert len(align(text, text)) == len(text)
+
+
+def test_a_job_runs_from_the_command_line(spark, small_data, tmp_path):
+    main(["license_matches", small_data, str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).where("coverage = 1").count() > 0
