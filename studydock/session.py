@@ -13,6 +13,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads name their files one by one, and Spark would spend a task on looking up each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Pages and documents reach Python in batches that both sides hold outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # For sessions that the library starts itself. Results do not depend on these.
