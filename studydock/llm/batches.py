@@ -27,12 +27,16 @@ def text_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[sl
     starts = offsets(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise([*np.flatnonzero(changes(starts // limit)), len(texts)]):
         yield slice(first, end), [text or b"" for text in texts[first:end].to_pylist()]
+    # Workers outlive their tasks, and what Arrow keeps in reserve counts against the executor.
+    pa.default_memory_pool().release_unused()
 
 
-def row_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def row_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Like `text_batches` for the rows of a partition with a column `text`."""
     for batch in batches:
-        for rows, texts in text_batches(batch["text"]):
+        for rows, texts in text_batches(batch["text"], limit):
             yield batch[rows], texts
 
 

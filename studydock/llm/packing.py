@@ -20,6 +20,9 @@ from studydock.llm.tokens import TOKEN, Encoder
 # Larger groups pack a little tighter; a task holds one group at a time.
 GROUP_PIECES = 4096
 
+# Text encoded at once. It is little, because a worker also holds the tokenizer and its cache.
+ENCODED_BATCH_BYTES = 1 << 20
+
 
 def pack_documents(
     documents: DataFrame, encoder: Encoder, capacity: int, end_id: int, seed: int = 0
@@ -117,7 +120,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], encoder: Shared, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     closing, step = np.array(end_id, TOKEN).tobytes(), capacity * TOKEN.itemsize
-    for batch, texts in row_batches(batches):
+    for batch, texts in row_batches(batches, ENCODED_BATCH_BYTES):
         documents = [ids + closing for ids in encoder.value.encode(texts)]
         cuts = [(row, at) for row, ids in enumerate(documents) for at in range(0, len(ids), step)]
         rows, starts = np.array(cuts).T

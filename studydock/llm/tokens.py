@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +15,8 @@ from studydock.llm.words import split_words
 
 TOKEN = np.dtype("<u4")
 
-# What one Python worker remembers: so many words of at most so many bytes.
-MAX_CACHED_WORDS = 650_000
-MAX_CACHED_WORD_BYTES = 32
+# What one Python worker remembers of words and their ids.
+CACHE_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 256
 
@@ -32,18 +31,15 @@ class Encoder:
     def __init__(self, path: str | Path, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, without added special tokens."""
         if not self._by_word:
             return [self._ids(_decoded(text)).tobytes() for text in texts]
         words = split_words(texts)
-        ids = pa.array(self._lookup(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
-        lists = pa.LargeListArray.from_arrays(
-            words.bounds, ids.cast(pa.large_binary()).take(words.codes)
-        )
-        return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
+        ids = self._lookup(words.vocabulary.cast(pa.binary())).take(words.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b"").to_pylist()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,26 +51,29 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
 
-    def _lookup(self, words: list[bytes]) -> list[bytes]:
+    def _lookup(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of distinct words. The cache keeps its first words, and so the common ones."""
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._each(new_words), strict=True):
-                found[place] = ids
-                if len(word) <= MAX_CACHED_WORD_BYTES and len(self._cache) < MAX_CACHED_WORDS:
-                    self._cache[word] = ids
-        return found
-
-    def _each(self, words: list[bytes]) -> list[bytes]:
+        places = pc.index_in(self._cache["word"], words)
+        known, cached = places.drop_null().to_numpy(), self._cache["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), known)
+        new_words = words.take(missing)
+        encoded = list(map(self._each, batched(new_words.to_pylist(), _WORDS_PER_CALL)))
+        if encoded and self._cache.nbytes < CACHE_BYTES:
+            new = pa.table([new_words, pa.concat_arrays(encoded)], schema=self._cache.schema)
+            self._cache = pa.concat_tables([self._cache, new])
+        order = np.argsort(np.concatenate((known, missing)))
+        return pa.chunked_array(
+            [*cached.chunks, *encoded], pa.binary()
+        ).combine_chunks().take(order)
+
+    def _each(self, words: Sequence[bytes]) -> pa.BinaryArray:
         """Encode some words as one text, and tell their ids apart by where the tokens start."""
         texts = list(map(_decoded, words))
         encoding = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
         word_starts = offsets([len(text) + 1 for text in texts])
         bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        return [ids[first:end] for first, end in pairwise((bounds * TOKEN.itemsize).tolist())]
+        buffers = ((bounds * TOKEN.itemsize).astype(np.int32), np.array(encoding.ids, TOKEN))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
 
 def _decoded(text: bytes) -> str:
