@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydock.functions.keys import is_data_file, page_of, run_of
 from studydock.operators.frames import key_range
 from studydock.operators.ordering import with_row_number
 from studydock.schemas import LEDGER
-from studydock.sources.landing import Landing
+from studydock.sources.landing import Landing, LandingTable
 from studydock.sources.scratch import Scratch
 from studydock.store.versioned import Snapshot
 
@@ -21,9 +21,17 @@ def pending(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def pending_lines(landing: Landing, ledger: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines of all pending files. Only file names meet the ledger, never the text."""
-    files = scratch.materialize(landing.data_files())
-    nearby = ledger.where(key_range(files, "s3_key"))
-    return landing.lines_of(scratch.materialize(pending(files, nearby)))
+    return landing.lines_of(scratch.materialize(pending(landing.data_files(), ledger)))
+
+
+def pending_in_batch(
+    lines: DataFrame, ledger: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, Column]:
+    """A micro-batch's pending lines, and the range of its keys; no more of the ledger is read."""
+    files = scratch.materialize(LandingTable(lines).data_files())
+    in_batch = key_range(files, "s3_key")
+    wanted = scratch.materialize(pending(files, ledger.where(in_batch)))
+    return lines.join(wanted, "s3_key", "left_semi"), in_batch
 
 
 def with_known(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from studydock.load.staging import Order, stage
 from studydock.operators.frames import key_range
 from studydock.records.lines import KEYLESS, RECORD, is_kind
 from studydock.schemas import LEDGER, LOAD_WARNINGS, STREAMED_LINES, STUDY_SOURCES
-from studydock.sources.landing import LandingTable
 from studydock.sources.scratch import Scratch
 from studydock.store.studies import upgraded, upsert_studies
 from studydock.store.versioned import Store
@@ -39,14 +38,14 @@ def ingest_batch(store: Store, lines: DataFrame, scratch: Scratch) -> None:
     streamed = state.read(STREAMED_LINES.name)
     # A file that the stream itself entered in the ledger may still have lines on their way.
     finished = state.read(LEDGER.name).join(streamed, "s3_key", "left_anti")
-    pending = ledger.pending_lines(LandingTable(lines), finished, scratch)
+    pending, in_batch = ledger.pending_in_batch(lines, finished, scratch)
     staged = stage(pending, Order.ARRIVAL, scratch)
     if staged.lines.isEmpty():
         return
 
-    warnings = skipped.raise_warnings(state, staged.lines, scratch)
+    warnings = skipped.raise_warnings(state, staged.lines, in_batch, scratch)
     newer = scratch.materialize(_newer(staged.studies, state.read(STUDY_SOURCES.name)))
-    blocks = _record_bitmaps(staged.lines.where(is_kind(RECORD, KEYLESS)), streamed)
+    blocks = _record_bitmaps(staged.lines.where(is_kind(RECORD, KEYLESS)), streamed.where(in_batch))
     counts = blocks.groupBy("s3_key").agg(F.sum(F.bit_count("record_bits")).alias("records"))
     draft = upsert_studies(state, newer, now)
     entries = ledger.entries(counts, now)
@@ -67,7 +66,6 @@ def _newer(studies: DataFrame, sources: DataFrame) -> DataFrame:
 def _record_bitmaps(lines: DataFrame, streamed: DataFrame) -> DataFrame:
     """All blocks of the files that have lines in this batch, with the batch's records added."""
     bit = F.when(is_kind(RECORD), runner.bit_of("line_no")).otherwise(0).alias("record_bits")
-    nearby = streamed.where(key_range(lines, "s3_key"))
-    earlier = nearby.join(lines.select("s3_key").distinct(), "s3_key", "left_semi")
+    earlier = streamed.join(lines.select("s3_key").distinct(), "s3_key", "left_semi")
     blocks = lines.select("s3_key", runner.block_of("line_no").alias("block"), bit).union(earlier)
     return blocks.groupBy(*STREAMED_LINES.key).agg(F.bit_or("record_bits").alias("record_bits"))

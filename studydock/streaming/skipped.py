@@ -7,16 +7,14 @@ and repetition of the input.
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studydock.load import ledger
 from studydock.load.staging import line_kinds
-from studydock.operators.frames import key_range
 from studydock.records.lines import KEYLESS, MALFORMED, PLACE, RECORD, is_kind, reject_reason
 from studydock.schemas import LOAD_WARNINGS
-from studydock.sources.landing import LandingTable
 from studydock.sources.scratch import Scratch
 from studydock.sources.tables import Tables
 from studydock.store.versioned import Store
@@ -41,10 +39,11 @@ def read(state: Tables) -> DataFrame:
     return state.read(LOAD_WARNINGS.name).where("warning IS NOT NULL").fillna(0, ["line_no"])
 
 
-def raise_warnings(state: Tables, kinds: DataFrame, scratch: Scratch) -> DataFrame:
+def raise_warnings(
+    state: Tables, kinds: DataFrame, in_batch: Column, scratch: Scratch
+) -> DataFrame:
     """Log the warnings for a batch's `line_kinds`, and return its rows of the warnings table."""
-    is_cleared = F.isnull("warning") & key_range(kinds, "s3_key")
-    cleared = state.read(LOAD_WARNINGS.name).where(is_cleared)
+    cleared = state.read(LOAD_WARNINGS.name).where(F.isnull("warning") & in_batch)
     is_empty = ~F.bool_or(is_kind(RECORD, KEYLESS))
     files = kinds.groupBy("s3_key").agg(F.when(is_empty, "empty_file").alias("warning"))
     lines = kinds.where(is_kind(MALFORMED, KEYLESS)).select(
@@ -66,6 +65,6 @@ def raise_warnings(state: Tables, kinds: DataFrame, scratch: Scratch) -> DataFra
 
 def _apply(store: Store, loaded: DataFrame, lines: DataFrame, scratch: Scratch) -> None:
     state = store.snapshot()
-    pending = ledger.pending_lines(LandingTable(lines), loaded, scratch)
-    warnings = raise_warnings(state, scratch.materialize(line_kinds(pending)), scratch)
+    pending, in_batch = ledger.pending_in_batch(lines, loaded, scratch)
+    warnings = raise_warnings(state, scratch.materialize(line_kinds(pending)), in_batch, scratch)
     state.upsert({LOAD_WARNINGS.name: warnings}).commit()

@@ -6,7 +6,7 @@ from statistics import median
 
 import pytest
 
-from studydock import sqltext
+from studydock import examples, sqltext
 from studydock.reports import dashboards, jobs
 from studydock.reports.catalog import REPORT_NAMES, UnknownReport, run_report
 from studydock.reports.filters import DurationFilters
@@ -88,7 +88,8 @@ def data(spark, tmp_path_factory) -> str:
     ],
 )
 def test_reports_on_odd_rows(spark, data, name):
-    assert_matches_sql(getattr(jobs, name)(spark, data), data, sqltext.statement(name))
+    job = getattr(examples, name, None) or getattr(jobs, name)
+    assert_matches_sql(job(spark, data), data, sqltext.statement(name))
 
 
 @pytest.mark.parametrize(("filters", "days"), MATCHES)
