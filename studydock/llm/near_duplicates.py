@@ -7,8 +7,11 @@
 4. Stars miss links that do not touch their centre. So where a bucket still holds several
    components, each document outside the largest becomes a centre too. Its rays go only to other
    components, and only where parity maps leave a link possible; the nearest are tried first, and
-   the rest later if they are still apart. In the end, all similar documents that share a bucket
-   are in one component.
+   the rest later if they are still apart.
+
+In the end, all similar documents that share a bucket are in one component. A bucket with very many
+centres is *crowded*. It is first thinned out, and then its centres meet a few of its documents
+before those that are left meet all, so a huge group of near copies is not compared pair by pair.
 """
 
 from collections.abc import Iterator
@@ -27,13 +30,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from studydock.llm.arrays import offsets
 from studydock.llm.batches import broadcast_if_small, row_batches
 from studydock.llm.minhash import band_buckets, fold, parity_map, parity_width, shingle_sets
+from studydock.operators.frames import union
 from studydock.operators.graph import EDGES_PER_CHUNK, connected_components
 from studydock.sources.scratch import Scratch, materialize
 
 # In the first step a document meets this many centres: those with which it shares most buckets.
 FIRST_CENTRES = 2
 
-# A crowded bucket is cut into tiles of about this many centres and as many other documents.
+# Buckets are cut into tiles of about this many centres and as many other documents. A bucket with
+# more centres is crowded.
 TILE_DOCUMENTS = 256
 
 # The rays of a further star, and the factor by which they grow while any were held back.
@@ -147,14 +152,23 @@ class _Linker:
         likeliest = self.scratch.materialize(votes.where(F.col("place") <= FIRST_CENTRES))
         labels = self._merged(copies, self._confirmed(likeliest))
 
-        stars, rays = self.stars, FIRST_RAYS
-        while not (edges := self._further_stars(stars, labels, rays)).isEmpty():
-            links = self._confirmed(edges.where("NOT held_back"))
-            labels = self._merged(labels.toDF("a", "b"), links)
-            waiting = self._still_apart(edges.where("held_back"), labels)
+        members = self._in_split_buckets(self.stars.select("bucket", _ends()).distinct(), labels)
+        if not members.where("crowded").isEmpty():
+            members = self._in_split_buckets(self._thinned(members), labels)
+        rays, is_first = FIRST_RAYS, True
+        while not members.isEmpty():
+            postponed = F.col("crowded") & F.lit(is_first)
+            edges = self._further_stars(_tiled(members, first_column_only=postponed), rays)
+            if not edges.isEmpty():
+                links = self._confirmed(edges.where("NOT held_back"))
+                labels = self._merged(labels.toDF("a", "b"), links)
+            untried = self._still_apart(edges.where("held_back"), labels)
+            waiting = untried.select("bucket").union(members.where(postponed).select("bucket"))
             if waiting.isEmpty():
                 break
-            stars, rays = self.stars.join(waiting, "bucket", "left_semi"), rays * RAY_GROWTH
+            members = members.join(self.scratch.materialize(waiting.distinct()), "bucket", "semi")
+            members = self._in_split_buckets(members.select("bucket", "doc_id"), labels)
+            rays, is_first = rays * RAY_GROWTH, False
         return labels
 
     def _confirmed(self, edges: DataFrame) -> DataFrame:
@@ -181,22 +195,15 @@ class _Linker:
         ends = ends.join(labels.toDF("b", "of_b"), "b", "left")
         return self.scratch.materialize(ends.where("(of_a = of_b) IS NOT TRUE"))
 
-    def _further_stars(self, stars: DataFrame, labels: DataFrame, rays: int) -> DataFrame:
-        """Candidate edges (bucket, a, b) between the components in the stars' buckets."""
-        members = self.scratch.materialize(self._in_split_buckets(stars, labels))
-        crowded = members.where(F.col("centres") > TILE_DOCUMENTS)
-        if not crowded.isEmpty():
-            members = members.join(self._too_unusual(crowded), ["bucket", "doc_id"], "left_anti")
-        sketched = _tiled(members).join(self.sets.drop("shingles"), "doc_id")
+    def _further_stars(self, tiled: DataFrame, rays: int) -> DataFrame:
+        """Candidate edges (bucket, a, b) between the components in each tile."""
+        sketched = tiled.join(self.sets.drop("shingles"), "doc_id")
         tiles = sketched.repartition(*_TILE).sortWithinPartitions(*_TILE)
-        edges = tiles.mapInArrow(
-            partial(_screen, rule=self.rule, rays=rays), from_arrow_schema(_EDGE)
-        )
-        return self.scratch.materialize(edges)
+        screen = partial(_screen, rule=self.rule, rays=rays)
+        return self.scratch.materialize(tiles.mapInArrow(screen, from_arrow_schema(_EDGE)))
 
-    def _in_split_buckets(self, stars: DataFrame, labels: DataFrame) -> DataFrame:
-        """The members of the buckets with several components, with the counts of their bucket."""
-        members = stars.select("bucket", _ends()).distinct()
+    def _in_split_buckets(self, members: DataFrame, labels: DataFrame) -> DataFrame:
+        """The rows (bucket, doc_id) of buckets with several components, with their counts."""
         members = members.join(broadcast_if_small(labels), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         parts = members.groupBy("bucket", "component").count()
@@ -206,31 +213,31 @@ class _Linker:
             (F.sum("count") - F.max("count")).alias("centres"),
         )
         split = self.scratch.materialize(buckets.where("centres > 0"))
-        return members.join(broadcast_if_small(split), "bucket")
+        counted = self.scratch.materialize(members.join(broadcast_if_small(split), "bucket"))
+        return counted.withColumn("crowded", F.col("centres") > TILE_DOCUMENTS)
 
-    def _too_unusual(self, crowded: DataFrame) -> DataFrame:
-        """The members with too many shingles of their own to be linked within their bucket.
+    def _thinned(self, members: DataFrame) -> DataFrame:
+        """Rows (bucket, doc_id) that hold the same links, with fewer centres in crowded buckets.
 
-        Pages made from one template crowd buckets without being similar. This count, linear in
-        their shingles, saves comparing them.
+        Heavily edited copies and pages from one template crowd buckets without being similar. A
+        document that cannot reach the threshold by the crowd's common shingles alone leaves such a
+        bucket. Any link of it needs a rare shingle, and each of these becomes a small bucket.
         """
+        crowded = members.where("crowded").select("bucket", "doc_id")
         sets = self.sets.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
-        holders = (
-            sets.select("doc_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
-        )
-        own = holders.where("count = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+        holders = sets.select(F.explode("shingles").alias("bucket"), "doc_id")
+        counts = holders.groupBy("bucket").count()
+        common = self.scratch.materialize(counts.where(F.col("count") > TILE_DOCUMENTS))
+        rare = self.scratch.materialize(holders.join(broadcast_if_small(common), "bucket", "anti"))
+
         sizes = sets.groupBy("doc_id").agg(F.min("size").alias("size"), F.sum("size").alias("all"))
-        limits = self.scratch.materialize(
-            sizes.join(own, "doc_id", "left").selectExpr("doc_id", "size", "all - nvl(own, 0) most")
-        )
-        members = crowded.select("bucket", "doc_id").join(limits, "doc_id")
-        smallest = self.scratch.materialize(
-            members.groupBy("bucket").agg(F.min("size").alias("of"))
-        )
-        can_link = self.rule.allows(F.col("most"), F.col("size") + F.col("of"))
-        return members.join(broadcast_if_small(smallest), "bucket").where(~can_link)
+        sizes = sizes.join(rare.groupBy("doc_id").count(), "doc_id", "left").fillna(0)
+        sized = self.scratch.materialize(crowded.join(sizes, "doc_id"))
+        smallest = self.scratch.materialize(sized.groupBy("bucket").agg(F.min("size").alias("min")))
+        can_link = self.rule.allows(F.col("all") - F.col("count"), F.col("size") + F.col("min"))
+        staying = sized.join(broadcast_if_small(smallest), "bucket").where(can_link)
+        parts = (members.where("NOT crowded"), staying, rare)
+        return union(part.select("bucket", "doc_id") for part in parts)
 
 
 _TILE = ("bucket", "row", "column")
@@ -244,14 +251,18 @@ def _ends() -> Column:
     return F.explode(F.array("a", "b")).alias("doc_id")
 
 
-def _tiled(members: DataFrame) -> DataFrame:
+def _tiled(members: DataFrame, first_column_only: Column) -> DataFrame:
     """Each member in its bucket's grid: down one column, and if it is a centre along one row."""
     rows, columns = (F.ceil(F.col(count) / TILE_DOCUMENTS) for count in ("centres", "members"))
-    row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
+    row, column = (F.pmod(F.xxhash64("bucket", "doc_id"), count) for count in (rows, columns))
     is_centre = F.col("component") != F.col("largest")
+    last_column = F.when(first_column_only, 0).otherwise(columns - 1)
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: F.array(at, column))
-    along = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: F.array(row, at))
-    places = F.when(is_centre, F.array_union(down, along)).otherwise(down)
+    along = F.transform(F.sequence(F.lit(0), last_column), lambda at: F.array(row, at))
+    places = F.array_union(
+        F.when(column <= last_column, down).otherwise(F.array()),
+        F.when(is_centre, along).otherwise(F.array()),
+    )
     place = F.col("place")
     return members.withColumn("place", F.explode(places)).select(
         "bucket",

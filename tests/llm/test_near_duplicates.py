@@ -61,6 +61,13 @@ def test_links_that_no_star_centre_has_are_found(spark, monkeypatch):
     assert 6 < sum(kept for *_, kept in found.values()) < 60
 
 
+def test_thinning_a_crowd_keeps_the_links_through_shared_edits(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 12)
+    variants = [edited(prose(1, 200), seed % 9, seed) for seed in range(300)]
+    texts = dict(enumerate(variants[::-1] + [edited(it, 4, 999) for it in variants[::3]]))
+    assert by_id(duplicate_groups(frame(spark, texts.items()))) == plain.duplicate_groups(texts, 5)
+
+
 def test_crowded_buckets_are_not_paired_out(spark, confirmed_pairs):
     original, template = prose(1, 300), prose(2, 170)
     texts = dict(
