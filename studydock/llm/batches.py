@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from studydock.llm.arrays import changes, offsets
+from studydock.llm.frames import unused_name
 
 # A batch holds this much text, plus at most one more document.
 BATCH_BYTES = 2 << 20
 
-# A table of keys or small models is broadcast up to this many values, and shuffled beyond.
-MAX_BROADCAST_VALUES = 1_000_000
-
 
 def text_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """The rows of each batch and their whole texts in UTF-8; a null text is empty."""
@@ -73,14 +70,3 @@ class Shared:
         if "value" not in held:
             held["value"] = cloudpickle.loads(held.pop("pickled"))
         return held["value"]
-
-
-def unused_name() -> str:
-    """A name for a working column that cannot clash with a caller's columns."""
-    return f"_{uuid4().hex}"
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint that a written table of short values be broadcast, if counting it shows it small."""
-    is_small = table.count() * len(table.columns) <= MAX_BROADCAST_VALUES
-    return F.broadcast(table) if is_small else table

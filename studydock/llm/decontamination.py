@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from studydock.llm.arrays import merge_spans, offsets, ranges, runs
-from studydock.llm.batches import Shared, text_batches, unused_name
+from studydock.llm.batches import Shared, text_batches
 from studydock.llm.fm_index import FMIndex
+from studydock.llm.frames import unused_name
 from studydock.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words, text_offsets
 from studydock.sources.scratch import materialize
 

@@ -19,7 +19,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydock.llm.batches import broadcast_if_small
+from studydock.llm.frames import broadcast_if_small
 from studydock.operators.frames import union
 from studydock.sources.scratch import Scratch
 

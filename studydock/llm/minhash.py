@@ -84,9 +84,10 @@ def parity_map(shingles: np.ndarray) -> np.ndarray:
     Shared shingles cancel out, so two sets differ in at least as many shingles as their maps
     differ in bits, once both are folded to the same width.
     """
-    bits = 64 * parity_width(len(shingles))
-    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
-    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)
+    parity = np.zeros(parity_width(len(shingles)), np.uint64)
+    words = (shingles >> 6).astype(np.int64) % len(parity)
+    np.bitwise_xor.at(parity, words, 1 << (shingles & 63))
+    return parity
 
 
 def fold(parity: np.ndarray, width: int) -> np.ndarray:

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from studydock.llm.arrays import offsets
-from studydock.llm.batches import broadcast_if_small, row_batches
+from studydock.llm.batches import row_batches
+from studydock.llm.frames import broadcast_if_small
 from studydock.llm.minhash import band_buckets, fold, parity_map, parity_width, shingle_sets
 from studydock.operators.frames import union
 from studydock.operators.graph import EDGES_PER_CHUNK, connected_components

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studydock.llm.batches import Shared, row_batches, unused_name
+from studydock.llm.batches import Shared, row_batches
+from studydock.llm.frames import unused_name
 from studydock.llm.tokens import TOKEN, Encoder
 
 # Larger groups pack a little tighter; a task holds one group at a time.

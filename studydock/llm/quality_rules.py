@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydock.llm import mcd
-from studydock.llm.batches import broadcast_if_small, unused_name
+from studydock.llm.frames import broadcast_if_small, unused_name
 from studydock.sources.scratch import Scratch, materialize
 
 STATISTICS = (

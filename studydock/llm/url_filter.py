@@ -12,8 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydock.llm.batches import unused_name
 from studydock.llm.bloom import Cascade
+from studydock.llm.frames import unused_name
 from studydock.sources.scratch import materialize
 
 # The cascades travel with the tasks and take under ten bytes per rule. A longer list is split, and

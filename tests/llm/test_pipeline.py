@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from studydock.llm import frames
 from studydock.llm.jobs import word_encoder
 from studydock.llm.tokens import TOKEN
 from studydock.sources.scratch import materialize
@@ -39,7 +40,11 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_its_own_cases(spark, folder):
+def test_each_stage_acts_on_its_own_cases_without_broadcast_joins(
+    spark, folder, monkeypatch, setting
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs, lost = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, folder))
