@@ -14,8 +14,8 @@ from studydock.session import configure
 
 _SEAL = f"seal{uuid4().hex}"
 
-# Spark's quick parser refuses strings over 20 million characters, numbers over 1,000 digits and
-# nesting over 1,000 levels. A shorter text than this meets none of these limits.
+# Spark's quick parser refuses strings over 20 million characters, keys over 50,000, numbers over
+# 1,000 digits and nesting over 1,000 levels. A shorter text than this meets none of these limits.
 _SHORTEST_OVERSIZED = 1000
 
 _WITHOUT_LIMITS = """map(
@@ -26,6 +26,10 @@ _WITHOUT_LIMITS = """map(
 # empty. No column of any table lies below the tenth level.
 _DEEPEST_LEVEL = 900
 
+# No option lifts the limit on keys, so in an oversized text a longer key than this is known by its
+# beginning. No column of any table comes from such a key.
+_LONGEST_KEY = 10_000
+
 
 def with_json(frame: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the parsed text as column `name`: null unless it is exactly one JSON value.
@@ -48,14 +52,23 @@ def with_json(frame: DataFrame, text: Column, name: str) -> DataFrame:
 
 def _oversized(text: str) -> str:
     """Parse what the quick parser refused, if a reader that only skips over it finds it valid."""
-    skipped = f"""concat('{{"":', {text}, ',"{_SEAL}":true}}')"""
+    readable = _with_short_keys(text)
+    skipped = f"""concat('{{"":', {readable}, ',"{_SEAL}":true}}')"""
     is_valid = f"from_json({skipped}, '{_SEAL} boolean', {_WITHOUT_LIMITS}).{_SEAL}"
-    wrapped = f"""concat('{{"{_SEAL}":', {_shallow(text)}, '}}')"""
+    wrapped = f"""concat('{{"{_SEAL}":', {_shallow(readable)}, '}}')"""
     value = f"from_json({wrapped}, '{_SEAL} variant', {_WITHOUT_LIMITS}).{_SEAL}"
     refusal = f"raise_error(concat('This JSON is too large to read: ', left({text}, 200)))"
     return f"if({is_valid}, coalesce({value}, {refusal}), NULL)"
 
 
+def _with_short_keys(text: str) -> str:
+    """The text without the ends of its longest keys; it stays as valid or invalid as it was."""
+    character = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+    long_key = rf'("{character}{{{_LONGEST_KEY}}}+){character}*+("\s*+:)'
+    other_string = r'("(?:[^"\\]++|\\.)*+"?)'
+    return f"regexp_replace({text}, r'{long_key}|{other_string}', '$1$2$3')"
+
+
 def _shallow(text: str) -> str:
     """Valid JSON text without what lies below the deepest level."""
     tokens = rf"""regexp_extract_all({text}, r'(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{{}}]++)++|.', 0)"""

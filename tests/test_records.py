@@ -170,6 +170,27 @@ def test_neither_length_nor_depth_makes_a_line_malformed(spark):
     assert rows(classified, "line_no", "kind") == bag(*enumerate(kinds.values(), 1))
 
 
+def test_a_very_long_key_does_not_make_a_line_malformed(spark):
+    def with_key(key: str) -> str:
+        return '{"' + key + '" : 1, ' + GOOD[1:]
+
+    long = "k" * 60_000
+    kinds = {
+        with_key(long): "record",
+        with_key('\\"\\u00e9\U0001f600\\ud83d\\ude00:' * 100_000): "record",
+        with_key("k" + "\\ud83d\\ude00" * 50_000): "record",
+        '{"' + long + '": 1}': "keyless",
+        with_key(long + "\\x"): "malformed",
+        with_key(long + "\t"): "malformed",
+        with_key(long)[:-1]: "malformed",
+    }
+    classified = lines.classify(landed(spark, file_lines(KEY, *kinds)))
+    assert rows(classified, "line_no", "kind") == bag(*enumerate(kinds.values(), 1))
+
+    entry = record("A", top={long: 1}, descriptionModule={"briefSummary": f'{long}": "{long}'})
+    assert rows(nested(spark, entry), "brief_summary") == bag((f'{long}": "{long}',))
+
+
 def test_the_last_record_wins_whole(spark):
     older = file_lines("raw/a/page_0002.ndjson", record("A", "OLD", ["X"]), record("B", "ONLY"))
     newer = file_lines("raw/b/page_0001.ndjson", record("A", "MID", ["Y"]), record("A", None))
