@@ -21,7 +21,7 @@ from studydock.functions.keys import DEFAULT_PREFIX, page_key
 from studydock.functions.numbers import total
 from studydock.operators.frames import key_range
 from studydock.operators.ordering import SLICE, with_running_totals
-from studydock.schemas import API_PAGES
+from studydock.schemas import API_PAGES, CALL_READINGS
 from studydock.sources.filesystem import Folder
 from studydock.sources.scratch import Scratch
 from studydock.sources.textfiles import is_safe_key, write_files
@@ -51,17 +51,32 @@ class Extraction:
 
 
 def trace(
-    calls: DataFrame, prefix: str = DEFAULT_PREFIX, scratch: Scratch | None = None
+    calls: DataFrame,
+    prefix: str = DEFAULT_PREFIX,
+    scratch: Scratch | None = None,
+    readings: DataFrame | None = None,
 ) -> Extraction:
     """Work out every page's answer and the pages that each run has taken.
 
-    The findings are written to `scratch`, or else to a new folder that outlives the call.
+    The findings are written to `scratch`, or else to a new folder that outlives the call. Given
+    the `readings` of all the calls, no body is parsed.
     """
     scratch = scratch or Scratch(calls.sparkSession)
-    pages = scratch.materialize(_pages(calls))
+    pages = scratch.materialize(_pages(read_calls(calls) if readings is None else readings))
     return Extraction(calls, pages, scratch.materialize(_taken(pages, prefix)), prefix)
 
 
+def read_calls(calls: DataFrame) -> DataFrame:
+    """Each call with its `records`, null without an answer, and `next_token` in place of a body."""
+    entries = F.expr(_BODY["studies"].coerced("array<struct<>>"))
+    records = F.when(F.expr(_BODY.is_object), F.coalesce(F.array_size(entries), F.lit(0)))
+    return (
+        with_json(calls, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "parsed")
+        .withColumns({"records": records, "next_token": F.expr(_BODY["nextPageToken"].filled_text)})
+        .select(*CALL_READINGS.columns)
+    )
+
+
 def land(extraction: Extraction, landing: Folder) -> int:
     """Write each non-empty taken page as one NDJSON file, and count the files.
 
@@ -154,19 +169,10 @@ def _as_lines() -> Callable[[bytes], bytes]:
     return as_lines
 
 
-def _pages(calls: DataFrame) -> DataFrame:
-    entries = F.expr(_BODY["studies"].coerced("array<struct<>>"))
-    answer = F.struct(
-        "attempt",
-        "start_year",
-        "page_token",
-        "fetched_at",
-        F.coalesce(F.array_size(entries), F.lit(0)).alias("records"),
-        F.expr(_BODY["nextPageToken"].filled_text).alias("next_token"),
-    )
+def _pages(readings: DataFrame) -> DataFrame:
+    answer = F.struct("attempt", "start_year", "page_token", "fetched_at", "records", "next_token")
     return (
-        with_json(calls, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "parsed")
-        .withColumn("answer", F.when(F.expr(_BODY.is_object), answer))
+        readings.withColumn("answer", F.when(F.col("records").isNotNull(), answer))
         .groupBy("run_id", "page_num")
         .agg(
             F.count_if(F.isnull("answer")).alias("failed_attempts"),

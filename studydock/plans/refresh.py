@@ -3,6 +3,8 @@
 The store remembers which attempt it has of each page. If the log later holds a newer answer, or the
 run now ends before the page, then the page is *revised*: its studies go back to what they were, and
 all pages since are landed and loaded again. The store ends as after one refresh of the whole log.
+
+It also remembers what it has read from each call, so only the new part of a growing log is parsed.
 """
 
 from dataclasses import replace
@@ -16,7 +18,8 @@ from studydock.functions.keys import DEFAULT_PREFIX, as_folder
 from studydock.load import ledger
 from studydock.load.loader import Loader
 from studydock.load.staging import Order
-from studydock.schemas import LANDED_PAGES, LEDGER, LOCATIONS, STUDIES, STUDY_SOURCES
+from studydock.operators.frames import key_range
+from studydock.schemas import CALL_READINGS, LANDED_PAGES, LEDGER, LOCATIONS, STUDIES, STUDY_SOURCES
 from studydock.sources.filesystem import Folder
 from studydock.sources.landing import LandingFolder
 from studydock.sources.scratch import Scratch, materialize
@@ -39,7 +42,10 @@ def refresh(
     """
     before = upgraded(store)
     with Scratch(store.spark) as scratch:
-        extraction = pages.trace(calls, prefix, scratch)
+        known, key = before.read(CALL_READINGS.name), list(CALL_READINGS.key)
+        fresh = scratch.materialize(pages.read_calls(new_part(calls, known)))
+        earlier = known.join(calls, key, "left_semi").join(fresh, key, "left_anti")
+        extraction = pages.trace(calls, prefix, scratch, earlier.unionByName(fresh))
         revised = _revised(extraction, before.read(LANDED_PAGES.name))
         replay_from = revised.agg(F.min("base_version")).first()[0]
         due = materialize(_due(extraction.taken, before, replay_from))
@@ -50,20 +56,31 @@ def refresh(
         pages.log_warnings(pages.warnings(extraction.taken))
         landed = pages.land(replace(extraction, taken=due), landing)
         manifests.finalize(extraction, landing, origin)
+        bookkeeping = {} if fresh.isEmpty() else {CALL_READINGS.name: fresh}
         if landed or replay_from:
             area = LandingFolder(landing)
             loader = Loader(store, area, force=True, order=Order.PAGE, reports=scratch)
             report = loader.store_data(due, as_folder(prefix))
             gone = revised.join(due, "s3_key", "left_anti")
+            bookkeeping[LEDGER.name] = ledger.entries(report, datetime.now(UTC))
+            bookkeeping[LANDED_PAGES.name] = due.unionByName(gone, allowMissingColumns=True)
+        if bookkeeping:
             # Until this commit, a repeated refresh does all of the above again.
-            bookkeeping = {
-                LEDGER.name: ledger.entries(report, datetime.now(UTC)),
-                LANDED_PAGES.name: due.unionByName(gone, allowMissingColumns=True),
-            }
             store.snapshot().upsert(bookkeeping).commit()
     return change_by_status(before, store.snapshot(), due)
 
 
+def new_part(calls: DataFrame, known: DataFrame) -> DataFrame:
+    """The stretch of runs and times in the log that holds all calls without a `known` reading.
+
+    It is a plain filter on the scan, so older bodies are skipped and none is shuffled.
+    """
+    if known.isEmpty():
+        return calls
+    unread = calls.join(known, list(CALL_READINGS.key), "left_anti")
+    return calls.where(key_range(unread, "run_id") & key_range(unread, "fetched_at"))
+
+
 def change_by_status(before: Snapshot, after: Snapshot, files: DataFrame) -> DataFrame:
     """Per status: all studies and their sites, and the studies that the given files wrote."""
     from_files = after.read(STUDY_SOURCES.name).join(files, "s3_key", "left_semi")

@@ -205,6 +205,18 @@ LANDED_PAGES = Table(
     sort=("s3_key",),
 )
 
+# The calls whose bodies a refresh has parsed. `records` is null for a call that brought no answer.
+CALL_READINGS = Table(
+    "call_readings",
+    {
+        **{name: it for name, it in API_PAGES.columns.items() if name != "body"},
+        "records": "int",
+        "next_token": "string",
+    },
+    key=API_PAGES.key,
+    sort=API_PAGES.key,
+)
+
 # Sites and sponsors as study teams typed them. They are no part of the store.
 SITE_SUBMISSIONS = Table(
     "site_submissions", {name: it for name, it in LOCATIONS.columns.items() if name != "status"}
@@ -234,4 +246,4 @@ EXPORTED_TABLES = (
 )
 DATA_TABLES = (STUDIES, *CHILD_TABLES)
 STORE_TABLES = (*DATA_TABLES, LEDGER)
-BOOKKEEPING_TABLES = (STUDY_SOURCES, STREAMED_LINES, LOAD_WARNINGS, LANDED_PAGES)
+BOOKKEEPING_TABLES = (STUDY_SOURCES, STREAMED_LINES, LOAD_WARNINGS, LANDED_PAGES, CALL_READINGS)

@@ -8,7 +8,7 @@ from studydock import schemas
 from studydock.extract import audits, jobs, manifests, pages, runs, scope
 from studydock.extract.repage import repage
 from studydock.load.loader import Loader
-from studydock.plans.refresh import refresh
+from studydock.plans.refresh import new_part, refresh
 from studydock.quality.reconcile import manifest_reconciliation
 from studydock.records.lines import file_scan
 from studydock.sources.filesystem import Folder
@@ -250,6 +250,29 @@ def test_a_new_answer_that_ends_the_run_withdraws_the_later_pages(spark, tmp_pat
     assert refreshed(spark, tmp_path, full)[1].version == state.version
 
 
+def test_a_refresh_parses_only_the_new_part_of_a_growing_log(spark, tmp_path, capsys):
+    first = [call("a", 1, [record("A")]), call("b", 1, [record("B")], "t")]
+    failed = [*first, call("b", 2, status=429)]
+    full = [*failed, call("b", 2, [record("C")], attempt=2), call("c", 1, [record("D")])]
+    data = write_dataset(tmp_path / "data", api_pages=full)
+    log = spark.read.parquet(Dataset(spark, data).path("api_pages"))
+
+    known = refreshed(spark, tmp_path, first, failed)[1].read("call_readings")
+    assert rows(known, "run_id", "page_num", "records", "next_token") == bag(
+        ("a", 1, 1, None), ("b", 1, 1, "t"), ("b", 2, None, None)
+    )
+    unread = new_part(log, known)
+    assert set(rows(unread, "run_id")) == {("b",), ("c",)}
+    unread.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(run_id,b)" in plan and "Exchange" not in plan
+
+    _, state = refreshed(spark, tmp_path, full)
+    assert rows(state.read("studies"), "nct_id") == bag(*zip("ABCD"))
+    assert json.loads((tmp_path / "landing/raw/b/manifest.json").read_text())["total_pages"] == 2
+    assert new_part(log, state.read("call_readings")).isEmpty()
+
+
 def test_runs_resume_from_their_saved_state_alone(spark, extraction, tmp_path, caplog):
     landing = Folder(spark, tmp_path / "landing")
     state = runs.start(extraction, landing, manifests.Origin("https://s.example/", "b"))
