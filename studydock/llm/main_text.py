@@ -1,6 +1,6 @@
 """Extract the article of a web page by scoring its tree.
 
-Elements whose tag, role or class marks them as page furniture are set aside. Each remaining
+Elements whose tag, role, class or heading marks them as page furniture are set aside. Each other
 paragraph earns points for its length and commas and passes them to its ancestors, less to the
 farther ones. An element's points are discounted by the share of its text that lies in links. The
 best container is kept, together with those of its siblings that look like more of the article.
@@ -33,6 +33,12 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
 
+# Words that run together with those for furniture, as in `topnav` and `commentlist`.
+LAYOUT_WORDS = frozenset(
+    """area bar block bottom box container form global item left links list main page panel reader
+    right section side site slot sub top unit user wrap wrapper""".split()
+)
+
 # Elements that hold paragraphs but are never the article by themselves.
 PARTS = HEADINGS | frozenset(
     "blockquote dd dl dt figcaption figure li ol p pre tbody tr ul".split()
@@ -49,9 +55,16 @@ SIBLING_CHARS = 80
 MAX_LINK_DENSITY = 0.5
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_FURNITURE_NAME = re.compile(
+    "(?:{0})?(?:{1}){{1,2}}(?:{0})?".format("|".join(LAYOUT_WORDS), "|".join(FURNITURE_WORDS))
+)
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)"
+)
 
 
 class _Paragraph(NamedTuple):
@@ -113,22 +126,47 @@ class _ScoredPage:
     def _furniture(self, page: Page) -> list[bool]:
         """Whether each element is marked as furniture or lies in one that is.
 
-        An article's own header is spared, and so is a wrapper around the title and most of the
-        page, such as a form or a `sidebar-layout`.
+        An `article` with the title is spared, and so is its own header. So is a wrapper, such as a
+        form or a `sidebar-layout`, around the title and most of the page or around all of it.
         """
         chars = self._totals((at, len(text)) for block in page.blocks for at, text in block.pieces)
         titles = self._totals((at, tag in ("h1", "main")) for at, tag in enumerate(self.tags))
         headings = self._totals((at, tag in HEADINGS) for at, tag in enumerate(self.tags))
+        frames = self._totals((at, tag in ("nav", "footer")) for at, tag in enumerate(self.tags))
+        comments = self._comment_starts(page, chars)
         is_furniture, in_article = [False], [False]
         for element in range(1, len(self.tags)):
             tag, parent = self.tags[element], self.parents[element]
-            wraps = tag in ("div", "form") and titles[element] and 2 * chars[element] > chars[0]
-            heads = tag == "header" and in_article[parent] and headings[element]
-            is_marked = self.hints[element] < 0 and not (wraps or heads)
-            is_furniture.append(is_furniture[parent] or is_marked)
+            if is_marked := self.hints[element] < 0:
+                has_most = titles[element] and (tag == "article" or 2 * chars[element] > chars[0])
+                has_all = frames[element] and chars[element] == chars[0]
+                wraps = tag in ("article", "div", "form", "section") and (has_most or has_all)
+                heads = in_article[parent] and headings[element]
+                is_marked = not (wraps or (heads and _is_header(*self.looks[element])))
+            is_comment = parent in comments and element >= comments[parent]
+            is_furniture.append(is_furniture[parent] or is_marked or is_comment)
             in_article.append(in_article[parent] or tag in ARTICLE_TAGS)
         return is_furniture
 
+    def _comment_starts(self, page: Page, chars: list[int]) -> dict[int, int]:
+        """Each container with a heading such as '3 comments', and the child that it starts with.
+
+        A bare 'Comments' that another heading of its rank follows is a section of the article.
+        """
+        starts, followed = {}, set()
+        for block in reversed(page.blocks[1:]):
+            element, tag = block.element, self.tags[block.element]
+            if tag not in HEADINGS or tag == "h1":
+                continue
+            words = "".join(piece for _, piece in block.pieces).lower().replace(":", " ").split()
+            if not _COMMENTS_HEADING.fullmatch(" ".join(words)):
+                followed.add(tag)
+            elif len(words) > 1 or tag not in followed:
+                while chars[self.parents[element]] == chars[element] < chars[0]:
+                    element = self.parents[element]
+                starts[self.parents[element]] = element
+        return starts
+
     def _scores(self) -> dict[int, float]:
         """Points go to the containers around a paragraph; mere wrappers do not count as a step."""
         container, outer = [0], [-1]
@@ -204,20 +242,37 @@ class _ScoredPage:
 
 def _hint(element: Element) -> int:
     """-1 if the markup says furniture, 1 if it says article, else 0."""
-    if element.tag in FURNITURE_TAGS:
+    if element.tag in FURNITURE_TAGS or _is_hidden(element.attributes):
         return -1
-    words = set()
-    for name, value in _ATTRIBUTE.findall(element.attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role", "itemprop"):
-            names = (it for it in value.split() if not _MODIFIER.match(it))
-            words.update(word.lower() for it in names for word in _NAME_WORD.findall(it))
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
-            return -1
-        elif name == "style" and _HIDING_STYLE.search(value):
-            return -1
     if element.tag in ("main", "h1"):
         return 1
-    if words & FURNITURE_WORDS:
+    words = _name_words(element.attributes)
+    if any(map(_FURNITURE_NAME.fullmatch, words)):
         return -1
     return int(element.tag == "article" or bool(words & ARTICLE_WORDS))
+
+
+def _is_header(tag: str, attributes: str) -> bool:
+    """Whether the element is marked as a header, and as no other kind of furniture."""
+    marks = set(filter(_FURNITURE_NAME.fullmatch, _name_words(attributes)))
+    return marks | ({tag} & FURNITURE_TAGS) == {"header"} and not _is_hidden(attributes)
+
+
+def _is_hidden(attributes: str) -> bool:
+    return any(
+        name == "hidden"
+        or (name, value) == ("aria-hidden", "true")
+        or (name == "style" and _HIDING_STYLE.search(value))
+        for name, value in _settings(attributes)
+    )
+
+
+def _name_words(attributes: str) -> set[str]:
+    """The words of the names that say what an element is, not what it has."""
+    values = (it for name, it in _settings(attributes) if name in _NAMING_ATTRIBUTES)
+    names = (it for value in values for it in value.split() if not _MODIFIER.match(it))
+    return {word.lower() for it in names for word in _NAME_WORD.findall(it)}
+
+
+def _settings(attributes: str) -> list[tuple[str, str]]:
+    return [(name.lower(), value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes)]

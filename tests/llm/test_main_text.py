@@ -47,6 +47,12 @@ def test_job_returns_each_article(spark, medium_data):
         f"<div>{FIRST}<br><br>{SECOND}<br/>{THIRD}</div><div><a href=/>Home</a></div>",
         f"<title>No</title><script>a('</p>No')</script><!--<p>No--><style>p{{}}</style>{STORY}",
         TOLD,
+        f"<div class=cookiebar>{STORY}</div><div>{STORY}</div><ol class=commentlist>{STORY * 3}",
+        f"<div id=topnav><p>Home, news, sport</div><div>{STORY}<p class=adbox>Buy</div>",
+        f"<div class=commentary>{STORY}</div><div class=sitefooter>{STORY}</div>",
+        f"<form><nav>Home</nav><div>{STORY}</div><footer>Imprint</footer></form>",
+        f"<div class=a>{STORY}</div><div class=b><h3>12 Comments</h3><div>{STORY * 4}</div></div>",
+        f"<article>{STORY}<div><h2>Comments:</h2></div><p>First, and best!<div>{STORY}</article>",
     ],
 )
 def test_only_the_story_is_kept(page):
@@ -59,12 +65,21 @@ def test_only_the_story_is_kept(page):
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{STORY}</article>",
         f"<form><nav>Home</nav><div><h1>Title</h1><div class=text>{STORY}</div></div></form>",
         f"<div class=sidebar-layout><main><h2>Title</h3>{STORY}</main><aside>No</aside></div>",
+        f"<article><div class=entry-header><h1>Title</h1></div>{STORY}</article>",
+        f"<article class=comments-open><h1>Title</h1>{STORY}</article><div id=comments>{STORY * 3}",
+        f"<article><h1>Title</h1>{STORY}<header class=comments><h2>Your say</h2></header>",
     ],
 )
 def test_the_title_stays_with_its_story(page):
     assert main_text(page) == f"Title {TOLD}"
 
 
+def test_a_section_about_comments_is_part_of_the_article():
+    page = f"<article><h1>Title</h1><h2>Comments</h2>{STORY}<h2>Loops</h2>{STORY}</article>"
+    assert main_text(page) == f"Title Comments {TOLD} Loops {TOLD}"
+    assert main_text(f"<article><h2>Comments</h2>{STORY}</article>") == f"Comments {TOLD}"
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><h1>A&amp;B</h1><p title="1 > 0">un<b>broken</b>  &lt;p&gt;\n&#233;&#xE9;
         <a href=x>link</a>, 1 < 2 &amp;amp;<ul><li>one<li>two</ul><p><a>only a link</a></article>"""
