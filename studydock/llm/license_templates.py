@@ -48,6 +48,32 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software. Permission is
+granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions"""
+
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
+copy of the software and accompanying documentation covered by this license (the "Software") to use,
+reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works
+of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject
+to the following"""
+
+_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version {version}"""
+
+# Licenses that a notice calls by name: id, category, the words that tell the name apart, and name.
+_NAMED = (
+    ("BSD-2-Clause", "permissive", "BSD 2", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "permissive", "BSD 3", "BSD 3-Clause License"),
+    ("BSL-1.0", "permissive", "Boost software license", "Boost Software License, Version 1.0"),
+    ("EPL-1.0", "copyleft", "Eclipse 1", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "copyleft", "Eclipse 2", "Eclipse Public License 2.0"),
+    ("ISC", "permissive", "ISC license", "ISC License"),
+    ("ODbL-1.0", "copyleft", "ODbL", "Open Database License (ODbL) v1.0"),
+    ("OFL-1.1", "copyleft", "SIL font", "SIL Open Font License, Version 1.1"),
+)
+
 # The licenses of the GNU family: id, the word before "General", and version.
 _GNU = (
     ("GPL-2.0", "", "2"),
@@ -73,7 +99,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", "MIT license", "released under the MIT License"),
     Template("MIT", "permissive", "MIT license", "licensed under the MIT License"),
     Template("MIT", "permissive", "permission", _MIT),
@@ -89,8 +115,15 @@ TEMPLATES = (
     Template("MPL-2.0", "copyleft", "Mozilla 2", "licensed under the Mozilla Public License 2.0"),
     Template("MPL-2.0", "copyleft", "Mozilla 2", _MPL),
     Template("Unlicense", "public domain", "unencumbered", _UNLICENSE),
+    Template("Zlib", "permissive", "redistribute alter freely", _ZLIB),
+    Template("BSL-1.0", "permissive", "accompanying organization transmit", _BOOST),
     Template("CC0-1.0", "public domain", "CC0", "under CC0 1.0 Universal"),
     Template("All-Rights-Reserved", "restricted", "reserved", "all rights reserved"),
+    *(Template(*traits, f"licensed under the {name}") for *traits, name in _NAMED),
+    *(
+        Template(f"GFDL-{it}", "copyleft", f"GNU documentation {it}", _GFDL.format(version=it))
+        for it in ("1.2", "1.3")
+    ),
     *(
         Template(name, "copyleft", f"GNU {kind} {version}", it.format(kind=kind, version=version))
         for name, kind, version in _GNU
@@ -104,7 +137,16 @@ TEMPLATES = (
             f"licensed under {name} {version}",
         )
         for code, conditions, category in _CREATIVE_COMMONS
-        for version in ("3.0", "4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
         for name in (f"CC {code}", f"Creative Commons {conditions}")
     ),
 )
+
+# The one-line tags by which source files name any of these licenses.
+_TAGS = tuple(
+    Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
+    for name, category in dict.fromkeys(it[:2] for it in _WORDINGS)
+    if name != "All-Rights-Reserved"
+)
+
+TEMPLATES = (*_WORDINGS, *_TAGS)

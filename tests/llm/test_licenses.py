@@ -53,6 +53,10 @@ def test_changed_and_neighbouring_notices(spark):
         MIT[: len(MIT) // 2]: [],
         "Distributed under the terms of the MIT license": [("MIT", 0.8)],
         "Licensed under the Apache License, Version 1.1": [],
+        "// SPDX-License-Identifier: GPL-2.0-only\nint x = 3;": [("GPL-2.0", 1)],
+        "# SPDX-License-Identifier: CC-BY-NC-SA-2.5": [("CC-BY-NC-SA-2.5", 1)],
+        "SPDX-License-Identifier: Unheard-Of-1.0": [],
+        "Distributed under the Boost Software License, Version 1.0.": [("BSL-1.0", 0.89)],
         "Sie kam mit the license; all seats are reserved": [],
         "All rights reserved. All rights reserved.": [("All-Rights-Reserved", 1)] * 2,
         "All rights reserved. Released under the MIT License.": [
