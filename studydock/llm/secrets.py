@@ -5,6 +5,7 @@ only where one of its keywords starts. Formats that carry a checksum must have t
 tells real keys from look-alikes.
 """
 
+import base64
 import hashlib
 import re
 import string
@@ -69,6 +70,13 @@ def has_bech32_checksum(key: str) -> bool:
     return state == 1
 
 
+def has_signing_header(token: str) -> bool:
+    """Whether the first part of a JSON Web Token decodes to an object that names an algorithm."""
+    header = token.partition(".")[0]
+    decoded = b"" if len(header) % 4 == 1 else base64.urlsafe_b64decode(header + "==")
+    return b'"alg"' in decoded and decoded.rstrip().endswith(b"}")
+
+
 def _number(digits: str, alphabet: str) -> int:
     return reduce(lambda number, digit: number * len(alphabet) + alphabet.index(digit), digits, 0)
 
@@ -113,6 +121,16 @@ RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w\s+/=:,\\]|-(?!--))++"
         r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
     ),
+    Rule(
+        "jwt",
+        ("eyj",),
+        r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,}+",
+        is_valid=has_signing_header,
+    ),
+    Rule("gitlab", ("glpat-",), r"\bglpat-[\w-]{20,}+(?:\.[0-9a-z]++)*+"),
+    Rule("google", ("aiza",), r"\bAIza[\w-]{35}(?![\w-])"),
+    Rule("slack", ("xoxb-", "xoxp-"), r"\bxox[bp]-(?:[0-9]{8,14}-){1,3}[A-Za-z0-9]{24,}+"),
+    Rule("stripe", ("sk_live_", "rk_live_"), r"\b[sr]k_live_[A-Za-z0-9]{24,}+"),
     Rule("url", ("://",), r"://[\w.%+-]{1,128}:(?P<value>[\w.%+!$&*=~-]{3,256})@"),
 )
 

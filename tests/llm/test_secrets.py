@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests and opens nothing."""
 
+import base64
 import hashlib
 import random
 import zlib
@@ -65,6 +66,31 @@ def test_a_wrong_checksum_makes_a_look_alike(spark):
     ]
 
 
+def test_tokens_without_a_checksum_are_known_by_their_form(spark):
+    def web_token(header: bytes) -> str:
+        parts = (header, b'{"sub":"nobody"}', b"made up for the tests")
+        return ".".join(base64.urlsafe_b64encode(it).decode().rstrip("=") for it in parts)
+
+    filler = "MadeUp".ljust(24, "X")
+    keys = {
+        "jwt": web_token(b'{"alg":"HS256"}'),
+        "gitlab": f"glpat-{filler}",
+        "google": f"AIza{filler}".ljust(39, "X"),
+        "slack": f"xoxb-{'0' * 11}-{filler}",
+        "stripe": f"sk_live_{filler}",
+    }
+    harmless = [
+        web_token(b'{"other":1}'),
+        "eyJ" * 200_000,
+        *(key[:-14] for key in keys.values()),
+        *(f"word{key}" for key in keys.values()),
+    ]
+    assert found_in(spark, [f"é {key}." for key in (*keys.values(), *harmless)]) == [
+        *(([(kind, 2, 2 + len(key))], "é [REDACTED].") for kind, key in keys.items()),
+        *(([], f"é {key}.") for key in harmless),
+    ]
+
+
 def test_bech32_checksums_of_the_standards_examples():
     assert secrets.has_bech32_checksum("A12UEL5L")
     assert secrets.has_bech32_checksum("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw")
