@@ -5,10 +5,11 @@ A rare name also joins a far more common one of the same class from which a sing
 separates it; similar names of similar standing stay apart.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studydock.functions.text import is_near, near_forms, simplify, strip
+from studydock.functions.text import is_near, simplify, strip
+from studydock.resolve.forms import with_shared_forms
 from studydock.sources.scratch import Scratch, materialize
 
 # Legal forms as they read once punctuation has become spaces.
@@ -81,7 +82,9 @@ def resolve(mentions: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
                 F.sum("studies").alias("weight"),
             )
         )
-        resolved = keys.select("key", "spelling").join(_slips(keys, dominance), "key", "left")
+        # Names take far more room in memory than in their files, too much to broadcast.
+        slips = _slips(keys, dominance, scratch).hint("merge")
+        resolved = keys.select("key", "spelling").join(slips, "key", "left").hint("merge")
         canonical = F.coalesce("meant", "spelling").alias("canonical_name")
         joined = names.join(resolved, "key")
         return materialize(joined.select("name", canonical, match.alias("match"), "studies"))
@@ -94,24 +97,22 @@ def with_canonical_names(rows: DataFrame, column: str, resolved: DataFrame) -> D
     return joined.withColumn(column, F.coalesce("canonical_name", column)).select(*rows.columns)
 
 
-def _slips(keys: DataFrame, dominance: int) -> DataFrame:
+def _slips(keys: DataFrame, dominance: int, scratch: Scratch) -> DataFrame:
     """The keys that are a slip, each with the spelling that was `meant`.
 
     Two keys that are one slip apart become equal when at most one letter is taken from each. A
     key is compared only with the most common key of each such bucket, so no pairs are formed.
     """
-    shortened = F.transform(near_forms(F.col("key")), lambda form: F.xxhash64("class", form))
-    buckets = keys.withColumn("bucket", F.explode(shortened))
-    leaders = (
-        buckets.where(F.col("weight") >= dominance)
-        .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "spelling", "key")).alias("leader"))
-    )
+    contender = F.when(F.col("weight") >= dominance, F.struct("weight", "spelling", "key"))
+    leader = F.max(contender).over(Window.partitionBy("form"))
     is_outweighed = F.col("leader.weight") >= dominance * F.col("weight")
-    suspects = buckets.join(leaders, "bucket").where(
-        is_outweighed & is_near(F.col("key"), F.col("leader.key"))
+    suspects = scratch.materialize(
+        with_shared_forms(keys, "class", "key")
+        .withColumn("leader", leader)
+        .where(is_outweighed & is_near(F.col("key"), F.col("leader.key")))
+        .select("key", "leader")
     )
     # A name that is itself a slip attracts none, so corrections do not chain.
-    slips = suspects.select(F.col("key").alias("slip"))
+    slips = suspects.select(F.col("key").alias("slip")).hint("merge")
     sound = suspects.join(slips, F.col("leader.key") == F.col("slip"), "left_anti")
     return sound.groupBy("key").agg(F.max("leader")["spelling"].alias("meant"))

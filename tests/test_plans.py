@@ -99,6 +99,16 @@ def test_no_step_of_a_graph_or_resolver_joins_without_keys(steps, name):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(steps(name)))
 
 
+@pytest.mark.parametrize("name", ["match_submitted_sponsors"])
+def test_the_many_forms_of_sponsor_names_are_never_broadcast(spark, tmp_path, written, name):
+    stored = [(str(number), "lead", "Varelo Medica", None) for number in range(20)]
+    typed = [("a", "Varelo Medcia")]
+    JOBS[name](spark, write_dataset(tmp_path, study_sponsors=stored, sponsor_submissions=typed))
+    exploding = [step for step in written if "Generate" in step]
+    assert exploding
+    assert "BroadcastExchange" not in "".join(exploding)
+
+
 def test_a_run_is_loaded_from_its_own_lines_and_shuffles_only_mapped_fields(steps):
     (staging,) = (step for step in steps("load_run") if "line:string" in step)
     bounds = re.search(
