@@ -99,7 +99,7 @@ def test_no_step_of_a_graph_or_resolver_joins_without_keys(steps, name):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(steps(name)))
 
 
-@pytest.mark.parametrize("name", ["match_submitted_sponsors"])
+@pytest.mark.parametrize("name", ["match_submitted_sponsors", "resolved_sponsor_scorecard"])
 def test_the_many_forms_of_sponsor_names_are_never_broadcast(spark, tmp_path, written, name):
     stored = [(str(number), "lead", "Varelo Medica", None) for number in range(20)]
     typed = [("a", "Varelo Medcia")]
