@@ -10,16 +10,15 @@ forms an unnamed facility with the other such sites at its point, postal code or
 known first.
 """
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studydock.functions.text import is_near, near_forms, non_empty, simplify, strip
+from studydock.functions.text import is_near, non_empty, simplify, strip
 from studydock.operators.frames import most_common
 from studydock.operators.graph import connected_components
 from studydock.operators.proximity import is_on_globe
 from studydock.operators.skew import salted_join
+from studydock.resolve.forms import scoped_form, with_shared_forms
 from studydock.sources.scratch import Scratch, materialize
 
 DESCRIPTION = ("facility", "city", "state", "country", "zip", "latitude", "longitude")
@@ -63,19 +62,15 @@ def resolve(locations: DataFrame) -> DataFrame:
     A description with neither a name nor a place gets nulls.
     """
     distinct = locations.groupBy(*DESCRIPTION).agg(F.count("*").alias("sites"))
+    given = F.struct(*DESCRIPTION, "sites").alias("given")
     with Scratch(locations.sparkSession) as scratch:
         variants = scratch.materialize(
-            distinct.select(
-                _description_key(),
-                F.struct(*DESCRIPTION, "sites").alias("given"),
-                _name().alias("name"),
-                *_places(),
-            )
+            _numbered(distinct.select(given, _name().alias("name"), *_places()))
         )
-        named = scratch.materialize(_by_name(variants.where(F.col("name").isNotNull()), scratch))
+        named = _by_name(variants.where(F.col("name").isNotNull()), scratch)
         unnamed = _by_place(variants.where(F.col("name").isNull()), named)
-        found = named.unionByName(unnamed)
-        return materialize(found.select("description", "given.*", "facility_id", "matched_by"))
+        found = named.unionByName(unnamed).select("given.*", "facility_id", "matched_by")
+        return materialize(found.select(_description_key(), "*"))
 
 
 def assign(locations: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -157,86 +152,160 @@ def _anchor(kind: str, *parts: Column | str) -> Column:
     return F.concat(F.lit(kind), *(piece for part in parts for piece in (F.lit("|"), part)))
 
 
+def _name_anchors() -> list[Column]:
+    """A name at its point, address and town; failing all three, with what is known of its place."""
+    point = _anchor("point", "name", "point")
+    address = _anchor("address", "name", "code", "city", "country")
+    town = _anchor("town", "name", "city", F.coalesce("state", F.lit("")), "country")
+    unplaced = F.concat(F.lit("unplaced"), F.to_json(F.struct("name", *_ADDRESS)))
+    return [point, address, F.coalesce(town, F.when(point.isNull() & address.isNull(), unplaced))]
+
+
+def _numbered(variants: DataFrame) -> DataFrame:
+    """Number each `variant`, and add as `hubs` the first variant at each of its name's anchors.
+
+    The first hub is its `node`. Numbers take far less room in the graph than the anchors' texts.
+    They depend on the order of the rows, so the result must be written before it is used.
+    """
+    shard = F.when(F.col("name").isNull(), F.xxhash64("given")).otherwise(F.xxhash64("name"))
+    hubs = (
+        F.when(anchor.isNotNull(), F.min("variant").over(Window.partitionBy("shard", anchor)))
+        for anchor in _name_anchors()
+    )
+    return (
+        variants.withColumn("shard", shard)
+        .repartition("shard")
+        .withColumn("variant", F.monotonically_increasing_id())
+        .withColumn("hubs", F.array_distinct(F.array_compact(F.array(*hubs))))
+        .withColumn("node", F.col("hubs")[0])
+        .drop("shard")
+    )
+
+
 def _by_name(variants: DataFrame, scratch: Scratch) -> DataFrame:
     """Add facility_id to named variants: the components of the graph that links their anchors."""
-    anchors = [
-        _anchor("point", "name", "point"),
-        _anchor("address", "name", "code", "city", "country"),
-        _anchor("town", "name", "city", F.coalesce("state", F.lit("")), "country"),
-    ]
-    unplaced = F.concat(F.lit("unplaced"), F.to_json(F.struct("name", *_ADDRESS)))
-    nodes = variants.withColumn("node", F.coalesce(*anchors, unplaced))
-    exact = nodes.select(F.col("node").alias("a"), F.explode(F.array(*anchors)).alias("b"))
-    links = exact.union(_slips_at_points(nodes, scratch))
-    firm = scratch.materialize(_contracted(nodes, links, scratch))
-    joined = _contracted(firm, _attachments(firm, scratch), scratch)
-    facility_id = F.md5("node").alias("facility_id")
-    return joined.select(*variants.columns, facility_id, F.lit("name").alias("matched_by"))
+    exact = variants.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
+    firm = _components(exact.union(_slips_at_points(variants, scratch)), scratch)
+    # Numbers pack so well that Spark would broadcast a million of them, and twice at once.
+    standings = scratch.materialize(_standings(variants, firm.hint("merge")))
+    attached = _components(_attachments(variants, standings, scratch), scratch)
+    facilities = scratch.materialize(
+        standings.select("node", "standing.label")
+        .join(attached.toDF("label", "component"), "label", "left")
+        .select("node", F.md5(F.coalesce("component", "label")).alias("facility_id"))
+    )
+    return variants.join(facilities, "node").withColumn("matched_by", F.lit("name"))
 
 
-def _contracted(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows with each `node` replaced by its component under the edges (a, b)."""
+def _components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `component` of each `node` that the edges (a, b) link to another."""
     components = connected_components(edges.where("a != b").distinct(), scratch)
-    joined = nodes.join(components, "node", "left")
-    return joined.withColumn("node", F.coalesce("component", "node")).select(*nodes.columns)
+    return components.select("node", "component")
+
+
+def _standings(variants: DataFrame, components: DataFrame) -> DataFrame:
+    """The `standing` of each node's group. It ends with the group's `label`, its least anchor."""
+    nodes = variants.groupBy("node").agg(
+        F.bool_or(F.col("point").isNotNull()).alias("has_point"),
+        F.max(F.size(F.array_compact(F.array(*_ADDRESS)))).alias("parts"),
+        F.sum("given.sites").alias("sites"),
+        F.min(F.least(*_name_anchors())).alias("label"),
+    )
+    standing = F.struct(
+        F.bool_or("has_point").alias("has_point"),
+        F.max("parts").alias("parts"),
+        F.sum("sites").alias("sites"),
+        F.min("label").alias("label"),
+    )
+    return (
+        nodes.join(components, "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("component"))
+        .agg(standing.alias("standing"))
+        .join(components, "component", "left")
+        .select(F.coalesce("node", "component").alias("node"), "standing")
+    )
 
 
-def _slips_at_points(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _slips_at_points(variants: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges between names at one point that are a slip apart, as stars rather than all pairs."""
-    spellings = (
-        nodes.where("point IS NOT NULL")
+    spellings = scratch.materialize(
+        variants.where("point IS NOT NULL")
         .groupBy("point", "name", "node")
         .agg(F.sum("given.sites").alias("sites"))
     )
     contested = scratch.materialize(spellings.groupBy("point").count().where("count > 1"))
-    forms = spellings.join(contested, "point", "left_semi").withColumn(
-        "form", F.explode(near_forms(F.col("name")))
-    )
-    leaders = forms.groupBy("point", "form").agg(
-        F.max(F.struct("sites", "name", "node")).alias("leader"), F.count("*").alias("names")
-    )
-    met = forms.join(scratch.materialize(leaders.where("names > 1")), ["point", "form"])
-    return met.where(is_near(F.col("name"), F.col("leader.name"))).select("node", "leader.node")
+    rivals = scratch.materialize(spellings.join(contested, "point", "left_semi"))
+    leader = F.max(F.struct("sites", "name", "node")).over(Window.partitionBy("point", "form"))
+    met = with_shared_forms(rivals, "point", "name").withColumn("leader", leader)
+    others = met.where("node != leader.node")
+    return others.where(is_near(F.col("name"), F.col("leader.name"))).select("node", "leader.node")
 
 
-def _attachments(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _attachments(variants: DataFrame, standings: DataFrame, scratch: Scratch) -> DataFrame:
     """At most one edge from each group without a point, to a better placed or larger one.
 
     A site asks for all the parts of its address that it knows, and offers every selection of them.
     The same name beats a slip. As each group picks one host, none can join two placed facilities.
     """
-    standing = F.struct(
-        F.bool_or(F.col("point").isNotNull()).alias("has_point"),
-        F.max(F.size(F.array_compact(F.array(*_ADDRESS)))).alias("parts"),
-        F.sum("given.sites").alias("sites"),
-        "node",
+    candidates = scratch.materialize(
+        _candidates(variants, standings.where("NOT standing.has_point"), scratch)
+        .join(standings, "node")
+        .select("name", *_ADDRESS, "form", "asks", "standing")
     )
-    groups = scratch.materialize(nodes.groupBy("node").agg(standing.alias("standing")))
-    sites = nodes.where("code IS NOT NULL OR city IS NOT NULL").join(groups, "node")
-    selections = (it for size in (1, 2, 3) for it in combinations(_ADDRESS, size))
-    places = F.array(*(F.to_json(F.struct(*parts)) for parts in selections))
-    seekers = sites.where("NOT standing.has_point").withColumn("place", F.element_at(places, -1))
-    seekers = scratch.materialize(seekers.select("place", "name", "standing").distinct())
-    offers = (
-        sites.select(F.explode(F.array_distinct(places)).alias("place"), "name", "standing")
-        .join(seekers, "place", "left_semi")
-        .distinct()
+    # Only selections with the code, or failing that the city, can be asked for.
+    rests = ((), ("city",), ("country",), ("city", "country"))
+    places = F.array(*(F.to_json(F.struct("code", *rest)) for rest in rests))
+    seekers = candidates.where("asks AND NOT standing.has_point").select(
+        F.element_at(places, -1).alias("place"), "form", "name", "standing"
     )
-    form = F.explode(near_forms(F.col("name")))
+    is_whole = F.col("form") == scoped_form("area", F.xxhash64("name"))
     hosts = (
-        offers.withColumn("form", form)
-        .groupBy("place", "form", (F.col("form") == F.xxhash64("name")).alias("is_whole"))
+        candidates.withColumns({"area": _area(), "place": F.explode(F.array_distinct(places))})
+        .select("place", "form", is_whole.alias("is_whole"), "name", "standing")
+        .join(seekers, ["place", "form"], "left_semi")
+        .groupBy("place", "form", "is_whole")
         .agg(F.max(F.struct("standing", "name")).alias("host"))
     )
     preference = F.struct(F.col("name") == F.col("host.name"), "host.standing")
     return (
-        seekers.withColumn("form", form)
-        .join(scratch.materialize(hosts), ["place", "form"])
+        seekers.join(hosts.hint("merge"), ["place", "form"])
         .where(F.col("host.standing") > F.col("standing"))
         .where(is_near(F.col("name"), F.col("host.name")))
-        .groupBy(F.col("standing.node").alias("a"))
-        .agg(F.max_by("host.standing.node", preference).alias("b"))
+        .groupBy(F.col("standing.label").alias("a"))
+        .agg(F.max_by("host.standing.label", preference).alias("b"))
+    )
+
+
+def _area() -> Column:
+    """The narrowest known part of an address; a host has it in common with the site that asks."""
+    return F.coalesce(_anchor("code", "code"), _anchor("city", "city"))
+
+
+def _candidates(sites: DataFrame, seeking: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sites with each `form` under which they can meet a site of the `seeking` nodes.
+
+    That is the whole name of such a site, and any form that it shares with another name in its
+    area. A site without a point `asks` with its full address. Every site is offered with its full
+    address, and to its town without its code.
+    """
+    full = sites.select("node", "name", *_ADDRESS, F.col("point").isNull().alias("asks"))
+    without_code = {"code": F.lit(None), "asks": F.lit(False)}
+    in_town = full.where("code IS NOT NULL").withColumns(without_code)
+    offers = full.union(in_town).withColumn("area", _area()).where("area IS NOT NULL")
+    sought = scratch.materialize(
+        offers.where("asks").join(seeking, "node", "left_semi").select("area", "name").distinct()
+    )
+    areas = sought.select("area").distinct()
+    offered = offers.select("area", "name").join(areas, "area", "left_semi")
+    spellings = scratch.materialize(
+        offered.withColumn("is_sought", F.lit(False))
+        .union(sought.withColumn("is_sought", F.lit(True)))
+        .groupBy("area", "name")
+        .agg(F.max("is_sought").alias("is_sought"))
     )
+    shared = with_shared_forms(spellings, "area", "name", F.col("is_sought")).drop("is_sought")
+    whole = sought.select("*", scoped_form("area", F.xxhash64("name")))
+    return offers.join(scratch.materialize(shared.union(whole).distinct()), ["area", "name"])
 
 
 def _by_place(variants: DataFrame, named: DataFrame) -> DataFrame:
@@ -251,16 +320,16 @@ def _by_place(variants: DataFrame, named: DataFrame) -> DataFrame:
         .where("tenant = other")
     )
     # The point decides before the postal code does.
-    sought = variants.select("description", F.posexplode(anchors).alias("rank", "anchor"))
+    sought = variants.select("variant", F.posexplode(anchors).alias("rank", "anchor"))
     hosts = (
         salted_join(sought, sole_tenants, ["anchor"])
-        .groupBy("description")
+        .groupBy("variant")
         .agg(F.min_by("tenant", "rank").alias("tenant"), F.min_by("anchor", "rank").alias("anchor"))
     )
     town = _anchor("town", "city", F.coalesce("country", F.lit("")))
     own = F.md5(F.coalesce(point, postal_code, town))
     matched_by = F.coalesce(F.substring_index("anchor", "|", 1), F.when(own.isNotNull(), "place"))
     facility_id = F.coalesce("tenant", own).alias("facility_id")
-    return variants.join(hosts, "description", "left").select(
+    return variants.join(hosts, "variant", "left").select(
         *variants.columns, facility_id, matched_by.alias("matched_by")
     )

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from studydock.session import get_session
+from studydock.sources.scratch import Scratch
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +62,17 @@ def many_partitions(setting):
     """Keep even a few rows in several partitions, as large data would be."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "7")
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch) -> list[int]:
+    """The number of rows in each intermediate table that is written during a test."""
+    counts, materialize = [], Scratch.materialize
+
+    def counting(scratch: Scratch, frame):
+        table = materialize(scratch, frame)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    return counts

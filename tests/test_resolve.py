@@ -172,3 +172,15 @@ def test_typed_sponsors_find_the_stored_spelling(spark, tmp_path):
     assert rows(jobs.match_submitted_sponsors(spark, data), "canonical_name", "match") == bag(
         ("Varelo Medica", "slip"), ("Unheard Of", "canonical")
     )
+
+
+def test_a_crowded_town_is_searched_without_a_written_row_per_letter(spark, tmp_path, scratch_rows):
+    stored = [site(str(n), f"Sankt Ora Infirmary {n}", point=(1, 1 + n)) for n in range(100)]
+    # Made-up typed sites without a point: an exact name, a slip and a stranger.
+    names = ("Sankt Ora Infirmary 7", "Sankt Ora Infrimary 8", "Pell Infirmary")
+    typed = [{"nct_id": "a", "facility": it, "city": "Lanu", "country": "Orvenia"} for it in names]
+    data = write_dataset(tmp_path, study_locations=stored, site_submissions=typed)
+    assert rows(jobs.match_submitted_sites(spark, data), "facility", "in_store") == bag(
+        *zip(names, (True, True, False), strict=True)
+    )
+    assert max(scratch_rows) <= len(stored) + len(typed)
