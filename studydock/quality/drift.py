@@ -1,33 +1,29 @@
 """Which fields the landed records really have, to catch what the fixed mapping silently drops."""
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydock.operators.frames import union
-from studydock.records.lines import PLACE, records
+from studydock.functions.json import with_json
+from studydock.records.lines import PLACE, records, trimmed_line
 from studydock.records.schema import RECORD
-from studydock.sources.scratch import Scratch, materialize
-
-# One pass opens this many levels. Usual records need one; deeper values wait for further passes.
-LEVELS_PER_PASS = 10
+from studydock.sources.scratch import materialize
 
-_FIELD = ("path", "json_type")
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
-_JSON_TYPE = """CASE
-    WHEN try_cast(value AS struct<>) IS NOT NULL THEN 'object'
-    WHEN try_cast(value AS array<struct<>>) IS NOT NULL THEN 'array'
-    ELSE decode(schema_of_variant(value),
-        'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
-
-# A row stays as it is, without its value, and is followed by a row for each value inside.
-_OPENED = """inline(concat(
-    array(named_struct('path', path, 'json_type', json_type, 'value', cast(NULL AS variant))),
-    coalesce(
-        transform(map_entries(try_cast(value AS map<string, variant>)), field -> named_struct(
-            'path', concat_ws('.', path, field.key), 'json_type', NULL, 'value', field.value)),
-        transform(try_cast(value AS array<variant>), entry -> named_struct(
-            'path', path || '[]', 'json_type', NULL, 'value', entry)),
-        array())))"""
+_TALLY = """path string, json_type string, occurrences bigint, records bigint,
+    first_key string, last_key string"""
 
 
 def field_inventory(lines: DataFrame) -> DataFrame:
@@ -36,35 +32,74 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     It has the occurrences, the records with any, their least and greatest file key, and
     `conflicting`: whether the path has another type besides this one and null.
     """
-    values = records(lines).selectExpr(
-        *PLACE,
-        "string(NULL) AS path",
-        "string(NULL) AS json_type",
-        f"{RECORD.coerced('variant')} AS value",
-    )
-    with Scratch(lines.sparkSession) as scratch:
-        # Copies of a line go first; afterwards equal rows are the entries of one list.
-        values, counted = values.groupBy(*PLACE, *_FIELD).agg(F.first("value").alias("value")), []
-        while not counted or not values.isEmpty():
-            for _ in range(LEVELS_PER_PASS):
-                values = _one_level_down(values)
-            opened = scratch.materialize(values)
-            counted.append(opened.where("value IS NULL AND path IS NOT NULL").drop("value"))
-            values = opened.where("value IS NOT NULL")
-        fields = materialize(
-            union(counted)
-            .groupBy(*_FIELD)
-            .agg(
-                F.count("*").alias("occurrences"),
-                F.count_distinct(*PLACE).alias("records"),
-                F.min("s3_key").alias("first_key"),
-                F.max("s3_key").alias("last_key"),
-            )
+    # Merging the copies of a line before the shuffle as well would sort all texts twice.
+    distinct = _texts(lines).repartition(*PLACE).dropDuplicates(list(PLACE))
+    fields = materialize(
+        _tallies(distinct)
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.sum("records").alias("records"),
+            F.min("first_key").alias("first_key"),
+            F.max("last_key").alias("last_key"),
         )
+    )
     types = "count_if(json_type != 'null') OVER (PARTITION BY path)"
     return fields.withColumn("conflicting", F.expr(f"json_type != 'null' AND {types} > 1"))
 
 
-def _one_level_down(values: DataFrame) -> DataFrame:
-    typed = values.withColumn("json_type", F.expr(f"nvl(json_type, {_JSON_TYPE})"))
-    return typed.selectExpr(*PLACE, _OPENED)
+def _texts(lines: DataFrame) -> DataFrame:
+    """Each record's place, and as JSON `text` the value that a load reads from it."""
+    text = F.to_json(F.expr(RECORD.coerced("variant")))
+    # Spark writes a number beyond a double's range as the string "Infinity". A record that may hold
+    # one is parsed again with each number cut to its first digit.
+    small = F.regexp_replace(trimmed_line(), r'("(?:[^"\\]++|\\.)*+")|(\d)[-+.eE\d]*+', "$1$2")
+    texts = records(lines).withColumn("text", text)
+    again = with_json(texts, F.when(F.col("text").contains('Infinity"'), small), "record")
+    return again.select(*PLACE, F.coalesce(text, "text").alias("text"))
+
+
+def _tallies(texts: DataFrame) -> DataFrame:
+    """The inventory of each batch of records (s3_key, text).
+
+    Like a combiner, this counts values where they are read instead of making a row of each. A
+    record lies in one batch, so the numbers of records add up too.
+    """
+
+    def fields_of(text: str) -> list[tuple[str, type]]:
+        values = list(json.loads(text, parse_int=float).items())
+        # The list grows as it is walked, so depth needs no recursion.
+        for path, value in values:
+            if type(value) is dict:
+                values += [(f"{path}.{key}", inner) for key, inner in value.items()]
+            elif type(value) is list:
+                entry = f"{path}[]"
+                values += [(entry, inner) for inner in value]
+        return [(path, type(value)) for path, value in values]
+
+    def tally(batch: pa.RecordBatch) -> Iterator[dict]:
+        occurrences, holders, first, last = Counter(), Counter(), {}, {}
+        for row in batch.sort_by("s3_key").to_pylist():
+            fields = fields_of(row["text"])
+            held = dict.fromkeys(fields, row["s3_key"])
+            occurrences.update(fields)
+            holders.update(held.keys())
+            last.update(held)
+            if len(last) > len(first):
+                first.update({field: key for field, key in held.items() if field not in first})
+        for field, count in occurrences.items():
+            yield {
+                "path": field[0],
+                "json_type": _JSON_TYPES[field[1]],
+                "occurrences": count,
+                "records": holders[field],
+                "first_key": first[field],
+                "last_key": last[field],
+            }
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := list(tally(batch)):
+                yield pa.RecordBatch.from_pylist(found)
+
+    return texts.select("s3_key", "text").mapInArrow(in_batches, _TALLY)

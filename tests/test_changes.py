@@ -108,3 +108,19 @@ def test_odd_keys_and_deep_values_are_listed(spark):
     lines = file_lines("p.ndjson", record("A", top=odd), record("B"))
     found = drift.field_inventory(landed(spark, lines, lines))
     assert rows(found) == inventory_of((key, line) for key, _, line, _ in lines)
+
+
+def test_values_are_counted_without_a_written_row_for_each(spark, scratch_rows, many_partitions):
+    long = record("A", sites=["Orvenia"] * 200)
+    lines = [line for key in "bca" for line in file_lines(f"{key}.ndjson", *[long] * 5)]
+    expected = inventory_of((key, line) for key, _, line, _ in lines)
+    assert rows(drift.field_inventory(landed(spark, lines, lines))) == expected
+    assert sum(scratch_rows) == len(expected)
+
+
+def test_huge_numbers_stay_numbers_and_a_repeated_key_counts_once(spark):
+    # Made-up fields that JSON readers tend to disagree on.
+    odd = r'{"big": [1e999, -2.5E+999, "Infinity", "\"12"], "k12": 1, "k12": "x", '
+    lines = file_lines("p.ndjson", odd + json.dumps(record("A"))[1:])
+    found = drift.field_inventory(landed(spark, lines))
+    assert rows(found) == inventory_of((key, line) for key, _, line, _ in lines)
