@@ -30,9 +30,10 @@ def scorecard(studies: DataFrame, locations: DataFrame) -> DataFrame:
         F.count_if((status == "COMPLETED") & F.col("has_results")).alias("with_results"),
         F.percentile(F.when(is_timed(), duration()), 0.5).alias("median_duration_days"),
     )
+    # Spark sizes both sides by their compressed files, and would broadcast millions of rows.
     reach = (
         study_countries(locations)
-        .join(led, "nct_id")
+        .join(led.hint("merge"), "nct_id")
         .groupBy(name)
         .agg(F.count_distinct("country").alias("countries"))
     )
@@ -40,7 +41,7 @@ def scorecard(studies: DataFrame, locations: DataFrame) -> DataFrame:
     sizes = cards.groupBy("studies").count()
     ahead = F.sum("count").over(Window.orderBy(F.desc("studies"))) - F.col("count")
     places = sizes.select("studies", (ahead + 1).alias("place"))
-    joined = cards.join(reach, name, "left").join(F.broadcast(places), "studies")
+    joined = cards.join(reach.hint("merge"), name, "left").join(F.broadcast(places), "studies")
     return joined.select(name, "place", *cards.columns[1:], "countries").fillna(0, ["countries"])
 
 

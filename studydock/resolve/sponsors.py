@@ -93,7 +93,8 @@ def resolve(mentions: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
 def with_canonical_names(rows: DataFrame, column: str, resolved: DataFrame) -> DataFrame:
     """The rows with the names in one column replaced by their organisations' canonical names."""
     mapping = materialize(resolved.where("name != canonical_name").select("name", "canonical_name"))
-    joined = rows.join(mapping.withColumnRenamed("name", column), column, "left")
+    # The mapping grows with the names, so it is shuffled; Spark splits a busy name's partition.
+    joined = rows.join(mapping.withColumnRenamed("name", column).hint("merge"), column, "left")
     return joined.withColumn(column, F.coalesce("canonical_name", column)).select(*rows.columns)
 
 

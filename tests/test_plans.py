@@ -10,12 +10,13 @@ from studydock.cli import dataset_jobs, jobs_in
 from studydock.extract import repage
 from studydock.load.loader import Loader
 from studydock.reports.catalog import REPORT_NAMES
+from studydock.resolve.sponsors import with_canonical_names
 from studydock.schemas import Table
 from studydock.sources.landing import LandingTable
 from studydock.sources.tables import Dataset
 from studydock.store.studies import attach_store
 from studydock.store.versioned import Store
-from tests.build import deliver, file_lines, landed, record, write_dataset
+from tests.build import deliver, file_lines, landed, record, study, write_dataset
 
 JOBS = dataset_jobs() | jobs_in(examples)
 FLATTENING = [name for name in JOBS if name.startswith("flatten_")]
@@ -109,6 +110,31 @@ def test_the_many_forms_of_sponsor_names_are_never_broadcast(spark, tmp_path, wr
     assert "BroadcastExchange" not in "".join(exploding)
 
 
+@pytest.mark.parametrize("name", ["sponsor_scorecard", "resolved_sponsor_scorecard"])
+def test_a_scorecard_broadcasts_only_its_places(spark, tmp_path, written, name):
+    leads = {"A": "Varelo Medica", "B": "Varelo Medica", "C": "VARELO MEDICA"}
+    studies = [study(key, lead_sponsor_name=lead) for key, lead in leads.items()]
+    sites = [{"nct_id": key, "country": "Orvenia"} for key in leads]
+    result = JOBS[name](spark, write_dataset(tmp_path, studies=studies, study_locations=sites))
+    assert sum(row.studies for row in result.collect()) == 3
+    plans = re.sub(r"#\d+L?", "", "".join([plan_of(result), *written]))
+    assert set(re.findall(r"\) BroadcastExchange\nInput .*: (.*)", plans)) == {"[studies, place]"}
+
+
+def test_renaming_splits_the_partition_of_a_busy_sponsor(spark, tmp_path, setting, many_partitions):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    data = write_dataset(tmp_path, studies=None)
+    spark.range(0, 90_000, 1, 4).selectExpr(
+        "string(id) AS nct_id", "if(id = 0, 'VARELO MEDICA', 'Varelo Medica') AS lead_sponsor_name"
+    ).write.parquet(f"{data}/studies.parquet")
+    studies = Dataset(spark, data).read("studies").select("nct_id", "lead_sponsor_name")
+    resolved = JOBS["resolve_sponsor_names"](spark, data)
+    result = with_canonical_names(studies, "lead_sponsor_name", resolved)
+    assert [row.lead_sponsor_name for row in result.collect()] == ["Varelo Medica"] * 90_000
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_run_is_loaded_from_its_own_lines_and_shuffles_only_mapped_fields(steps):
     (staging,) = (step for step in steps("load_run") if "line:string" in step)
     bounds = re.search(
