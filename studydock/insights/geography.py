competing_studies_nearby: stop reshuffling pairs of nearby sites

Symptom: Shuffle grew faster than the data, from 11.5 MB to 170 MB for ten times the studies, because towns and conditions fill up as the registry grows.
Evidence: Pairs of nearby sites rose from 1,064 to 96,849, and each was shuffled four times with its condition and coordinates only to find its two studies again.
Fix: Study ids now travel through the search, so outside crowded areas only pairs of ids are shuffled, and those in no wide group skip the class joins; the search joins on one short key and reads the conditions once.
Effect: at 1 GB of input CPU 908 -> 583 s, shuffle 3.08 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.71 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 287 -> 185 MB; at 6 GB of input CPU 6386 -> 3938 s, shuffle 48.35 -> 22.84 GB, spill 2.59 -> 2.70 GB, read 28.34 -> 11.64 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 983 -> 1275 MB; with hot keys, at 1 GB of input CPU 1187 -> 878 s, shuffle 5.04 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 1.24 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from studydock.functions.numbers import total
 from studydock.operators import proximity
 from studydock.operators.overlap import count_partners, wide_groups
-from studydock.operators.skew import salted_join
 from studydock.reports.overview import study_countries
 from studydock.sources.scratch import Scratch, materialize
 
@@ -105,7 +104,7 @@ def nearby_rivals(
     subjects = conditions.join(open_studies, "nct_id").distinct()
     with Scratch(studies.sparkSession) as scratch:
         points = scratch.materialize(points)
-        groups = _rival_groups(subjects, points, scratch)
+        groups = _rival_groups(scratch.materialize(subjects), points, scratch)
         footprints = scratch.materialize(points.join(groups, "nct_id"))
         upcoming, recruiting = footprints.where("NOT recruiting"), footprints.where("recruiting")
         rivals = _rivals(upcoming, recruiting, radius_km, scratch)
@@ -137,15 +136,15 @@ def _rival_groups(subjects: DataFrame, points: DataFrame, scratch: Scratch) -> D
 
 def _rivals(own: DataFrame, others: DataFrame, radius_km: float, scratch: Scratch) -> DataFrame:
     """From two sets of (nct_id, group, point): (nct_id, rivals, nearest_km) where there are any."""
-    # The search sees each pair of condition and point once, however many studies share it.
-    spot, place = ["group", "point"], F.struct("group", "place").alias("group")
-    found = proximity.search(own.select(*spot), others.select(*spot), radius_km, scratch)
-    reached = scratch.materialize(
-        salted_join(own, found.matches.withColumnRenamed("probe", "point"), spot)
-        .groupBy(place, F.col("nct_id").alias("item"))
-        .agg(F.min("km").alias("km"))
-    )
-    placed = salted_join(others, found.places, spot).select(place, F.col("nct_id").alias("partner"))
-    rivals = count_partners(reached.drop("km"), scratch.materialize(placed.distinct()))
-    nearest = reached.groupBy("item").agg(F.min("km"))
+    probes = own.selectExpr("group", "point", "nct_id AS item")
+    targets = others.selectExpr("group", "point", "nct_id AS partner")
+    found = proximity.search(probes, targets, radius_km, scratch)
+    # Matches grow faster than sites, so they keep their place only where they name no rival.
+    place = F.when(F.col("crowded"), F.struct("group", "place")).alias("group")
+    matches = scratch.materialize(found.matches.select("crowded", place, "item", "partner", "km"))
+    reached = matches.where("crowded").select("group", "item").distinct()
+    placed = found.places.where("crowded").select(place, "partner").distinct()
+    named = matches.where("NOT crowded").select("item", "partner")
+    rivals = count_partners(scratch.materialize(reached), scratch.materialize(placed), named)
+    nearest = matches.groupBy("item").agg(F.min("km"))
     return rivals.join(nearest, "item").toDF("nct_id", "rivals", "nearest_km")

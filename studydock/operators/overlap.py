@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studydock.operators.frames import stack
+from studydock.operators.frames import stack, union
 from studydock.sources.scratch import Scratch, materialize
 
 # A group is wide if pairing its two sides multiplies its rows by more than this.
@@ -59,18 +59,27 @@ def top_partners(items: DataFrame, partners: DataFrame, limit: int) -> DataFrame
         return materialize(ranked.select("item", "place", "partner", "groups"))
 
 
-def count_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
-    """For each item that has any, the distinct partners in all its groups: (item, partners)."""
+def count_partners(
+    items: DataFrame, partners: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """For each item that has any, the distinct partners in all its groups: (item, partners).
+
+    `known` adds rows (item, partner) that meet without a group; they need not be distinct.
+    """
     with Scratch(items.sparkSession) as scratch:
         pairs, classes = _split(items, partners, scratch)
+        if known is not None:
+            pairs = pairs.unionByName(known, allowMissingColumns=True)
         counts = pairs.select("item", "partner").distinct().withColumn("count", F.lit(1))
         if classes:
             sizes = scratch.materialize(classes.partners.groupBy("partner_class").count())
             met = classes.meetings.join(sizes, "partner_class").groupBy("item_class")
             in_wide = scratch.materialize(met.agg(F.sum("count").alias("count")))
-            only_in_narrow = classes.with_shared(counts).where("shared = 0").select("item", "count")
-            counts = classes.items.join(in_wide, "item_class").drop("item_class")
-            counts = counts.unionByName(only_in_narrow)
+            # Taking off the pairs that count twice lets all without a class skip the joins.
+            counts = scratch.materialize(counts)
+            twice = classes.with_shared(counts).where("shared > 0").withColumn("count", F.lit(-1))
+            parts = (counts, classes.items.join(in_wide, "item_class"), twice)
+            counts = union(part.select("item", "count") for part in parts)
         return materialize(counts.groupBy("item").agg(F.sum("count").alias("partners")))
 
 

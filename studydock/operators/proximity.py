@@ -31,7 +31,9 @@ class Neighbourhoods:
     """What lies within range of each probe, in terms of places: single points, cells or areas.
 
     `matches` has (group, probe, place, km); the least `km` of a probe is the distance to its
-    nearest target. `places` has (group, place, point).
+    nearest target. `places` has (group, place, point). Matches keep the labels of their probe and
+    places those of their target, and both say whether their area is `crowded`. Where it is not, a
+    match is with a single target and has that target's labels too.
     """
 
     matches: DataFrame
@@ -58,35 +60,57 @@ def point_at(latitude: Column, longitude: Column) -> Column:
 def search(
     probes: DataFrame, targets: DataFrame, radius_km: float, scratch: Scratch
 ) -> Neighbourhoods:
-    """Match probes with the targets of their group within range; both are rows (group, point)."""
+    """Match probes with the targets of their group within range.
+
+    Both are rows (group, point), and may have labels: further columns, named apart.
+    """
     if radius_km <= 0:
         raise ValueError(f"The radius must be positive, not {radius_km}.")
     reach = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
-    targets = targets.distinct().withColumn("area", _cube_around("point", 2 * reach))
-    probes = _in_areas_around(probes.distinct().withColumnRenamed("point", "probe"), 2 * reach)
-    crowded = targets.groupBy(*_AREA).count().where(F.col("count") > MAX_POINTS_PER_AREA)
+    targets = targets.withColumn("area", _cube_around("point", 2 * reach))
+    probes = _in_areas_around(probes.withColumnRenamed("point", "probe"), 2 * reach)
+    # A bucket is a short key to count and sort by. Group and distance still decide every match.
+    probes, targets = (it.withColumn("bucket", F.xxhash64(*_AREA)) for it in (probes, targets))
+    sizes = targets.groupBy("bucket").count()
+    crowded = scratch.materialize(sizes.where(F.col("count") > MAX_POINTS_PER_AREA))
     if crowded.isEmpty():
         return _point_by_point(probes, targets, reach)
 
-    crowded = scratch.materialize(crowded)
-    sparse = _point_by_point(probes, targets.join(crowded, _AREA, "left_anti"), reach)
-    levels = _cell_by_cell(
-        probes.join(crowded, _AREA), targets.join(crowded, _AREA), reach, scratch
-    )
-    matches, places = map(union, zip(*levels, strict=True))
+    sparse = _point_by_point(probes, targets.join(crowded, "bucket", "left_anti"), reach)
+    crowds = (it.join(crowded, "bucket", "left_semi").drop("bucket") for it in (probes, targets))
+    dense = _in_crowds(*map(scratch.materialize, crowds), reach, scratch)
     return Neighbourhoods(
-        sparse.matches.unionByName(_with_whole_areas(matches)), sparse.places.unionByName(places)
+        sparse.matches.unionByName(dense.matches, allowMissingColumns=True),
+        sparse.places.unionByName(dense.places),
     )
 
 
 def _point_by_point(probes: DataFrame, targets: DataFrame, reach: float) -> Neighbourhoods:
-    targets = targets.withColumn("place", _cube_around("point", 0))
+    targets = targets.withColumns({"place": _cube_around("point", 0), "crowded": F.lit(False)})
+    candidates = targets.withColumnRenamed("group", "target_group")
     chord = _length("probe.{0} - point.{0}")
-    near = salted_join(probes, targets, _AREA).where(chord <= reach)
+    near = (
+        salted_join(probes.drop("area"), candidates, ["bucket"])
+        .where((F.col("group") == F.col("target_group")) & (chord <= reach))
+        .withColumn("km", _arc_over(chord))
+    )
     return Neighbourhoods(
-        near.select("group", "probe", "place", _arc_over(chord).alias("km")),
-        targets.select("group", "place", "point"),
+        near.drop("bucket", "area", "target_group", "point"), targets.drop("bucket", "area")
+    )
+
+
+def _in_crowds(
+    probes: DataFrame, targets: DataFrame, reach: float, scratch: Scratch
+) -> Neighbourhoods:
+    """Search each point of a group once, however many rows share it, and add the labels after."""
+    points = targets.select(*_AREA, "point").distinct()
+    sized = probes.select(*_AREA, "probe").distinct().join(points.groupBy(*_AREA).count(), _AREA)
+    matches, places = map(union, zip(*_cell_by_cell(sized, points, reach, scratch), strict=True))
+    labelled = (
+        salted_join(probes, _with_whole_areas(matches), [*_AREA, "probe"]),
+        salted_join(targets, places, ["group", "point"]),
     )
+    return Neighbourhoods(*(it.drop("area").withColumn("crowded", F.lit(True)) for it in labelled))
 
 
 def _cell_by_cell(
@@ -131,7 +155,6 @@ def _with_whole_areas(matches: DataFrame) -> DataFrame:
         matches.withColumn("place", F.when(is_whole, F.col("area")).otherwise(F.col("place")))
         .groupBy(*_AREA, "probe", "place")
         .agg(F.min("km").alias("km"))
-        .drop("area")
     )
 
 
@@ -171,7 +194,7 @@ def _in_areas_around(probes: DataFrame, side: float) -> DataFrame:
         for bit, axis in enumerate(_AXES)
     )
     octants = probes.withColumn("octant", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    return octants.selectExpr("group", "probe", f"array({side}D, {', '.join(corner)}) AS area")
+    return octants.selectExpr("*", f"array({side}D, {', '.join(corner)}) AS area").drop("octant")
 
 
 def _length(offset: str) -> Column:

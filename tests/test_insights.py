@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -56,6 +57,74 @@ def test_rivals_are_the_same_when_places_count_as_crowded(spark, data_root, monk
     assert_matches_sql(result, data, sqltext.statement("competing_studies_nearby"))
 
 
+def site(nct_id: str | None, latitude: float | None, longitude: float = 11) -> dict:
+    north, east = (None if it is None else Decimal(f"{it:.6f}") for it in (latitude, longitude))
+    return {"nct_id": nct_id, "latitude": north, "longitude": east}
+
+
+def town(folder, size: int, spacing: float) -> str:
+    """A dataset with so many upcoming and recruiting studies of one condition, a site each."""
+    statuses = ["NOT_YET_RECRUITING", "RECRUITING"] * size
+    return write_dataset(
+        folder,
+        studies=[study(str(n), status=status) for n, status in enumerate(statuses)],
+        study_conditions=[(str(n), "Cough") for n in range(2 * size)],
+        study_locations=[site(str(n), 48 + n * spacing) for n in range(2 * size)],
+    )
+
+
+def test_rivals_in_a_quiet_town_are_not_paired_a_second_time(spark, tmp_path, monkeypatch):
+    made, join = [], overlap._pairs
+
+    def counting(*arguments):
+        made.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(overlap, "_pairs", counting)
+    result = jobs.competing_studies_nearby(spark, town(tmp_path, 20, spacing=0.001))
+    assert rows(result, "rivals") == {(20,): 20}
+    assert sum(made) == 0
+
+
+def test_many_studies_on_one_point_are_not_paired_out(spark, tmp_path, scratch_rows):
+    size = proximity.MAX_POINTS_PER_AREA + 1
+    result = jobs.competing_studies_nearby(spark, town(tmp_path, size, spacing=0))
+    assert rows(result, "rivals", "nearest_km") == {(size, 0.0): size}
+    assert max(scratch_rows) <= 2 * size
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_rivals_among_null_and_repeated_rows(spark, tmp_path, monkeypatch, crowded):
+    if crowded:
+        # Then "twice" is met both in a wide group, at 48 degrees, and site by site, at 20.
+        monkeypatch.setattr(proximity, "MAX_POINTS_PER_AREA", 1)
+        monkeypatch.setattr(overlap, "PAIRS_PER_ROW", 0.4)
+    upcoming = ["own", "own", "both", "unnamed", "unplaced", None]
+    recruiting = ["twice", "twice", "both", "far", "nameless", None]
+    data = write_dataset(
+        tmp_path,
+        studies=[
+            *(study(it, status="NOT_YET_RECRUITING") for it in upcoming),
+            *(study(it, status="RECRUITING") for it in recruiting),
+        ],
+        study_conditions=[
+            *((it, "Cough") for it in ("own", "own", "twice", "both", "far", "unplaced", None)),
+            *((it, "Fever") for it in ("own", "twice")),
+            *((it, None) for it in ("own", "unnamed", "nameless")),
+        ],
+        study_locations=[
+            *(site(it, 48) for it in ("own", "twice", "both", "unnamed", "nameless", None) * 2),
+            *(site(it, 20) for it in ("own", "twice")),
+            *(site(it, north, 0) for it in ("unplaced", "far") for north in (0, None, 91)),
+            site("far", 48.5),
+        ],
+    )
+    assert rows(jobs.competing_studies_nearby(spark, data)) == bag(
+        *((it, 2, 0.0) for it in ("own", "own", "both")),
+        *((it, 0, None) for it in ("unnamed", "unplaced", None)),
+    )
+
+
 def test_country_reach_is_within_five_percent(spark, data_root):
     data = str(data_root / "sf0.1")
     exact = connect(data).sql(
