store_version_diff: compare only the rows that a commit touched

Symptom: Listing the changes between two states read every stored table four times, however little had changed.
Evidence: At ten times sf0.1, a checksum pass and a text pass over both whole states read 18.1 of the job's 20.5 million rows, and the second shuffled 446 MB.
Fix: Rows that both states take from the same segment are left out, and the replaced, deleted and loaded rows are tallied in one pass. Tables that share no segment, as after a compaction, keep the checksum pass.
Effect: at 1 GB of input CPU 1080 -> 898 s, shuffle 2.09 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.44 GB, longest task 33 -> 43 s, peak JVM execution memory of a task 441 -> 441 MB; at 6 GB of input CPU 5543 -> 3295 s, shuffle 39.69 -> 10.96 GB, spill 0.08 -> 0.00 GB, read 20.28 -> 8.70 GB, longest task 64 -> 87 s, peak JVM execution memory of a task 1057 -> 923 MB; with hot keys, at 1 GB of input CPU 1401 -> 996 s, shuffle 4.65 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.45 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 441 -> 441 MB.

@@ -1,12 +1,16 @@
 """What differs between two states of the store."""
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydock.operators.frames import stack
+from studydock.operators.frames import stack, union
 from studydock.schemas import DATA_TABLES, STUDIES, Table
 from studydock.sources.scratch import Scratch, materialize
 from studydock.sources.tables import Tables
+from studydock.store.versioned import Snapshot
 
 _IGNORED = ("nct_id", "created_at", "updated_at")
 _FAMILY = ["table_name", "nct_id"]
@@ -19,15 +23,29 @@ def differences(old: Tables, new: Tables) -> DataFrame:
     own, so they are compared as multisets: `copies` says how many more or fewer equal rows there
     are. Load times do not count, so whatever was reloaded unchanged does not show.
     """
-    rows = _signed_rows(old, -1).unionByName(_signed_rows(new, 1))
-    with Scratch(rows.sparkSession) as scratch:
+    with Scratch(old.read(STUDIES.name).sparkSession) as scratch:
+        rows = union(_candidates(old, new, scratch)).where(F.col("nct_id").isNotNull())
+        tallies = rows.groupBy(*_FAMILY, "values").agg(F.sum("sign").alias("surplus"))
+        return materialize(_described(tallies.where("surplus != 0")))
+
+
+def _candidates(old: Tables, new: Tables, scratch: Scratch) -> Iterator[DataFrame]:
+    """The signed rows of both states that may differ; all others would cancel out."""
+    versioned = isinstance(old, Snapshot) and isinstance(new, Snapshot)
+    amended = [it for it in DATA_TABLES if versioned and old.shared_segments(it.name, new)]
+    if amended:
+        yield _signed_rows(partial(old.read_unshared, other=new), amended, -1)
+        yield _signed_rows(partial(new.read_unshared, other=old), amended, 1)
+    if rewritten := [it for it in DATA_TABLES if it not in amended]:
+        rows = union([_signed_rows(old.read, rewritten, -1), _signed_rows(new.read, rewritten, 1)])
         # Checksums find the few studies that differ, so that only their texts are shuffled.
         checksum = F.sum(F.col("sign") * F.xxhash64(F.to_json("values")).cast("decimal(20)"))
         families = rows.groupBy(*_FAMILY).agg(checksum.alias("checksum")).where("checksum != 0")
-        differing = rows.join(scratch.materialize(families), _FAMILY, "left_semi")
-        tallies = differing.groupBy(*_FAMILY, "values").agg(F.sum("sign").alias("surplus"))
-        moves = materialize(tallies.where("surplus != 0"))
+        yield rows.join(scratch.materialize(families), _FAMILY, "left_semi")
+
 
+def _described(moves: DataFrame) -> DataFrame:
+    """The result's rows, from the `surplus` that the new state has of each list of values."""
     sides = moves.select(
         *_FAMILY,
         F.abs("surplus").alias("copies"),
@@ -57,12 +75,12 @@ def _compared(table: Table) -> list[str]:
     return [name for name in table.columns if name not in _IGNORED]
 
 
-def _signed_rows(state: Tables, sign: int) -> DataFrame:
+def _signed_rows(read: Callable[[str], DataFrame], tables: Sequence[Table], sign: int) -> DataFrame:
     def as_text(table: Table) -> DataFrame:
         values = ", ".join(f"string(`{name}`)" for name in _compared(table))
-        return state.read(table.name).selectExpr("nct_id", f"array({values}) AS values")
+        return read(table.name).selectExpr("nct_id", f"array({values}) AS values")
 
-    rows = stack("table_name", {table.name: as_text(table) for table in DATA_TABLES})
+    rows = stack("table_name", {table.name: as_text(table) for table in tables})
     return rows.withColumn("sign", F.lit(sign))
 
 

@@ -11,12 +11,13 @@ One writer works at a time: a commit on top of an outdated state is refused.
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydock.operators.frames import empty, union, without_keys
+from studydock.operators.frames import empty, union, with_keys, without_keys
 from studydock.schemas import Table
 from studydock.session import concurrently, configure
 from studydock.sources.filesystem import Folder, literal_path
@@ -118,6 +119,25 @@ class Snapshot:
         """The table's rows in this state."""
         return self._surviving_rows(name, self.segments[name])
 
+    def shared_segments(self, name: str, other: "Snapshot") -> list[Segment]:
+        """The segments that the table begins with in both states."""
+        pairs = zip(self.segments[name], other.segments[name], strict=False)
+        return [segment for segment, _ in takewhile(lambda it: it[0] == it[1], pairs)]
+
+    def read_unshared(self, name: str, other: "Snapshot") -> DataFrame:
+        """The table's rows, without those that both states still take from a shared segment.
+
+        That leaves the rows of this state's later segments, and those that `other` has replaced.
+        """
+        shared = self.shared_segments(name, other)
+        own, theirs = (state.segments[name][len(shared) :] for state in (self, other))
+        rows = self._surviving_rows(name, own)
+        if not (shared and theirs):
+            return rows
+        kept = self._surviving_rows(name, [*shared, *(Segment(None, it.replaces) for it in own)])
+        replaced = with_keys(kept, other._replaced_keys(name, theirs), self.store.tables[name].key)
+        return rows.unionByName(replaced)
+
     def upsert(self, rows: Mapping[str, DataFrame], keys: DataFrame | None = None) -> "Snapshot":
         """Put rows in place of the stored ones with the given keys, by default their own keys."""
         frames = {name: self._conformed(name, frame) for name, frame in rows.items()}

@@ -8,8 +8,11 @@ from studydock import sqltext
 from studydock.plans.jobs import store_version_diff
 from studydock.quality import drift
 from studydock.quality.jobs import record_schema_drift
+from studydock.sources.tables import Dataset
+from studydock.store.changes import differences
 from studydock.store.jobs import delete_studies_cascade
-from tests.build import bag, file_lines, frame, landed, record, rows, write_dataset
+from studydock.store.studies import attach_store
+from tests.build import bag, file_lines, frame, landed, record, rows, study, write_dataset
 from tests.compare import connect
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -52,6 +55,42 @@ def test_only_real_changes_show(spark, tmp_path):
     assert (None, (*[None] * 6, "RECRUITING", *[None] * 35, "false")) in values
 
 
+def test_any_two_states_compare_alike_with_null_and_repeated_rows(spark, tmp_path):
+    def dataset(name: str, studies: list[dict], phases: list[tuple]) -> Dataset:
+        return Dataset(spark, write_dataset(tmp_path / name, studies=studies, study_phases=phases))
+
+    def changes(old, new) -> Counter:
+        return rows(differences(old, new).drop("old_values", "new_values"))
+
+    given = dataset(
+        "given",
+        [study("twice"), study("twice"), study("kept"), study("blank", acronym=""), study(None)],
+        [("twice", None)] * 3 + [("kept", "PHASE1"), ("blank", "PHASE1"), (None, "PHASE1")],
+    )
+    later = dataset(
+        "later",
+        [study("twice"), study("blank"), study(None, acronym="X")],
+        [("twice", None), ("twice", ""), ("blank", "PHASE1")],
+    )
+    old = attach_store(given, tmp_path / "store").snapshot()
+    reloaded = {name: later.read(name) for name in ("studies", "study_phases")}
+    new = old.upsert(reloaded, reloaded["studies"].select("nct_id")).commit()
+    partly_rewritten = new.compact(["study_phases"]).commit()
+
+    def expected(removed: str, added: str) -> Counter:
+        return bag(
+            ("studies", "twice", removed, 1, ()),
+            ("studies", "blank", "changed", 1, ("acronym",)),
+            ("study_phases", "twice", removed, 2, ()),
+            ("study_phases", "twice", added, 1, ()),
+        )
+
+    for states in [(old, new), (old, partly_rewritten), (given, new)]:
+        assert changes(*states) == expected("removed", "added")
+    assert changes(new, old) == expected("added", "removed")
+    assert not changes(new, new)
+
+
 def test_deleting_an_id_that_is_no_study_removes_nothing(spark, tmp_path):
     data = write_dataset(tmp_path, study_phases=[("orphan", "PHASE1")])
     result = delete_studies_cascade(spark, data, frame(spark, "nct_id string", [("orphan",)]))

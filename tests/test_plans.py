@@ -11,9 +11,10 @@ from studydock.extract import repage
 from studydock.load.loader import Loader
 from studydock.reports.catalog import REPORT_NAMES
 from studydock.resolve.sponsors import with_canonical_names
-from studydock.schemas import Table
+from studydock.schemas import DATA_TABLES, Table
 from studydock.sources.landing import LandingTable
 from studydock.sources.tables import Dataset
+from studydock.store.changes import differences
 from studydock.store.studies import attach_store
 from studydock.store.versioned import Store
 from tests.build import deliver, file_lines, landed, record, study, write_dataset
@@ -178,6 +179,17 @@ def test_a_load_writes_only_the_rows_that_it_brings(spark, small_data, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/study_locations/*").count() == 2
 
 
+def test_a_comparison_scans_stored_and_loaded_rows_once(spark, small_data, tmp_path, written):
+    store = attach_store(Dataset(spark, small_data), tmp_path)
+    lines = landed(spark, file_lines("new.ndjson", record("A", sites="XY")))
+    Loader(store, LandingTable(lines)).run("all")
+    written.clear()
+    result = differences(store.snapshot(1), store.snapshot())
+    assert result.count() == 3
+    scans_of_rows = "".join([*written, plan_of(result)]).count("ReadSchema: struct<nct_id:string,")
+    assert scans_of_rows == 2 * len(DATA_TABLES)
+
+
 def test_reading_a_store_splits_the_partition_of_a_hot_key(
     spark, tmp_path, setting, many_partitions
 ):

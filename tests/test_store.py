@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,26 @@ def test_many_changes_agree_with_a_plain_model_and_keep_few_segments(spark, tmp_
     assert rows(compacted.read("left")) == Counter(model)
 
 
+def test_unshared_rows_hold_every_difference_of_any_two_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
+    base = [(None, 0), ("1", 1), *((str(n), n) for n in range(3000))]
+    first = Store(spark, tmp_path, [LEFT]).create({"left": frame(spark, LEFT.ddl, base)})
+    loaded = first.upsert({"left": frame(spark, LEFT.ddl, [("1", 1), ("2", None)])}).commit()
+    thinned = loaded.delete(["left"], frame(spark, "id string", [("2",), (None,)])).commit()
+    merged = thinned.upsert({"left": frame(spark, LEFT.ddl, [("2", 2), ("3", 0)])}).commit()
+    assert len(merged.segments["left"]) == 2
+
+    states = [first, loaded, thinned, merged, merged.compact().commit()]
+    whole = [rows(state.read("left")) for state in states]
+    pairs = list(product(range(len(states)), repeat=2))
+    unshared = {(a, b): rows(states[a].read_unshared("left", states[b])) for a, b in pairs}
+    for a, b in pairs:
+        assert unshared[a, b] <= whole[a]
+        assert whole[a] - unshared[a, b] == whole[b] - unshared[b, a]
+    assert unshared[0, 2] == bag((None, 0), ("1", 1), ("1", 1), ("2", 2))
+    assert unshared[2, 0] == bag(("1", 1))
+
+
 def test_creating_copies_the_rows_once_with_fixed_schemas(spark, small_data, tmp_path):
     dataset = Dataset(spark, small_data)
     create_store(spark, tmp_path, dataset)
